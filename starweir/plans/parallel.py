@@ -1,0 +1,26 @@
+"""Submitting independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+CONCURRENT_JOBS = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run `job` on every item under the caller's job group and tags. A failure cancels those not yet begun."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        # Wrapping per item gives every job its own copy of the thread's Spark properties.
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        try:
+            return [run.result() for run in runs]
+        finally:
+            pool.shutdown(cancel_futures=True)
