@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,55 +12,56 @@ from starweir.operators.layout import union_all
 from starweir.sources.warehouse import Source, open_warehouse
 from starweir.sources.warehouse_tables import FACTS, WAREHOUSE_TABLES
 
-# The dimension that each key column of a fact refers to.
-_DIMENSION_OF = {table.key[0]: name for name, table in WAREHOUSE_TABLES.items() if table.key} | {
-    "order_date_key": "dim_date"
-}
 
-REFERENCES = tuple(
-    (fact.name, column, _DIMENSION_OF[column])
+class Link(NamedTuple):
+    """A key column of a fact, and the dimension that it points to."""
+
+    fact: str
+    column: str
+    dimension: str
+
+
+_DIMENSION_OF = {table.key[0]: name for name, table in WAREHOUSE_TABLES.items() if table.key}
+_DIMENSION_OF["order_date_key"] = "dim_date"
+
+LINKS = [
+    Link(fact.name, column, _DIMENSION_OF[column])
     for fact in FACTS
     for column in fact.columns
     if column in _DIMENSION_OF
-)
+]
 
 
 def warehouse_key_check(spark: SparkSession, source: Source) -> DataFrame:
-    """For each reference from a fact to a dimension, the rows that a report's join would silently lose.
+    """For each link from a fact to a dimension, the rows that a report's join would silently lose.
 
-    Each fact is read once for all its references, and reduced to a count per key before any join.
+    Every table is read once for all its links. Uses and members of a key then meet in one aggregation,
+    in which a link goes by its number rather than by its names.
     """
     warehouse = open_warehouse(spark, source)
-    described = ["table_name", "column_name", "dimension"]
 
-    def keys_used(fact: str) -> DataFrame:
-        entries = [f"'{fact}', '{column}', '{dim}', {column}" for name, column, dim in REFERENCES if name == fact]
-        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS ({', '.join(described)}, key)"
-        return warehouse[fact].selectExpr(stacked, "1 AS uses")
+    def keys_of(table: str) -> DataFrame:
+        used = {n: link.column for n, link in enumerate(LINKS) if link.fact == table}
+        offered = {n: WAREHOUSE_TABLES[table].key[0] for n, link in enumerate(LINKS) if link.dimension == table}
+        pairs = ", ".join(f"named_struct('link', {n}, 'key', {key})" for n, key in (used or offered).items())
+        return warehouse[table].selectExpr(f"inline(array({pairs}))", f"{bool(used)} AS is_use")
 
-    # A row without weight for each reference keeps those of an empty fact in the result.
-    listed = ", ".join(f"struct{reference!r}" for reference in REFERENCES)
-    placeholders = spark.range(1).selectExpr(
-        f"inline(array({listed})) AS ({', '.join(described)})", "CAST(NULL AS bigint) AS key", "0 AS uses"
-    )
-    uses = (
-        union_all([placeholders, *(keys_used(fact.name) for fact in FACTS)])
-        .groupBy(*described, "key")
-        .agg(F.sum("uses").alias("uses"))
-    )
-    members = union_all(
-        warehouse[name].selectExpr(f"'{name}' AS dimension", f"{WAREHOUSE_TABLES[name].key[0]} AS key", "true AS known")
-        for name in sorted({dimension for _, _, dimension in REFERENCES})
-    )
-    is_null = F.col("key").isNull()
-    is_unmatched = ~is_null & F.col("known").isNull()
+    # A member for the null key keeps every link in the result, even if its tables are empty.
+    null_members = spark.range(0, len(LINKS), 1, 1).selectExpr("int(id) AS link", "NULL AS key", "false AS is_use")
+    tables = dict.fromkeys(table for link in LINKS for table in (link.fact, link.dimension))
+    is_use, uses, link = F.col("is_use"), F.col("uses"), F.col("link")
     return (
-        uses.join(members, ["dimension", "key"], "left")
-        .groupBy("table_name", "column_name")
+        union_all([*map(keys_of, tables), null_members])
+        .groupBy(link, "key")
+        .agg(F.count_if(is_use).alias("uses"), F.every(is_use).alias("unmatched"))
+        .groupBy(link)
         .agg(
-            F.sum("uses").alias("row_count"),
-            F.sum(F.when(is_null, F.col("uses"))).alias("null_rows"),
-            or_zero(F.sum(F.when(is_unmatched, F.col("uses")))).alias("unmatched_rows"),
-            F.count_if(is_unmatched).alias("unmatched_keys"),
+            F.lit([each.fact for each in LINKS])[link].alias("table_name"),
+            F.lit([each.column for each in LINKS])[link].alias("column_name"),
+            F.sum(uses).alias("row_count"),
+            F.sum(F.when(F.col("key").isNull(), uses)).alias("null_rows"),
+            or_zero(F.sum(F.when(F.col("unmatched"), uses))).alias("unmatched_rows"),
+            F.count_if("unmatched").alias("unmatched_keys"),
         )
+        .drop("link")
     )

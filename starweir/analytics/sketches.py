@@ -104,6 +104,8 @@ def approx_frequent_products(
         .select("product_key", F.pmod(F.spark_partition_id(), F.lit(_MERGE_FAN_IN)).alias("merge_task"))
         .groupBy("merge_task")
         .agg(F.expr(f"approx_top_k_accumulate(product_key, {tracked}) AS sketch"), F.count("*").alias("lines"))
+        # Grouped by a constant, no input gives no row. Spark cannot merge an empty set of sketches.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("lines").alias("total_lines"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_that_can_qualify}))", "total_lines")
         .where(F.col("count") >= cutoff * F.col("total_lines"))

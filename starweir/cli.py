@@ -1,0 +1,247 @@
+"""The command line: `python -m starweir COMMAND --help` describes each job."""
+
+from __future__ import annotations
+
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
+from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starweir.ingest import audited, deletions, inspection, overwrite
+from starweir.ingest.database import upsert_posts
+from starweir.ingest.payloads import latest_records
+from starweir.ingest.polling import RetryPolicy, read_landed
+from starweir.ingest.quarantine import quarantine_records
+from starweir.ingest.tables import INGESTION_LOGS, POSTS
+from starweir.operators.constraints import enforce_constraints
+from starweir.plans import report_run, warehouse_load
+from starweir.session import build_session
+from starweir.sources.http import HttpClient
+from starweir.sources.jdbc import Database
+from starweir.sources.store import TableStore
+from starweir.sources.tables import read_parquet
+from starweir.streaming import poll_health, posts, sales_summary, stock_alerts
+from starweir.streaming.landing import Landing
+
+Command = Callable[[SparkSession, Namespace], int | None]
+
+
+def load_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Check an extract and publish its sixteen tables."""
+    warehouse_load.table_sizes(warehouse_load.publish_warehouse(spark, args.source, args.target)).show(truncate=False)
+
+
+def run_reports(spark: SparkSession, args: Namespace) -> None:
+    """Save all 35 warehouse reports."""
+    counts = report_run.run_reports(spark, args.source, args.target, _report_parameters(args))
+    counts.orderBy("report").show(len(report_run.REPORTS), truncate=False)
+
+
+def show_report(spark: SparkSession, args: Namespace) -> None:
+    """Print the first rows of one warehouse report."""
+    report_run.build_report(spark, args.source, args.report, _report_parameters(args)).show(args.rows, False)
+
+
+def poll(spark: SparkSession, args: Namespace) -> None:
+    """Poll feed addresses into a landing folder, retrying failures."""
+    feeds = spark.read.text(args.feeds).selectExpr("trim(value) AS url").where("url != ''")
+    client, policy = HttpClient(args.timeout), RetryPolicy(args.retries, timedelta(seconds=args.retry_pause))
+    posts.start_polling(feeds, args.landing, args.checkpoint, **_pace(args), client=client, policy=policy).awaitTermination()
+
+
+def ingest(spark: SparkSession, args: Namespace) -> int:
+    """Apply landed polls with change detection and log each. Exits with 1 if a poll was rejected."""
+    store = TableStore(spark, args.target)
+    audited.create_tables(store, _existing_posts(spark, args))
+    summary = audited.ingest_audited(read_landed(spark, args.landing), store, args.dag_id, args.task_id)
+    print(json.dumps({"status": summary.status, **asdict(summary)}))
+    return int(summary.status != audited.SUCCESS)
+
+
+def ingest_overwrite(spark: SparkSession, args: Namespace) -> int:
+    """Apply landed polls so that each post's last record wins. Exits with 1 if a poll was rejected."""
+    store = TableStore(spark, args.target)
+    overwrite.create_fetched_posts(store, _existing_posts(spark, args))
+    summary = overwrite.ingest_overwrite(read_landed(spark, args.landing), store)
+    print(json.dumps(asdict(summary)))
+    return int(summary.rejected_polls > 0)
+
+
+def upsert_database(spark: SparkSession, args: Namespace) -> None:
+    """Deliver each post's latest landed record to a relational database, in one transaction."""
+    properties = json.loads(Path(args.jdbc_properties).read_text()) if args.jdbc_properties else {}
+    records = latest_records(read_landed(spark, args.landing))
+    counts = upsert_posts(records, Database(spark, args.jdbc_url, properties), only_changed=not args.overwrite)
+    print(json.dumps(counts._asdict()))
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Set aside the landed records that break the feed's rules."""
+    count = quarantine_records(read_landed(spark, args.landing), TableStore(spark, args.target))
+    print(json.dumps({"offending_records": count}))
+
+
+def flag_deleted(spark: SparkSession, args: Namespace) -> None:
+    """Mark the posts that the feed no longer returns as deleted, and restore those that are back."""
+    store = TableStore(spark, args.target)
+    deletions.flag_deleted_posts(read_landed(spark, args.landing), store.read(POSTS), store)
+    print(json.dumps({"posts_changed": deletions.apply_deletion_flags(store)}))
+
+
+def show_posts(spark: SparkSession, args: Namespace) -> None:
+    """Print the size of the posts table and its first rows."""
+    stored = TableStore(spark, args.target).read(POSTS)
+    inspection.preview_posts(stored, args.rows, args.user_id, args.since, args.until).show(args.rows)
+
+
+def show_runs(spark: SparkSession, args: Namespace) -> None:
+    """Print the latest rows of the audit log."""
+    logs = TableStore(spark, args.target).read(INGESTION_LOGS)
+    inspection.latest_runs(logs, args.rows, args.status, args.since, args.until).show(args.rows, False)
+
+
+def stream_ingest(spark: SparkSession, args: Namespace) -> None:
+    """Run the audited ingestion every 5 minutes as polls land."""
+    store = TableStore(spark, args.target)
+    audited.create_tables(store, _existing_posts(spark, args))
+    posts.start_audited_ingestion(
+        _landing(args), store, args.checkpoint, **_pace(args), dag_id=args.dag_id, task_id=args.task_id
+    ).awaitTermination()
+
+
+def stream_ingest_overwrite(spark: SparkSession, args: Namespace) -> None:
+    """Run the plain ingestion every 10 minutes as polls land."""
+    store = TableStore(spark, args.target)
+    overwrite.create_fetched_posts(store, _existing_posts(spark, args))
+    posts.start_overwrite_ingestion(_landing(args), store, args.checkpoint, **_pace(args)).awaitTermination()
+
+
+def stream_poll_health(spark: SparkSession, args: Namespace) -> None:
+    """Keep each feed's half-hourly volume and failures current."""
+    store = TableStore(spark, args.target)
+    poll_health.start_poll_health(
+        _landing(args), store, args.checkpoint, **_pace(args), max_delay=args.max_delay
+    ).awaitTermination()
+
+
+def stream_sales_summary(spark: SparkSession, args: Namespace) -> None:
+    """Keep monthly sales by territory group current as order lines land."""
+    store = TableStore(spark, args.target)
+    sales_summary.start_sales_summary(
+        _landing(args), args.source, store, args.checkpoint, **_pace(args)
+    ).awaitTermination()
+
+
+def stream_stock_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Keep the list of products below their safety stock current as counts land."""
+    store = TableStore(spark, args.target)
+    stock_alerts.start_stock_alerts(
+        _landing(args), args.source, store, args.checkpoint, **_pace(args)
+    ).awaitTermination()
+
+
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+_ARGUMENTS = {
+    "source": {"help": "folder of a warehouse extract or of a published warehouse"},
+    "target": {"help": "folder of the tables that the job maintains"},
+    "landing": {"help": "folder in which Parquet files land"},
+    "checkpoint": {"help": "shared folder for the stream's progress"},
+    "feeds": {"help": "text file with one address per line"},
+    "jdbc_url": {"help": "jdbc:postgresql: or jdbc:derby: address"},
+    "report": {"choices": report_run.REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
+    "--as-of": {"type": date.fromisoformat, "help": "date on which ages are taken (default: today)"},
+    "--stock-date": {"type": date.fromisoformat, "help": "date of the stock valuation (default: the latest)"},
+    "--threshold-pct": {"type": float, "help": "share of safety stock from which to list (default: 80)"},
+    "--territory-group": {"help": "limit the territory ranking to one group"},
+    "--year": {"type": int, "help": "year of the quota drill-down"},
+    "--quarter": {"type": int, "help": "quarter of the quota drill-down"},
+    "--existing-posts": {"help": "Parquet posts that a new target starts with"},
+    "--dag-id": {"help": "workflow named in the audit log"},
+    "--task-id": {"help": "task named in the audit log"},
+    "--jdbc-properties": {"help": "JSON file of connection properties, such as user and password"},
+    "--overwrite": {"action": "store_true", "help": "replace stored posts even if their text is unchanged"},
+    "--timeout": {"type": float, "default": HttpClient.timeout, "help": "seconds per request"},
+    "--retries": {"type": int, "default": RetryPolicy.retries, "help": "further attempts after a failure"},
+    "--retry-pause": {"type": float, "default": RetryPolicy.pause.seconds, "help": "seconds between attempts"},
+    "--every": {"help": "interval between batches, such as '2 minutes'"},
+    "--once": {"action": "store_true", "help": "do what is due now, then stop"},
+    "--max-batch-bytes": {"type": int, "help": "work off a backlog in batches of this size"},
+    "--max-delay": {"help": "ignore polls later than this, such as '1 day', to bound the state"},
+    "--rows": {"type": int, "default": 10, "help": "rows to print"},
+    "--user-id": {"type": int, "help": "only this author"},
+    "--status": {"choices": (audited.SUCCESS, audited.FAILED), "help": "only runs with this status"},
+    "--since": {"type": _instant, "help": "start of the period, inclusive (UTC unless stated)"},
+    "--until": {"type": _instant, "help": "end of the period, exclusive (UTC unless stated)"},
+}
+
+_REPORTING = "--as-of --stock-date --threshold-pct --territory-group --year --quarter"
+_STREAMING = "target checkpoint --every --once --max-batch-bytes"
+_COMMANDS: dict[Command, str] = {
+    load_warehouse: "source target",
+    run_reports: f"source target {_REPORTING}",
+    show_report: f"report source --rows {_REPORTING}",
+    poll: "feeds landing checkpoint --every --once --timeout --retries --retry-pause",
+    ingest: "landing target --existing-posts --dag-id --task-id",
+    ingest_overwrite: "landing target --existing-posts",
+    upsert_database: "landing jdbc_url --jdbc-properties --overwrite",
+    quarantine: "landing target",
+    flag_deleted: "landing target",
+    show_posts: "target --rows --user-id --since --until",
+    show_runs: "target --rows --status --since --until",
+    stream_ingest: f"landing {_STREAMING} --existing-posts --dag-id --task-id",
+    stream_ingest_overwrite: f"landing {_STREAMING} --existing-posts",
+    stream_poll_health: f"landing {_STREAMING} --max-delay",
+    stream_sales_summary: f"landing source {_STREAMING}",
+    stream_stock_alerts: f"landing source {_STREAMING}",
+}
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starweir", description="Warehouse reports and feed ingestion on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for command, arguments in _COMMANDS.items():
+        name = command.__name__.replace("_", "-")
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in arguments.split():
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("starweir").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"starweir {args.command.__name__}")
+    return args.command(spark, args) or 0
+
+
+def _report_parameters(args: Namespace) -> report_run.ReportParameters:
+    given = {field.name: getattr(args, field.name) for field in fields(report_run.ReportParameters)}
+    return report_run.ReportParameters(**{name: value for name, value in given.items() if value is not None})
+
+
+def _existing_posts(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    if not args.existing_posts:
+        return None
+    existing = read_parquet(spark, args.existing_posts, POSTS, verify=True)
+    enforce_constraints(existing, POSTS.key, POSTS.required, args.existing_posts)
+    return existing
+
+
+def _landing(args: Namespace) -> Landing:
+    return Landing(args.landing, args.max_batch_bytes)
+
+
+def _pace(args: Namespace) -> dict[str, str | None]:
+    """The `every` argument of a stream, or nothing to leave it at that stream's default."""
+    return {"every": None if args.once else args.every} if args.once or args.every else {}

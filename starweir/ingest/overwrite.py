@@ -36,7 +36,7 @@ def create_fetched_posts(store: TableStore, existing_posts: DataFrame | None = N
     with store.transaction() as transaction:
         if transaction.create(FETCHED_POSTS) and existing_posts is not None:
             fetched_at = utc_clock_time("ingested_at").alias("fetched_at")
-            transaction.insert(FETCHED_POSTS, existing_posts.select(*POST_COLUMNS, fetched_at))
+            transaction.append(FETCHED_POSTS, existing_posts.select(*POST_COLUMNS, fetched_at))
 
 
 def read_fetched_posts(store: TableStore) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from time import sleep
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +76,7 @@ def poll_feeds(
         if attempt == policy.retries or failed.isEmpty():
             return
         due = due.join(failed, "url", "left_semi")
-        time.sleep(policy.pause.total_seconds())
+        sleep(policy.pause.total_seconds())
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:

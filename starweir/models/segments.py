@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starweir.functions.dates import calendar_days, date_or_today
 from starweir.functions.numbers import sum_money
-from starweir.session import materialize, scratch_folder
+from starweir.session import materialize, materialize_counting, scratch_folder
 from starweir.sources.warehouse import Source, Warehouse, open_warehouse
 
 MEASURES = ("recency_days", "order_count", "total_sales_amount")
@@ -33,15 +33,16 @@ def customer_segments(
     folder = scratch_folder(spark, "customer-segments")
     customers = materialize(buying_behaviour(open_warehouse(spark, source), as_of), f"{folder}/customers")
     point = _standardized_point(customers)
-    if point is None:
-        return customers.withColumn("segment", F.lit(0))
     cells = (
         customers.groupBy(F.array(*(F.floor(axis * _GRID_RESOLUTION) for axis in point)).alias("cell"))
         .agg(array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("customers"))
         .sortWithinPartitions("cell")
     )
-    kmeans = KMeans(k=segments, weightCol="customers", seed=0, maxIter=50, tol=0.01)
-    centres = kmeans.fit(materialize(cells, f"{folder}/cells")).clusterCenters()
+    cells, (cell_count,) = materialize_counting(cells, f"{folder}/cells", F.lit(True))
+    if cell_count < 2:
+        return customers.withColumn("segment", F.lit(0))
+    kmeans = KMeans(k=min(segments, cell_count), weightCol="customers", seed=0, maxIter=50, tol=0.01)
+    centres = kmeans.fit(cells).clusterCenters()
     by_spend = sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
     return customers.withColumn("segment", _nearest(point, by_spend))
 
@@ -61,12 +62,10 @@ def buying_behaviour(warehouse: Warehouse, as_of: date | None) -> DataFrame:
     )
 
 
-def _standardized_point(customers: DataFrame) -> list[Column] | None:
-    """A customer's coordinates, each with mean 0 and variance 1; None if no two customers differ."""
+def _standardized_point(customers: DataFrame) -> list[Column]:
+    """A customer's coordinates, each with mean 0 and variance 1, or 0 if all customers agree on it."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = customers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in logs)).first()
-    if not any(spread for _, spread in moments):
-        return None
     return [
         (axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(logs, moments, strict=True)
     ]

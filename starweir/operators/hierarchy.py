@@ -12,18 +12,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweir.functions.numbers import or_zero
-from starweir.session import materialize, scratch_folder
+from starweir.session import materialize_counting, scratch_folder
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:
     """Pair each `node` with every other node above it: `ancestor`, the least `distance`, and `is_top`."""
     folder = scratch_folder(nodes.sparkSession, "ancestors")
     reach = 1
-    newest, (unfinished,) = _save_step(_direct_links(nodes), f"{folder}/{reach}", _goes_on_after(reach))
+    newest, (unfinished,) = materialize_counting(_direct_links(nodes), f"{folder}/{reach}", _goes_on_after(reach))
     pairs = newest
     while unfinished:
         ends = newest.where(_goes_on_after(reach)).selectExpr("node", "ancestor AS via")
@@ -34,7 +34,7 @@ def ancestors(nodes: DataFrame) -> DataFrame:
             .join(pairs.where(~F.col("is_top")), ["node", "ancestor"], "left_anti")
         )
         reach *= 2
-        newest, (unfinished,) = _save_step(further, f"{folder}/{reach}", _goes_on_after(reach))
+        newest, (unfinished,) = materialize_counting(further, f"{folder}/{reach}", _goes_on_after(reach))
         pairs = pairs.unionByName(newest)
     return pairs
 
@@ -55,7 +55,7 @@ def subtree_totals(nodes: DataFrame, totals: Mapping[str, str]) -> DataFrame:
     )
     targets_before = None
     for step in count():
-        state, (targets, relabelled) = _save_step(
+        state, (targets, relabelled) = materialize_counting(
             _double_reach(state, nodes.columns, totals),
             f"{folder}/{step}",
             F.col("is_target"),
@@ -112,10 +112,3 @@ def _double_reach(state: DataFrame, own_columns: list[str], totals: Mapping[str,
             (F.col("above.lowest") < F.col("lowest")).alias("relabelled"),
         )
     )
-
-
-def _save_step(rows: DataFrame, path: str, *conditions: Column) -> tuple[DataFrame, list[int]]:
-    """Write a step, and count during the write how many of its rows meet each condition."""
-    counts = Observation()
-    counted = rows.observe(counts, *(F.count_if(test).alias(f"n{n}") for n, test in enumerate(conditions)))
-    return materialize(counted, path), [counts.get[f"n{n}"] for n in range(len(conditions))]

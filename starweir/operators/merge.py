@@ -40,7 +40,7 @@ def narrow_to_batch(target: DataFrame, batch: DataFrame, key: Sequence[str], bat
     """
     if batch_rows > MAX_BROADCAST_KEYS:
         return target
-    return target.join(F.broadcast(batch.select(*key).distinct()), list(key), "left_semi")
+    return target.join(F.broadcast(batch.select(*key)), list(key), "left_semi")
 
 
 def upsert_overwrite(

@@ -52,14 +52,9 @@ def sales_by_territory(spark: SparkSession, source: Source, territory_group: str
 def net_sales_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every order line with its amount net of tax and freight, by order number."""
     lines = open_warehouse(spark, source)["fact_internet_sales"].select(
-        "sales_order_number",
-        "sales_order_line_number",
-        "sales_amount",
-        "tax_amt",
-        "freight",
-        net_amount().alias("net_amount"),
+        "sales_order_number", "sales_order_line_number", "sales_amount", "tax_amt", "freight"
     )
-    return sort_with_many_ties(lines, "sales_order_number")
+    return sort_with_many_ties(lines, "sales_order_number").withColumn("net_amount", net_amount())
 
 
 def days_to_ship(spark: SparkSession, source: Source) -> DataFrame:

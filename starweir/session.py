@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starweir.sources.files import Folder
 
@@ -48,6 +49,13 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(rows: DataFrame, path: str, *conditions: Column) -> tuple[DataFrame, list[int]]:
+    """`materialize`, and count during the write how many rows meet each condition."""
+    counts = Observation()
+    counted = rows.observe(counts, *(F.count_if(test).alias(f"n{n}") for n, test in enumerate(conditions)))
+    return materialize(counted, path), [counts.get[f"n{n}"] for n in range(len(conditions))]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions of one block. Spark recomputes any part that it loses."""

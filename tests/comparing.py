@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples, in the result's order. Instants come with their time zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns), strict=True))
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
@@ -39,9 +38,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str) -> None:
     """The same column names, types and rows as the statement gives."""
-    found, wanted = result.toArrow(), run_sql(folder, statement)
+    found, wanted = _as_arrow(result), run_sql(folder, statement)
     assert _layout(found) == _layout(wanted), f"{_layout(found)} != {_layout(wanted)}"
     assert_same_rows(rows_of(found), rows_of(wanted))
 
@@ -50,6 +49,10 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, "instant" if getattr(column.type, "tz", None) else str(column.type)) for column in table.schema]
 
