@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweir.functions.numbers import or_zero
+from starweir.operators.constraints import check_constraints
 from starweir.operators.layout import union_all
 from starweir.sources.warehouse import Source, open_warehouse
 from starweir.sources.warehouse_tables import FACTS, WAREHOUSE_TABLES
@@ -65,3 +66,34 @@ def warehouse_key_check(spark: SparkSession, source: Source) -> DataFrame:
         )
         .drop("link")
     )
+
+
+def order_line_violations(spark: SparkSession, source: Source) -> DataFrame:
+    """The order lines that occur more than once, or lack a figure that their net amount needs.
+
+    The reports count every copy of a repeated line and skip a missing figure without a word.
+    """
+    lines = open_warehouse(spark, source)["fact_internet_sales"]
+    line_key = ["sales_order_number", "sales_order_line_number"]
+    return check_constraints(lines, line_key, not_null=["sales_amount", "tax_amt", "freight"])
+
+
+def warehouse_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Every table and column with its type, its nulls and its extreme values, from one scan of each table.
+
+    It is the first look at a new extract: an empty table, a blank column or a placeholder date shows at once.
+    """
+    warehouse = open_warehouse(spark, source)
+
+    def profile(table: str) -> DataFrame:
+        columns = ", ".join(
+            f"""named_struct(
+                'column_name', '{name}', 'data_type', '{kind}',
+                'row_count', count(*), 'null_rows', count(*) - count({name}),
+                'min_value', string(min({name})), 'max_value', string(max({name})))"""
+            for name, kind in warehouse[table].dtypes
+        )
+        measured = warehouse[table].selectExpr(f"array({columns}) AS columns")
+        return measured.selectExpr(f"'{table}' AS table_name", "inline(columns)")
+
+    return union_all(map(profile, warehouse))

@@ -1,8 +1,9 @@
 """The warehouse checks, stated in DuckDB SQL over an extract."""
 
-from starweir.sources.warehouse_sql import members
+from starweir.sources.warehouse_sql import table_in_extract
+from starweir.sources.warehouse_tables import WAREHOUSE_TABLES
 
-_REFERENCES = {
+_LINKS = {
     "fact_finance": ("date", "organization", "department_group", "scenario", "account"),
     "fact_call_center": ("date",),
     "fact_survey_response": ("date", "customer"),
@@ -14,7 +15,7 @@ _REFERENCES = {
 
 def _key_check(fact: str, role: str) -> str:
     subject = role.removeprefix("order_")
-    dimension = f"dim_{subject}" if subject in ("product", "customer", "employee") else members(subject)
+    dimension = table_in_extract(f"dim_{subject}")
     return f"""
     SELECT '{fact}' AS table_name, '{role}_key' AS column_name, count(*) AS row_count,
            count(*) - count(key) AS null_rows, count(key) - count(member) AS unmatched_rows,
@@ -24,4 +25,30 @@ def _key_check(fact: str, role: str) -> str:
     """
 
 
-KEY_CHECK = "UNION ALL".join(_key_check(fact, role) for fact, roles in _REFERENCES.items() for role in roles)
+KEY_CHECK = "UNION ALL".join(_key_check(fact, role) for fact, roles in _LINKS.items() for role in roles)
+
+ORDER_LINE_VIOLATIONS = """
+SELECT sales_order_number, sales_order_line_number, violation, count(*) AS row_count
+FROM (
+    SELECT *, unnest([
+        'repeated key',
+        CASE WHEN sales_amount IS NULL THEN 'null sales_amount' END,
+        CASE WHEN tax_amt IS NULL THEN 'null tax_amt' END,
+        CASE WHEN freight IS NULL THEN 'null freight' END
+    ]) AS violation
+    FROM fact_internet_sales
+)
+GROUP BY ALL
+HAVING violation LIKE 'null %' OR violation = 'repeated key' AND row_count > 1
+"""
+
+WAREHOUSE_PROFILE = "UNION ALL".join(
+    f"""
+    SELECT '{table.name}' AS table_name, '{name}' AS column_name, '{kind.simpleString()}' AS data_type,
+           count(*) AS row_count, count(*) FILTER ({name} IS NULL) AS null_rows,
+           min({name})::TEXT AS min_value, max({name})::TEXT AS max_value
+    FROM {table_in_extract(table.name)}
+    """
+    for table in WAREHOUSE_TABLES.values()
+    for name, kind in table.columns.items()
+)

@@ -13,11 +13,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starweir.ingest import audited, deletions, inspection, overwrite
-from starweir.ingest.database import upsert_posts
+from starweir.ingest.database import ingest_into_database, overwrite_posts
 from starweir.ingest.payloads import latest_records
 from starweir.ingest.polling import RetryPolicy, read_landed
 from starweir.ingest.quarantine import quarantine_records
-from starweir.ingest.tables import INGESTION_LOGS, POSTS
+from starweir.ingest.tables import INGESTION_LOGS, PLAIN_POSTS, POSTS
 from starweir.operators.constraints import enforce_constraints
 from starweir.plans import report_run, warehouse_load
 from starweir.session import build_session
@@ -33,7 +33,8 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Check an extract and publish its sixteen tables."""
-    warehouse_load.table_sizes(warehouse_load.publish_warehouse(spark, args.source, args.target)).show(truncate=False)
+    published = warehouse_load.publish_warehouse(spark, args.source, args.target)
+    warehouse_load.table_sizes(published).show(truncate=False)
 
 
 def run_reports(spark: SparkSession, args: Namespace) -> None:
@@ -51,16 +52,17 @@ def poll(spark: SparkSession, args: Namespace) -> None:
     """Poll feed addresses into a landing folder, retrying failures."""
     feeds = spark.read.text(args.feeds).selectExpr("trim(value) AS url").where("url != ''")
     client, policy = HttpClient(args.timeout), RetryPolicy(args.retries, timedelta(seconds=args.retry_pause))
-    posts.start_polling(feeds, args.landing, args.checkpoint, **_pace(args), client=client, policy=policy).awaitTermination()
+    posts.start_polling(
+        feeds, args.landing, args.checkpoint, **_pace(args), client=client, policy=policy
+    ).awaitTermination()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> int:
     """Apply landed polls with change detection and log each. Exits with 1 if a poll was rejected."""
     store = TableStore(spark, args.target)
     audited.create_tables(store, _existing_posts(spark, args))
-    summary = audited.ingest_audited(read_landed(spark, args.landing), store, args.dag_id, args.task_id)
-    print(json.dumps({"status": summary.status, **asdict(summary)}))
-    return int(summary.status != audited.SUCCESS)
+    polls = read_landed(spark, args.landing)
+    return _report_run(audited.ingest_audited(polls, store, args.dag_id, args.task_id))
 
 
 def ingest_overwrite(spark: SparkSession, args: Namespace) -> int:
@@ -72,12 +74,16 @@ def ingest_overwrite(spark: SparkSession, args: Namespace) -> int:
     return int(summary.rejected_polls > 0)
 
 
-def upsert_database(spark: SparkSession, args: Namespace) -> None:
-    """Deliver each post's latest landed record to a relational database, in one transaction."""
-    properties = json.loads(Path(args.jdbc_properties).read_text()) if args.jdbc_properties else {}
-    records = latest_records(read_landed(spark, args.landing))
-    counts = upsert_posts(records, Database(spark, args.jdbc_url, properties), only_changed=not args.overwrite)
-    print(json.dumps(counts._asdict()))
+def ingest_database(spark: SparkSession, args: Namespace) -> int:
+    """Upsert the changed posts into a database and log the run there. Exits with 1 if a poll was rejected."""
+    polls = read_landed(spark, args.landing)
+    return _report_run(ingest_into_database(polls, _database(spark, args), args.dag_id, args.task_id))
+
+
+def overwrite_database(spark: SparkSession, args: Namespace) -> None:
+    """Overwrite the posts of a database's plain posts table with their latest landed records."""
+    records = latest_records(read_landed(spark, args.landing), unique_ids=False)
+    print(json.dumps(overwrite_posts(records, _database(spark, args), table=PLAIN_POSTS)._asdict()))
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -105,6 +111,12 @@ def show_runs(spark: SparkSession, args: Namespace) -> None:
     inspection.latest_runs(logs, args.rows, args.status, args.since, args.until).show(args.rows, False)
 
 
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that a target no longer uses. No job ever deletes them."""
+    for folder in TableStore(spark, args.target).superseded_folders():
+        print(folder)
+
+
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Run the audited ingestion every 5 minutes as polls land."""
     store = TableStore(spark, args.target)
@@ -168,7 +180,6 @@ _ARGUMENTS = {
     "--dag-id": {"help": "workflow named in the audit log"},
     "--task-id": {"help": "task named in the audit log"},
     "--jdbc-properties": {"help": "JSON file of connection properties, such as user and password"},
-    "--overwrite": {"action": "store_true", "help": "replace stored posts even if their text is unchanged"},
     "--timeout": {"type": float, "default": HttpClient.timeout, "help": "seconds per request"},
     "--retries": {"type": int, "default": RetryPolicy.retries, "help": "further attempts after a failure"},
     "--retry-pause": {"type": float, "default": RetryPolicy.pause.seconds, "help": "seconds between attempts"},
@@ -192,11 +203,13 @@ _COMMANDS: dict[Command, str] = {
     poll: "feeds landing checkpoint --every --once --timeout --retries --retry-pause",
     ingest: "landing target --existing-posts --dag-id --task-id",
     ingest_overwrite: "landing target --existing-posts",
-    upsert_database: "landing jdbc_url --jdbc-properties --overwrite",
+    ingest_database: "landing jdbc_url --jdbc-properties --dag-id --task-id",
+    overwrite_database: "landing jdbc_url --jdbc-properties",
     quarantine: "landing target",
     flag_deleted: "landing target",
     show_posts: "target --rows --user-id --since --until",
     show_runs: "target --rows --status --since --until",
+    list_superseded: "target",
     stream_ingest: f"landing {_STREAMING} --existing-posts --dag-id --task-id",
     stream_ingest_overwrite: f"landing {_STREAMING} --existing-posts",
     stream_poll_health: f"landing {_STREAMING} --max-delay",
@@ -230,6 +243,16 @@ def _report_parameters(args: Namespace) -> report_run.ReportParameters:
     return report_run.ReportParameters(**{name: value for name, value in given.items() if value is not None})
 
 
+def _report_run(summary: audited.RunSummary) -> int:
+    print(json.dumps({"status": summary.status, **asdict(summary)}))
+    return int(summary.status != audited.SUCCESS)
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    properties = json.loads(Path(args.jdbc_properties).read_text()) if args.jdbc_properties else {}
+    return Database(spark, args.jdbc_url, properties)
+
+
 def _existing_posts(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if not args.existing_posts:
         return None

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, TimestampType
 
-from starweir.ingest.payloads import validate_polls
+from starweir.ingest.payloads import listings
 from starweir.ingest.tables import POLL_ORDER, POST_KEY, POSTS
+from starweir.operators.merge import latest_per_key
 from starweir.session import cached
 from starweir.sources.store import TableStore
 from starweir.sources.tables import Table
@@ -27,13 +28,8 @@ def flag_deleted_posts(polls: DataFrame, posts: DataFrame, store: TableStore) ->
     nothing. A polled post is deleted if no current listing holds it, and restored if one does. A post
     in no poll keeps its stored flag.
     """
-    listings = (
-        validate_polls(polls)
-        .where(F.array_size("records") > 0)
-        .select("url", *POLL_ORDER, F.col("records.id").alias("ids"))
-    )
-    with cached(listings):
-        return store.replace(DELETION_FLAGS, _flags(listings, posts))
+    with cached(listings(polls).select("url", *POLL_ORDER, F.col("records.id").alias("ids"))) as listed:
+        return store.replace(DELETION_FLAGS, _flags(listed, posts))
 
 
 def apply_deletion_flags(store: TableStore) -> int:
@@ -44,14 +40,16 @@ def apply_deletion_flags(store: TableStore) -> int:
         return transaction.append(POSTS, flipped.withColumn("is_deleted", F.col("flag")))
 
 
-def _flags(listings: DataFrame, posts: DataFrame) -> DataFrame:
-    current = listings.groupBy("url").agg(F.max_by("ids", F.struct(*POLL_ORDER)).alias("ids"))
+def _flags(listed: DataFrame, posts: DataFrame) -> DataFrame:
+    each_id = F.explode("ids").alias("id")
+    current = latest_per_key(listed, ["url"], POLL_ORDER).select(each_id, F.lit(True).alias("is_listed"))
     evidence = (
-        listings.select(F.explode("ids").alias("id"), "polled_at")
-        .unionByName(current.select(F.explode("ids").alias("id"), F.lit(True).alias("listed")), True)
-        .unionByName(posts.select("id", "is_deleted"), True)
+        listed.select(each_id, "polled_at")
+        .unionByName(current, allowMissingColumns=True)
+        .unionByName(posts.select("id", "is_deleted"), allowMissingColumns=True)
     )
+    last_seen_at = F.max("polled_at")
     is_deleted = (
-        F.when(F.max("listed"), False).when(F.count("polled_at") > 0, True).otherwise(F.max("is_deleted"))
+        F.when(F.max("is_listed"), False).when(last_seen_at.isNotNull(), True).otherwise(F.max("is_deleted"))
     )
-    return evidence.groupBy("id").agg(is_deleted.alias("is_deleted"), F.max("polled_at").alias("last_seen_at"))
+    return evidence.groupBy("id").agg(is_deleted.alias("is_deleted"), last_seen_at.alias("last_seen_at"))

@@ -7,6 +7,13 @@ CHANGE_HISTORY = f"""{POST_VERSIONS}
 SELECT id, version::INTEGER AS version, user_id, title, body, valid_from, valid_to FROM versions
 """
 
+POSTS_AT_HALF_PAST_ONE = f"""
+SELECT *
+FROM ({CHANGE_HISTORY})
+WHERE valid_from <= TIMESTAMPTZ '2025-06-15 01:30:00+00'
+  AND coalesce(valid_to > TIMESTAMPTZ '2025-06-15 01:30:00+00', true)
+"""
+
 MERGE_PREVIEW = f"""{DECODED_POLLS}, batch AS (
     FROM accepted QUALIFY row_number() OVER (PARTITION BY id ORDER BY polled_at DESC, poll_id DESC) = 1
 ), effective AS (

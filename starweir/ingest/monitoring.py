@@ -1,4 +1,4 @@
-"""Watching the feeds: failed polls, stale periods and changes of format."""
+"""Watching the feeds: failed polls, stale periods, pages that disagree and changes of format."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweir.functions.json_values import json_type
-from starweir.ingest.payloads import explode_computed, read_polls, validate_polls, was_answered
-from starweir.ingest.tables import API_POLLS, POLL_ORDER, POST_FIELDS
+from starweir.ingest.payloads import explode_computed, listings, read_polls, validate_polls, was_answered
+from starweir.ingest.tables import API_POLLS, POLL_ORDER, POST_CONTENT, POST_FIELDS
 from starweir.operators.json_records import decode_array
+from starweir.operators.merge import latest_per_key
 from starweir.operators.timeline import Timeline, following, previous
 from starweir.sources.tables import read_table
 
@@ -76,6 +77,25 @@ def schema_drift(polls: DataFrame) -> DataFrame:
     )
 
 
+def conflicts(polls: DataFrame) -> DataFrame:
+    """The posts on whose text the urls' latest listings disagree.
+
+    While the pages differ, every poll of one undoes the other's update, and the post's history fills
+    with changes that no author made.
+    """
+    return (
+        latest_per_key(listings(polls), ["url"], POLL_ORDER)
+        .select("polled_at", F.inline("records"))
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("url_count"),
+            F.count_distinct(*POST_CONTENT).alias("text_count"),
+            F.max("polled_at").alias("last_listed_at"),
+        )
+        .where(F.col("text_count") > 1)
+    )
+
+
 def failed_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The `failures_with_recovery` among an extract's polls."""
     return failures_with_recovery(read_polls(spark, folder))
@@ -86,6 +106,11 @@ def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
     return outages(read_table(spark, folder, API_POLLS))
 
 
+def feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The `conflicts` among an extract's polls."""
+    return conflicts(read_polls(spark, folder))
+
+
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The `schema_drift` of an extract's polls."""
     return schema_drift(read_polls(spark, folder))

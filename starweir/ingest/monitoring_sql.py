@@ -1,4 +1,4 @@
-"""Failed polls, outages and schema drift, stated in DuckDB SQL over an extract."""
+"""Failed polls, outages, schema drift and conflicts, stated in DuckDB SQL over an extract."""
 
 from starweir.ingest.payloads_sql import DECODED_POLLS
 
@@ -29,3 +29,11 @@ SELECT field, json_type, count(*) AS record_count, count(DISTINCT poll_id) AS po
 FROM pairs
 GROUP BY ALL
 """
+
+FEED_CONFLICTS = f"""{DECODED_POLLS}
+SELECT id, count(*) AS url_count, count(DISTINCT [title, body]) AS text_count,
+       max(polled_at) AS last_listed_at
+FROM (FROM accepted QUALIFY rank() OVER (PARTITION BY url ORDER BY polled_at DESC, poll_id DESC) = 1)
+GROUP BY id
+HAVING text_count > 1
+"""

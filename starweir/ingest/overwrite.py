@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweir.functions.dates import utc_clock_time
-from starweir.functions.numbers import or_zero
-from starweir.ingest.payloads import accepted_records, validate_polls
-from starweir.ingest.tables import FETCHED_POSTS, POLL_ORDER, POST_COLUMNS, POST_CONTENT, POST_KEY, REJECTED_POLLS
-from starweir.operators.merge import latest_per_key, narrow_to_batch
-from starweir.session import cached
+from starweir.ingest.batch import decoded_batch
+from starweir.ingest.tables import (
+    FETCHED_POSTS,
+    PLAIN_POSTS,
+    POLL_ORDER,
+    POST_COLUMNS,
+    POST_CONTENT,
+    POST_KEY,
+    REJECTED_POLLS,
+)
+from starweir.operators.merge import latest_per_key
 from starweir.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -40,25 +46,23 @@ def create_fetched_posts(store: TableStore, existing_posts: DataFrame | None = N
 
 
 def read_fetched_posts(store: TableStore) -> DataFrame:
-    """The posts, without the bookkeeping columns. `fetched_at` is clock time in UTC."""
-    return store.read(FETCHED_POSTS).select(*POST_COLUMNS, "fetched_at")
+    """The posts, without the bookkeeping columns."""
+    return store.read(FETCHED_POSTS).select(*PLAIN_POSTS.columns)
 
 
 def ingest_overwrite(polls: DataFrame, store: TableStore) -> OverwriteSummary:
     """Apply polls in one commit. A bad poll writes no post, and is listed in `rejected_polls`."""
-    verdicts = validate_polls(polls, unique_ids=False).select(*REJECTED_POLLS.columns, "records")
-    with store.transaction() as transaction, cached(verdicts) as validated:
+    with store.transaction() as transaction, decoded_batch(polls, unique_ids=False) as batch:
         transaction.create(FETCHED_POSTS)
         transaction.create(REJECTED_POLLS)
-        record_rows = validated.agg(or_zero(F.sum(F.array_size("records")))).first()[0]
-        records = accepted_records(validated)
-        stored = narrow_to_batch(transaction.read(FETCHED_POSTS), records, POST_KEY, record_rows)
+        posts = overwritten_posts(batch.affected(transaction.read(FETCHED_POSTS)), batch.records)
+        rejected = _newly_rejected(batch.polls, transaction.read(REJECTED_POLLS))
         summary = OverwriteSummary(
-            transaction.append(FETCHED_POSTS, overwritten_posts(stored, records)),
-            transaction.append(REJECTED_POLLS, _newly_rejected(validated, transaction.read(REJECTED_POLLS))),
+            transaction.append(FETCHED_POSTS, posts),
+            transaction.append(REJECTED_POLLS, rejected) if batch.rejected_rows else 0,
         )
     if summary.rejected_polls:
-        log.warning("%d polls were rejected; see rejected_polls in %s", summary.rejected_polls, store.root.path)
+        log.warning("Rejected %d polls; see rejected_polls in %s", summary.rejected_polls, store.root.path)
     return summary
 
 
@@ -85,6 +89,6 @@ def overwritten_posts(stored: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _newly_rejected(validated: DataFrame, known: DataFrame) -> DataFrame:
-    rejected = validated.where(F.col("failed_stage").isNotNull()).drop("records")
+    rejected = validated.where(F.col("failed_stage").isNotNull()).select(*REJECTED_POLLS.columns)
     recent = known.where(F.col("polled_at") >= rejected.agg(F.min("polled_at")).scalar())
     return rejected.join(recent, "poll_id", "left_anti").distinct()

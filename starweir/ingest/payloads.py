@@ -119,10 +119,19 @@ def accepted_records(validated: DataFrame) -> DataFrame:
     return exploded.select("record.*", *POLL_ORDER, "pos")
 
 
-def latest_records(polls: DataFrame) -> DataFrame:
+def latest_of(records: DataFrame) -> DataFrame:
+    """Each id's last record among `accepted_records`."""
+    return latest_per_key(records, POST_KEY, [*POLL_ORDER, "pos"]).select(*POST_COLUMNS)
+
+
+def latest_records(polls: DataFrame, *, unique_ids: bool = True) -> DataFrame:
     """Each id's last accepted record."""
-    records = accepted_records(validate_polls(polls)).drop("pos")
-    return latest_per_key(records, POST_KEY, POLL_ORDER).select(*POST_COLUMNS)
+    return latest_of(accepted_records(validate_polls(polls, unique_ids=unique_ids)))
+
+
+def listings(polls: DataFrame) -> DataFrame:
+    """The accepted polls with any record, which alone tell what a url lists: their place and `records`."""
+    return validate_polls(polls).where(F.array_size("records") > 0).select("url", *POLL_ORDER, "records")
 
 
 def explode_computed(array: str) -> Column:

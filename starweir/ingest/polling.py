@@ -93,7 +93,9 @@ def fetch_outcomes(landed: DataFrame) -> DataFrame:
 def _with_poll_ids(feeds: DataFrame, cycle: int, attempt: int) -> DataFrame:
     partitions = feeds.sparkSession.sparkContext.defaultParallelism
     first_id = (cycle << _ATTEMPT_BITS | attempt) << _FEED_BITS
-    return feeds.repartition(partitions, "url").withColumn("poll_id", first_id + _row_number(partitions))
+    # In a fixed order, a task that is run again gives its rows the same ids.
+    ordered = feeds.repartition(partitions, "url").sortWithinPartitions(*feeds.columns)
+    return ordered.withColumn("poll_id", first_id + _row_number(partitions))
 
 
 def _row_number(partitions: int) -> Column:

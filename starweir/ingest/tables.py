@@ -78,21 +78,24 @@ INGESTION_LOGS = Table(
 )
 """One row per poll that the audited ingestion has applied or rejected, under the poll's id and time."""
 
+PLAIN_POSTS = Table(
+    "posts",
+    {**POST_COLUMNS, "fetched_at": TimestampNTZType()},
+    key=POST_KEY,
+    required=("user_id", "title", "body"),
+    defaults={"fetched_at": LOAD_TIME},
+)
+"""The posts of the plain ingestion as its users see them. `fetched_at` is clock time in UTC."""
+
 FETCHED_POSTS = Table(
     "fetched_posts",
-    {
-        **POST_COLUMNS,
-        "fetched_at": TimestampNTZType(),
-        "polled_at": TimestampType(),
-        "poll_id": LongType(),
-        "imported": BooleanType(),
-    },
+    {**PLAIN_POSTS.columns, "polled_at": TimestampType(), "poll_id": LongType(), "imported": BooleanType()},
     key=POST_KEY,
     required=("user_id", "title", "body"),
     defaults={"polled_at": None, "poll_id": None, "imported": True},
     updatable=True,
 )
-"""The posts of the plain ingestion.
+"""The posts of the plain ingestion as they are stored.
 
 The last three columns make it immune to late polls: `polled_at` and `poll_id` name the poll that the
 content came from, and `imported` marks a row whose `fetched_at` predates all polls.

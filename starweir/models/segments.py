@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starweir.functions.dates import calendar_days, date_or_today
 from starweir.functions.numbers import sum_money
-from starweir.session import materialize, materialize_counting, scratch_folder
+from starweir.session import materialize_measured, scratch_folder
 from starweir.sources.warehouse import Source, Warehouse, open_warehouse
 
 MEASURES = ("recency_days", "order_count", "total_sales_amount")
@@ -31,19 +31,23 @@ def customer_segments(
     iteration equally cheap for any number of customers. Each customer then joins the nearest centre.
     """
     folder = scratch_folder(spark, "customer-segments")
-    customers = materialize(buying_behaviour(open_warehouse(spark, source), as_of), f"{folder}/customers")
-    point = _standardized_point(customers)
-    cells = (
-        customers.groupBy(F.array(*(F.floor(axis * _GRID_RESOLUTION) for axis in point)).alias("cell"))
-        .agg(array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("customers"))
-        .sortWithinPartitions("cell")
+    logs = {name: F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES}
+    customers, moments = materialize_measured(
+        buying_behaviour(open_warehouse(spark, source), as_of),
+        f"{folder}/customers",
+        **{f"mean_{name}": F.avg(log) for name, log in logs.items()},
+        **{f"spread_{name}": F.stddev_pop(log) for name, log in logs.items()},
     )
-    cells, (cell_count,) = materialize_counting(cells, f"{folder}/cells", F.lit(True))
-    if cell_count < 2:
+    point = [
+        (log - moments[f"mean_{name}"]) / spread if (spread := moments[f"spread_{name}"]) else F.lit(0.0)
+        for name, log in logs.items()
+    ]
+    cells, grid = materialize_measured(_grid_cells(customers, point), f"{folder}/cells", cells=F.count("*"))
+    if grid["cells"] < 2:
         return customers.withColumn("segment", F.lit(0))
-    kmeans = KMeans(k=min(segments, cell_count), weightCol="customers", seed=0, maxIter=50, tol=0.01)
-    centres = kmeans.fit(cells).clusterCenters()
-    by_spend = sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
+    kmeans = KMeans(k=min(segments, grid["cells"]), weightCol="customers", seed=0, maxIter=50, tol=0.01)
+    centres = [centre.tolist() for centre in kmeans.fit(cells).clusterCenters()]
+    by_spend = sorted(centres, key=lambda centre: centre[::-1])
     return customers.withColumn("segment", _nearest(point, by_spend))
 
 
@@ -62,13 +66,13 @@ def buying_behaviour(warehouse: Warehouse, as_of: date | None) -> DataFrame:
     )
 
 
-def _standardized_point(customers: DataFrame) -> list[Column]:
-    """A customer's coordinates, each with mean 0 and variance 1, or 0 if all customers agree on it."""
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
-    moments = customers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in logs)).first()
-    return [
-        (axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(logs, moments, strict=True)
-    ]
+def _grid_cells(customers: DataFrame, point: Sequence[Column]) -> DataFrame:
+    """Each occupied cell's mean point and weight. They are sorted so that a seed picks the same ones."""
+    return (
+        customers.groupBy(F.array(*(F.floor(axis * _GRID_RESOLUTION) for axis in point)).alias("cell"))
+        .agg(array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("customers"))
+        .sortWithinPartitions("cell")
+    )
 
 
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:

@@ -16,27 +16,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweir.functions.numbers import or_zero
-from starweir.session import materialize_counting, scratch_folder
+from starweir.operators.layout import union_all
+from starweir.session import materialize_measured, scratch_folder
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:
     """Pair each `node` with every other node above it: `ancestor`, the least `distance`, and `is_top`."""
     folder = scratch_folder(nodes.sparkSession, "ancestors")
-    reach = 1
-    newest, (unfinished,) = materialize_counting(_direct_links(nodes), f"{folder}/{reach}", _goes_on_after(reach))
-    pairs = newest
-    while unfinished:
-        ends = newest.where(_goes_on_after(reach)).selectExpr("node", "ancestor AS via")
-        further = (
-            ends.join(pairs.withColumnRenamed("node", "via"), "via")
-            .select("node", "ancestor", (F.col("distance") + reach).alias("distance"), "is_top")
+    steps, found, reach = [], _direct_links(nodes), 1
+    while True:
+        goes_on = (F.col("distance") == reach) & ~F.col("is_top")
+        newest, progress = materialize_measured(found, f"{folder}/{reach}", unfinished=F.count_if(goes_on))
+        steps.append(newest)
+        pairs = union_all(steps)
+        if not progress["unfinished"]:
+            return pairs
+        # A chain that has come `reach` levels takes over the ancestors known for its end. Only a chain
+        # that runs into a cycle can thereby meet a node again.
+        found = (
+            newest.where(goes_on)
+            .selectExpr("node", "ancestor AS via")
+            .join(pairs.withColumnRenamed("node", "via"), "via")
+            .selectExpr("node", "ancestor", f"distance + {reach} AS distance", "is_top")
             .where("node != ancestor")
-            .join(pairs.where(~F.col("is_top")), ["node", "ancestor"], "left_anti")
+            .join(pairs.where("NOT is_top"), ["node", "ancestor"], "left_anti")
         )
         reach *= 2
-        newest, (unfinished,) = materialize_counting(further, f"{folder}/{reach}", _goes_on_after(reach))
-        pairs = pairs.unionByName(newest)
-    return pairs
 
 
 def subtree_totals(nodes: DataFrame, totals: Mapping[str, str]) -> DataFrame:
@@ -55,16 +60,16 @@ def subtree_totals(nodes: DataFrame, totals: Mapping[str, str]) -> DataFrame:
     )
     targets_before = None
     for step in count():
-        state, (targets, relabelled) = materialize_counting(
+        state, progress = materialize_measured(
             _double_reach(state, nodes.columns, totals),
             f"{folder}/{step}",
-            F.col("is_target"),
-            F.col("is_target") & F.col("relabelled"),
+            targets=F.count_if("is_target"),
+            unsettled=F.count_if(F.col("is_target") & F.col("relabelled")),
         )
         # Ever fewer nodes are jumped to, until only the members of cycles are left.
-        if not targets or (targets == targets_before and not relabelled):
+        if progress["targets"] in (0, targets_before) and not progress["unsettled"]:
             break
-        targets_before = targets
+        targets_before = progress["targets"]
 
     # Sums have circled a cycle many times. Its members get the plain total of all that leads into it.
     per_cycle = state.groupBy("cycle").agg(*(F.sum(own).alias(total) for total, own in totals.items()))

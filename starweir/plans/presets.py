@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starweir.analytics import stock
-from starweir.ingest import audited, deletions, inspection, overwrite, quarantine
+from starweir.ingest import audited, deletions, history, inspection, overwrite, quarantine
 from starweir.ingest.payloads import read_polls
 from starweir.ingest.tables import INGESTION_LOGS, POSTS
 from starweir.models import forecast, segments, shipping
@@ -25,6 +25,7 @@ from starweir.sources.tables import read_table
 
 EXTRACT_DATE = date(2025, 6, 15)
 EXTRACT_TIME = datetime(2025, 6, 15, 3, tzinfo=UTC)
+HALFWAY = datetime(2025, 6, 15, 1, 30, tzinfo=UTC)
 YEAR_START = date(2025, 1, 1)
 LAST_FULL_MONTH = (datetime(2025, 5, 1, tzinfo=UTC), datetime(2025, 6, 1, tzinfo=UTC))
 QUOTA_YEAR, QUOTA_QUARTER = 2024, 2
@@ -128,6 +129,11 @@ def soft_delete_posts(spark: SparkSession, folder: str) -> DataFrame:
     return deletions.flag_deleted_posts(polls, posts, _scratch_store(spark, "deletions"))
 
 
+def posts_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The version of each post that was in force halfway through the extract's polls."""
+    return history.posts_as_of(history.post_change_history(spark, folder), HALFWAY)
+
+
 def posts_by_author(spark: SparkSession, folder: str) -> DataFrame:
     """What was ingested for each author in the last full month."""
     return inspection.author_activity(read_table(spark, folder, POSTS), *LAST_FULL_MONTH)

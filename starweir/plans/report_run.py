@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from inspect import signature
 
@@ -59,7 +59,10 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 # The upper levels of the quota drill-down are saved too, as they look before the selection goes deeper.
-_DRILL_DOWN_LEVELS = {"quota_by_year": {"year": None, "quarter": None}, "quota_by_quarter": {"quarter": None}}
+_DRILL_DOWN_LEVELS = {
+    "quota_by_year": {"year": None, "quarter": None},
+    "quota_by_quarter": {"quarter": None},
+}
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,8 @@ class ReportParameters:
 def build_report(spark: SparkSession, source: Source, name: str, parameters: ReportParameters) -> DataFrame:
     """One report by name."""
     report = REPORTS[name]
-    chosen = asdict(parameters) | _DRILL_DOWN_LEVELS.get(name, {})
-    return report(spark, source, **{key: chosen[key] for key in chosen.keys() & signature(report).parameters})
+    taken = {key: value for key, value in asdict(parameters).items() if key in signature(report).parameters}
+    return report(spark, source, **taken)
 
 
 def run_reports(
@@ -92,7 +95,7 @@ def run_reports(
     parameters = parameters or ReportParameters()
 
     def save(name: str) -> DataFrame:
-        rows = build_report(spark, warehouse, name, parameters)
+        rows = build_report(spark, warehouse, name, replace(parameters, **_DRILL_DOWN_LEVELS.get(name, {})))
         table = Table(name, {column.name: column.dataType for column in rows.schema})
         transaction.replace(table, rows)
         return transaction.read(table).select(F.lit(name).alias("report"), F.lit(1).alias("row"))

@@ -1,15 +1,10 @@
 """The sizes of the published tables, stated in DuckDB SQL over the extract they come from."""
 
-from starweir.sources.warehouse_sql import members
-from starweir.sources.warehouse_tables import SMALL_DIMENSIONS, WAREHOUSE_TABLES
-
-_SOURCES = {
-    name: members(name.removeprefix("dim_")) if table in SMALL_DIMENSIONS else name
-    for name, table in WAREHOUSE_TABLES.items()
-}
+from starweir.sources.warehouse_sql import table_in_extract
+from starweir.sources.warehouse_tables import WAREHOUSE_TABLES
 
 TABLE_SIZES = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT whole_row) AS distinct_rows "
-    f"FROM {source} whole_row"
-    for name, source in _SOURCES.items()
+    f"FROM {table_in_extract(name)} whole_row"
+    for name in WAREHOUSE_TABLES
 )

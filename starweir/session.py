@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starweir.sources.files import Folder
+from starweir.sources.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -38,9 +38,17 @@ def build_session(app_name: str = "starweir", settings: Mapping[str, str] | None
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach and that lasts until the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.create_until_exit()
-    return folder.path
+    return OwnFolder(spark, _shared_root(spark), label).path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A scratch folder for one block only, so that a stream running for months does not pile them up."""
+    folder = OwnFolder(spark, _shared_root(spark), label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
 
 
 def materialize(rows: DataFrame, path: str) -> DataFrame:
@@ -49,11 +57,11 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, path: str, *conditions: Column) -> tuple[DataFrame, list[int]]:
-    """`materialize`, and count during the write how many rows meet each condition."""
-    counts = Observation()
-    counted = rows.observe(counts, *(F.count_if(test).alias(f"n{n}") for n, test in enumerate(conditions)))
-    return materialize(counted, path), [counts.get[f"n{n}"] for n in range(len(conditions))]
+def materialize_measured(rows: DataFrame, path: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and compute aggregates over all rows during the same pass."""
+    measures = Observation()
+    observed = rows.observe(measures, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(observed, path), measures.get
 
 
 @contextmanager

@@ -20,13 +20,6 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def create_until_exit(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._fs.exists(self._root):
-            raise FileExistsError(self.path)
-        self._fs.mkdirs(self._root)
-        self._fs.deleteOnExit(self._root)
-
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -72,3 +65,19 @@ class Folder:
 
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._child(pattern)) or []
+
+
+class OwnFolder(Folder):
+    """A folder with a random name that this run makes inside `parent`, and the only kind it ever removes.
+
+    It goes when the application ends, unless it is removed earlier.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

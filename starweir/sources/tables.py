@@ -17,8 +17,11 @@ from pyspark.sql.types import (
     ShortType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
+from starweir.functions.dates import utc_clock_time
+
 LOAD_TIME = object()
 """The default of a column that records when its row was written."""
 
@@ -66,9 +69,10 @@ class Table:
         def value(name: str) -> Column:
             if name in given:
                 return F.col(name)
-            if self.defaults[name] is LOAD_TIME:
-                return F.lit(load_time) if load_time else F.current_timestamp()
-            return F.lit(self.defaults[name])
+            if self.defaults[name] is not LOAD_TIME:
+                return F.lit(self.defaults[name])
+            instant = F.lit(load_time) if load_time else F.current_timestamp()
+            return utc_clock_time(instant) if self.columns[name] == TimestampNTZType() else instant
 
         return rows.select([value(name).cast(kind).alias(name) for name, kind in self.columns.items()])
 

@@ -1,11 +1,16 @@
 """The small dimensions of an extract, as DuckDB subqueries for the SQL that the tests compare jobs with."""
 
-from starweir.sources.warehouse_tables import WAREHOUSE_TABLES
+from starweir.sources.warehouse_tables import SMALL_DIMENSIONS, WAREHOUSE_TABLES
 
 
 def members(subject: str) -> str:
     key, *attributes = WAREHOUSE_TABLES[f"dim_{subject}"].columns
-    return f"(SELECT member_key AS {key}, {', '.join(attributes)} FROM dim_lookup WHERE dim_name = '{subject}')"
+    columns = ", ".join([f"member_key AS {key}", *attributes])
+    return f"(SELECT {columns} FROM dim_lookup WHERE dim_name = '{subject}')"
+
+
+def table_in_extract(name: str) -> str:
+    return members(name.removeprefix("dim_")) if WAREHOUSE_TABLES[name] in SMALL_DIMENSIONS else name
 
 
 DAYS = members("date")

@@ -32,6 +32,8 @@ ANALYSES = {
     organization.quota_hierarchy_rollup: organization_sql.QUOTA_HIERARCHY_ROLLUP,
     presets.current_stock_cover: stock_sql.STOCK_COVER,
     quality.warehouse_key_check: quality_sql.KEY_CHECK,
+    quality.warehouse_profile: quality_sql.WAREHOUSE_PROFILE,
+    quality.order_line_violations: quality_sql.ORDER_LINE_VIOLATIONS,
     revenue.product_margin: revenue_sql.PRODUCT_MARGIN,
     revenue.sales_growth: revenue_sql.SALES_GROWTH,
     revenue.sales_rollup: revenue_sql.SALES_ROLLUP,

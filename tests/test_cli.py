@@ -66,10 +66,15 @@ def test_poll_lands_a_failure_for_an_unusable_address(spark, run, tmp_path):
     assert rows_of(landed) == [("unusable address", None)] * 2
 
 
-def test_upsert_database(spark, run, landing, tmp_path):
+@pytest.mark.parametrize(
+    ("command", "count"), [("ingest-database", "records_inserted"), ("overwrite-database", "inserted")]
+)
+def test_database_commands(spark, run, landing, tmp_path, command, count):
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    output = run("upsert-database", landing, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")[1]
-    assert json.loads(output) == {"inserted": 2, "updated": 0}
+    properties = tmp_path / "properties.json"
+    properties.write_text('{"create": "true"}')
+    output = run(command, landing, f"jdbc:derby:memory:{uuid.uuid4().hex}", "--jdbc-properties", properties)[1]
+    assert json.loads(output)[count] == 2
 
 
 def test_show_report_passes_its_parameters(run, sample_extract):

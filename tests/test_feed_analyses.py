@@ -30,6 +30,8 @@ JOBS = {
     monitoring.failed_runs: monitoring_sql.FAILED_RUNS,
     monitoring.feed_outages: monitoring_sql.FEED_OUTAGES,
     monitoring.payload_schema_drift: monitoring_sql.SCHEMA_DRIFT,
+    monitoring.feed_conflicts: monitoring_sql.FEED_CONFLICTS,
+    presets.posts_as_of: history_sql.POSTS_AT_HALF_PAST_ONE,
     presets.posts_by_author: inspection_sql.AUTHOR_ACTIVITY_IN_MAY,
     presets.soft_delete_posts: deletions_sql.DELETION_FLAGS,
 }
