@@ -45,7 +45,8 @@ def run_reports(spark: SparkSession, args: Namespace) -> None:
 
 def show_report(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of one warehouse report."""
-    report_run.build_report(spark, args.source, args.report, _report_parameters(args)).show(args.rows, False)
+    report = report_run.REPORTS[args.report]
+    report(spark, args.source, **_report_parameters(args).taken_by(report)).show(args.rows, False)
 
 
 def poll(spark: SparkSession, args: Namespace) -> None:

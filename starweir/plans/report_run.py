@@ -76,12 +76,15 @@ class ReportParameters:
     year: int | None = None
     quarter: int | None = None
 
+    def taken_by(self, report: Callable[..., DataFrame]) -> dict[str, object]:
+        return {name: value for name, value in asdict(self).items() if name in signature(report).parameters}
+
 
 def build_report(spark: SparkSession, source: Source, name: str, parameters: ReportParameters) -> DataFrame:
-    """One report by name."""
+    """One report by name, as a run of all reports saves it."""
     report = REPORTS[name]
-    taken = {key: value for key, value in asdict(parameters).items() if key in signature(report).parameters}
-    return report(spark, source, **taken)
+    at_own_level = replace(parameters, **_DRILL_DOWN_LEVELS.get(name, {}))
+    return report(spark, source, **at_own_level.taken_by(report))
 
 
 def run_reports(
@@ -95,7 +98,7 @@ def run_reports(
     parameters = parameters or ReportParameters()
 
     def save(name: str) -> DataFrame:
-        rows = build_report(spark, warehouse, name, replace(parameters, **_DRILL_DOWN_LEVELS.get(name, {})))
+        rows = build_report(spark, warehouse, name, parameters)
         table = Table(name, {column.name: column.dataType for column in rows.schema})
         transaction.replace(table, rows)
         return transaction.read(table).select(F.lit(name).alias("report"), F.lit(1).alias("row"))
