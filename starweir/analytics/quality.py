@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,21 +80,27 @@ def order_line_violations(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def warehouse_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Every table and column with its type, its nulls and its extreme values, from one scan of each table.
+    """Every table and column with its type, its nulls and its extreme values. Each column is read once.
 
-    It is the first look at a new extract: an empty table, a blank column or a placeholder date shows at once.
+    It is the first look at a new extract: an empty table, a blank column or a placeholder date stands out.
     """
     warehouse = open_warehouse(spark, source)
 
-    def profile(table: str) -> DataFrame:
-        columns = ", ".join(
+    def profile(table: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
+        measures = ", ".join(
             f"""named_struct(
                 'column_name', '{name}', 'data_type', '{kind}',
                 'row_count', count(*), 'null_rows', count(*) - count({name}),
                 'min_value', string(min({name})), 'max_value', string(max({name})))"""
-            for name, kind in warehouse[table].dtypes
+            for name, kind in columns
         )
-        measured = warehouse[table].selectExpr(f"array({columns}) AS columns")
+        measured = warehouse[table].selectExpr(f"array({measures}) AS columns")
         return measured.selectExpr(f"'{table}' AS table_name", "inline(columns)")
 
-    return union_all(map(profile, warehouse))
+    # The extremes of text need Spark's slower, sort-based aggregate, which the other columns are spared.
+    return union_all(
+        profile(table, columns)
+        for table, rows in warehouse.items()
+        for is_text in (False, True)
+        if (columns := [(name, kind) for name, kind in rows.dtypes if (kind == "string") == is_text])
+    )

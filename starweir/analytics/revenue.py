@@ -15,45 +15,36 @@ from starweir.sources.warehouse import Source, Warehouse, open_warehouse
 
 _GROUP = "sales_territory_group"
 _PERIOD = ("calendar_year", "calendar_quarter", "month_number_of_year")
-_TIME_LEVELS = ("all", "year", "quarter", "month")
+_CELL = (*_PERIOD, _GROUP)
+_TIME_LEVELS = {"all": (), "year": _PERIOD[:1], "quarter": _PERIOD[:2], "month": _PERIOD}
 
 
 def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Lines, orders and sales by month, quarter, year and all time, per territory group and overall.
 
     Distinct orders do not add up across months or groups, and counting them per grouping would shuffle
-    every order eight times. Instead an order is credited, for each grouping, to the first month and
-    group in which it appears there. Credits do add up, so the eight groupings roll up a tiny table.
+    every order eight times. Instead each order is shuffled once, to find the set of cells (month and
+    group) that it touches. Orders with the same set are counted together, which leaves a small table
+    for the eight groupings to roll up.
     """
-    cell = [*_PERIOD, _GROUP]
-    order_cells = (
-        placed_lines(open_warehouse(spark, source))
-        .groupBy("sales_order_number", *cell)
+    lines = placed_lines(open_warehouse(spark, source))
+    cell = F.struct(*_CELL)
+    totals = (
+        lines.groupBy(*_CELL)
         .agg(F.count("*").alias("lines"), sum_money("sales_amount").alias("amount"))
+        .select(F.array(cell).alias("cells"), "lines", "amount")
     )
-    credits, groupings = {}, []
-    for territory in ([], [_GROUP]):
-        in_turn = Window.partitionBy("sales_order_number").orderBy(*territory, *_PERIOD)
-        for depth, time_level in enumerate(_TIME_LEVELS):
-            grouped, credit = [*territory, *_PERIOD[:depth]], f"orders_{len(credits)}"
-            identity = F.struct(F.lit(True), *grouped)
-            credits[credit] = ~identity.eqNullSafe(F.lag(identity).over(in_turn))
-            groupings.append(
-                F.struct(
-                    F.lit(time_level).alias("time_level"),
-                    F.lit(not territory).alias("all_territories"),
-                    *(F.when(F.lit(name in grouped), F.col(name)).alias(name) for name in cell),
-                    F.col(credit).alias("orders"),
-                )
-            )
-    cells = (
-        order_cells.withColumns(credits)
-        .groupBy(*cell)
-        .agg(*(F.sum(name).alias(name) for name in ("lines", "amount")), *(F.count_if(c).alias(c) for c in credits))
+    orders = (
+        lines.groupBy("sales_order_number")
+        .agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        .groupBy("cells")
+        .agg(F.count("*").alias("orders"))
     )
+    rolled_up_into = F.array_distinct(F.flatten(F.transform("cells", _groups_of)))
     return (
-        cells.select(F.inline(F.array(*groupings)), "lines", "amount")
-        .groupBy("time_level", "all_territories", *cell)
+        totals.unionByName(orders, allowMissingColumns=True)
+        .select(F.inline(rolled_up_into), "lines", "orders", "amount")
+        .groupBy("time_level", "all_territories", *_CELL)
         .agg(
             F.sum("lines").alias("line_count"),
             F.sum("orders").alias("order_count"),
@@ -150,3 +141,17 @@ def placed_lines(warehouse: Warehouse, lines: DataFrame | None = None) -> DataFr
     lines = warehouse["fact_internet_sales"] if lines is None else lines
     dated = lines.join(order_calendar(warehouse), "order_date_key")
     return dated.join(warehouse["dim_sales_territory"], "sales_territory_key")
+
+
+def _groups_of(cell: Column) -> Column:
+    """The eight rows of the rollup that a cell counts toward. Columns that are not grouped by are null."""
+
+    def group(time_level: str, all_territories: bool) -> Column:
+        kept = [*_TIME_LEVELS[time_level], *([] if all_territories else [_GROUP])]
+        return F.struct(
+            F.lit(time_level).alias("time_level"),
+            F.lit(all_territories).alias("all_territories"),
+            *(F.when(F.lit(name in kept), cell[name]).alias(name) for name in _CELL),
+        )
+
+    return F.array(*(group(level, overall) for level in _TIME_LEVELS for overall in (False, True)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType
 
@@ -71,17 +71,23 @@ def approx_sales_percentiles(
 ) -> DataFrame:
     """Percentiles of shipping time and of net line amount in each territory."""
     metrics = {"days_to_ship": shipping_days(), "net_amount": net_amount()}
-    values = (
+    shares = [percentile / 100 for percentile in percentiles]
+
+    def summary(metric: str) -> Column:
+        estimates = F.percentile_approx(metric, shares, PERCENTILE_ACCURACY)
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.count(metric).alias("value_count"),
+            F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("estimates"),
+        )
+
+    return (
         open_warehouse(spark, source)["fact_internet_sales"]
         .withColumns({name: metric.cast("double") for name, metric in metrics.items()})
-        .unpivot("sales_territory_key", list(metrics), "metric", "value")
-        .dropna(subset=["value"])
-    )
-    estimates = F.percentile_approx("value", [rank / 100 for rank in percentiles], PERCENTILE_ACCURACY)
-    return (
-        values.groupBy("sales_territory_key", "metric")
-        .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("at"))
-        .select("*", F.explode("at").alias("percentile", "approx_value"))
+        .groupBy("sales_territory_key")
+        .agg(F.array(*map(summary, metrics)).alias("summaries"))
+        .select("sales_territory_key", F.inline("summaries"))
+        .select("*", F.explode("estimates").alias("percentile", "approx_value"))
         .select("sales_territory_key", "metric", "percentile", "value_count", "approx_value")
     )
 

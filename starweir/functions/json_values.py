@@ -1,10 +1,13 @@
-"""Reading JSON values, held as variants, without coercion: "7", 7.0 and true are not the integer 7."""
+"""Reading JSON values without coercion: "7", 7.0 and true are not the integer 7."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The JSON types that a field can be required to have, with the SQL type that each is stored in.
+SQL_TYPES = {"integer": "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
+
 # The JSON type behind each leading word of `schema_of_variant`. Only integer literals within 64 bits
 # are BIGINT.
 _JSON_TYPES = {
@@ -17,21 +20,27 @@ _JSON_TYPES = {
     "ARRAY": "array",
     "OBJECT": "object",
 }
-_SQL_TYPES = {"integer": "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
 
 
-def json_type(value: Column) -> Column:
+def json_type(variant: Column) -> Column:
     """One of integer, number, string, boolean, null, array and object; SQL null for an absent value."""
-    leading_word = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    leading_word = F.substring_index(F.substring_index(F.schema_of_variant(variant), "<", 1), "(", 1)
     names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
     return names[leading_word]
 
 
-def has_json_type(value: Column, expected: str) -> Column:
+def has_json_type(variant: Column, expected: str) -> Column:
     """Whether a value is an "integer", a "string" or a "boolean"; null for an absent value."""
-    return F.schema_of_variant(value) == _SQL_TYPES[expected]
+    return F.schema_of_variant(variant) == SQL_TYPES[expected]
 
 
-def strictly_typed(value: Column, expected: str) -> Column:
+def strictly_typed(variant: Column, expected: str) -> Column:
     """The value in its SQL type if it has the expected JSON type, else null."""
-    return F.when(has_json_type(value, expected), value.try_cast(_SQL_TYPES[expected]))
+    return F.when(has_json_type(variant, expected), variant.try_cast(SQL_TYPES[expected]))
+
+
+def may_be_coerced(text: Column) -> Column:
+    """Whether a string from `from_json` could be a number, boolean, array or object that it printed."""
+    opens_like_json = F.contains(F.lit('{["-0123456789'), F.substring(text, 1, 1))
+    closes_like_json = F.contains(F.lit('}]"0123456789'), F.substring(text, -1, 1))
+    return (opens_like_json & closes_like_json & (text != "")) | text.isin("true", "false")

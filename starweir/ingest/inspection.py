@@ -19,11 +19,17 @@ def preview_posts(
     since: datetime | None = None,
     until: datetime | None = None,
 ) -> DataFrame:
-    """The `n` posts with the smallest ids, each with `total_posts`, the number that pass the filters."""
+    """The `n` posts with the smallest ids, each with `total_posts`, the number that pass the filters.
+
+    The ids are ranked first, so that text is read only from the files that may hold one of them.
+    """
     selected = posts.where(in_period("ingested_at", since, until))
     if user_id is not None:
         selected = selected.where(F.col("user_id") == user_id)
-    return selected.withColumn("total_posts", selected.agg(F.count("*")).scalar()).orderBy("id").limit(n)
+    last_shown = selected.select("id").orderBy("id").limit(n).agg(F.max("id")).scalar()
+    total_posts = selected.agg(F.count("*")).scalar()
+    shown = selected.where(F.col("id") <= last_shown).withColumn("total_posts", total_posts)
+    return shown.orderBy("id").limit(n)
 
 
 def author_activity(posts: DataFrame, since: datetime | None = None, until: datetime | None = None) -> DataFrame:

@@ -55,7 +55,7 @@ def ingest_overwrite(polls: DataFrame, store: TableStore) -> OverwriteSummary:
     with store.transaction() as transaction, decoded_batch(polls, unique_ids=False) as batch:
         transaction.create(FETCHED_POSTS)
         transaction.create(REJECTED_POLLS)
-        posts = overwritten_posts(batch.affected(transaction.read(FETCHED_POSTS)), batch.records)
+        posts = overwritten_posts(transaction.read(FETCHED_POSTS, batch.affected), batch.records)
         rejected = _newly_rejected(batch.polls, transaction.read(REJECTED_POLLS))
         summary = OverwriteSummary(
             transaction.append(FETCHED_POSTS, posts),

@@ -1,7 +1,7 @@
 """From landed answers to post records.
 
 A poll is judged as a whole, and all of it lies in one row. So validation works on the decoded array in
-place: it parses each payload once and needs no shuffle.
+place, and needs no shuffle.
 """
 
 from __future__ import annotations
@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweir.functions.json_values import strictly_typed
 from starweir.functions.numbers import or_zero
 from starweir.ingest.tables import API_POLLS, POLL_ORDER, POST_COLUMNS, POST_FIELDS, POST_KEY
-from starweir.operators.json_records import decode_array, project_records, raw_record_type
+from starweir.operators.json_records import decode_array, decode_records
 from starweir.operators.layout import use_all_cores
 from starweir.operators.merge import latest_per_key
 from starweir.sources.http import FIRST_ERROR_STATUS
@@ -32,7 +31,7 @@ def read_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 def was_answered() -> Column:
     """Whether a poll got an answer without an error status, whatever its body. Never null."""
-    return F.col("fetch_error").isNull() & (F.col("http_status") < FIRST_ERROR_STATUS).eqNullSafe(True)
+    return F.expr(f"fetch_error IS NULL AND (http_status < {FIRST_ERROR_STATUS}) IS TRUE")
 
 
 def fetch_failure() -> Column:
@@ -52,14 +51,37 @@ def classify_payloads(polls: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     # The elements are only counted, so they are cast to the type that is cheapest to build.
-    decoded = _decode(polls, "boolean")
+    decoded = decode_array(polls, F.when(was_answered(), F.col("payload")), "boolean")
     return decoded.select("poll_id", "url", shape.alias("shape"), n_records.alias("n_records")).distinct()
 
 
 def parse_records(polls: DataFrame) -> DataFrame:
-    """One row per element of every answered JSON array: `poll_id`, `pos` from 0 and the variant `record`."""
-    decoded = _decode(polls.where(was_answered()).dropDuplicates(["poll_id"]), "variant")
-    return decoded.select("poll_id", explode_computed("elements").alias("pos", "record"))
+    """One row per element of every answered JSON array, whatever the element holds.
+
+    The columns are `poll_id`, `url`, `pos` from 0, the variant `record` and its JSON text, `element`.
+    """
+    as_sent = F.from_json("payload", "array<string>").alias("as_sent")
+    elements = (
+        decode_array(_answered_once(polls), F.col("payload"))
+        .select("poll_id", "url", F.posexplode(F.arrays_zip(F.col("elements").alias("record"), as_sent)))
+        .select("poll_id", "url", "pos", "col.*")
+    )
+    # A variant would print 7.0 as 7 and hide a fault, so an object's text is taken from the payload.
+    printed = F.to_json("record")
+    element = F.coalesce(F.when(printed.startswith("{"), F.col("as_sent")), printed)
+    return elements.withColumn("element", element).drop("as_sent")
+
+
+def typed_records(polls: DataFrame) -> DataFrame:
+    """One row per element of every answered JSON array: `poll_id`, `pos` from 0 and the post's columns.
+
+    Nothing is coerced. A value that is absent or of the wrong JSON type is null.
+    """
+    return (
+        decode_records(_answered_once(polls), F.col("payload"), POST_FIELDS)
+        .select("poll_id", explode_computed("records").alias("pos", "record"))
+        .select("poll_id", "pos", "record.*")
+    )
 
 
 def validate_polls(polls: DataFrame, *, unique_ids: bool = True) -> DataFrame:
@@ -70,41 +92,33 @@ def validate_polls(polls: DataFrame, *, unique_ids: bool = True) -> DataFrame:
     `failed_stage` and `error_message`, null if accepted; and the typed `records`, null if rejected.
     """
 
-    def typed(element: Column) -> Column:
-        return F.struct(*(strictly_typed(element[f.key], f.json_type).alias(f.column) for f in POST_FIELDS))
-
-    def unfit_key(record: Column) -> Column:
-        return F.coalesce(*(F.when(record[field.column].isNull(), field.key) for field in POST_FIELDS))
-
     def complaint(record: Column, pos: Column) -> Column:
-        return F.concat(F.lit("record "), pos.cast("string"), F.lit(" has no usable "), unfit_key(record))
+        unfit_key = F.coalesce(*(F.when(record[field.column].isNull(), field.key) for field in POST_FIELDS))
+        return F.when(unfit_key.isNotNull(), F.format_string("record %s has no usable %s", pos, unfit_key))
+
+    def failure(stage: str, message: Column | str) -> Column:
+        return F.struct(F.lit(stage).alias("stage"), F.lit(message).alias("message"))
 
-    records, stage = F.col("_records"), F.col("_stage")
+    records, complaints = F.col("records"), F.col("_complaints")
     repeats_an_id = F.array_size(F.array_distinct(records["id"])) < F.array_size(records)
-    failed_stage = (
-        F.when(~was_answered(), FETCH)
-        .when(records.isNull(), PAYLOAD)
-        .when(F.exists(records, lambda record: unfit_key(record).isNotNull()), RECORD)
-        .when(F.lit(unique_ids) & repeats_an_id, REPEATED_ID)
-    )
-    error_message = (
-        F.when(stage == FETCH, fetch_failure())
-        .when(stage == PAYLOAD, "the payload is not a well-formed JSON array")
-        .when(stage == RECORD, F.array_compact(F.transform(records, complaint))[0])
-        .when(stage == REPEATED_ID, "an id occurs more than once")
+    first_failure = (
+        F.when(~was_answered(), failure(FETCH, fetch_failure()))
+        .when(records.isNull(), failure(PAYLOAD, "the payload is not a well-formed JSON array"))
+        .when(F.array_size(complaints) > 0, failure(RECORD, complaints[0]))
+        .when(F.lit(unique_ids) & repeats_an_id, failure(REPEATED_ID, "an id occurs more than once"))
     )
     verdict = F.struct(
-        or_zero(F.array_size(records)).cast("long").alias("records_fetched"),
-        stage.alias("failed_stage"),
-        error_message.alias("error_message"),
-        F.when(stage.isNull(), records).alias("records"),
+        or_zero(F.when(was_answered(), F.array_size(records))).cast("long").alias("records_fetched"),
+        F.col("_failure.stage").alias("failed_stage"),
+        F.col("_failure.message").alias("error_message"),
+        F.when(F.col("_failure").isNull(), records).alias("records"),
     )
     # The verdict leaves through a generator. A later filter on it would otherwise be pushed down,
     # taking a copy of the parsing with it for every mention.
     return (
-        _decode(polls, raw_record_type(POST_FIELDS))
-        .withColumn("_records", F.transform("elements", typed))
-        .withColumn("_stage", failed_stage)
+        decode_records(polls, F.col("payload"), POST_FIELDS)
+        .withColumn("_complaints", F.array_compact(F.transform(records, complaint)))
+        .withColumn("_failure", first_failure)
         .select(*polls.columns, F.inline(F.array(verdict)))
     )
 
@@ -146,8 +160,8 @@ def check_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_post_records(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the landed arrays into one typed row per element. A wrongly typed value gives null."""
-    return project_records(parse_records(read_polls(spark, folder)), POST_FIELDS).drop("record")
+    return typed_records(read_polls(spark, folder))
 
 
-def _decode(polls: DataFrame, element_type: str) -> DataFrame:
-    return decode_array(polls, F.when(was_answered(), F.col("payload")), element_type)
+def _answered_once(polls: DataFrame) -> DataFrame:
+    return polls.where(was_answered()).dropDuplicates(["poll_id"])

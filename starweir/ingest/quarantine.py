@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
-from starweir.ingest.payloads import RECORD, REPEATED_ID, validate_polls
+from starweir.ingest.payloads import RECORD, REPEATED_ID, parse_records, validate_polls
 from starweir.ingest.tables import POST_FIELDS
-from starweir.operators.json_records import check_required, check_types, decode_array, project_records
+from starweir.operators.json_records import check_required, check_types, project_records
 from starweir.sources.store import TableStore
 from starweir.sources.tables import Table
 
@@ -32,20 +32,13 @@ def offending_records(polls: DataFrame) -> DataFrame:
 
     Polls are screened first, so that only the few with a bad record are shuffled and examined in full.
     """
-    suspects = (
-        validate_polls(polls)
-        .where(F.col("failed_stage").isin(RECORD, REPEATED_ID))
-        .select("poll_id", "url", "payload")
-        .dropDuplicates(["poll_id"])
+    suspects = validate_polls(polls).where(F.col("failed_stage").isin(RECORD, REPEATED_ID))
+    checked = (
+        parse_records(suspects)
+        .transform(check_required, POST_FIELDS)
+        .transform(check_types, POST_FIELDS)
+        .transform(project_records, POST_FIELDS)
     )
-    # A variant would print 7.0 as 7 and hide the fault, so an object's text is taken from the payload.
-    as_sent = F.from_json("payload", "array<string>").alias("as_sent")
-    elements = (
-        decode_array(suspects, F.col("payload"))
-        .select("poll_id", "url", F.posexplode(F.arrays_zip(F.col("elements").alias("record"), as_sent)))
-        .select("poll_id", "url", "pos", "col.*")
-    )
-    checked = project_records(check_types(check_required(elements, POST_FIELDS), POST_FIELDS), POST_FIELDS)
     shares_id = F.count("id").over(Window.partitionBy("poll_id", "id")) > 1
     problems = F.concat(
         _labelled(F.col("missing_fields"), "missing"),
@@ -53,11 +46,9 @@ def offending_records(polls: DataFrame) -> DataFrame:
         _labelled(F.col("type_errors"), "wrong_type"),
         _labelled(F.col("repeated_fields"), "repeated"),
     )
-    printed = F.to_json("record")
-    element = F.coalesce(F.when(printed.startswith("{"), F.col("as_sent")), printed)
     return (
         checked.withColumn("repeated_fields", F.array_repeat(F.lit("id"), shares_id.cast("int")))
-        .select("poll_id", "pos", "url", element.alias("element"), problems.alias("problems"))
+        .select("poll_id", "pos", "url", "element", problems.alias("problems"))
         .where(F.array_size("problems") > 0)
     )
 

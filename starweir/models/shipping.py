@@ -26,14 +26,14 @@ _RIDGE_PENALTY = 1e-3
 _PROBABILITY_PLACES = 6
 
 
-def late_shipment_risk(spark: SparkSession, source: Source, new_from: date | None = None) -> DataFrame:
-    """Score the orders placed from `new_from`, by default today, having learned from the shipped ones before.
+def late_shipment_risk(spark: SparkSession, source: Source, start: date | None = None) -> DataFrame:
+    """Score the orders placed from `start`, by default today, having learned from the shipped ones before.
 
     `was_late` is the outcome so far: whether any line took more than `LATE_AFTER_DAYS` days, and null
     if none has shipped. It plays no part in the score.
     """
     orders = describe_orders(open_warehouse(spark, source)["fact_internet_sales"])
-    new_order = F.when(F.col("placed_on") >= date_or_today(new_from), F.col("sales_order_number"))
+    new_order = F.when(F.col("placed_on") >= date_or_today(start), F.col("sales_order_number"))
     # Past orders that look alike collapse into one weighted row. So the lines are read once, and the
     # optimizer's passes cost the same for any length of history.
     cases = orders.groupBy(new_order.alias("sales_order_number"), *FEATURES, "was_late").count()

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweir.functions.json_values import has_json_type, strictly_typed
+from starweir.functions.json_values import SQL_TYPES, has_json_type, may_be_coerced, strictly_typed
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 @dataclass(frozen=True)
@@ -47,9 +55,23 @@ def decode_array(rows: DataFrame, text: Column, element_type: str = "variant") -
     )
 
 
-def raw_record_type(fields: Sequence[Field]) -> str:
-    """An `element_type` that keeps just these fields, each still as a variant."""
-    return f"struct<{','.join(f'`{field.key}`:variant' for field in fields)}>"
+def decode_records(rows: DataFrame, text: Column, fields: Sequence[Field]) -> DataFrame:
+    """Add `records`, a typed struct for each element of a JSON array, or null if `text` is no such array.
+
+    A field that is absent or has another JSON type is null. Most texts are settled by the typed JSON
+    reader. Only those it leaves in doubt are examined value by value, which costs three times as much.
+    """
+
+    def typed(element: Column) -> Column:
+        return F.struct(*(strictly_typed(element[f.key], f.json_type).alias(f.column) for f in fields))
+
+    settled = _with_regular_records(rows, text, fields)
+    in_doubt = F.when(F.col("records").isNull(), text)
+    return (
+        decode_array(settled, in_doubt, _struct_type({field.key: "variant" for field in fields}))
+        .withColumn("records", F.coalesce("records", F.transform("elements", typed)))
+        .drop("well_formed", "elements")
+    )
 
 
 def check_required(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -78,6 +100,36 @@ def project_records(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+def _with_regular_records(rows: DataFrame, text: Column, fields: Sequence[Field]) -> DataFrame:
+    """Add `records` where `from_json` reads the whole text without a fault and without coercing a value.
+
+    As in `decode_array`, hashes around the text show that it was exactly one value.
+    """
+    by_key = _struct_type({field.key: SQL_TYPES[field.json_type] for field in fields})
+    by_column = _struct_type({field.column: SQL_TYPES[field.json_type] for field in fields})
+    seal_key = next((field.key for field in fields if field.json_type != "boolean"), fields[0].key)
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit(f'[{{"{seal_key}":'), digest, F.lit("}]"))
+    sealed = F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(sealed, f"parts array<array<{by_key}>>, fault string", _STANDARD_JSON)
+
+    def is_seal(part: Column) -> Column:
+        return F.get(part, 0)[seal_key].cast("string") == digest
+
+    def has_doubtful_text(record: Column) -> Column:
+        texts = (record[field.key] for field in fields if field.json_type == "string")
+        return reduce(or_, map(may_be_coerced, texts), F.lit(False))
+
+    before, records, after = (F.get("_parsed.parts", position) for position in range(3))
+    whole = F.col("_parsed.fault").isNull() & is_seal(before) & is_seal(after)
+    regular = F.when(whole & ~F.exists(records, has_doubtful_text), records.cast(f"array<{by_column}>"))
+    return rows.withColumn("_parsed", parsed).withColumn("records", regular).drop("_parsed")
+
+
+def _struct_type(types: Mapping[str, str]) -> str:
+    return f"struct<{','.join(f'`{name}`:{kind}' for name, kind in types.items())}>"
+
+
 def _value(field: Field) -> Column:
     return F.try_variant_get("record", f'$["{field.key}"]', "variant")
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import date
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweir.operators.layout import union_all
 from starweir.plans.parallel import map_concurrently
+from starweir.plans.shared_totals import write_shared_totals
+from starweir.plans.warehouse_load import row_counts
 from starweir.reports import call_center, customers, finance, inventory, quotas, sales
+from starweir.session import temporary_folder
 from starweir.sources.store import TableStore
 from starweir.sources.tables import Table
 from starweir.sources.warehouse import Source, open_warehouse
@@ -76,15 +78,13 @@ class ReportParameters:
     year: int | None = None
     quarter: int | None = None
 
-    def taken_by(self, report: Callable[..., DataFrame]) -> dict[str, object]:
-        return {name: value for name, value in asdict(self).items() if name in signature(report).parameters}
-
 
 def build_report(spark: SparkSession, source: Source, name: str, parameters: ReportParameters) -> DataFrame:
     """One report by name, as a run of all reports saves it."""
     report = REPORTS[name]
-    at_own_level = replace(parameters, **_DRILL_DOWN_LEVELS.get(name, {}))
-    return report(spark, source, **at_own_level.taken_by(report))
+    offered = asdict(parameters) | _DRILL_DOWN_LEVELS.get(name, {})
+    taken = {key: value for key, value in offered.items() if key in signature(report).parameters}
+    return report(spark, source, **taken)
 
 
 def run_reports(
@@ -97,16 +97,20 @@ def run_reports(
     warehouse = open_warehouse(spark, source, verify=True)
     parameters = parameters or ReportParameters()
 
-    def save(name: str) -> DataFrame:
-        rows = build_report(spark, warehouse, name, parameters)
-        table = Table(name, {column.name: column.dataType for column in rows.schema})
-        transaction.replace(table, rows)
-        return transaction.read(table).select(F.lit(name).alias("report"), F.lit(1).alias("row"))
+    with (
+        temporary_folder(spark, "report-totals") as scratch,
+        TableStore(spark, target).transaction() as transaction,
+    ):
+        totalled = write_shared_totals(spark, warehouse, scratch)
+
+        def save(name: str) -> DataFrame:
+            rows = build_report(spark, totalled.get(name, warehouse), name, parameters)
+            table = Table.holding(name, rows)
+            transaction.replace(table, rows)
+            return transaction.read(table)
 
-    with TableStore(spark, target).transaction() as transaction:
-        saved_rows = map_concurrently(spark, save, REPORTS)
-    all_reports = spark.range(1).select(F.explode(F.lit(list(REPORTS))).alias("report"), F.lit(0).alias("row"))
-    return union_all([all_reports, *saved_rows]).groupBy("report").agg(F.sum("row").alias("row_count"))
+        saved = dict(zip(REPORTS, map_concurrently(spark, save, REPORTS), strict=True))
+    return row_counts(saved).withColumnRenamed("table_name", "report")
 
 
 def read_report(spark: SparkSession, target: str, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ def publish_warehouse(spark: SparkSession, source: Source, target: str) -> Wareh
     return open_warehouse(spark, target)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's number of rows, from a single job that reads no column."""
+    rows = union_all(table.selectExpr(f"'{name}' AS table_name", "1 AS row") for name, table in tables.items())
+    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    return (
+        rows.unionByName(names, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(F.count("row").alias("row_count"))
+    )
+
+
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """Each table's number of rows, and how many of them differ from one another."""
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -32,6 +32,12 @@ from starweir.sources.tables import Table
 MAX_FOLDERS_PER_TABLE = 16
 _COMMITS = "_commits"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _keep_all(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class ConcurrentCommit(RuntimeError):
     """Another run committed first. Nothing of this run is visible, and it can be repeated."""
@@ -116,21 +122,25 @@ class Snapshot:
             raise LookupError(f"{self.store.root.path} has no table {name}")
         return [self.store.root / f"{folder}/{name}" for folder in self.folders[name]]
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows. In an updatable table, a key's newest row hides the older ones."""
-        return self._read_paths(table, self.paths(table.name))
+    def read(self, table: Table, narrow: Narrowing = _keep_all) -> DataFrame:
+        """A table's rows. In an updatable table, a key's newest row hides the older ones.
+
+        `narrow` selects rows by their key. It is applied before old and new rows are matched, so looking
+        up a few keys never shuffles the whole table.
+        """
+        return self._read_paths(table, self.paths(table.name), narrow)
 
-    def _read_paths(self, table: Table, paths: Sequence[str]) -> DataFrame:
+    def _read_paths(self, table: Table, paths: Sequence[str], narrow: Narrowing = _keep_all) -> DataFrame:
         if not paths:
             return table.empty(self.store.spark)
         reader = self.store.spark.read.schema(table.schema)
         if len(paths) == 1 or not table.updatable:
-            return reader.parquet(*paths)
+            return narrow(reader.parquet(*paths))
         base, *changes = (reader.parquet(path) for path in paths)
         if len(changes) == 1:
-            return upsert_overwrite(base, changes[0], table.key)
+            return upsert_overwrite(narrow(base), narrow(changes[0]), table.key)
         numbered = union_all(rows.withColumn("_change", F.lit(n)) for n, rows in enumerate(changes))
-        return upsert_overwrite(base, numbered, table.key, order_by=["_change"])
+        return upsert_overwrite(narrow(base), narrow(numbered), table.key, order_by=["_change"])
 
 
 class Transaction(Snapshot):

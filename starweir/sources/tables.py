@@ -48,6 +48,11 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     updatable: bool = False
 
+    @classmethod
+    def holding(cls, name: str, rows: DataFrame) -> Table:
+        """A table for a computed result: its columns, and no rules."""
+        return cls(name, {column.name: column.dataType for column in rows.schema})
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.columns.items()])

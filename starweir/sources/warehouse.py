@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweir.sources.files import Folder
+from starweir.sources.jdbc import Database
 from starweir.sources.store import TableStore
 from starweir.sources.tables import Table, read_table
-from starweir.sources.warehouse_tables import SMALL_DIMENSIONS, STACKED_DIMENSIONS, WAREHOUSE_TABLES
+from starweir.sources.warehouse_tables import KEY, SMALL_DIMENSIONS, STACKED_DIMENSIONS, WAREHOUSE_TABLES
 
 Warehouse = Mapping[str, DataFrame]
 """Tables by name. A plain dict of DataFrames will do."""
@@ -29,30 +30,42 @@ def open_warehouse(spark: SparkSession, source: Source, *, verify: bool = False)
 
 
 def open_external_warehouse(read: Callable[[str], DataFrame], *, camel_case: bool = False) -> Warehouse:
-    """Open a warehouse that another system keeps, such as a Spark catalog or a relational database.
+    """Open a warehouse that another system keeps, such as a Spark catalog.
 
     `read` returns the table of a given name. With `camel_case`, tables and columns are called like
     `FactFinance.DateKey` there. Columns are cast to their declared types. One that is absent troubles
     only the reports that need it.
     """
+    spell = _camel_case if camel_case else str
+    return _LazyWarehouse(lambda table: _as_declared(read(spell(table.name)), table, spell))
 
-    def external(name: str) -> str:
-        return name.title().replace("_", "") if camel_case else name
+
+def open_database_warehouse(database: Database, *, camel_case: bool = False) -> Warehouse:
+    """`open_external_warehouse` for a relational database. Each table is read in parallel by its first key."""
+    spell = _camel_case if camel_case else str
 
     def load(table: Table) -> DataFrame:
-        rows = read(external(table.name))
-        present = {name.lower(): name for name in rows.columns}
-        return rows.select(
-            [
-                rows[stored].cast(kind).alias(name)
-                for name, kind in table.columns.items()
-                if (stored := present.get(external(name).lower()))
-            ]
-        )
+        first_key = next(name for name, kind in table.columns.items() if kind == KEY)
+        return _as_declared(database.scan(spell(table.name), spell(first_key)), table, spell)
 
     return _LazyWarehouse(load)
 
 
+def _camel_case(name: str) -> str:
+    return name.title().replace("_", "")
+
+
+def _as_declared(rows: DataFrame, table: Table, spell: Callable[[str], str]) -> DataFrame:
+    present = {name.lower(): name for name in rows.columns}
+    return rows.select(
+        [
+            rows[stored].cast(kind).alias(name)
+            for name, kind in table.columns.items()
+            if (stored := present.get(spell(name).lower()))
+        ]
+    )
+
+
 def _open_extract(spark: SparkSession, folder: str, verify: bool) -> Warehouse:
     def load(table: Table) -> DataFrame:
         if table not in SMALL_DIMENSIONS:

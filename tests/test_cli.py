@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from starweir.analytics.stock_sql import STOCK_COVER
 from starweir.cli import build_parser, main
 from starweir.ingest.overwrite import read_fetched_posts
 from starweir.ingest.polling import read_landed
 from starweir.ingest.tables import API_POLLS, INGESTION_LOGS, POSTS
 from tests.building import poll, post, record, write_rows
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -82,6 +83,30 @@ def test_show_report_passes_its_parameters(run, sample_extract):
     assert "|2022 " in output and "|2024 " not in output
 
 
+def test_a_parameter_that_a_report_does_not_take_is_refused(run, sample_extract):
+    with pytest.raises(SystemExit, match="sales_by_year does not take year"):
+        run("show-report", "sales_by_year", sample_extract, "--year", 2022)
+
+
+def test_a_loaded_warehouse_can_be_analyzed_and_the_result_saved(run, odd_extract, store, tmp_path):
+    assert "|fact_finance          |440 " in run("load-warehouse", odd_extract, tmp_path / "warehouse")[1]
+    run("analyze", "current_stock_cover", tmp_path / "warehouse", "--as-of", "2025-06-15", "--save", store.root.path)
+    saved = store.spark.read.parquet(*store.snapshot().paths("current_stock_cover"))
+    assert_matches_sql(saved, odd_extract, STOCK_COVER)
+
+
+def test_feeds_can_be_examined_before_and_after_a_first_load(run, landing, store):
+    target = store.root.path
+    assert "|record" in run("check-feeds", "failed_runs", landing)[1]
+    assert run("create-tables", target) == (0, "")
+    assert run("preview-merge", landing, target)[1].count("|inserted") == 2
+    assert json.loads(run("first-load", landing, target)[1]) == {"posts": 2}
+    assert run("preview-merge", landing, target)[1].count("|unchanged") == 2
+    assert "|1      |2  " in run("show-authors", target)[1]
+    assert "edited" in run("post-history", landing, "--at", "2025-06-15T00:01")[1]
+    assert "edited" not in run("post-history", landing, "--at", "2025-06-15")[1]
+
+
 def test_an_unknown_report_is_refused(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["show-report", "nonsense", "somewhere"])

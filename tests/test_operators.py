@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starweir.operators import timeline
 from starweir.operators.asof import asof_join
 from starweir.operators.constraints import check_constraints
 from starweir.operators.hierarchy import ancestors, subtree_totals
@@ -104,6 +105,15 @@ def test_timeline_cuts_a_busy_key_evenly_and_leaves_the_others_whole(spark):
     assert [key for key, count in Counter(key for key, _ in sizes).items() if count > 1] == [-1]
 
 
+def test_timeline_cuts_through_copies_of_one_row(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_SLICE", 500)
+    rows = spark.range(0, 32_000, 1, 16).selectExpr("0 AS key", "int(id >= 10) AS turn", "turn AS value")
+    line = Timeline.of(rows, ["key"], ["turn"])
+    sizes = rows_of(rows.select(line.slice_number.alias("slice")).groupBy("slice").count())
+    assert max(size for _, size in sizes) <= 4000
+    assert_same_rows(line.changes(rows, ["value"]), [(0, 0, 0, True), (0, 1, 1, False)])
+
+
 def tangled_hierarchy() -> dict[int, int | None]:
     random = Random(2)
     parents = {0: None, 1: 1, 2: 999_999, **{n: random.randrange(n) for n in range(3, 60)}}

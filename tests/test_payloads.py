@@ -64,6 +64,22 @@ def test_verdicts_on_randomly_damaged_payloads_agree_with_python(spark):
     assert_same_rows(validated.select("poll_id", "payload", "records_fetched", "failed_stage", "records"), expected)
 
 
+def test_text_that_looks_like_another_json_value_is_told_from_that_value(spark):
+    values = ["7", "-0.5", "1e999", "true", "false", "[]", '["a"]', '{"a":1}', '"Infinity"']
+    titles = [*values, *map(json.dumps, values)]
+    polls = [poll(n, f'[{{"id":1,"userId":1,"title":{title},"body":""}}]') for n, title in enumerate(titles)]
+    expected = [(n, title if isinstance(title, str) else None) for n, title in enumerate(map(json.loads, titles))]
+    assert_same_rows(payloads.typed_records(polls_frame(spark, *polls)).select("poll_id", "title"), expected)
+
+
+def test_text_after_the_array_is_refused_however_it_continues(spark):
+    # These payloads are corrupted on purpose, to fit into whatever a parser might wrap around them.
+    good = json.dumps([record(1)])
+    texts = [f"{good},{good}", f'{good}],"parts":[{good}', f'{good}],"x":[[]', f"{good}]}}", f"{good},0]"]
+    validated = payloads.validate_polls(polls_frame(spark, *(poll(n, text) for n, text in enumerate(texts))))
+    assert rows_of(validated.select("failed_stage")) == [("payload",)] * len(texts)
+
+
 def test_error_messages_say_what_went_wrong(spark):
     polls = polls_frame(
         spark,

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from starweir.analytics import budget, loyalty, organization, quality, revenue, sketches, stock
 from starweir.ingest import history, inspection, monitoring, payloads
+from starweir.ingest.batch import decoded_batch
+from starweir.ingest.tables import POSTS
 from starweir.operators import hierarchy, merge
 from starweir.operators.layout import sort_with_many_ties
 from starweir.plans import presets
 from starweir.plans.report_run import REPORTS
 from starweir.reports import inventory, quotas, sales
+from tests.building import poll, polls_frame, post, posts_frame, record
 from tests.comparing import physical_plan, rows_of
 
 PAYLOAD_JOBS = [
@@ -75,7 +78,9 @@ def test_no_report_insists_on_a_broadcast(spark, sample_extract, configure):
 
 @pytest.mark.parametrize("job", PAYLOAD_JOBS, ids=lambda job: job.__name__)
 def test_a_payload_is_parsed_once(spark, sample_extract, job):
-    assert physical_plan(job(spark, sample_extract)).count("parseJson") == 1
+    plan = physical_plan(job(spark, sample_extract))
+    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") <= 1
 
 
 def test_scans_read_only_what_they_need(spark, sample_extract, configure):
@@ -103,6 +108,21 @@ def test_batch_keys_are_broadcast_only_up_to_their_limit(spark, configure):
     assert merge.narrow_to_batch(target, batch, ["id"], merge.MAX_BROADCAST_KEYS + 1) is target
 
 
+def test_a_small_batch_does_not_shuffle_the_stored_posts(spark, store, configure):
+    configure({**NOTHING_FITS_IN_MEMORY, "spark.sql.maxMetadataStringLength": "1000"})
+    for title in ("first", "second", "third"):
+        store.append(POSTS, posts_frame(spark, *(post(n, title) for n in range(9))))
+    with decoded_batch(polls_frame(spark, poll(1, [record(3), record(5)]))) as batch:
+        affected = store.snapshot().read(POSTS, batch.affected).select("id", "title")
+        plan = physical_plan(affected)
+        assert sorted(rows_of(affected)) == [(3, "third"), (5, "third")]
+    assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,5)" in plan
+    above_each_scan = re.split(r"FileScan parquet \[id#", plan)[:-1]
+    assert above_each_scan and all(
+        steps.rfind("BroadcastHashJoin") > steps.rfind("Exchange hashpartitioning") for steps in above_each_scan
+    )
+
+
 def test_a_run_of_equal_rows_is_sorted_by_several_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(0, 64_000, 1, 32).selectExpr("if(id % 2 = 0, 7, id) AS value")

@@ -76,7 +76,7 @@ def test_saved_reports_are_whole_and_ordered_and_a_rerun_replaces_them(
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     target = str(tmp_path)
     assert_matches_sql(run_reports(spark, odd_extract, target, PARAMETERS), odd_extract, REPORT_ROW_COUNTS)
-    for name in ("days_to_ship", "quota_by_manager", "top_currencies"):
+    for name in REPORTS:
         saved = read_report(spark, target, name).toArrow()
         assert_matches_sql(saved, odd_extract, REPORT_SQL[name])
         assert_sorted(saved.to_pylist(), SORT_ORDERS[name])
