@@ -19,6 +19,7 @@ SALES_WINDOW_DAYS = 90
 
 
 def stock_counts(inventory: DataFrame) -> DataFrame:
+    """The inventory rows that are complete enough to be counts."""
     return inventory.dropna(subset=["product_key", "movement_date", "units_balance"])
 
 
@@ -85,6 +86,32 @@ def month_end_inventory(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def stockout_periods(spark: SparkSession, source: Source) -> DataFrame:
+    """The periods in which a product was counted as out of stock, that is, with a balance of 0 or less.
+
+    `restocked_on` is the next day with a positive count. It and `days_out` are null while none has come.
+    """
+    in_turn = Window.partitionBy("product_key").orderBy("movement_date")
+    is_out = F.col("is_out")
+    turning_points = (
+        stock_counts(open_warehouse(spark, source)["fact_product_inventory"])
+        .groupBy("product_key", "movement_date")
+        .agg((F.min("units_balance") <= 0).alias("is_out"))
+        .withColumn("was_out", F.lag(is_out, default=False).over(in_turn))
+        .where(is_out != F.col("was_out"))
+    )
+    return (
+        turning_points.withColumn("restocked_on", F.lead("movement_date").over(in_turn))
+        .where(is_out)
+        .select(
+            "product_key",
+            F.col("movement_date").alias("out_since"),
+            "restocked_on",
+            F.datediff("restocked_on", "movement_date").alias("days_out"),
+        )
+    )
+
+
 def _latest_count(*lowest: Column) -> Column:
     """An aggregate: the `movement_date` and `lowest` values of the latest count, ties going to the lowest."""
     return F.min(F.struct(-F.unix_date("movement_date"), *lowest, "movement_date"))

@@ -38,3 +38,13 @@ SELECT month_ends.product_key, month_end, movement_date AS counted_on, units_bal
        (units_balance * unit_cost)::DECIMAL(38, 4) AS stock_value
 FROM month_ends ASOF JOIN counts ON counts.product_key = month_ends.product_key AND month_end >= movement_date
 """
+
+STOCKOUT_PERIODS = f"""
+WITH days AS (SELECT product_key, movement_date, min(units_balance) AS balance FROM {STOCK_COUNTS} GROUP BY ALL)
+SELECT short.product_key, min(short.movement_date) AS out_since, stocked.movement_date AS restocked_on,
+       (stocked.movement_date - min(short.movement_date))::INTEGER AS days_out
+FROM (FROM days WHERE balance <= 0) short
+ASOF LEFT JOIN (FROM days WHERE balance > 0) stocked
+    ON stocked.product_key = short.product_key AND short.movement_date < stocked.movement_date
+GROUP BY short.product_key, stocked.movement_date
+"""

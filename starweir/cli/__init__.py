@@ -8,15 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from starweir.cli import feeds, streams, warehouse
+from starweir.cli import feeds, streams, targets, warehouse
 from starweir.cli.arguments import ARGUMENTS
 from starweir.session import build_session
 
 
 def build_parser() -> ArgumentParser:
+    """A parser with a subcommand for every job."""
     parser = ArgumentParser(prog="starweir", description="Warehouse reports and feed ingestion on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command, arguments in (*warehouse.commands, *feeds.commands, *streams.commands):
+    for command, arguments in (*warehouse.commands, *feeds.commands, *streams.commands, *targets.commands):
         name = command.__name__.replace("_", "-")
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)

@@ -45,6 +45,7 @@ class Commands:
 
 
 def instant(text: str) -> datetime:
+    """An ISO date or time, taken as UTC unless it names its offset."""
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
@@ -59,11 +60,12 @@ ARGUMENTS = {
     "jdbc_url": {"help": "jdbc:postgresql: or jdbc:derby: address"},
     "--jdbc-properties": {"help": "JSON file of connection properties, such as user and password"},
     "--connections": {"type": int, "default": Database.connections, "help": "parallel database connections"},
-    "--camel-case": {"action": "store_true", "help": "the database spells names like FactFinance.DateKey"},
+    "--camel-case": {"action": "store_true", "help": "SQL names are spelled like FactFinance.DateKey"},
     # Results
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
     "analysis": {"choices": WAREHOUSE_ANALYSES, "metavar": "analysis", "help": "one of: %(choices)s"},
     "check": {"choices": FEED_CHECKS, "metavar": "check", "help": "one of: %(choices)s"},
+    "statement": {"help": "one SELECT statement"},
     "--rows": {"type": int, "default": 10, "help": "rows to print"},
     "--save": {"metavar": "TARGET", "help": "also save the whole result as a table in this folder"},
     "--count-distinct": {"action": "store_true", "help": "also count distinct rows, at the cost of a shuffle"},
@@ -107,17 +109,20 @@ def given(args: Namespace, options: Iterable[str]) -> dict[str, object]:
 
 
 def database(spark: SparkSession, url: str, args: Namespace) -> Database:
+    """The database at an address. Its properties come from a file, which keeps passwords out of `ps`."""
     properties = json.loads(Path(args.jdbc_properties).read_text()) if args.jdbc_properties else {}
     return Database(spark, url, properties, args.connections)
 
 
 def source_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse that the `SOURCE` arguments name."""
     if args.source.startswith("jdbc:"):
         return open_database_warehouse(database(spark, args.source, args), camel_case=args.camel_case)
     return open_warehouse(spark, args.source, verify=True)
 
 
 def existing_posts(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """The posts that `--existing-posts` names, once they have passed the constraints."""
     if not args.existing_posts:
         return None
     existing = read_parquet(spark, args.existing_posts, POSTS, verify=True)

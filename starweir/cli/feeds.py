@@ -41,7 +41,8 @@ def ingest(spark: SparkSession, args: Namespace) -> int:
     """Apply landed polls with change detection and log each. Exits with 1 if a poll was rejected."""
     create_tables(spark, args)
     store = TableStore(spark, args.target)
-    return _report_run(audited.ingest_audited(_polls(spark, args), store, args.dag_id, args.task_id))
+    polls = use_all_cores(audited.from_first_unlogged(read_landed(spark, args.landing), store))
+    return _report_run(audited.ingest_audited(polls, store, args.dag_id, args.task_id))
 
 
 @commands.add("landing", "target", "--existing-posts")
@@ -125,15 +126,8 @@ def show_runs(spark: SparkSession, args: Namespace) -> None:
     inspection.latest_runs(logs, args.rows, args.status, args.since, args.until).show(args.rows, False)
 
 
-@commands.add("target")
-def list_superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that a target no longer uses. No job ever deletes them."""
-    for folder in TableStore(spark, args.target).superseded_folders():
-        print(folder)
-
-
 def _polls(spark: SparkSession, args: Namespace) -> DataFrame:
-    return use_all_cores(read_landed(spark, args.landing), "poll_id")
+    return use_all_cores(read_landed(spark, args.landing))
 
 
 def _report_run(summary: audited.RunSummary) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starweir.cli.arguments import OUTPUT, SOURCE, Commands, given, output, source_warehouse
 from starweir.plans import report_run, warehouse_load
 from starweir.plans.analyses import WAREHOUSE_ANALYSES
+from starweir.sources.warehouse import create_views
 
 REPORT_OPTIONS = ("--as-of", "--stock-date", "--threshold-pct", "--territory-group", "--year", "--quarter")
 ANALYSIS_OPTIONS = ("--as-of", "--start")
@@ -46,6 +47,13 @@ def analyze(spark: SparkSession, args: Namespace) -> None:
     _run(spark, WAREHOUSE_ANALYSES[args.analysis], given(args, ANALYSIS_OPTIONS), args)
 
 
+@commands.add("statement", *SOURCE, *OUTPUT)
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query of your own on the sixteen tables."""
+    create_views(source_warehouse(spark, args), camel_case=args.camel_case)
+    output(spark.sql(args.statement), "query_result", args)
+
+
 def _run(
     spark: SparkSession, job: Callable[..., DataFrame], parameters: Mapping[str, object], args: Namespace
 ) -> None:

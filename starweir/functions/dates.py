@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 
 def date_or_today(day: date | None) -> Column:
+    """A given date, or the date on which the query runs."""
     return F.current_date() if day is None else F.lit(day)
 
 
@@ -19,6 +20,7 @@ def calendar_days(start: Column | str, end: Column | str) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of the month of a date or clock time."""
     return F.trunc(F.to_date(day), "month")
 
 

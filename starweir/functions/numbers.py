@@ -15,9 +15,15 @@ def sum_money(amount: Column | str) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest value within two bounds. Null gives the lower one."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def two_places(value: Column) -> Column:
     """Round half away from zero to decimal(10,2); null where the value is too large for that."""
     return value.try_cast("decimal(10,2)")
@@ -43,4 +49,5 @@ def ratio(part: Column, whole: Column) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
+    """100 times the `ratio`, unrounded."""
     return ratio(part.cast("double") * 100, whole)

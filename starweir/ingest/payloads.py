@@ -26,7 +26,7 @@ REPEATED_ID = "repeated_id"
 
 def read_polls(spark: SparkSession, folder: str) -> DataFrame:
     """The landed polls of an extract, laid out for decoding."""
-    return use_all_cores(read_table(spark, folder, API_POLLS), "poll_id")
+    return use_all_cores(read_table(spark, folder, API_POLLS))
 
 
 def was_answered() -> Column:
@@ -160,7 +160,7 @@ def check_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_post_records(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the landed arrays into one typed row per element. A wrongly typed value gives null."""
-    return typed_records(read_polls(spark, folder))
+    return typed_records(read_table(spark, folder, API_POLLS))
 
 
 def _answered_once(polls: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ POSTS = Table(
     required=("user_id", "title", "body", "ingested_at", "is_deleted"),
     defaults={"ingested_at": LOAD_TIME, "updated_at": None, "is_deleted": False},
     updatable=True,
+    lookups=("user_id", "ingested_at"),
 )
 """The posts of the audited ingestion. `updated_at` is null until the first real change."""
 
@@ -75,6 +76,7 @@ INGESTION_LOGS = Table(
         "dag_id": None,
         "task_id": None,
     },
+    lookups=("status", "run_at"),
 )
 """One row per poll that the audited ingestion has applied or rejected, under the poll's id and time."""
 

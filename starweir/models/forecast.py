@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweir.functions.dates import date_or_today, month_from_index, month_index
-from starweir.functions.numbers import or_zero, sum_money
+from starweir.functions.numbers import clamp, or_zero, sum_money
 from starweir.sources.warehouse import Source, open_warehouse
 
 # The trend is fitted on this many months. Older sales, or misdated ones, would bend it.
@@ -34,7 +34,7 @@ def sales_forecast(spark: SparkSession, source: Source, start: date | None = Non
     known_sales = F.when(is_history, F.col("actual_amount").cast("double"))
 
     factor = F.try_divide(F.sum(known_sales), F.sum(F.when(is_history, F.col("trend"))))
-    bounded_factor = F.least(F.greatest(F.coalesce(factor, F.lit(1.0)), F.lit(_WEAKEST_SEASON)), F.lit(_STRONGEST_SEASON))
+    bounded_factor = clamp(F.coalesce(factor, F.lit(1.0)), _WEAKEST_SEASON, _STRONGEST_SEASON)
     twelve_seasons = (
         series.withColumn("trend", _trend(known_sales)).groupBy("month_of_year").agg(bounded_factor.alias("season"))
     )

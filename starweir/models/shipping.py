@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweir.functions.dates import date_or_today
+from starweir.functions.numbers import clamp
 from starweir.functions.order_lines import shipping_days
 from starweir.session import materialize, scratch_folder
 from starweir.sources.warehouse import Source, open_warehouse
@@ -68,8 +69,8 @@ def describe_orders(lines: DataFrame) -> DataFrame:
             F.max("sales_territory_key").alias("territory"),
             F.weekday(placed_on).alias("weekday"),
             F.month(placed_on).alias("month"),
-            F.least(F.greatest(F.max("order_quantity"), F.lit(0)), F.lit(_LARGE_ORDER)).alias("largest_quantity"),
-            F.least(F.count("*"), F.lit(_LARGE_ORDER)).alias("lines"),
+            clamp(F.max("order_quantity"), 0, _LARGE_ORDER).alias("largest_quantity"),
+            clamp(F.count("*"), 1, _LARGE_ORDER).alias("lines"),
             (F.max(shipping_days()) > LATE_AFTER_DAYS).alias("was_late"),
         )
     )

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames with the same columns."""
     return reduce(DataFrame.unionByName, parts)
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Repartition a scan that has fewer splits than the cluster has cores, ahead of costly per-row work.
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than the cluster has cores, ahead of costly per-row work.
 
     Well-compressed files make few splits for much work. A large input has enough splits, and is left
     unshuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def sort_with_many_ties(rows: DataFrame, *order: Column | str) -> DataFrame:

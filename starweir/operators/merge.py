@@ -33,14 +33,14 @@ def latest_per_key(
 
 
 def narrow_to_batch(target: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int) -> DataFrame:
-    """Spare a large table the shuffle of a merge by keeping only the keys of a small batch.
+    """Keep the target's rows whose keys the batch holds. A small batch spares the target any shuffle.
 
-    `batch_rows` is the batch's counted size. The keys are broadcast only up to `MAX_BROADCAST_KEYS`.
-    Beyond that the whole target is returned and the merge shuffles it, with the same result.
+    `batch_rows` is the batch's counted size. Its keys are broadcast only up to `MAX_BROADCAST_KEYS`,
+    and beyond that go into an ordinary join.
     """
-    if batch_rows > MAX_BROADCAST_KEYS:
-        return target
-    return target.join(F.broadcast(batch.select(*key)), list(key), "left_semi")
+    keys = batch.select(*key)
+    wanted = F.broadcast(keys) if batch_rows <= MAX_BROADCAST_KEYS else keys.distinct()
+    return target.join(wanted, list(key), "left_semi")
 
 
 def upsert_overwrite(

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starweir.analytics import budget, loyalty, organization, quality, revenue, sketches, stock
+from starweir.analytics import assortment, budget, fulfilment, loyalty, organization, quality, revenue, sketches, stock
 from starweir.ingest import monitoring, payloads
 from starweir.models import forecast, segments, shipping, staffing
 
@@ -23,6 +23,9 @@ WAREHOUSE_ANALYSES: dict[str, Callable[..., DataFrame]] = {
         revenue.product_margin,
         stock.current_stock_cover,
         stock.month_end_inventory,
+        stock.stockout_periods,
+        assortment.product_abc_classes,
+        fulfilment.order_backlog,
         loyalty.cohort_retention,
         loyalty.survey_conversion,
         organization.quota_attainment,

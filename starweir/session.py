@@ -7,7 +7,6 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from starweir.sources.files import OwnFolder
 
@@ -37,6 +36,17 @@ def build_session(app_name: str = "starweir", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach and that lasts until the application ends."""
     return OwnFolder(spark, _shared_root(spark), label).path

@@ -96,6 +96,10 @@ class TableStore:
         finished = [name for name in self.root.names("v*-*") if name < _run_prefix(current.version + 1)]
         return [self.root / name for name in finished if name not in in_use]
 
+    def superseded_commits(self) -> list[str]:
+        """All commit files but the newest. Expiring them keeps the search for the newest short."""
+        return [self._commits / name for name in self._commits.names("*.json")[:-1]]
+
     def write_files(self, table: Table, rows: DataFrame, run_folder: str) -> int:
         """Write rows where no reader looks yet, and return how many there were."""
         written = Observation()
@@ -116,6 +120,10 @@ class Snapshot:
     def __contains__(self, table: Table) -> bool:
         return table.name in self.folders
 
+    def has_rows(self, table: Table) -> bool:
+        """False for a table that is missing or was only ever created."""
+        return bool(self.folders.get(table.name))
+
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that hold a table."""
         if name not in self.folders:
@@ -192,11 +200,15 @@ class Transaction(Snapshot):
         return count
 
     def _compact(self, table: Table) -> None:
-        """Merge the later folders into one. The first joins them only once they have outgrown it."""
+        """Merge the later folders into one. The first joins them only once they have outgrown it.
+
+        The merged files each hold a range of keys, so that a scan for a few keys can skip most of them.
+        """
         folders = self.folders[table.name]
         first_size, *later_sizes = (self.store.root.size_of(f"{folder}/{table.name}") for folder in folders)
         kept = 1 if first_size > sum(later_sizes) else 0
-        merged, _ = self._write(table, self._read_paths(table, self.paths(table.name)[kept:]))
+        rows = self._read_paths(table, self.paths(table.name)[kept:])
+        merged, _ = self._write(table, rows.orderBy(*table.key) if table.key else rows)
         self.folders[table.name] = [*folders[:kept], merged]
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, int]:

@@ -51,6 +51,13 @@ def open_database_warehouse(database: Database, *, camel_case: bool = False) ->
     return _LazyWarehouse(load)
 
 
+def create_views(warehouse: Warehouse, *, camel_case: bool = False) -> None:
+    """Offer the tables to `spark.sql` as temporary views, optionally spelled like `FactFinance.DateKey`."""
+    spell = _camel_case if camel_case else str
+    for name, rows in warehouse.items():
+        rows.toDF(*map(spell, rows.columns)).createOrReplaceTempView(spell(name))
+
+
 def _camel_case(name: str) -> str:
     return name.title().replace("_", "")
 

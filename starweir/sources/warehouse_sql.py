@@ -4,12 +4,14 @@ from starweir.sources.warehouse_tables import SMALL_DIMENSIONS, WAREHOUSE_TABLES
 
 
 def members(subject: str) -> str:
+    """One of the stacked dimensions, with its key and its own columns."""
     key, *attributes = WAREHOUSE_TABLES[f"dim_{subject}"].columns
     columns = ", ".join([f"member_key AS {key}", *attributes])
     return f"(SELECT {columns} FROM dim_lookup WHERE dim_name = '{subject}')"
 
 
 def table_in_extract(name: str) -> str:
+    """What to select from for any of the sixteen tables."""
     return members(name.removeprefix("dim_")) if WAREHOUSE_TABLES[name] in SMALL_DIMENSIONS else name
 
 

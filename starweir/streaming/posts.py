@@ -47,7 +47,7 @@ def start_audited_ingestion(
     allow_repeated_keys(store.spark)
     return run_on_batches(
         landing.stream(store.spark, API_POLLS),
-        lambda polls, _: ingest_audited(use_all_cores(polls, "poll_id"), store, dag_id, task_id),
+        lambda polls, _: ingest_audited(use_all_cores(polls), store, dag_id, task_id),
         checkpoint,
         every,
     )
@@ -60,7 +60,7 @@ def start_overwrite_ingestion(
     allow_repeated_keys(store.spark)
     return run_on_batches(
         landing.stream(store.spark, API_POLLS),
-        lambda polls, _: ingest_overwrite(use_all_cores(polls, "poll_id"), store),
+        lambda polls, _: ingest_overwrite(use_all_cores(polls), store),
         checkpoint,
         every,
     )

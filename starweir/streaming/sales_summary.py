@@ -10,12 +10,16 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 from starweir.analytics.revenue import placed_lines
 from starweir.functions.numbers import sum_money
 from starweir.functions.order_lines import net_amount
+from starweir.session import setting
 from starweir.sources.store import TableStore
 from starweir.sources.tables import Table
 from starweir.sources.warehouse import Source, Warehouse, open_warehouse
 from starweir.sources.warehouse_tables import WAREHOUSE_TABLES
 from starweir.streaming.landing import Landing, run_on_batches
 
+# The calendar bounds the stream's state. Each further partition would only add a file to every batch.
+STATE_PARTITIONS = 4
+
 SALES_SUMMARY = Table(
     "sales_summary",
     {
@@ -53,6 +57,7 @@ def start_sales_summary(
     """
     lines = landing.stream(store.spark, WAREHOUSE_TABLES["fact_internet_sales"])
     totals = sales_summary(lines, open_warehouse(store.spark, dimensions))
-    return run_on_batches(
-        totals, lambda rows, _: store.replace(SALES_SUMMARY, rows), checkpoint, every, "complete"
-    )
+    with setting(store.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return run_on_batches(
+            totals, lambda rows, _: store.replace(SALES_SUMMARY, rows), checkpoint, every, "complete"
+        )

@@ -54,7 +54,8 @@ def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(column.name, "instant" if getattr(column.type, "tz", None) else str(column.type)) for column in table.schema]
+    kinds = ["instant" if getattr(kind, "tz", None) else str(kind) for kind in table.schema.types]
+    return list(zip(table.column_names, kinds, strict=True))
 
 
 def _exact_values(row: tuple) -> list:

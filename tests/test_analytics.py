@@ -5,8 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from starweir.analytics import (
+    assortment,
+    assortment_sql,
     budget,
     budget_sql,
+    fulfilment,
+    fulfilment_sql,
     loyalty,
     loyalty_sql,
     organization,
@@ -19,12 +23,15 @@ from starweir.analytics import (
     stock_sql,
 )
 from starweir.models import staffing, staffing_sql
+from starweir.operators import timeline
 from starweir.plans import presets
 from tests.building import small_warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 ANALYSES = {
+    assortment.product_abc_classes: assortment_sql.PRODUCT_CLASSES,
     budget.finance_budget_variance: budget_sql.BUDGET_VARIANCE,
+    fulfilment.order_backlog: fulfilment_sql.ORDER_BACKLOG,
     loyalty.cohort_retention: loyalty_sql.COHORT_RETENTION,
     loyalty.survey_conversion: loyalty_sql.SURVEY_CONVERSION,
     organization.management_chain: organization_sql.MANAGEMENT_CHAIN,
@@ -40,6 +47,7 @@ ANALYSES = {
     revenue.top_products_per_territory: revenue_sql.TOP_PRODUCTS_PER_TERRITORY,
     staffing.call_volume_model: staffing_sql.CALL_VOLUME_MODEL,
     stock.month_end_inventory: stock_sql.MONTH_END_INVENTORY,
+    stock.stockout_periods: stock_sql.STOCKOUT_PERIODS,
 }
 every_analysis = pytest.mark.parametrize("analysis", ANALYSES, ids=lambda analysis: analysis.__name__)
 
@@ -113,3 +121,36 @@ def test_month_end_stock_is_carried_through_months_without_a_count(spark):
         stock.month_end_inventory(spark, small_warehouse(spark, fact_product_inventory=rows)),
         [*carried, (2, date(2024, 3, 31), date(2024, 3, 1), 1, None)],
     )
+
+
+def test_a_stockout_lasts_until_a_day_on_which_every_count_is_positive(spark):
+    counts = [(1, 5), (2, 0), (3, -1), (4, 9), (4, 0), (6, 1), (7, None), (8, 0)]
+    rows = [{"product_key": 1, "movement_date": date(2025, 1, day), "units_balance": n} for day, n in counts]
+    assert_same_rows(
+        stock.stockout_periods(spark, small_warehouse(spark, fact_product_inventory=rows)),
+        [(1, date(2025, 1, 2), date(2025, 1, 6), 4), (1, date(2025, 1, 8), None, None)],
+    )
+
+
+def test_backlog_keeps_unshipped_lines_and_never_goes_negative(spark):
+    shipped = [datetime(2025, 1, 1), datetime(2025, 1, 2, 23), datetime(2025, 1, 5), None]
+    lines = [{"order_date": datetime(2025, 1, 2, 12), "ship_date": at} for at in shipped]
+    assert_same_rows(
+        fulfilment.order_backlog(spark, small_warehouse(spark, fact_internet_sales=lines)),
+        [(None, date(2025, 1, 2), 4, 2, 2), (None, date(2025, 1, 5), 0, 1, 1)],
+    )
+
+
+@pytest.mark.parametrize("rows_per_slice", [1, 100])
+def test_the_product_that_crosses_a_limit_stays_in_the_better_class(spark, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(timeline, "ROWS_PER_SLICE", rows_per_slice)
+    sold = [5, 70, 10, 10, 5, -3]
+    warehouse = small_warehouse(
+        spark,
+        dim_product=[{"product_key": key, "product_category_key": 1} for key in range(len(sold))],
+        fact_internet_sales=[{"product_key": key, "sales_amount": amount} for key, amount in enumerate(sold)],
+    )
+    assert_same_rows(
+        assortment.product_abc_classes(spark, warehouse).select("product_key", "running_share_pct", "abc_class"),
+        [(1, 70.0, "A"), (2, 80.0, "A"), (3, 90.0, "B"), (0, 95.0, "B"), (4, 100.0, "C")],
+    )

@@ -95,6 +95,15 @@ def test_a_loaded_warehouse_can_be_analyzed_and_the_result_saved(run, odd_extrac
     assert_matches_sql(saved, odd_extract, STOCK_COVER)
 
 
+def test_own_queries_can_be_saved_found_and_superseded(spark, run, odd_extract, store):
+    target = store.root.path
+    run("query", "SELECT count(amount) FROM fact_finance", odd_extract, "--save", target)
+    (first,) = json.loads(run("list-tables", target)[1])["query_result"]
+    run("query", "SELECT max(ScenarioKey) FROM DimScenario", odd_extract, "--camel-case", "--save", target)
+    assert rows_of(spark.read.parquet(*json.loads(run("list-tables", target)[1])["query_result"])) == [(11,)]
+    assert run("list-superseded", target)[1].split() == [str(Path(first).parent), f"{target}/_commits/0000000001.json"]
+
+
 def test_feeds_can_be_examined_before_and_after_a_first_load(run, landing, store):
     target = store.root.path
     assert "|record" in run("check-feeds", "failed_runs", landing)[1]

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from starweir.ingest import audited_sql, overwrite_sql
-from starweir.ingest.audited import RunSummary, create_tables, first_load, ingest_audited
+from starweir.ingest.audited import RunSummary, create_tables, first_load, from_first_unlogged, ingest_audited
 from starweir.ingest.overwrite import OverwriteSummary, create_fetched_posts, ingest_overwrite, read_fetched_posts
 from starweir.ingest.tables import INGESTION_LOGS, POSTS, REJECTED_POLLS
 from starweir.operators import merge, timeline
@@ -85,6 +85,16 @@ def test_runs_over_a_growing_landing_folder_equal_one_poll_at_a_time(spark, stor
     assert store.snapshot().version == version
 
 
+def test_the_logged_past_is_skipped_but_a_late_poll_is_not(spark, store):
+    landed = [poll(n, [record(n)]) for n in range(1, 6)]
+    polls = polls_frame(spark, *landed)
+    assert from_first_unlogged(polls, store).count() == 5
+    ingest_audited(polls_frame(spark, landed[0], landed[1], landed[3]), store)
+    assert sorted(rows_of(from_first_unlogged(polls, store).select("poll_id"))) == [(3,), (4,), (5,)]
+    assert ingest_audited(from_first_unlogged(polls, store), store).polls == 2
+    assert from_first_unlogged(polls, store).isEmpty()
+
+
 def test_busy_posts_and_unbroadcast_batches_give_the_same_result(spark, store, monkeypatch):
     monkeypatch.setattr(timeline, "ROWS_PER_SLICE", 3)
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)

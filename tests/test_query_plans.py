@@ -104,8 +104,10 @@ def test_a_ranking_is_cut_down_before_its_shuffle(spark, sample_extract):
 def test_batch_keys_are_broadcast_only_up_to_their_limit(spark, configure):
     configure(NOTHING_FITS_IN_MEMORY)
     target, batch = spark.range(100), spark.range(5)
-    assert "BroadcastHashJoin" in physical_plan(merge.narrow_to_batch(target, batch, ["id"], 5))
-    assert merge.narrow_to_batch(target, batch, ["id"], merge.MAX_BROADCAST_KEYS + 1) is target
+    small, large = (merge.narrow_to_batch(target, batch, ["id"], n) for n in (5, merge.MAX_BROADCAST_KEYS + 1))
+    assert "BroadcastHashJoin" in physical_plan(small)
+    assert "Broadcast" not in physical_plan(large)
+    assert sorted(rows_of(small)) == sorted(rows_of(large)) == rows_of(batch)
 
 
 def test_a_small_batch_does_not_shuffle_the_stored_posts(spark, store, configure):

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -25,8 +26,9 @@ from tests.comparing import assert_same_rows, rows_of
 class Deliveries:
     """A landing folder, and a stream that is started anew for every delivery."""
 
-    def __init__(self, folder: Path, table: Table, start):
-        self.folder, self.table, self.start = folder, table, start
+    def __init__(self, folder: Path, table: Table, start, **arguments):
+        self.folder, self.table = folder, table
+        self.start = partial(start, checkpoint=str(folder / "progress"), every=None, **arguments)
         self.files = 0
 
     def land(self, rows: list[dict]) -> None:
@@ -34,7 +36,7 @@ class Deliveries:
         write_rows(self.folder / "landing" / f"{self.files}.parquet", self.table, rows)
 
     def catch_up(self, max_bytes: int | None = None):
-        query = self.start(Landing(str(self.folder / "landing"), max_bytes), str(self.folder / "progress"))
+        query = self.start(Landing(str(self.folder / "landing"), max_bytes))
         query.awaitTermination()
         return query
 
@@ -60,7 +62,7 @@ def test_audited_stream_neither_loses_nor_repeats_a_poll(spark, store, tmp_path)
     feed = odd_data.feed(seed=5)
     polls = one_by_one.in_order(feed["api_polls"])
     create_tables(store, posts_frame(spark, *feed["posts"]))
-    stream = Deliveries(tmp_path, API_POLLS, lambda landing, progress: start_audited_ingestion(landing, store, progress, None))
+    stream = Deliveries(tmp_path, API_POLLS, start_audited_ingestion, store=store)
     stream.deliver(polls[:70])
     stream.deliver_with_replay(polls[60:])
     expected = one_by_one.audited(**feed)
@@ -72,7 +74,7 @@ def test_plain_stream_takes_a_backlog_in_batches_with_the_newest_polls_first(spa
     feed = odd_data.feed(seed=6)
     polls = one_by_one.in_order(feed["api_polls"])
     create_fetched_posts(store, posts_frame(spark, *feed["posts"]))
-    stream = Deliveries(tmp_path, API_POLLS, lambda landing, progress: start_overwrite_ingestion(landing, store, progress, None))
+    stream = Deliveries(tmp_path, API_POLLS, start_overwrite_ingestion, store=store)
     stream.land(polls[80:])
     stream.land(polls[:90])
     assert stream.catch_up(max_bytes=1).lastProgress["batchId"] == 1
@@ -80,7 +82,7 @@ def test_plain_stream_takes_a_backlog_in_batches_with_the_newest_polls_first(spa
 
 
 def test_poll_health_counts_late_and_repeated_polls_once(store, tmp_path):
-    stream = Deliveries(tmp_path, API_POLLS, lambda landing, progress: start_poll_health(landing, store, progress, None))
+    stream = Deliveries(tmp_path, API_POLLS, start_poll_health, store=store)
     stream.deliver([poll(1, "é"), poll(30, None, http_status=None), poll(9000, [])])
     stream.deliver_with_replay([poll(1, "é"), poll(29, "oops", http_status=500), poll(2, [], url="Feed")])
     assert_same_rows(
@@ -95,7 +97,7 @@ def test_poll_health_counts_late_and_repeated_polls_once(store, tmp_path):
 
 
 def test_poll_health_forgets_old_windows_when_given_a_delay(store, tmp_path):
-    stream = Deliveries(tmp_path, API_POLLS, lambda landing, progress: start_poll_health(landing, store, progress, None, "1 hour"))
+    stream = Deliveries(tmp_path, API_POLLS, start_poll_health, store=store, max_delay="1 hour")
     stream.deliver([poll(1, []), poll(9000, [])])
     stream.land([poll(2, []), poll(9001, [])])
     progress = stream.catch_up().lastProgress
@@ -111,9 +113,7 @@ def test_a_late_line_corrects_its_month(spark, store, tmp_path):
     )
     line = {"order_date_key": 1, "sales_territory_key": 1, "sales_amount": 10, "tax_amt": 1, "freight": 2}
     stream = Deliveries(
-        tmp_path,
-        WAREHOUSE_TABLES["fact_internet_sales"],
-        lambda landing, progress: start_sales_summary(landing, dimensions, store, progress, None),
+        tmp_path, WAREHOUSE_TABLES["fact_internet_sales"], start_sales_summary, dimensions=dimensions, store=store
     )
     stream.deliver([line, {**line, "order_date_key": 2, "freight": None}, {**line, "order_date_key": 404}])
     assert_same_rows(store.read(SALES_SUMMARY), [(2025, 1, None, 1, 10, 7), (2025, 2, None, 1, 10, None)])
@@ -123,11 +123,11 @@ def test_a_late_line_corrects_its_month(spark, store, tmp_path):
 
 def test_alerts_follow_the_latest_count_and_are_withdrawn(spark, store, tmp_path):
     levels = {1: 10, 2: 10, 3: 10, 4: None}
-    products = small_warehouse(spark, dim_product=[{"product_key": k, "safety_stock_level": n} for k, n in levels.items()])
+    products = small_warehouse(
+        spark, dim_product=[{"product_key": key, "safety_stock_level": level} for key, level in levels.items()]
+    )
     stream = Deliveries(
-        tmp_path,
-        WAREHOUSE_TABLES["fact_product_inventory"],
-        lambda landing, progress: start_stock_alerts(landing, products, store, progress, None),
+        tmp_path, WAREHOUSE_TABLES["fact_product_inventory"], start_stock_alerts, dimensions=products, store=store
     )
 
     def counts(*figures):
