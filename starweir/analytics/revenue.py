@@ -24,8 +24,8 @@ def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
     Distinct orders do not add up across months or groups, and counting them per grouping would shuffle
     every order eight times. Instead each order is shuffled once, to find the set of cells (month and
-    group) that it touches. Orders with the same set are counted together, which leaves a small table
-    for the eight groupings to roll up.
+    group) that it touches, which the dimensions bound however many lines it has. Orders with the same
+    set are counted together, which leaves a small table for the eight groupings to roll up.
     """
     lines = placed_lines(open_warehouse(spark, source))
     cell = F.struct(*_CELL)
@@ -35,8 +35,9 @@ def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .select(F.array(cell).alias("cells"), "lines", "amount")
     )
     orders = (
-        lines.groupBy("sales_order_number")
-        .agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        lines.select("sales_order_number", cell.alias("cell"))
+        .groupBy("sales_order_number")
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
         .groupBy("cells")
         .agg(F.count("*").alias("orders"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -10,7 +11,13 @@ from pyspark.sql import SparkSession
 
 from starweir.cli import feeds, streams, targets, warehouse
 from starweir.cli.arguments import ARGUMENTS
+from starweir.operators.constraints import ConstraintViolation
 from starweir.session import build_session
+from starweir.sources.store import ConcurrentCommit, MissingTable
+from starweir.sources.tables import SchemaMismatch
+
+# The exit code of a job that refused its input or target, and so changed nothing.
+REFUSED = 2
 
 
 def build_parser() -> ArgumentParser:
@@ -32,4 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starweir").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"starweir {args.command.__name__}")
-    return args.command(spark, args) or 0
+    try:
+        return args.command(spark, args) or 0
+    except (ConcurrentCommit, ConstraintViolation, MissingTable, SchemaMismatch) as refusal:
+        print(f"starweir: {refusal}", file=sys.stderr)
+        return REFUSED

@@ -15,7 +15,7 @@ from starweir.ingest.polling import RetryPolicy
 from starweir.ingest.tables import POSTS
 from starweir.operators.constraints import enforce_constraints
 from starweir.plans.analyses import FEED_CHECKS, WAREHOUSE_ANALYSES
-from starweir.plans.report_run import REPORTS
+from starweir.plans.report_run import REPORTS, read_report
 from starweir.sources.http import HttpClient
 from starweir.sources.jdbc import Database
 from starweir.sources.store import TableStore
@@ -133,5 +133,6 @@ def existing_posts(spark: SparkSession, args: Namespace) -> DataFrame | None:
 def output(result: DataFrame, name: str, args: Namespace) -> None:
     """Print a result's first rows, after saving all of it under `name` if that was asked for."""
     if args.save:
-        result = TableStore(result.sparkSession, args.save).replace(Table.holding(name, result), result)
+        TableStore(result.sparkSession, args.save).replace(Table.holding(name, result), result)
+        result = read_report(result.sparkSession, args.save, name)
     result.show(args.rows, truncate=False)

@@ -85,6 +85,14 @@ def flag_deleted(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({"posts_changed": deletions.apply_deletion_flags(store)}))
 
 
+@commands.add("target")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the posts and the audit log as one plain Parquet folder each, sorted by id."""
+    store = TableStore(spark, args.target)
+    for table in (POSTS, INGESTION_LOGS):
+        store.compact(table)
+
+
 @commands.add("check", "landing", *OUTPUT)
 def check_feeds(spark: SparkSession, args: Namespace) -> None:
     """Examine landed polls without ingesting them."""
@@ -101,7 +109,8 @@ def preview_merge(spark: SparkSession, args: Namespace) -> None:
 @commands.add("landing", "--existing-posts", "--at", *OUTPUT)
 def post_history(spark: SparkSession, args: Namespace) -> None:
     """Reconstruct every version that each post has had."""
-    versions = history.change_history(_polls(spark, args), existing_posts(spark, args) or POSTS.empty(spark))
+    posts = existing_posts(spark, args) if args.existing_posts else POSTS.empty(spark)
+    versions = history.change_history(read_landed(spark, args.landing), posts)
     output(history.posts_as_of(versions, args.at) if args.at else versions, "post_change_history", args)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starweir.ingest.audited import post_versions
 from starweir.ingest.payloads import accepted_records, latest_records, read_polls, validate_polls
-from starweir.ingest.tables import POLL_ORDER, POST_COLUMNS, POST_CONTENT, POST_KEY, POSTS
+from starweir.ingest.tables import API_POLLS, POLL_ORDER, POST_COLUMNS, POST_CONTENT, POST_KEY, POSTS
+from starweir.operators.layout import use_all_cores
 from starweir.operators.merge import merge_counts, upsert_changed
 from starweir.operators.timeline import Timeline, cut_candidates, following, ordinal
 from starweir.sources.tables import read_table
@@ -23,7 +24,8 @@ def change_history(polls: DataFrame, posts: DataFrame) -> DataFrame:
     """
     # Candidates are drawn among the polls, so that finding the busy ids parses hardly any payload.
     timeline = Timeline.fit(accepted_records(validate_polls(cut_candidates(polls))), POST_KEY, POLL_ORDER)
-    versions = post_versions(posts, accepted_records(validate_polls(polls)), timeline).select(
+    records = accepted_records(validate_polls(use_all_cores(polls)))
+    versions = post_versions(posts, records, timeline).select(
         *POST_COLUMNS, *POLL_ORDER, F.coalesce("polled_at", "updated_at", "ingested_at").alias("valid_from")
     )
     numbered = timeline.annotate(versions, version=ordinal(), valid_to=following(F.col("valid_from")))
@@ -45,7 +47,7 @@ def preview_merge(polls: DataFrame, posts: DataFrame) -> DataFrame:
 
 def post_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """The `change_history` of an extract's posts and polls."""
-    return change_history(read_polls(spark, folder), read_table(spark, folder, POSTS))
+    return change_history(read_table(spark, folder, API_POLLS), read_table(spark, folder, POSTS))
 
 
 def preview_post_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,13 +15,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than the cluster has cores, ahead of costly per-row work.
+    """Deal out a scan that has far fewer splits than the cluster has cores, ahead of costly per-row work.
 
     Well-compressed files make few splits for much work. A large input has enough splits, and is left
     unshuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
 def sort_with_many_ties(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -11,6 +11,7 @@ from starweir.functions.numbers import or_zero
 from starweir.operators.layout import union_all
 from starweir.plans.parallel import map_concurrently
 from starweir.sources.store import TableStore
+from starweir.sources.tables import Table
 from starweir.sources.warehouse import Source, Warehouse, open_warehouse
 from starweir.sources.warehouse_tables import WAREHOUSE_TABLES
 
@@ -25,7 +26,7 @@ def publish_warehouse(spark: SparkSession, source: Source, target: str) -> Wareh
     tables = WAREHOUSE_TABLES.values()
     map_concurrently(spark, lambda table: table.verify(warehouse[table.name].schema), tables)
     with TableStore(spark, target).transaction() as transaction:
-        map_concurrently(spark, lambda table: transaction.replace(table, warehouse[table.name]), tables)
+        map_concurrently(spark, lambda table: transaction.replace(table, _laid_out(warehouse, table)), tables)
     return open_warehouse(spark, target)
 
 
@@ -56,3 +57,9 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
         )
 
     return union_all(map(size, warehouse))
+
+
+def _laid_out(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Sorted within each file, which needs no shuffle, a table lets reports skip the periods they do not ask for."""
+    rows = warehouse[table.name]
+    return rows.sortWithinPartitions(*table.lookups) if table.lookups else rows

@@ -15,7 +15,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Noting the Python call site of every column expression doubles the time it takes to build a plan.
+    # Noting the Python call site of every column expression slows down the plans that streams build per batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split an oversized join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -43,6 +43,10 @@ class ConcurrentCommit(RuntimeError):
     """Another run committed first. Nothing of this run is visible, and it can be repeated."""
 
 
+class MissingTable(LookupError):
+    """No run has created the table in this store."""
+
+
 class TableStore:
     """A folder of tables with all-or-nothing changes."""
 
@@ -89,6 +93,12 @@ class TableStore:
         with self.transaction() as transaction:
             return transaction.append(table, rows)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table as one folder, which any Parquet reader can then use without this library."""
+        with self.transaction() as transaction:
+            if len(transaction.paths(table.name)) > 1:
+                transaction.merge_folders(table)
+
     def superseded_folders(self) -> list[str]:
         """Run folders that the newest commit does not use: safe to expire once older queries have ended."""
         current = self.snapshot()
@@ -127,7 +137,7 @@ class Snapshot:
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that hold a table."""
         if name not in self.folders:
-            raise LookupError(f"{self.store.root.path} has no table {name}")
+            raise MissingTable(f"{self.store.root.path} has no table {name}")
         return [self.store.root / f"{folder}/{name}" for folder in self.folders[name]]
 
     def read(self, table: Table, narrow: Narrowing = _keep_all) -> DataFrame:
@@ -182,7 +192,7 @@ class Transaction(Snapshot):
         if count:
             self.folders[table.name] = [*self.folders[table.name], folder]
             if len(self.folders[table.name]) > self.store.max_folders:
-                self._compact(table)
+                self.merge_folders(table, kept=self._folders_worth_keeping(table))
         return count
 
     def insert(self, table: Table, rows: DataFrame, load_time: datetime | None = None) -> int:
@@ -199,17 +209,20 @@ class Transaction(Snapshot):
             self.folders[table.name] = [*self.folders[table.name], folder]
         return count
 
-    def _compact(self, table: Table) -> None:
-        """Merge the later folders into one. The first joins them only once they have outgrown it.
+    def merge_folders(self, table: Table, kept: int = 0) -> None:
+        """Merge all but the `kept` oldest folders of a table into one.
 
         The merged files each hold a range of keys, so that a scan for a few keys can skip most of them.
         """
-        folders = self.folders[table.name]
-        first_size, *later_sizes = (self.store.root.size_of(f"{folder}/{table.name}") for folder in folders)
-        kept = 1 if first_size > sum(later_sizes) else 0
         rows = self._read_paths(table, self.paths(table.name)[kept:])
         merged, _ = self._write(table, rows.orderBy(*table.key) if table.key else rows)
-        self.folders[table.name] = [*folders[:kept], merged]
+        self.folders[table.name] = [*self.folders[table.name][:kept], merged]
+
+    def _folders_worth_keeping(self, table: Table) -> int:
+        """An old folder stays until the later ones have outgrown it, so a row is rewritten only a few times."""
+        sizes = [self.store.root.size_of(f"{folder}/{table.name}") for folder in self.folders[table.name]]
+        most = len(sizes) - 2
+        return next((n for n in range(most) if sizes[n] <= sum(sizes[n + 1 :])), most)
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, int]:
         folder = self._new_run_folder() if table.name in self._written else self._run_folder

@@ -39,7 +39,7 @@ class Table:
     `key` is unique and never null. `required` names further columns that are never null. `defaults`
     gives the value of each column that a writer may omit. In an `updatable` table a key's row may be
     written again; other tables only grow, or are replaced as a whole. `lookups` are the columns, besides
-    the key, that rows are often selected by; a database gets an index on each.
+    the key, that rows are often selected by, and so are worth an index or a sort.
     """
 
     name: str

@@ -52,6 +52,7 @@ FACTS = (
             "units_out": INT,
             "units_balance": INT,
         },
+        lookups=("movement_date",),
     ),
     Table(
         "fact_internet_sales",
@@ -79,6 +80,7 @@ FACTS = (
             "calendar_quarter": INT,
             "sales_amount_quota": MONEY,
         },
+        lookups=("calendar_year", "calendar_quarter"),
     ),
 )
 

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "starweir tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.session.timeZone": "America/St_Johns",

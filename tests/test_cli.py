@@ -49,6 +49,7 @@ def test_ingest_reports_its_counts_and_can_be_inspected(run, landing, store, tmp
     assert "success" not in run("show-runs", target, "--status", "failed", "--since", "2025-06-15")[1]
     assert json.loads(run("flag-deleted", landing, target)[1]) == {"posts_changed": 1}
     assert json.loads(run("quarantine", landing, target)[1]) == {"offending_records": 1}
+    assert run("compact", target)[0] == 0 and len(store.snapshot().paths("posts")) == 1
     assert "edited" in run("show-posts", target, "--user-id", 1)[1]
 
 
@@ -83,6 +84,17 @@ def test_show_report_passes_its_parameters(run, sample_extract):
     assert "|2022 " in output and "|2024 " not in output
 
 
+def test_saving_a_report_does_not_change_what_is_shown(run, odd_extract, store, configure):
+    configure({"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    command = ["show-report", "calls_by_date_shift", odd_extract, "--rows", 99]
+    assert run(*command, "--save", store.root.path) == run(*command)
+
+
+def test_a_refusal_is_one_line_and_its_own_exit_code(spark, store, capsys):
+    assert main(["show-runs", store.root.path]) == 2
+    assert capsys.readouterr().err == f"starweir: {store.root.path} has no table ingestion_logs\n"
+
+
 def test_a_parameter_that_a_report_does_not_take_is_refused(run, sample_extract):
     with pytest.raises(SystemExit, match="sales_by_year does not take year"):
         run("show-report", "sales_by_year", sample_extract, "--year", 2022)

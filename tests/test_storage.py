@@ -67,6 +67,21 @@ def test_many_small_commits_are_merged_without_rewriting_a_large_table(spark, tm
     assert set(store.superseded_folders()) == set(map(str, tmp_path.glob("v*"))) - in_use
 
 
+def test_a_large_earlier_change_is_not_merged_again_until_the_table_is_compacted(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), max_folders=3)
+    for size in (9000, 2000):
+        store.append(NOTES, notes(spark, *((n, f"note {n} of {size}") for n in range(size))))
+    large = store.snapshot().paths("notes")
+    for turn in range(3):
+        store.append(NOTES, notes(spark, (0, f"turn {turn}")))
+    assert store.snapshot().paths("notes")[:-1] == large
+
+    expected = rows_of(store.read(NOTES))
+    store.compact(NOTES)
+    (only,) = store.snapshot().paths("notes")
+    assert_same_rows(spark.read.parquet(only), expected)
+
+
 def test_a_growing_table_keeps_every_row_when_it_is_merged(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), max_folders=2)
     for _ in range(3):
