@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, LongType, TimestampType
 from starweir.ingest.payloads import listings
 from starweir.ingest.tables import POLL_ORDER, POST_KEY, POSTS
 from starweir.operators.merge import latest_per_key
-from starweir.session import cached
+from starweir.session import materialize, temporary_folder
 from starweir.sources.store import TableStore
 from starweir.sources.tables import Table
 
@@ -28,8 +28,9 @@ def flag_deleted_posts(polls: DataFrame, posts: DataFrame, store: TableStore) ->
     nothing. A polled post is deleted if no current listing holds it, and restored if one does. A post
     in no poll keeps its stored flag.
     """
-    with cached(listings(polls).select("url", *POLL_ORDER, F.col("records.id").alias("ids"))) as listed:
-        return store.replace(DELETION_FLAGS, _flags(listed, posts))
+    listed_ids = listings(polls).select("url", *POLL_ORDER, F.col("records.id").alias("ids"))
+    with temporary_folder(store.spark, "listings") as folder:
+        return store.replace(DELETION_FLAGS, _flags(materialize(listed_ids, f"{folder}/ids"), posts))
 
 
 def apply_deletion_flags(store: TableStore) -> int:

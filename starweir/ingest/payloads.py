@@ -52,7 +52,8 @@ def classify_payloads(polls: DataFrame) -> DataFrame:
     )
     # The elements are only counted, so they are cast to the type that is cheapest to build.
     decoded = decode_array(polls, F.when(was_answered(), F.col("payload")), "boolean")
-    return decoded.select("poll_id", "url", shape.alias("shape"), n_records.alias("n_records")).distinct()
+    verdict = _computed_once(shape.alias("shape"), n_records.alias("n_records"))
+    return decoded.select("poll_id", "url", verdict).distinct()
 
 
 def parse_records(polls: DataFrame) -> DataFrame:
@@ -107,19 +108,17 @@ def validate_polls(polls: DataFrame, *, unique_ids: bool = True) -> DataFrame:
         .when(F.array_size(complaints) > 0, failure(RECORD, complaints[0]))
         .when(F.lit(unique_ids) & repeats_an_id, failure(REPEATED_ID, "an id occurs more than once"))
     )
-    verdict = F.struct(
+    verdict = _computed_once(
         or_zero(F.when(was_answered(), F.array_size(records))).cast("long").alias("records_fetched"),
         F.col("_failure.stage").alias("failed_stage"),
         F.col("_failure.message").alias("error_message"),
         F.when(F.col("_failure").isNull(), records).alias("records"),
     )
-    # The verdict leaves through a generator. A later filter on it would otherwise be pushed down,
-    # taking a copy of the parsing with it for every mention.
     return (
         decode_records(polls, F.col("payload"), POST_FIELDS)
         .withColumn("_complaints", F.array_compact(F.transform(records, complaint)))
         .withColumn("_failure", first_failure)
-        .select(*polls.columns, F.inline(F.array(verdict)))
+        .select(*polls.columns, verdict)
     )
 
 
@@ -165,3 +164,11 @@ def extract_post_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def _answered_once(polls: DataFrame) -> DataFrame:
     return polls.where(was_answered()).dropDuplicates(["poll_id"])
+
+
+def _computed_once(*columns: Column) -> Column:
+    """Yield costly columns through a generator, past which no filter on them can be pushed.
+
+    A filter that is pushed down takes its own copy of the parsing along, for every mention.
+    """
+    return F.inline(F.array(F.struct(*columns)))

@@ -10,7 +10,7 @@ from time import sleep
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweir.ingest.payloads import fetch_failure, was_answered
+from starweir.ingest.payloads import classify_payloads, fetch_failure, was_answered
 from starweir.ingest.tables import API_POLLS
 from starweir.sources.files import Folder
 from starweir.sources.http import HttpClient, fetch
@@ -63,19 +63,23 @@ def poll_feeds(
 ) -> None:
     """Poll every `url` of `feeds` once, then retry those that failed. Each attempt lands as its own poll.
 
+    An attempt has failed unless it brought a JSON array, so an error page or a cut-off body is retried too.
     `cycle` must be new for the landing folder, except to resume a cycle that was cut short. Retries go
     in waves, so no executor is held during a pause and good answers do not wait for bad ones.
     """
     client, policy = client or HttpClient(), policy or RetryPolicy()
-    due = feeds.select([name for name in ("url", "address") if name in feeds.columns]).dropna().distinct()
+    listed = feeds.select([name for name in ("url", "address") if name in feeds.columns]).dropna().distinct()
+    due = listed
     for attempt in range(policy.retries + 1):
         announced = replace(client, headers={**client.headers, ATTEMPT_HEADER: str(attempt)})
         requests = _with_poll_ids(due, cycle, attempt)
         landed = land_payloads(requests, landing, f"cycle-{cycle:09d}-{attempt:02d}", announced)
-        failed = landed.where(~was_answered())
-        if attempt == policy.retries or failed.isEmpty():
+        if attempt == policy.retries:
             return
-        due = due.join(failed, "url", "left_semi")
+        failed = classify_payloads(landed).where(F.col("n_records").isNull())
+        if failed.isEmpty():
+            return
+        due = listed.join(failed, "url", "left_semi")
         sleep(policy.pause.total_seconds())
 
 

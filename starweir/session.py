@@ -75,16 +75,6 @@ def materialize_measured(rows: DataFrame, path: str, **aggregates: Column) -> tu
     return materialize(observed, path), measures.get
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the several actions of one block. Spark recomputes any part that it loses."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweir.models import forecast, segments, shipping, staffing
+from starweir.models.forecast_sql import MONTHLY_ACTUALS
+from starweir.models.segments_sql import BUYING_BEHAVIOUR
+from starweir.models.shipping_sql import NEW_ORDERS
 from starweir.plans import presets
 from starweir.sources.warehouse import open_warehouse
 from tests.building import small_warehouse
@@ -16,30 +19,6 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_s
 
 IN_2025 = "order_date >= TIMESTAMP_NTZ '2025-01-01 00:00:00'"
 
-MONTHLY_ACTUALS = """
-SELECT sales_territory_key, make_date(2025, month, 1) AS month_start,
-       coalesce(sum(sales_amount) FILTER (year(order_date) = {year} AND month(order_date) = month), 0) AS actual_amount
-FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS month FROM fact_internet_sales)
-WHERE sales_territory_key IS NOT NULL AND sales_amount IS NOT NULL
-GROUP BY ALL
-HAVING min(order_date) < '2025-01-01'
-"""
-
-NEW_ORDERS = """
-SELECT sales_order_number, bool_or(ship_date::DATE - order_date::DATE > 7) AS was_late
-FROM fact_internet_sales
-GROUP BY ALL
-HAVING min(order_date) >= '2025-01-01'
-"""
-
-BUYING_BEHAVIOUR = """
-SELECT customer_key, (DATE '2025-06-15' - max(order_date)::DATE)::INTEGER AS recency_days,
-       count(DISTINCT sales_order_number) AS order_count, sum(sales_amount) AS total_sales_amount
-FROM fact_internet_sales JOIN dim_customer USING (customer_key)
-WHERE order_date IS NOT NULL AND sales_amount IS NOT NULL
-GROUP BY ALL
-"""
-
 
 def test_forecast_covers_every_territory_with_history(spark, extract):
     result = presets.sales_forecast(spark, extract).toArrow()
