@@ -9,6 +9,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from starweir.cli.arguments import ATTRIBUTION, DATABASE, OUTPUT, Commands, database, existing_posts, output
+from starweir.functions.dates import in_period
 from starweir.ingest import audited, deletions, history, inspection, overwrite
 from starweir.ingest.database import ingest_into_database, overwrite_posts
 from starweir.ingest.payloads import latest_records
@@ -36,12 +37,13 @@ def first_load(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({"posts": audited.first_load(_polls(spark, args), TableStore(spark, args.target))}))
 
 
-@commands.add("landing", "target", "--existing-posts", *ATTRIBUTION)
+@commands.add("landing", "target", "--existing-posts", "--until", *ATTRIBUTION)
 def ingest(spark: SparkSession, args: Namespace) -> int:
     """Apply landed polls with change detection and log each. Exits with 1 if a poll was rejected."""
     create_tables(spark, args)
     store = TableStore(spark, args.target)
-    polls = use_all_cores(audited.from_first_unlogged(read_landed(spark, args.landing), store))
+    due = read_landed(spark, args.landing).where(in_period("polled_at", None, args.until))
+    polls = use_all_cores(audited.from_first_unlogged(due, store))
     return _report_run(audited.ingest_audited(polls, store, args.dag_id, args.task_id))
 
 

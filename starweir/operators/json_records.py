@@ -59,7 +59,7 @@ def decode_records(rows: DataFrame, text: Column, fields: Sequence[Field]) -> Da
     """Add `records`, a typed struct for each element of a JSON array, or null if `text` is no such array.
 
     A field that is absent or has another JSON type is null. Most texts are settled by the typed JSON
-    reader. Only those it leaves in doubt are examined value by value, which costs three times as much.
+    reader. Only those it leaves in doubt are examined value by value, which costs about twice as much.
     """
 
     def typed(element: Column) -> Column:

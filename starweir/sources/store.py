@@ -77,10 +77,7 @@ class TableStore:
         transaction = Transaction(self, before.version + 1, before.folders)
         yield transaction
         if transaction.folders != before.folders:
-            try:
-                self._commits.create_text(f"{transaction.version:010d}.json", json.dumps(transaction.folders))
-            except FileExistsError as error:
-                raise ConcurrentCommit(f"{self.root.path} changed during this run") from error
+            self._commit(transaction)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of one table, and return that table."""
@@ -118,6 +115,15 @@ class TableStore:
         )
         return written.get["rows"]
 
+    def _commit(self, transaction: Transaction) -> None:
+        overtaken = ConcurrentCommit(f"{self.root.path} changed during this run")
+        if self.snapshot().version >= transaction.version:
+            raise overtaken
+        try:
+            self._commits.create_text(f"{transaction.version:010d}.json", json.dumps(transaction.folders))
+        except FileExistsError as error:
+            raise overtaken from error
+
 
 class Snapshot:
     """The tables of a store at one version. `folders` lists each table's run folders, oldest first."""

@@ -11,7 +11,7 @@ def in_order(polls: list[dict]) -> list[dict]:
     return sorted(distinct, key=lambda poll: (poll["polled_at"], poll["poll_id"]))
 
 
-def judge(poll: dict) -> tuple[str | None, list]:
+def examine(poll: dict) -> tuple[str | None, list]:
     """The stage at which a poll fails, if any, and the elements of its array."""
     if poll["fetch_error"] is not None or poll["http_status"] is None or poll["http_status"] >= 400:
         return "fetch", []
@@ -46,7 +46,7 @@ class Audited:
 def audited(api_polls: list[dict], posts: list[dict]) -> Audited:
     state = Audited({row["id"]: dict(row) for row in posts})
     for poll in in_order(api_polls):
-        stage, elements = judge(poll)
+        stage, elements = examine(poll)
         now, inserted, updated = poll["polled_at"], 0, 0
         for new in map(columns, [] if stage else elements):
             old = state.posts.get(new["id"])
@@ -67,7 +67,7 @@ def overwritten(api_polls: list[dict], posts: list[dict]) -> list[tuple]:
     content = {row["id"]: (row["user_id"], row["title"], row["body"]) for row in posts}
     fetched_at = {row["id"]: row["ingested_at"] for row in posts}
     for poll in in_order(api_polls):
-        stage, elements = judge(poll)
+        stage, elements = examine(poll)
         for element in elements if stage in (None, "repeated_id") else []:
             content[element["id"]] = (element["userId"], element["title"], element["body"])
             fetched_at.setdefault(element["id"], poll["polled_at"])

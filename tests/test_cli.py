@@ -53,6 +53,11 @@ def test_ingest_reports_its_counts_and_can_be_inspected(run, landing, store, tmp
     assert "edited" in run("show-posts", target, "--user-id", 1)[1]
 
 
+def test_recent_polls_can_be_held_back(run, landing, store):
+    assert json.loads(run("ingest", landing, store.root.path, "--until", "2025-06-15T00:02")[1])["polls"] == 1
+    assert json.loads(run("ingest", landing, store.root.path)[1])["polls"] == 2
+
+
 def test_a_stream_can_drain_its_folder_and_stop(run, landing, store, tmp_path):
     assert run("stream-ingest-overwrite", landing, store.root.path, tmp_path / "progress", "--once")[0] == 0
     assert_same_rows(read_fetched_posts(store).select("id", "title"), [(1, "edited"), (2, "title")])

@@ -140,7 +140,7 @@ def test_plain_ingestion_does_not_depend_on_arrival_order(spark, store):
     for delivery in (polls[:40], polls[30:120], polls[120:]):
         ingest_overwrite(polls_frame(spark, *delivery), store)
     assert_same_rows(read_fetched_posts(store), one_by_one.overwritten(**feed))
-    stages = [(row["poll_id"], one_by_one.judge(row)[0]) for row in one_by_one.in_order(polls)]
+    stages = [(row["poll_id"], one_by_one.examine(row)[0]) for row in one_by_one.in_order(polls)]
     assert_same_rows(
         store.read(REJECTED_POLLS).select("poll_id", "failed_stage"),
         [(poll_id, stage) for poll_id, stage in stages if stage not in (None, "repeated_id")],

@@ -57,7 +57,7 @@ def test_verdicts_on_randomly_damaged_payloads_agree_with_python(spark):
     polls = [poll(number, damaged()) for number in range(20_000)]
     expected = []
     for landed in polls:
-        stage, elements = one_by_one.judge(landed)
+        stage, elements = one_by_one.examine(landed)
         records = None if stage else [one_by_one.columns(element) for element in elements]
         expected.append((landed["poll_id"], landed["payload"], len(elements), stage, records))
     validated = payloads.validate_polls(polls_frame(spark, *polls))

@@ -166,3 +166,18 @@ def test_the_joins_on_a_manager_of_a_third_of_all_staff_are_split(spark, configu
     plans.clear()
     hierarchy.subtree_totals(nodes.withColumn("one", F.lit(1)), {"size": "one"})
     assert ["skew=true" in plan for plan in plans[:2]] == [True, True]
+
+
+def test_the_quota_report_splits_the_join_on_such_a_manager_too(spark, configure):
+    configure(SKEW_SHOWS_EARLY)
+    period = ["2025 AS calendar_year", "1 AS calendar_quarter"]
+    warehouse = {
+        "dim_date": spark.range(1).selectExpr("id AS date_key", "1 AS month_number_of_year", "'' english_month_name"),
+        "dim_employee": spark.range(0, 60_000, 1, 8).selectExpr(
+            "id AS employee_key", "if(id % 3 = 0, 0, id) AS parent_employee_key", "hex(id) first_name", "'' last_name"
+        ),
+        "fact_sales_quota": spark.range(9).selectExpr(
+            "id AS employee_key", "id div 9 AS date_key", *period, "1 AS sales_amount_quota"
+        ),
+    }
+    assert re.search(r"Join\(skew=true\) \[parent_employee_key", final_plan(quotas.quota_by_manager(spark, warehouse)))
