@@ -54,6 +54,7 @@ ARGUMENTS = {
     # Locations
     "source": {"help": "folder of an extract or of a published warehouse, or a jdbc: address"},
     "target": {"help": "folder of the tables that the job maintains"},
+    "name": {"help": "what tells this extract from all others, such as its date"},
     "landing": {"help": "folder in which Parquet files land"},
     "checkpoint": {"help": "shared folder for the stream's progress"},
     "feeds": {"help": "text file with one address per line"},

@@ -27,6 +27,13 @@ def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     measure(published).show(truncate=False)
 
 
+@commands.add(*SOURCE, "target", "name")
+def extend_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Add an extract's facts to a published warehouse, once, and take over its dimensions."""
+    published = warehouse_load.extend_warehouse(spark, source_warehouse(spark, args), args.target, args.name)
+    warehouse_load.row_counts(published).show(truncate=False)
+
+
 @commands.add(*SOURCE, "target", *REPORT_OPTIONS)
 def run_reports(spark: SparkSession, args: Namespace) -> None:
     """Save all 35 warehouse reports."""

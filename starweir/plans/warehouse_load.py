@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starweir.functions.numbers import or_zero
 from starweir.operators.layout import union_all
 from starweir.plans.parallel import map_concurrently
-from starweir.sources.store import TableStore
+from starweir.sources.store import TableStore, Transaction
 from starweir.sources.tables import Table
 from starweir.sources.warehouse import Source, Warehouse, open_warehouse
-from starweir.sources.warehouse_tables import WAREHOUSE_TABLES
+from starweir.sources.warehouse_tables import FACTS, WAREHOUSE_TABLES
+
+ADDED_EXTRACTS = Table("added_extracts", {"name": StringType()}, key=("name",))
+"""The extracts that `extend_warehouse` has added to a target."""
 
 
 def publish_warehouse(spark: SparkSession, source: Source, target: str) -> Warehouse:
@@ -22,11 +26,25 @@ def publish_warehouse(spark: SparkSession, source: Source, target: str) -> Wareh
     A missing column or unfit type raises `SchemaMismatch` before anything is written. All tables take
     the place of an earlier load in one commit, so no report joins new facts with old dimensions.
     """
-    warehouse = open_warehouse(spark, source, verify=True)
-    tables = WAREHOUSE_TABLES.values()
-    map_concurrently(spark, lambda table: table.verify(warehouse[table.name].schema), tables)
+    warehouse = _verified(spark, source)
+    with TableStore(spark, target).transaction() as transaction:
+        _write_tables(transaction, warehouse, appended=())
+    return open_warehouse(spark, target)
+
+
+def extend_warehouse(spark: SparkSession, source: Source, target: str, name: str) -> Warehouse:
+    """Like `publish_warehouse`, for an extract that holds only new facts but the whole dimensions.
+
+    The facts already published are neither read nor rewritten, apart from the occasional merge of small
+    folders. Facts have no key by which a repeat would show, so the extract goes by its `name`, such as
+    its date: adding that again changes nothing.
+    """
+    warehouse = _verified(spark, source)
     with TableStore(spark, target).transaction() as transaction:
-        map_concurrently(spark, lambda table: transaction.replace(table, _laid_out(warehouse, table)), tables)
+        transaction.create(ADDED_EXTRACTS)
+        if transaction.read(ADDED_EXTRACTS).where(F.col("name") == name).isEmpty():
+            _write_tables(transaction, warehouse, appended=FACTS)
+            transaction.append(ADDED_EXTRACTS, spark.range(1).select(F.lit(name).alias("name")))
     return open_warehouse(spark, target)
 
 
@@ -59,7 +77,18 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     return union_all(map(size, warehouse))
 
 
-def _laid_out(warehouse: Warehouse, table: Table) -> DataFrame:
-    """Sorted within each file, which needs no shuffle, a table lets reports skip the periods they do not ask for."""
-    rows = warehouse[table.name]
-    return rows.sortWithinPartitions(*table.lookups) if table.lookups else rows
+def _verified(spark: SparkSession, source: Source) -> Warehouse:
+    warehouse = open_warehouse(spark, source, verify=True)
+    map_concurrently(spark, lambda table: table.verify(warehouse[table.name].schema), WAREHOUSE_TABLES.values())
+    return warehouse
+
+
+def _write_tables(transaction: Transaction, warehouse: Warehouse, appended: Collection[Table]) -> None:
+    def write(table: Table) -> int:
+        rows = warehouse[table.name]
+        if table.lookups:
+            # This needs no shuffle, and lets reports skip the periods that they do not ask for.
+            rows = rows.sortWithinPartitions(*table.lookups)
+        return transaction.append(table, rows) if table in appended else transaction.replace(table, rows)
+
+    map_concurrently(transaction.store.spark, write, WAREHOUSE_TABLES.values())

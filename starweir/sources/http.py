@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import sys
 import time
 import urllib.request
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -22,6 +24,7 @@ from pyspark.sql.types import StructType
 
 FIRST_ERROR_STATUS = 400
 
+_DEFAULT_HEADERS = {"User-Agent": "starweir", "Accept": "application/json", "Accept-Encoding": "gzip"}
 _ANSWERS_PER_BATCH = 256
 _READ_SIZE = 1 << 16
 _ANSWER_SCHEMA = pa.schema(
@@ -63,8 +66,9 @@ class HttpClient:
     handlers: Sequence[urllib.request.BaseHandler] = ()
 
     def opener(self) -> urllib.request.OpenerDirector:
+        """What one task opens its addresses with. It follows redirects and honours proxy settings."""
         opener = urllib.request.OpenerDirector()
-        opener.addheaders = list({"User-Agent": "starweir", "Accept": "application/json", **self.headers}.items())
+        opener.addheaders = list({**_DEFAULT_HEADERS, **self.headers}.items())
         for handler in (
             *self.handlers,
             urllib.request.ProxyHandler(),
@@ -88,7 +92,7 @@ class HttpClient:
                 response = error_answer
             with response:
                 return Answer(started, response.status, _read_text(response, deadline), None)
-        except (OSError, HTTPException, ValueError) as error:
+        except (OSError, EOFError, HTTPException, ValueError, zlib.error) as error:
             return Answer(started, None, None, f"{type(error).__name__}: {error}")
 
 
@@ -125,6 +129,8 @@ def _read_text(response, deadline: float) -> str:
         body += chunk
     if missing := getattr(response, "length", None):
         raise IncompleteRead(bytes(body), missing)
+    if response.headers.get("Content-Encoding", "").lower() == "gzip":
+        body = gzip.decompress(body)
     try:
         return body.decode(response.headers.get_content_charset("utf-8"), errors="replace")
     except LookupError:

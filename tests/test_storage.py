@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType
 from starweir.ingest.tables import INGESTION_LOGS, POSTS
 from starweir.operators.constraints import ConstraintViolation
 from starweir.plans import presets
-from starweir.plans.warehouse_load import publish_warehouse, table_sizes
+from starweir.plans.warehouse_load import extend_warehouse, publish_warehouse, table_sizes
 from starweir.plans.warehouse_load_sql import TABLE_SIZES
 from starweir.reports import finance, finance_sql
 from starweir.session import CHECKPOINT_DIR, scratch_folder
@@ -136,6 +136,21 @@ def test_a_new_load_replaces_the_last_and_serves_the_reports(spark, odd_extract,
         assert_matches_sql(finance.top_currencies(spark, target), extract, finance_sql.TOP_CURRENCIES)
 
 
+def test_an_extension_adds_its_facts_once_and_replaces_the_dimensions(spark, tmp_path):
+    def extract(scenario: str, amount: int) -> str:
+        return write_extract(
+            tmp_path / scenario,
+            fact_finance=[{"scenario_key": 1, "amount": amount}],
+            dim_lookup=[{"dim_name": "scenario", "member_key": 1, "scenario_name": scenario}],
+        )
+
+    target = str(tmp_path / "target")
+    publish_warehouse(spark, extract("Plan", 5), target)
+    for _ in range(2):
+        extended = extend_warehouse(spark, extract("Budget", 2), target, "2025-06-16")
+        assert rows_of(finance.finance_by_scenario(spark, extended)) == [("Budget", 7)]
+
+
 def test_a_load_names_every_unfit_column_and_writes_nothing(spark, tmp_path):
     extract = write_extract(tmp_path / "extract")
     responses = pa.table({"date_key": ["20250101"], "customer_key": [1]})
