@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Noting the Python call site of every column expression slows down the plans that streams build per batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep generated code for reuse: across all the queries of a batch, and across the sessions of streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Split an oversized join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has min/max statistics, so time filters skip row groups.

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from pathlib import Path
 
@@ -11,6 +12,10 @@ from starweir.cli import build_parser, main
 from starweir.ingest.overwrite import read_fetched_posts
 from starweir.ingest.polling import read_landed
 from starweir.ingest.tables import API_POLLS, INGESTION_LOGS, POSTS
+from starweir.plans.report_run import read_report
+from starweir.streaming.poll_health import POLL_HEALTH
+from starweir.streaming.sales_summary import SALES_SUMMARY
+from starweir.streaming.stock_alerts import STOCK_ALERTS
 from tests.building import poll, post, record, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -65,6 +70,35 @@ def test_a_stream_can_drain_its_folder_and_stop(run, landing, store, tmp_path):
     assert (code, json.loads(output)) == (0, {"posts_written": 0, "rejected_polls": 0})
 
 
+@pytest.mark.parametrize(("command", "table"), [("stream-ingest", INGESTION_LOGS), ("stream-poll-health", POLL_HEALTH)])
+def test_streams_of_polls_fill_their_tables(run, landing, store, tmp_path, command, table):
+    assert run(command, landing, store.root.path, tmp_path / "progress", "--once")[0] == 0
+    assert not store.read(table).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("command", "fact", "table"),
+    [
+        ("stream-sales-summary", "fact_internet_sales", SALES_SUMMARY),
+        ("stream-stock-alerts", "fact_product_inventory", STOCK_ALERTS),
+    ],
+)
+def test_streams_of_facts_fill_their_tables(run, odd_extract, store, tmp_path, command, fact, table):
+    landed = f"{odd_extract}/{fact}.*"
+    assert run(command, landed, odd_extract, store.root.path, tmp_path / "progress", "--once")[0] == 0
+    assert not store.read(table).isEmpty()
+
+
+def test_a_run_of_all_reports_takes_every_parameter(spark, run, sample_extract, store):
+    dates = ["--as-of", "2100-01-01", "--stock-date", "1999-01-01"]
+    selection = ["--threshold-pct", "1e12", "--territory-group", "nowhere", "--year", 2022]
+    output = run("run-reports", sample_extract, store.root.path, *dates, *selection)[1]
+    counts = {name: int(count) for name, count in re.findall(r"\|(\w+) *\|(\d+)", output)}
+    empty = {"inventory_valuation", "safety_stock_status", "sales_by_territory", "quota_by_month"}
+    assert len(counts) == 35 and {name for name in counts if not counts[name]} == empty
+    assert rows_of(read_report(spark, store.root.path, "quota_by_age_range").select("age_range")) == [(">50",)]
+
+
 def test_poll_lands_a_failure_for_an_unusable_address(spark, run, tmp_path):
     (tmp_path / "feeds.txt").write_text("unusable address\n\n")
     folders = [tmp_path / name for name in ("feeds.txt", "landing", "progress")]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweir.analytics import budget, loyalty, organization, quality, revenue, sketches, stock
+from starweir.analytics import budget, fulfilment, loyalty, organization, quality, revenue, sketches, stock
 from starweir.ingest import history, inspection, monitoring, payloads
 from starweir.ingest.batch import decoded_batch
 from starweir.ingest.tables import POSTS
@@ -34,6 +34,7 @@ LAZY_JOBS = [
     *REPORTS.values(),
     *PAYLOAD_JOBS,
     budget.finance_budget_variance,
+    fulfilment.order_backlog,
     inspection.inspect_posts,
     loyalty.cohort_retention,
     loyalty.survey_conversion,
@@ -48,6 +49,7 @@ LAZY_JOBS = [
     sketches.approx_frequent_products,
     stock.current_stock_cover,
     stock.month_end_inventory,
+    stock.stockout_periods,
 ]
 NOTHING_FITS_IN_MEMORY = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SKEW_SHOWS_EARLY = {
@@ -97,6 +99,11 @@ def test_scans_read_only_what_they_need(spark, sample_extract, configure):
     assert "payload" not in plan(monitoring.feed_outages)
 
 
+def test_the_rollup_shuffles_each_order_once(spark, sample_extract):
+    plan = physical_plan(revenue.sales_rollup(spark, sample_extract))
+    assert plan.count("Exchange hashpartitioning(sales_order_number") == 1 and "Expand" not in plan
+
+
 def test_a_ranking_is_cut_down_before_its_shuffle(spark, sample_extract):
     assert "10, Partial" in physical_plan(revenue.top_products_per_territory(spark, sample_extract))
 
