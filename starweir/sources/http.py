@@ -15,6 +15,7 @@ from functools import partial
 from http.client import HTTPException, IncompleteRead
 from typing import NamedTuple
 from urllib.error import HTTPError
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -36,7 +37,7 @@ _ANSWER_SCHEMA = pa.schema(
     }
 )
 
-# This is the only Python that runs on executors. It travels with the task, so they need no install.
+# This module runs on the executors. It travels with the task, so they need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -49,14 +50,25 @@ class Answer(NamedTuple):
     fetch_error: str | None
 
 
+class _SameSiteHeaders(urllib.request.HTTPRedirectHandler):
+    """Follows redirects, but takes a request's own headers only to the same scheme, host and port."""
+
+    def redirect_request(self, request, response, status, reason, headers, new_address):
+        redirected = super().redirect_request(request, response, status, reason, headers, new_address)
+        if _site(new_address) != _site(request.full_url):
+            redirected.headers.clear()
+        return redirected
+
+
 @dataclass(frozen=True)
 class HttpClient:
     """How addresses are requested.
 
     At most `tasks` times `requests_per_task` requests are in flight; `tasks` defaults to the cluster's
-    cores. `timeout` is in seconds per request. `handlers` are further `urllib` handlers, for example
-    for authentication. Without one, only http and https addresses are opened, so a table of addresses
-    cannot make an executor read its local files.
+    cores. `timeout` is in seconds per request. `headers` may hold credentials, so they never follow a
+    redirect to another site. `handlers` are further `urllib` handlers, for example for authentication.
+    Without one, only http and https addresses are opened, so a table of addresses cannot make an
+    executor read its local files.
     """
 
     timeout: float = 30.0
@@ -68,13 +80,13 @@ class HttpClient:
     def opener(self) -> urllib.request.OpenerDirector:
         """What one task opens its addresses with. It follows redirects and honours proxy settings."""
         opener = urllib.request.OpenerDirector()
-        opener.addheaders = list({**_DEFAULT_HEADERS, **self.headers}.items())
+        opener.addheaders = list(_DEFAULT_HEADERS.items())
         for handler in (
             *self.handlers,
             urllib.request.ProxyHandler(),
             urllib.request.HTTPHandler(),
             urllib.request.HTTPSHandler(),
-            urllib.request.HTTPRedirectHandler(),
+            _SameSiteHeaders(),
             urllib.request.HTTPErrorProcessor(),
             urllib.request.HTTPDefaultErrorHandler(),
             urllib.request.UnknownHandler(),
@@ -86,8 +98,9 @@ class HttpClient:
         """Request one address. An error status is an answer like any other, and keeps its body."""
         started, deadline = datetime.now(UTC), time.monotonic() + self.timeout
         try:
+            request = urllib.request.Request(address or "", headers=self.headers)
             try:
-                response = opener.open(address or "", timeout=self.timeout)
+                response = opener.open(request, timeout=self.timeout)
             except HTTPError as error_answer:
                 response = error_answer
             with response:
@@ -120,6 +133,11 @@ def fetch(requests: DataFrame, client: HttpClient | None = None, address: str =
     return requests.repartition(tasks).mapInArrow(request_all, schema)
 
 
+def _site(address: str) -> tuple[str, str]:
+    parts = urlsplit(address)
+    return parts.scheme, parts.netloc.lower()
+
+
 def _read_text(response, deadline: float) -> str:
     """Read a whole body. The socket's own timeout would let a server that trickles bytes go on forever."""
     body = bytearray()
