@@ -20,7 +20,7 @@ from starweir.sources.http import HttpClient
 from starweir.sources.jdbc import Database
 from starweir.sources.store import TableStore
 from starweir.sources.tables import Table, read_parquet
-from starweir.sources.warehouse import Warehouse, open_database_warehouse, open_warehouse
+from starweir.sources.warehouse import Source, Warehouse, open_database_warehouse, open_warehouse
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -83,6 +83,7 @@ ARGUMENTS = {
     "--dag-id": {"help": "workflow named in the audit log"},
     "--task-id": {"help": "task named in the audit log"},
     "--timeout": {"type": float, "default": HttpClient.timeout, "help": "seconds per request"},
+    "--request-tasks": {"type": int, "help": "tasks that request at the same time (default: one per core)"},
     "--retries": {"type": int, "default": RetryPolicy.retries, "help": "further attempts after a failure"},
     "--retry-pause": {"type": float, "default": RetryPolicy.pause.seconds, "help": "seconds between attempts"},
     "--user-id": {"type": int, "help": "only this author"},
@@ -115,11 +116,16 @@ def database(spark: SparkSession, url: str, args: Namespace) -> Database:
     return Database(spark, url, properties, args.connections)
 
 
-def source_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    """The warehouse that the `SOURCE` arguments name."""
+def named_source(spark: SparkSession, args: Namespace) -> Source:
+    """The database or the folder that the `SOURCE` arguments name."""
     if args.source.startswith("jdbc:"):
         return open_database_warehouse(database(spark, args.source, args), camel_case=args.camel_case)
-    return open_warehouse(spark, args.source, verify=True)
+    return args.source
+
+
+def source_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse in that source, as it is now."""
+    return open_warehouse(spark, named_source(spark, args), verify=True)
 
 
 def existing_posts(spark: SparkSession, args: Namespace) -> DataFrame | None:

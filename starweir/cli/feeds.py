@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starweir.cli.arguments import ATTRIBUTION, DATABASE, OUTPUT, Commands, database, existing_posts, output
 from starweir.functions.dates import in_period
 from starweir.ingest import audited, deletions, history, inspection, overwrite
-from starweir.ingest.database import ingest_into_database, overwrite_posts
-from starweir.ingest.payloads import latest_records
+from starweir.ingest.database import ingest_into_database, overwrite_in_database
 from starweir.ingest.polling import read_landed
 from starweir.ingest.quarantine import quarantine_records
-from starweir.ingest.tables import INGESTION_LOGS, PLAIN_POSTS, POSTS
+from starweir.ingest.tables import INGESTION_LOGS, POSTS
 from starweir.operators.layout import use_all_cores
 from starweir.plans.analyses import FEED_CHECKS
 from starweir.sources.store import TableStore
@@ -47,35 +46,34 @@ def ingest(spark: SparkSession, args: Namespace) -> int:
     return _report_run(audited.ingest_audited(polls, store, args.dag_id, args.task_id))
 
 
-@commands.add("landing", "target", "--existing-posts")
+@commands.add("landing", "target", "--existing-posts", *PERIOD)
 def ingest_overwrite(spark: SparkSession, args: Namespace) -> int:
     """Apply landed polls so that each post's last record wins. Exits with 1 if a poll was rejected."""
     store = TableStore(spark, args.target)
     overwrite.create_fetched_posts(store, existing_posts(spark, args))
-    summary = overwrite.ingest_overwrite(_polls(spark, args), store)
+    summary = overwrite.ingest_overwrite(_polls_in_period(spark, args), store)
     print(json.dumps(asdict(summary)))
     return int(summary.rejected_polls > 0)
 
 
-@commands.add("landing", "jdbc_url", *DATABASE, *ATTRIBUTION)
+@commands.add("landing", "jdbc_url", *DATABASE, *PERIOD, *ATTRIBUTION)
 def ingest_database(spark: SparkSession, args: Namespace) -> int:
     """Upsert changed posts into a database and log the run there. Exits with 1 if a poll was rejected."""
     target = database(spark, args.jdbc_url, args)
-    return _report_run(ingest_into_database(_polls(spark, args), target, args.dag_id, args.task_id))
+    return _report_run(ingest_into_database(_polls_in_period(spark, args), target, args.dag_id, args.task_id))
 
 
-@commands.add("landing", "jdbc_url", *DATABASE)
+@commands.add("landing", "jdbc_url", *DATABASE, *PERIOD)
 def overwrite_database(spark: SparkSession, args: Namespace) -> None:
     """Overwrite the posts of a database's plain posts table with their latest landed records."""
-    records = latest_records(_polls(spark, args), unique_ids=False)
-    counts = overwrite_posts(records, database(spark, args.jdbc_url, args), table=PLAIN_POSTS)
+    counts = overwrite_in_database(_polls_in_period(spark, args), database(spark, args.jdbc_url, args))
     print(json.dumps(counts._asdict()))
 
 
-@commands.add("landing", "target")
+@commands.add("landing", "target", *PERIOD)
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set aside the landed records that break the feed's rules."""
-    count = quarantine_records(_polls(spark, args), TableStore(spark, args.target))
+    count = quarantine_records(_polls_in_period(spark, args), TableStore(spark, args.target))
     print(json.dumps({"offending_records": count}))
 
 
@@ -95,10 +93,10 @@ def compact(spark: SparkSession, args: Namespace) -> None:
         store.compact(table)
 
 
-@commands.add("check", "landing", *OUTPUT)
+@commands.add("check", "landing", *PERIOD, *OUTPUT)
 def check_feeds(spark: SparkSession, args: Namespace) -> None:
     """Examine landed polls without ingesting them."""
-    output(FEED_CHECKS[args.check](_polls(spark, args)), args.check, args)
+    output(FEED_CHECKS[args.check](_polls_in_period(spark, args)), args.check, args)
 
 
 @commands.add("landing", "target", *OUTPUT)
@@ -141,6 +139,11 @@ def _polls(spark: SparkSession, args: Namespace) -> DataFrame:
     return use_all_cores(read_landed(spark, args.landing))
 
 
+def _polls_in_period(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The filter reaches the scan, which skips the payloads of all deliveries outside the period."""
+    return use_all_cores(read_landed(spark, args.landing).where(in_period("polled_at", args.since, args.until)))
+
+
 def _report_run(summary: audited.RunSummary) -> int:
     print(json.dumps({"status": summary.status, **asdict(summary)}))
     return int(summary.status != audited.SUCCESS)

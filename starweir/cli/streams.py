@@ -7,25 +7,38 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
-from starweir.cli.arguments import ATTRIBUTION, SOURCE, Commands, existing_posts, given, source_warehouse
+from starweir.cli.arguments import (
+    ATTRIBUTION,
+    DATABASE,
+    SOURCE,
+    Commands,
+    database,
+    existing_posts,
+    given,
+    named_source,
+    source_warehouse,
+)
 from starweir.ingest import audited, overwrite
 from starweir.ingest.polling import RetryPolicy
 from starweir.sources.http import HttpClient
 from starweir.sources.store import TableStore
 from starweir.streaming import poll_health, posts, sales_summary, stock_alerts
+from starweir.streaming.database import start_database_ingestion, start_database_overwrite
 from starweir.streaming.landing import Landing
 
 PACE = ("checkpoint", "--every", "--once")
 STREAM = ("target", *PACE, "--max-batch-bytes")
+DATABASE_STREAM = ("jdbc_url", *PACE, "--max-batch-bytes", *DATABASE)
 
 commands = Commands()
 
 
-@commands.add("feeds", "landing", *PACE, "--timeout", "--retries", "--retry-pause")
+@commands.add("feeds", "landing", *PACE, "--timeout", "--request-tasks", "--retries", "--retry-pause")
 def poll(spark: SparkSession, args: Namespace) -> None:
     """Poll feed addresses into a landing folder every 5 minutes, retrying failures."""
     feeds = spark.read.text(args.feeds).selectExpr("trim(value) AS url").where("url != ''")
-    client, policy = HttpClient(args.timeout), RetryPolicy(args.retries, timedelta(seconds=args.retry_pause))
+    client = HttpClient(args.timeout, args.request_tasks)
+    policy = RetryPolicy(args.retries, timedelta(seconds=args.retry_pause))
     posts.start_polling(
         feeds, args.landing, args.checkpoint, **_pace(args), client=client, policy=policy
     ).awaitTermination()
@@ -49,6 +62,22 @@ def stream_ingest_overwrite(spark: SparkSession, args: Namespace) -> None:
     posts.start_overwrite_ingestion(_landing(args), store, args.checkpoint, **_pace(args)).awaitTermination()
 
 
+@commands.add("landing", *DATABASE_STREAM, *ATTRIBUTION)
+def stream_ingest_database(spark: SparkSession, args: Namespace) -> None:
+    """Upsert changed posts into a database every 5 minutes as polls land, and log each run there."""
+    target = database(spark, args.jdbc_url, args)
+    start_database_ingestion(
+        _landing(args), target, args.checkpoint, **_pace(args), dag_id=args.dag_id, task_id=args.task_id
+    ).awaitTermination()
+
+
+@commands.add("landing", *DATABASE_STREAM)
+def stream_overwrite_database(spark: SparkSession, args: Namespace) -> None:
+    """Overwrite a database's plain posts every 10 minutes as polls land."""
+    target = database(spark, args.jdbc_url, args)
+    start_database_overwrite(_landing(args), target, args.checkpoint, **_pace(args)).awaitTermination()
+
+
 @commands.add("landing", *STREAM, "--max-delay")
 def stream_poll_health(spark: SparkSession, args: Namespace) -> None:
     """Keep each feed's half-hourly volume and failures current."""
@@ -72,7 +101,7 @@ def stream_stock_alerts(spark: SparkSession, args: Namespace) -> None:
     """Keep the list of products below their safety stock current as counts land."""
     store = TableStore(spark, args.target)
     stock_alerts.start_stock_alerts(
-        _landing(args), source_warehouse(spark, args), store, args.checkpoint, **_pace(args)
+        _landing(args), named_source(spark, args), store, args.checkpoint, **_pace(args)
     ).awaitTermination()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from starweir.functions.numbers import or_zero
 from starweir.ingest.payloads import was_answered
 from starweir.ingest.tables import API_POLLS, POLL_ORDER
+from starweir.operators.copies import thin_out_copies
 from starweir.sources.store import TableStore
 from starweir.sources.tables import Table
 from starweir.streaming.landing import Landing, run_on_batches
@@ -39,7 +40,7 @@ def poll_health(polls: DataFrame, max_delay: str | None = None) -> DataFrame:
     """
     measured = polls.select(
         "url", *POLL_ORDER, was_answered().alias("answered"), or_zero(F.octet_length("payload")).alias("size")
-    )
+    ).transform(thin_out_copies)
     if max_delay:
         measured = measured.withWatermark("polled_at", max_delay)
     return (

@@ -53,7 +53,8 @@ def start_sales_summary(
     """Keep `sales_summary` current without rereading earlier lines.
 
     The stream's state is one running total per month and group. That is small enough to keep for good,
-    so a line corrects its month however late it comes, and to write out in full after each batch.
+    so a line corrects its month however late it comes, and to write out in full after each batch. The
+    dimensions are opened at the start, so restart the stream when dates or territories are added.
     """
     lines = landing.stream(store.spark, WAREHOUSE_TABLES["fact_internet_sales"])
     totals = sales_summary(lines, open_warehouse(store.spark, dimensions))

@@ -35,11 +35,14 @@ def start_stock_alerts(
     """Keep `stock_alerts` current as counts arrive, in any order.
 
     The stream's state is each product's latest count. A batch writes only the products it touches.
+    If `dimensions` is a folder, it is opened anew for every batch, so a count meets the products and
+    safety levels that are published when it arrives.
     """
-    levels = open_warehouse(store.spark, dimensions)["dim_product"].select("product_key", "safety_stock_level")
     shortfall = F.col("safety_stock_level").cast("long") - F.col("units_balance")
 
     def record_standing(counts: DataFrame, _: int) -> None:
+        products = open_warehouse(store.spark, dimensions, verify=True)["dim_product"]
+        levels = products.select("product_key", "safety_stock_level")
         store.append(STOCK_ALERTS, counts.join(levels, "product_key", "left").withColumn("shortfall", shortfall))
 
     counts = latest_counts(landing.stream(store.spark, WAREHOUSE_TABLES["fact_product_inventory"]))

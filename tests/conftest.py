@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
 from starweir.session import CHECKPOINT_DIR, build_session
+from starweir.sources.jdbc import Database
 from starweir.sources.store import TableStore
 from tests import odd_data
 from tests.building import write_extract
@@ -57,6 +59,13 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """An empty Derby database inside Spark's own JVM."""
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -11,7 +11,7 @@ from starweir.analytics.stock_sql import STOCK_COVER
 from starweir.cli import build_parser, main
 from starweir.ingest.overwrite import read_fetched_posts
 from starweir.ingest.polling import read_landed
-from starweir.ingest.tables import API_POLLS, INGESTION_LOGS, POSTS
+from starweir.ingest.tables import API_POLLS, INGESTION_LOGS, PLAIN_POSTS, POSTS
 from starweir.plans.report_run import read_report
 from starweir.streaming.poll_health import POLL_HEALTH
 from starweir.streaming.sales_summary import SALES_SUMMARY
@@ -102,7 +102,7 @@ def test_a_run_of_all_reports_takes_every_parameter(spark, run, sample_extract,
 def test_poll_lands_a_failure_for_an_unusable_address(spark, run, tmp_path):
     (tmp_path / "feeds.txt").write_text("unusable address\n\n")
     folders = [tmp_path / name for name in ("feeds.txt", "landing", "progress")]
-    assert run("poll", *folders, "--once", "--retries", 1, "--retry-pause", 0)[0] == 0
+    assert run("poll", *folders, "--once", "--retries", 1, "--retry-pause", 0, "--request-tasks", 1)[0] == 0
     landed = read_landed(spark, str(tmp_path / "landing")).select("url", "http_status")
     assert rows_of(landed) == [("unusable address", None)] * 2
 
@@ -118,6 +118,26 @@ def test_database_commands(spark, run, landing, tmp_path, command, count):
     assert json.loads(output)[count] == 2
 
 
+@pytest.mark.parametrize(
+    ("command", "table"), [("stream-ingest-database", POSTS), ("stream-overwrite-database", PLAIN_POSTS)]
+)
+def test_streams_fill_a_database(run, landing, database, tmp_path, command, table):
+    assert run(command, landing, database.url, tmp_path / "progress", "--once", "--connections", 2)[0] == 0
+    assert_same_rows(database.read(table).select("id", "title"), [(1, "edited"), (2, "title")])
+
+
+def test_batch_commands_can_be_kept_to_a_period(run, landing, store, database):
+    period = ["--since", "2025-06-15T00:02", "--until", "2025-06-15T00:03"]
+
+    def summary(command: str, target: str) -> dict:
+        return json.loads(run(command, landing, target, *period)[1])
+
+    assert summary("ingest-overwrite", store.root.path) == {"posts_written": 1, "rejected_polls": 0}
+    assert summary("quarantine", store.root.path) == {"offending_records": 0}
+    assert summary("ingest-database", database.url)["polls"] == 1
+    assert run("check-feeds", "check_payloads", landing, *period)[1].count("|ok") == 1
+
+
 def test_show_report_passes_its_parameters(run, sample_extract):
     output = run("show-report", "quota_by_quarter", sample_extract, "--year", 2022)[1]
     assert "|2022 " in output and "|2024 " not in output

@@ -9,17 +9,19 @@ from pyspark.errors import StreamingQueryException
 
 from starweir.ingest.audited import create_tables
 from starweir.ingest.overwrite import create_fetched_posts, read_fetched_posts
-from starweir.ingest.tables import API_POLLS, INGESTION_LOGS, POSTS
+from starweir.ingest.tables import API_POLLS, INGESTION_LOGS, PLAIN_POSTS, POSTS
 from starweir.sources.files import Folder
+from starweir.sources.store import TableStore
 from starweir.sources.tables import Table
 from starweir.sources.warehouse_tables import WAREHOUSE_TABLES
+from starweir.streaming.database import start_database_ingestion, start_database_overwrite
 from starweir.streaming.landing import Landing
 from starweir.streaming.poll_health import POLL_HEALTH, start_poll_health
 from starweir.streaming.posts import start_audited_ingestion, start_overwrite_ingestion
 from starweir.streaming.sales_summary import SALES_SUMMARY, start_sales_summary
 from starweir.streaming.stock_alerts import open_alerts, start_stock_alerts
 from tests import odd_data, one_by_one
-from tests.building import minute, poll, posts_frame, small_warehouse, write_rows
+from tests.building import frame, minute, poll, posts_frame, record, small_warehouse, write_rows
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -81,6 +83,37 @@ def test_plain_stream_takes_a_backlog_in_batches_with_the_newest_polls_first(spa
     assert_same_rows(read_fetched_posts(store), one_by_one.overwritten(**feed))
 
 
+def test_database_stream_delivers_only_new_polls_and_offers_a_refused_batch_again(database, tmp_path):
+    stream = Deliveries(tmp_path, API_POLLS, start_database_ingestion, database=database)
+    stream.deliver([poll(1, [record(1), record(2)]), poll(2, "{}")])
+    with database.transaction() as connection:
+        connection.execute('ALTER TABLE "posts" ADD CONSTRAINT small_ids CHECK ("id" < 9)')
+    with pytest.raises(StreamingQueryException, match="SMALL_IDS"):
+        stream.deliver([poll(3, [record(1, "edited"), record(8), record(9)])])
+    assert_same_rows(database.read(POSTS).select("id", "title"), [(1, "title"), (2, "title")])
+
+    with database.transaction() as connection:
+        connection.execute('ALTER TABLE "posts" DROP CONSTRAINT small_ids')
+    stream.catch_up()
+    titles = database.read(POSTS).select("id", "title")
+    assert_same_rows(titles, [(1, "edited"), (2, "title"), (8, "title"), (9, "title")])
+    runs = database.read(INGESTION_LOGS).orderBy("id")
+    assert rows_of(runs.select("status", "records_fetched", "records_inserted", "records_updated")) == [
+        ("partial", 2, 2, 0),
+        ("failed", 3, 0, 0),
+        ("success", 3, 2, 1),
+    ]
+
+
+def test_overwriting_database_stream_keeps_the_first_fetch_time(database, tmp_path):
+    stream = Deliveries(tmp_path, API_POLLS, start_database_overwrite, database=database)
+    stream.deliver([poll(1, [record(1)])])
+    ((first_fetch,),) = rows_of(database.read(PLAIN_POSTS).select("fetched_at"))
+    repeated_key = '[{"id": 2, "id": 1, "userId": 7, "title": "last", "body": ""}]'
+    stream.deliver([poll(2, [record(1, "a"), record(1, "b")]), poll(3, repeated_key), poll(4, [record("1")])])
+    assert rows_of(database.read(PLAIN_POSTS)) == [(1, 7, "last", "", first_fetch)]
+
+
 def test_poll_health_counts_late_and_repeated_polls_once(store, tmp_path):
     stream = Deliveries(tmp_path, API_POLLS, start_poll_health, store=store)
     stream.deliver([poll(1, "é"), poll(30, None, http_status=None), poll(9000, [])])
@@ -96,6 +129,15 @@ def test_poll_health_counts_late_and_repeated_polls_once(store, tmp_path):
     )
 
 
+def test_the_copies_of_a_poll_are_not_all_sent_to_one_task(store, tmp_path):
+    stream = Deliveries(tmp_path, API_POLLS, start_poll_health, store=store)
+    for other in (2, 3):
+        stream.land([poll(1, [])] * 15_000 + [poll(other, None, http_status=None)])
+    states = {state["operatorName"]: state for state in stream.catch_up().lastProgress["stateOperators"]}
+    assert 0 < states["dedupe"]["customMetrics"]["numDroppedDuplicateRows"] < 10
+    assert rows_of(store.read(POLL_HEALTH)) == [("feed", minute(0), 3, 2, 2, minute(1))]
+
+
 def test_poll_health_forgets_old_windows_when_given_a_delay(store, tmp_path):
     stream = Deliveries(tmp_path, API_POLLS, start_poll_health, store=store, max_delay="1 hour")
     stream.deliver([poll(1, []), poll(9000, [])])
@@ -137,3 +179,27 @@ def test_alerts_follow_the_latest_count_and_are_withdrawn(spark, store, tmp_path
     assert rows_of(open_alerts(store)) == [(1, date(2025, 1, 5), 3, 10, 7)]
     stream.deliver_with_replay(counts((1, 6, 10), (2, 4, 0), (2, 9, None), (3, 5, -(2**31))))
     assert rows_of(open_alerts(store)) == [(3, date(2025, 1, 5), -(2**31), 10, 2**31 + 10)]
+
+
+def test_a_running_alert_stream_sees_newly_published_products(spark, store, tmp_path):
+    products, counts = WAREHOUSE_TABLES["dim_product"], WAREHOUSE_TABLES["fact_product_inventory"]
+    warehouse, landing = TableStore(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
+
+    def publish_and_count(newest: int) -> None:
+        levels = [{"product_key": key, "safety_stock_level": 10} for key in range(newest + 1)]
+        warehouse.replace(products, frame(spark, products, levels))
+        count = {"product_key": newest, "movement_date": date(2025, 1, 1), "units_balance": 3}
+        Path(write_rows(landing / "_draft", counts, [count])).rename(landing / f"{newest}.parquet")
+
+    publish_and_count(0)
+    progress = str(tmp_path / "progress")
+    query = start_stock_alerts(Landing(str(landing)), warehouse.root.path, store, progress, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        publish_and_count(1)
+        # The first wait may end with a look at the folder that began before the file landed.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(open_alerts(store).select("product_key", "shortfall"), [(0, 7), (1, 7)])
