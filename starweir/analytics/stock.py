@@ -25,9 +25,16 @@ def stock_counts(inventory: DataFrame) -> DataFrame:
 
 def latest_counts(inventory: DataFrame) -> DataFrame:
     """Each product's current `movement_date` and `units_balance`, from a table or a stream."""
-    latest = _latest_count(F.col("units_balance"))
-    per_product = stock_counts(inventory).groupBy("product_key").agg(latest.alias("count"))
-    return per_product.select("product_key", "count.movement_date", "count.units_balance")
+    # A later day outweighs any 32-bit balance. Ranking by a struct instead would make Spark sort all counts.
+    precedence = F.unix_date("movement_date").cast("long") * 2**32 - F.col("units_balance")
+    return (
+        stock_counts(inventory)
+        .groupBy("product_key")
+        .agg(
+            F.max("movement_date").alias("movement_date"),
+            F.max_by("units_balance", precedence).alias("units_balance"),
+        )
+    )
 
 
 def current_stock_cover(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
@@ -68,8 +75,9 @@ def month_end_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """
     counts = stock_counts(open_warehouse(spark, source)["fact_product_inventory"])
     cost = F.col("unit_cost")
+    latest_then_lowest = F.struct(-F.unix_date("movement_date"), "units_balance", cost.isNull(), cost, "movement_date")
     monthly = counts.groupBy("product_key", month_index("movement_date").alias("month")).agg(
-        _latest_count(F.col("units_balance"), cost.isNull(), cost).alias("count")
+        F.min(latest_then_lowest).alias("count")
     )
     next_counted = F.lead("month").over(Window.partitionBy("product_key").orderBy("month"))
     last_month = counts.agg(month_index(F.max("movement_date"))).scalar()
@@ -110,8 +118,3 @@ def stockout_periods(spark: SparkSession, source: Source) -> DataFrame:
             F.datediff("restocked_on", "movement_date").alias("days_out"),
         )
     )
-
-
-def _latest_count(*lowest: Column) -> Column:
-    """An aggregate: the `movement_date` and `lowest` values of the latest count, ties going to the lowest."""
-    return F.min(F.struct(-F.unix_date("movement_date"), *lowest, "movement_date"))

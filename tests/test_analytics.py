@@ -111,6 +111,15 @@ def test_conversion_window_includes_both_of_its_ends(spark):
     )
 
 
+def test_a_later_count_wins_over_any_balance_and_a_lower_one_within_its_day(spark):
+    lowest, highest = -(2**31), 2**31 - 1
+    counts = [(1, date(1969, 12, 31), lowest), (1, date(1970, 1, 1), highest), (1, date(1970, 1, 2), None)]
+    counts += [(2, date(9999, 12, 31), balance) for balance in (highest, lowest, 0)]
+    rows = [{"product_key": key, "movement_date": day, "units_balance": n} for key, day, n in counts]
+    inventory = small_warehouse(spark, fact_product_inventory=rows)["fact_product_inventory"]
+    assert_same_rows(stock.latest_counts(inventory), [(1, date(1970, 1, 1), highest), (2, date(9999, 12, 31), lowest)])
+
+
 def test_month_end_stock_is_carried_through_months_without_a_count(spark):
     counts = [(1, date(2024, 1, 9), 5, None), (1, date(2024, 1, 9), 5, 2), (1, date(2024, 1, 9), 6, 1)]
     counts += [(2, date(2024, 3, 1), 1, None), (3, date(2030, 1, 1), None, 1)]

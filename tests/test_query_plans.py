@@ -104,6 +104,10 @@ def test_the_rollup_shuffles_each_order_once(spark, sample_extract):
     assert plan.count("Exchange hashpartitioning(sales_order_number") == 1 and "Expand" not in plan
 
 
+def test_the_latest_stock_counts_are_found_without_sorting(spark, sample_extract):
+    assert "SortAggregate" not in physical_plan(stock.current_stock_cover(spark, sample_extract))
+
+
 def test_a_ranking_is_cut_down_before_its_shuffle(spark, sample_extract):
     assert "10, Partial" in physical_plan(revenue.top_products_per_territory(spark, sample_extract))
 
