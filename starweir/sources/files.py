@@ -20,6 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which names the same folder on every machine."""
+        return self._fs.makeQualified(self._root).toUri().toString()
+
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -44,11 +49,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. An existing file is an error."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
