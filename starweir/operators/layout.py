@@ -14,6 +14,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def free_name(rows: DataFrame, wish: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while wish in taken:
+        wish += "_"
+    return wish
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has far fewer splits than the cluster has cores, ahead of costly per-row work.
 
@@ -30,4 +38,5 @@ def sort_with_many_ties(rows: DataFrame, *order: Column | str) -> DataFrame:
     A range shuffle sends equal rows to one task. Breaking ties by the input split lets it cut through
     any run of equal values, even a run of exact copies.
     """
-    return rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split").drop("_split")
+    split = free_name(rows, "split")
+    return rows.withColumn(split, F.spark_partition_id()).orderBy(*order, split).drop(split)
