@@ -10,19 +10,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starweir.sources.tables import Table
 
+# By default Spark skips a file that is a week older than the newest one, such as a backfill moved into the folder.
+_ANY_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Landing:
     """A folder in which Parquet files arrive, directly or in subfolders.
 
-    `max_bytes_per_batch` has a backlog worked off in several batches, oldest files first.
+    `max_bytes_per_batch` has a backlog worked off in several batches, oldest files first. No file is too
+    old to be read.
     """
 
     folder: str
     max_bytes_per_batch: int | None = None
 
     def stream(self, spark: SparkSession, table: Table) -> DataFrame:
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return reader.parquet(self.folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,7 @@ from starweir.streaming.landing import Landing, run_on_batches
 
 # The calendar bounds the stream's state. Each further partition would only add a file to every batch.
 STATE_PARTITIONS = 4
+MAX_BROADCAST_MEMBERS = 1_000_000
 
 SALES_SUMMARY = Table(
     "sales_summary",
@@ -55,10 +58,19 @@ def start_sales_summary(
     The stream's state is one running total per month and group. That is small enough to keep for good,
     so a line corrects its month however late it comes, and to write out in full after each batch. The
     dimensions are opened at the start, so restart the stream when dates or territories are added.
+
+    Both dimensions are counted and then broadcast, so only partial totals are shuffled. Should one be too large
+    for that, the lines are joined with the session's own number of partitions.
     """
     lines = landing.stream(store.spark, WAREHOUSE_TABLES["fact_internet_sales"])
-    totals = sales_summary(lines, open_warehouse(store.spark, dimensions))
-    with setting(store.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+    warehouse = open_warehouse(store.spark, dimensions)
+    joined = {name: warehouse[name] for name in ("dim_date", "dim_sales_territory")}
+    few_partitions = nullcontext()
+    if all(members.count() <= MAX_BROADCAST_MEMBERS for members in joined.values()):
+        joined = {name: F.broadcast(members) for name, members in joined.items()}
+        few_partitions = setting(store.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS))
+    totals = sales_summary(lines, joined)
+    with few_partitions:
         return run_on_batches(
             totals, lambda rows, _: store.replace(SALES_SUMMARY, rows), checkpoint, every, "complete"
         )
