@@ -15,59 +15,72 @@ from starweir.functions.dates import date_or_today, month_from_index, month_inde
 from starweir.functions.numbers import clamp, or_zero, sum_money
 from starweir.sources.warehouse import Source, open_warehouse
 
-# The trend is fitted on this many months. Older sales, or misdated ones, would bend it.
-TREND_MONTHS = 60
+HALF_LIFE_MONTHS = 60.0
+
+# A territory that sells again after more months than this without a sale was closed, or the earlier date is wrong.
+_LONGEST_PAUSE = 12
 
 # Seasonal factors stay within these bounds, so that sparse history cannot blow a forecast up.
 _WEAKEST_SEASON, _STRONGEST_SEASON = 0.1, 10.0
 
 
-def sales_forecast(spark: SparkSession, source: Source, start: date | None = None, months: int = 5) -> DataFrame:
+def sales_forecast(
+    spark: SparkSession,
+    source: Source,
+    start: date | None = None,
+    months: int = 5,
+    half_life_months: float = HALF_LIFE_MONTHS,
+) -> DataFrame:
     """Forecast each territory's sales for `months` months from the month of `start`, by default this one.
 
-    Only earlier months are learned from. `actual_amount` shows what has been sold in the month so far,
-    so a `start` in the past makes a backtest.
+    All earlier months are learned from, and no others. A month's weight halves with every `half_life_months` of
+    age. `actual_amount` shows what has been sold in the month so far, so a `start` in the past makes a backtest.
     """
     first_month = month_index(date_or_today(start))
     series = _monthly_series(open_warehouse(spark, source)["fact_internet_sales"], first_month, months)
-    is_history = F.col("t") < 0
-    known_sales = F.when(is_history, F.col("actual_amount").cast("double"))
+    t, sales, weight = F.col("t"), F.col("actual_amount").cast("double"), F.col("weight")
+    series = series.withColumn("weight", F.when(t < 0, F.col("credit") * F.pow(2.0, t / half_life_months)))
 
-    factor = F.try_divide(F.sum(known_sales), F.sum(F.when(is_history, F.col("trend"))))
+    factor = F.try_divide(F.sum(weight * sales), F.sum(weight * F.col("trend")))
     bounded_factor = clamp(F.coalesce(factor, F.lit(1.0)), _WEAKEST_SEASON, _STRONGEST_SEASON)
     twelve_seasons = (
-        series.withColumn("trend", _trend(known_sales)).groupBy("month_of_year").agg(bounded_factor.alias("season"))
+        series.withColumn("trend", _trend(sales)).groupBy("month_of_year").agg(bounded_factor.alias("season"))
     )
     season = F.col("season")
     return (
         series.join(F.broadcast(twelve_seasons), "month_of_year")
-        .withColumn("forecast_amount", _trend(known_sales / season) * season)
-        .where(~is_history)
+        .withColumn("forecast_amount", _trend(sales / season) * season)
+        .where(t >= 0)
         .select("sales_territory_key", "month_start", "actual_amount", "forecast_amount")
     )
 
 
 def _monthly_series(lines: DataFrame, first_month: Column, months: int) -> DataFrame:
-    """Each territory's totals without gaps, up to the end of the forecast. `t` is 0 in its first month."""
-    t = F.col("t")
-    histories = (
+    """Each territory's monthly totals, up to the end of the forecast. `t` is 0 in the forecast's first month.
+
+    Months without sales count as 0, except in the long pauses that part a history into spells. An earlier spell
+    has the `credit` of its share of the order lines, so a few misdated lines cannot bend the trend.
+    """
+    t, territory = F.col("t"), Window.partitionBy("sales_territory_key")
+    in_order, spell = territory.orderBy(t), Window.partitionBy("sales_territory_key", "spells_after")
+    next_sale = F.lead(t).over(in_order)
+    pauses = next_sale - t > _LONGEST_PAUSE + 1
+    sold = (
         lines.dropna(subset=["sales_territory_key", "order_date", "sales_amount"])
         .groupBy("sales_territory_key", (month_index("order_date") - first_month).alias("t"))
-        .agg(sum_money("sales_amount").alias("total"))
-        .groupBy("sales_territory_key")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(t, "total"))).alias("totals"),
-            F.min(t).alias("first_sale"),
-            F.min(F.when(t >= -TREND_MONTHS, t)).alias("first_fitted"),
-        )
-        .where(F.col("first_sale") < 0)
+        .agg(sum_money("sales_amount").alias("total"), F.count("*").alias("lines"))
+        .withColumn("totals", F.map_from_entries(F.collect_list(F.struct(t, "total")).over(territory)))
+        .where(t < 0)
+        .withColumns({"pauses": pauses, "until": F.coalesce(F.when(pauses, t), next_sale - 1, F.lit(months - 1))})
+        .withColumn("spells_after", F.count_if("pauses").over(territory.orderBy(t.desc())))
     )
+    share = F.sum("lines").over(spell) / F.sum("lines").over(territory)
+    credited = sold.withColumn("credit", F.when(F.col("spells_after") > 0, share).otherwise(1.0))
     month_start = month_from_index(first_month + t)
-    return histories.withColumn(
-        "t", F.explode(F.sequence(F.least("first_fitted", F.lit(-1)), F.lit(months - 1)))
-    ).select(
+    return credited.withColumn("t", F.explode(F.sequence(t, "until"))).select(
         "sales_territory_key",
         t,
+        "credit",
         month_start.alias("month_start"),
         F.month(month_start).alias("month_of_year"),
         or_zero(F.col("totals")[t]).alias("actual_amount"),
@@ -75,8 +88,12 @@ def _monthly_series(lines: DataFrame, first_month: Column, months: int) -> DataF
 
 
 def _trend(value: Column) -> Column:
-    """The height, at this row, of the least-squares line through the territory's non-null values."""
-    territory, t = Window.partitionBy("sales_territory_key"), F.col("t")
-    slope = or_zero(F.regr_slope(value, t).over(territory))
-    middle = F.avg(F.when(value.isNotNull(), t)).over(territory)
-    return F.greatest(F.avg(value).over(territory) + slope * (t - middle), F.lit(0.0))
+    """The height, at this row, of the weighted least-squares line through the territory's history."""
+    territory, t = Window.partitionBy("sales_territory_key"), F.col("t").cast("double")
+
+    def mean(term: Column) -> Column:
+        return F.sum(F.col("weight") * term).over(territory) / F.sum("weight").over(territory)
+
+    variance = mean(t * t) - mean(t) * mean(t)
+    slope = F.when(variance > 1e-6, (mean(t * value) - mean(t) * mean(value)) / variance).otherwise(0.0)
+    return F.greatest(mean(value) + slope * (t - mean(t)), F.lit(0.0))

@@ -17,8 +17,10 @@ from starweir.sources.warehouse import Source, Warehouse, open_warehouse
 
 MEASURES = ("recency_days", "order_count", "total_sales_amount")
 
-# The clustering sees customers pooled in a grid with this many cells per standard deviation.
-_GRID_RESOLUTION = 8
+# The clustering sees customers pooled in a grid with one of these numbers of cells per standard deviation: the
+# first that leaves it enough cells. The last is finer than the rounding of the points, and so pools only equal ones.
+_GRID_RESOLUTIONS = (2**3, 2**9, 2**20, 2**50)
+_CELLS_PER_SEGMENT = 25
 
 
 def customer_segments(
@@ -28,7 +30,8 @@ def customer_segments(
 
     The measures are compared on a standardized log scale, so that a few huge accounts do not get
     segments of their own. K-means runs on grid cells weighted by their customers, which makes an
-    iteration equally cheap for any number of customers. Each customer then joins the nearest centre.
+    iteration equally cheap for any number of customers. The grid is refined where customers lie close together,
+    so a segment stays unused only if there are fewer distinct customers. Each then joins the nearest centre.
     """
     folder = scratch_folder(spark, "customer-segments")
     logs = {name: F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES}
@@ -42,10 +45,14 @@ def customer_segments(
         (log - moments[f"mean_{name}"]) / spread if (spread := moments[f"spread_{name}"]) else F.lit(0.0)
         for name, log in logs.items()
     ]
-    cells, grid = materialize_measured(_grid_cells(customers, point), f"{folder}/cells", cells=F.count("*"))
+    for resolution in _GRID_RESOLUTIONS:
+        pooled = _grid_cells(customers, point, resolution)
+        cells, grid = materialize_measured(pooled, f"{folder}/cells-{resolution}", cells=F.count("*"))
+        if grid["cells"] >= _CELLS_PER_SEGMENT * segments:
+            break
     if grid["cells"] < 2:
         return customers.withColumn("segment", F.lit(0))
-    kmeans = KMeans(k=min(segments, grid["cells"]), weightCol="customers", seed=0, maxIter=50, tol=0.01)
+    kmeans = KMeans(k=min(segments, grid["cells"]), weightCol="customers", seed=0, maxIter=50, tol=0.08 / resolution)
     centres = [centre.tolist() for centre in kmeans.fit(cells).clusterCenters()]
     by_spend = sorted(centres, key=lambda centre: centre[::-1])
     return customers.withColumn("segment", _nearest(point, by_spend))
@@ -66,10 +73,10 @@ def buying_behaviour(warehouse: Warehouse, as_of: date | None) -> DataFrame:
     )
 
 
-def _grid_cells(customers: DataFrame, point: Sequence[Column]) -> DataFrame:
+def _grid_cells(customers: DataFrame, point: Sequence[Column], resolution: int) -> DataFrame:
     """Each occupied cell's mean point and weight. They are sorted so that a seed picks the same ones."""
     return (
-        customers.groupBy(F.array(*(F.floor(axis * _GRID_RESOLUTION) for axis in point)).alias("cell"))
+        customers.groupBy(F.array(*(F.rint(axis * float(resolution) - 0.5) for axis in point)).alias("cell"))
         .agg(array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("customers"))
         .sortWithinPartitions("cell")
     )

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -52,6 +53,18 @@ def test_forecast_recovers_trend_and_season(spark):
     assert predicted == pytest.approx([amount(48), amount(49), amount(50)], rel=0.03)
 
 
+def test_forecast_learns_from_all_history_but_not_from_a_misdated_line(spark):
+    def line(territory: int, months_in: int, amount: int) -> dict:
+        day = datetime(2015 + months_in // 12, months_in % 12 + 1, 9)
+        return {"sales_territory_key": territory, "order_date": day, "sales_amount": amount}
+
+    lines = [line(1, n, 1000) for n in range(120)] + [line(2, n, 500 if n < 48 else 1000) for n in range(120)]
+    lines += [line(3, n, 1000) for n in range(72, 120)] + [line(3, 0, 5)]
+    result = forecast.sales_forecast(spark, small_warehouse(spark, fact_internet_sales=lines), date(2025, 1, 1), 1)
+    steady, once_smaller, misdated = (row[3] for row in sorted(rows_of(result)))
+    assert once_smaller > 1.05 * steady and [steady, misdated] == pytest.approx([1000, 1000], rel=0.02)
+
+
 def test_every_new_order_gets_a_probability(spark, extract):
     result = presets.late_shipment_risk(spark, extract).toArrow()
     assert_matches_sql(result.drop_columns("late_probability"), extract, NEW_ORDERS)
@@ -82,9 +95,13 @@ def test_without_history_an_order_is_as_likely_late_as_not(spark):
 def test_segments_are_tight_and_numbered_by_spend(spark, sample_extract):
     result = presets.customer_segments(spark, sample_extract).toArrow()
     assert_matches_sql(result.drop_columns("segment"), sample_extract, BUYING_BEHAVIOUR)
+    assert_tight_segments(result)
+
+
+def assert_tight_segments(result) -> None:
     labels = result["segment"].to_numpy()
     points = np.log1p(np.maximum(result.select(list(segments.MEASURES)).to_pandas().to_numpy(float), 0))
-    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    points = (points - points.mean(axis=0)) / np.maximum(points.std(axis=0), 1e-6)
     assert set(labels) == {0, 1, 2, 3}
     means = np.array([points[labels == label].mean(axis=0) for label in range(4)])
     nearest = np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1)
@@ -110,6 +127,17 @@ def test_fewer_kinds_of_customer_than_segments(spark, amounts, expected):
     assert [row[-1] for row in sorted(rows_of(segments.customer_segments(spark, warehouse)))] == expected
 
 
+def test_tightly_grouped_customers_still_fill_all_segments(spark):
+    amounts = [100 + Decimal(n) / 100 for n in range(150)] + [5000 + Decimal(n) for n in range(50)]
+    line = {"sales_order_number": "one", "order_date": datetime(2025, 1, 1)}
+    warehouse = small_warehouse(
+        spark,
+        dim_customer=[{"customer_key": key} for key in range(200)],
+        fact_internet_sales=[{**line, "customer_key": key, "sales_amount": n} for key, n in enumerate(amounts)],
+    )
+    assert_tight_segments(segments.customer_segments(spark, warehouse).toArrow())
+
+
 def test_staffing_line_needs_varying_staff(spark):
     shifts = {"line": [(1, 12), (2, 22), (4, 42)], "flat": [(1, 7), (2, 7)], "fixed": [(3, 5), (3, 9), (None, 1)]}
     rows = [{"shift": name, "total_operators": x, "calls": y} for name, points in shifts.items() for x, y in points]
