@@ -79,12 +79,13 @@ def subtree_totals(nodes: DataFrame, totals: Mapping[str, str]) -> DataFrame:
 
 
 def _direct_links(nodes: DataFrame) -> DataFrame:
-    known = nodes.selectExpr("node AS parent")
-    links = nodes.where("parent != node").join(known, "parent", "left_semi").select("node", "parent")
-    onward = links.selectExpr("node AS parent", "parent AS grandparent")
-    return links.join(onward, "parent", "left").selectExpr(
-        "node", "parent AS ancestor", "1 AS distance", "grandparent IS NULL AS is_top"
+    """Each node is first marked as a top or not, so that neither join inherits its partitioning from the other."""
+    known = nodes.selectExpr("node AS parent", "true AS has_parent")
+    possible_parents = nodes.join(known, "parent", "left").selectExpr(
+        "node AS ancestor", "has_parent IS NULL OR parent = node AS is_top"
     )
+    links = nodes.where("parent != node").selectExpr("node", "parent AS ancestor")
+    return links.join(possible_parents, "ancestor").selectExpr("node", "ancestor", "1 AS distance", "is_top")
 
 
 def _double_reach(state: DataFrame, own_columns: list[str], totals: Mapping[str, str]) -> DataFrame:
