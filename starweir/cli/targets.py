@@ -22,7 +22,6 @@ def list_tables(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add("target")
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders and files that a target no longer uses. No job ever deletes them."""
-    store = TableStore(spark, args.target)
-    for path in (*store.superseded_folders(), *store.superseded_commits()):
+    """Print the folders that a target no longer uses. No job ever deletes them."""
+    for path in TableStore(spark, args.target).superseded_folders():
         print(path)

@@ -32,7 +32,16 @@ def check_constraints(rows: DataFrame, key: Sequence[str], not_null: Sequence[st
 
 def enforce_constraints(rows: DataFrame, key: Sequence[str], not_null: Sequence[str], label: str) -> None:
     """Raise `ConstraintViolation`, with a few examples, if `check_constraints` finds anything."""
-    examples = check_constraints(rows, key, not_null).orderBy(*key, "violation").take(EXAMPLES_IN_ERROR)
+    _raise_on_any(check_constraints(rows, key, not_null), key, label)
+
+
+def refuse_stored_keys(taken: DataFrame, key: Sequence[str], label: str) -> None:
+    """Raise `ConstraintViolation` if there are any stored rows whose keys new rows would repeat."""
+    _raise_on_any(taken.select(*key, F.lit("repeated key").alias("violation")), key, label)
+
+
+def _raise_on_any(violations: DataFrame, key: Sequence[str], label: str) -> None:
+    examples = violations.orderBy(*key, "violation").take(EXAMPLES_IN_ERROR)
     if examples:
         found = (
             f"{row.violation} at ({', '.join(f'{name}={row[name]}' for name in key)})" for row in examples

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -30,12 +31,18 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, without bringing the others into Python."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def first_free_number(self, name_format: str, start: int) -> int:
+        """The number after an unbroken run of numbered names from `start` on. The folder is probed, not listed."""
+
+        def is_free(number: int) -> bool:
+            return not self.contains(name_format.format(number))
+
+        stride = 1
+        while not is_free(start + stride - 1):
+            start, stride = start + stride, 2 * stride
+        return start + bisect_left(range(start, start + stride - 1), True, key=is_free)
 
     def size_of(self, name: str) -> int:
         """The bytes in a file, or in all files under a folder."""
@@ -71,9 +78,6 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._child(pattern)) or []
-
 
 class OwnFolder(Folder):
     """A folder with a random name that this run makes inside `parent`, and the only kind it ever removes.

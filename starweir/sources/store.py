@@ -23,14 +23,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starweir.operators.constraints import enforce_constraints
+from starweir.operators.constraints import enforce_constraints, refuse_stored_keys
 from starweir.operators.layout import union_all
-from starweir.operators.merge import upsert_overwrite
+from starweir.operators.merge import narrow_to_batch, upsert_overwrite
 from starweir.sources.files import Folder
 from starweir.sources.tables import Table
 
 MAX_FOLDERS_PER_TABLE = 16
 _COMMITS = "_commits"
+_COMMIT_NAME = "{:010d}.json"
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -62,10 +63,9 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """All tables as of the newest commit. Read from one snapshot to see several tables in step."""
-        name = self._commits.last_name("*.json")
-        if name is None:
-            return Snapshot(self, 0, {})
-        return Snapshot(self, int(name.removesuffix(".json")), json.loads(self._commits.read_text(name)))
+        version = self._newest_version()
+        folders = json.loads(self._commits.read_text(_COMMIT_NAME.format(version))) if version else {}
+        return Snapshot(self, version, folders)
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -103,10 +103,6 @@ class TableStore:
         finished = [name for name in self.root.names("v*-*") if name < _run_prefix(current.version + 1)]
         return [self.root / name for name in finished if name not in in_use]
 
-    def superseded_commits(self) -> list[str]:
-        """All commit files but the newest. Expiring them keeps the search for the newest short."""
-        return [self._commits / name for name in self._commits.names("*.json")[:-1]]
-
     def write_files(self, table: Table, rows: DataFrame, run_folder: str) -> int:
         """Write rows where no reader looks yet, and return how many there were."""
         written = Observation()
@@ -115,12 +111,18 @@ class TableStore:
         )
         return written.get["rows"]
 
+    def _newest_version(self) -> int:
+        """Commits are numbered without gaps. Only if there is no first one does it take a listing to find the last."""
+        if version := self._commits.first_free_number(_COMMIT_NAME, 1) - 1:
+            return version
+        return max((int(name.removesuffix(".json")) for name in self._commits.names("*.json")), default=0)
+
     def _commit(self, transaction: Transaction) -> None:
         overtaken = ConcurrentCommit(f"{self.root.path} changed during this run")
-        if self.snapshot().version >= transaction.version:
+        if self._newest_version() >= transaction.version:
             raise overtaken
         try:
-            self._commits.create_text(f"{transaction.version:010d}.json", json.dumps(transaction.folders))
+            self._commits.create_text(_COMMIT_NAME.format(transaction.version), json.dumps(transaction.folders))
         except FileExistsError as error:
             raise overtaken from error
 
@@ -191,14 +193,15 @@ class Transaction(Snapshot):
         """Add rows, at the cost of writing only those.
 
         In an updatable table they take the place of stored rows with the same key. The caller vouches
-        for the table's constraints; `insert` checks them.
+        for the table's constraints; `insert` checks them. When the table has too many folders, all but its
+        first are merged.
         """
         self.create(table)
         folder, count = self._write(table, rows)
         if count:
             self.folders[table.name] = [*self.folders[table.name], folder]
             if len(self.folders[table.name]) > self.store.max_folders:
-                self.merge_folders(table, kept=self._folders_worth_keeping(table))
+                self.merge_folders(table, kept=1)
         return count
 
     def insert(self, table: Table, rows: DataFrame, load_time: datetime | None = None) -> int:
@@ -206,12 +209,16 @@ class Transaction(Snapshot):
 
         Raises `ConstraintViolation` on a null in a required column, or on a key that repeats among the
         rows or is already stored. The check runs on the written files, so `rows` is computed once.
+        Of the stored table, only the keys are read.
         """
-        stored = self.read(table)
+        self.create(table)
         folder, count = self._write(table, table.conform(rows, load_time))
         if count:
             added = self._read_paths(table, [self.store.root / f"{folder}/{table.name}"])
-            enforce_constraints(stored.unionByName(added), table.key, table.required, table.name)
+            enforce_constraints(added, table.key, table.required, table.name)
+            if table.key and self.has_rows(table):
+                taken = self.read(table, lambda stored: narrow_to_batch(stored, added, table.key, count))
+                refuse_stored_keys(taken, table.key, table.name)
             self.folders[table.name] = [*self.folders[table.name], folder]
         return count
 
@@ -224,12 +231,6 @@ class Transaction(Snapshot):
         merged, _ = self._write(table, rows.orderBy(*table.key) if table.key else rows)
         self.folders[table.name] = [*self.folders[table.name][:kept], merged]
 
-    def _folders_worth_keeping(self, table: Table) -> int:
-        """An old folder stays until the later ones have outgrown it, so a row is rewritten only a few times."""
-        sizes = [self.store.root.size_of(f"{folder}/{table.name}") for folder in self.folders[table.name]]
-        most = len(sizes) - 2
-        return next((n for n in range(most) if sizes[n] <= sum(sizes[n + 1 :])), most)
-
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, int]:
         folder = self._new_run_folder() if table.name in self._written else self._run_folder
         self._written.add(table.name)

@@ -16,6 +16,7 @@ from starweir.plans.warehouse_load import extend_warehouse, publish_warehouse, t
 from starweir.plans.warehouse_load_sql import TABLE_SIZES
 from starweir.reports import finance, finance_sql
 from starweir.session import CHECKPOINT_DIR, scratch_folder
+from starweir.sources.files import Folder
 from starweir.sources.store import ConcurrentCommit, TableStore
 from starweir.sources.tables import SchemaMismatch, Table
 from starweir.sources.warehouse import open_external_warehouse, open_warehouse
@@ -67,15 +68,24 @@ def test_many_small_commits_are_merged_without_rewriting_a_large_table(spark, tm
     assert set(store.superseded_folders()) == set(map(str, tmp_path.glob("v*"))) - in_use
 
 
-def test_a_large_earlier_change_is_not_merged_again_until_the_table_is_compacted(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), max_folders=3)
-    for size in (9000, 2000):
-        store.append(NOTES, notes(spark, *((n, f"note {n} of {size}") for n in range(size))))
-    large = store.snapshot().paths("notes")
-    for turn in range(3):
-        store.append(NOTES, notes(spark, (0, f"turn {turn}")))
-    assert store.snapshot().paths("notes")[:-1] == large
+def test_the_newest_commit_is_found_without_listing_the_others(spark, store, tmp_path, monkeypatch):
+    store.append(NOTES, notes(spark, (1, "first")))
+    commits = tmp_path / "store" / "_commits"
+    monkeypatch.delattr(Folder, "names")
+    for version in range(2, 40):
+        (commits / f"{version:010d}.json").write_text("{}")
+        assert store.snapshot().version == version
+
 
+def test_a_store_whose_early_commits_were_expired_is_still_read(store, tmp_path):
+    (tmp_path / "store" / "_commits").mkdir(parents=True)
+    (tmp_path / "store" / "_commits" / "0000000007.json").write_text('{"notes": []}')
+    assert store.snapshot().version == 7 and NOTES in store.snapshot()
+
+
+def test_a_compacted_table_is_one_plain_parquet_folder(spark, store):
+    for size in (9000, 2000, 1):
+        store.append(NOTES, notes(spark, *((n, f"note {n} of {size}") for n in range(size))))
     expected = rows_of(store.read(NOTES))
     store.compact(NOTES)
     (only,) = store.snapshot().paths("notes")
@@ -86,7 +96,7 @@ def test_a_growing_table_keeps_every_row_when_it_is_merged(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), max_folders=2)
     for _ in range(3):
         store.append(EVENTS, notes(spark, (1, "again")))
-    assert len(store.snapshot().paths("events")) == 1
+    assert len(store.snapshot().paths("events")) == 2
     assert rows_of(store.read(EVENTS)) == [(1, "again")] * 3
 
 
