@@ -10,13 +10,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweir.functions.json_limits import STANDARD_JSON, within_parser_limits
 from starweir.functions.json_values import SQL_TYPES, has_json_type, may_be_coerced, strictly_typed
-
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
+from starweir.session import REPEATED_JSON_KEYS
 
 
 @dataclass(frozen=True)
@@ -31,9 +27,10 @@ class Field:
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last value of a repeated object key count, as common JSON decoders do.
 
-    Spark rejects such objects unless told otherwise, and can be told only for the whole session.
+    Spark rejects such objects unless told otherwise, and can be told only for the whole session. `build_session`
+    does so. Any other session is changed here, because the plans are lazy and would otherwise reject good polls.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
 
 
 def decode_array(rows: DataFrame, text: Column, element_type: str = "variant") -> DataFrame:
@@ -41,11 +38,17 @@ def decode_array(rows: DataFrame, text: Column, element_type: str = "variant") -
 
     An element that cannot be cast to `element_type` becomes null. Spark's parser stops after the first
     value and would accept `[1] oops`. So the text is parsed as `[<text>,<hash of text>]`: the hash comes
-    out as the second element only if the text was one whole value.
+    out as the second element only if the text was one whole value. A text that the parser refuses is
+    tried once more, `within_parser_limits`.
     """
     allow_repeated_keys(rows.sparkSession)
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    whole = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+
+    def attempt(parsed: Column, is_retry: Column) -> Column:
+        return F.coalesce(parsed, F.try_parse_json(F.when(is_retry, within_parser_limits(whole)).otherwise(whole)))
+
+    sealed = F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), attempt)
     intact = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
     elements = F.when(intact, F.try_variant_get("_sealed", "$[0]", f"array<{element_type}>"))
     return (
@@ -111,7 +114,7 @@ def _with_regular_records(rows: DataFrame, text: Column, fields: Sequence[Field]
     digest = F.xxhash64(text).cast("string")
     seal = F.concat(F.lit(f'[{{"{seal_key}":'), digest, F.lit("}]"))
     sealed = F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    parsed = F.from_json(sealed, f"parts array<array<{by_key}>>, fault string", _STANDARD_JSON)
+    parsed = F.from_json(sealed, f"parts array<array<{by_key}>>, fault string", STANDARD_JSON)
 
     def is_seal(part: Column) -> Column:
         return F.get(part, 0)[seal_key].cast("string") == digest

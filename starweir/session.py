@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from starweir.sources.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # If a JSON object repeats a key, its last value counts. Decoding payloads turns this on in any session.
+    REPEATED_JSON_KEYS: "true",
     # Noting the Python call site of every column expression slows down the plans that streams build per batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keep generated code for reuse: across all the queries of a batch, and across the sessions of streams.

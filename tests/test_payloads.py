@@ -115,6 +115,24 @@ def test_long_texts_and_long_arrays_arrive_whole(spark):
     assert_same_rows(latest, [tuple(one_by_one.columns(element).values()) for element in records])
 
 
+def test_extra_keys_beyond_the_limits_of_the_parser_are_ignored_like_any_other(spark):
+    extras = [
+        f'"big": -{"9" * 1001}.{"1" * 2000}',
+        f'"deep": {"[" * 1001}"]"{"]" * 1001}',
+        '"deeper": ' + '{"a":[' * 20_000 + "]}" * 20_000,
+        '"' + "k\\u00e9\\n" * 20_000 + '" : 1',
+    ]
+    # A title that looks like a number sends the record the careful way. The last two kinds are corrupted on purpose.
+    texts = {"plain": "title", "numeric": "1" * 1200}
+    good = [(title, f'[{{{extra}, {json.dumps(record(1, title))[1:]}]') for extra in extras for title in texts.values()]
+    bad = [text[:-1] for _, text in good] + [good[2][1].replace('"]"', "1,"), good[6][1].replace('n" :', 'x" :')]
+    polls = polls_frame(spark, *(poll(n, text) for n, text in enumerate([*(text for _, text in good), *bad])))
+    shapes = payloads.classify_payloads(polls).orderBy("poll_id").select("shape")
+    assert rows_of(shapes) == [("ok",)] * len(good) + [("malformed",)] * len(bad)
+    accepted = payloads.accepted_records(payloads.validate_polls(polls)).select("poll_id", "title")
+    assert_same_rows(accepted, [(n, title) for n, (title, _) in enumerate(good)])
+
+
 def test_quarantine_keeps_offenders_as_sent_and_only_once(spark, store):
     fractional_id = '{"id":7.0,"userId":1,"title":"t"}'
     twice = json.dumps(record(2), separators=(",", ":"))
