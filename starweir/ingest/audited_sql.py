@@ -2,10 +2,10 @@
 
 from starweir.ingest.payloads_sql import DECODED_POLLS
 
-POST_VERSIONS = f"""{DECODED_POLLS}, sightings AS (
+_VERSIONS = """sightings AS (
     SELECT id, user_id, title, body, coalesce(updated_at, ingested_at) AS valid_from FROM posts
     UNION ALL BY NAME
-    SELECT id, user_id, title, body, polled_at AS valid_from, polled_at, poll_id FROM accepted
+    SELECT id, user_id, title, body, polled_at AS valid_from, polled_at, poll_id FROM applied
 ), versions AS (
     SELECT *, row_number() OVER in_turn AS version, lead(valid_from) OVER in_turn AS valid_to
     FROM (
@@ -16,7 +16,9 @@ POST_VERSIONS = f"""{DECODED_POLLS}, sightings AS (
     WINDOW in_turn AS (PARTITION BY id ORDER BY polled_at NULLS FIRST, poll_id)
 )"""
 
-AUDITED_POSTS = f"""{POST_VERSIONS}
+POST_VERSIONS = f"{DECODED_POLLS}, applied AS (FROM accepted), {_VERSIONS}"
+
+_FINAL_POSTS = """
 SELECT id, latest.user_id, latest.title, latest.body, coalesce(ingested_at, opening.polled_at) AS ingested_at,
        if(latest.version > 1, latest.polled_at, updated_at) AS updated_at,
        coalesce(is_deleted, false) AS is_deleted
@@ -25,6 +27,15 @@ JOIN (FROM versions WHERE version = 1) opening USING (id)
 LEFT JOIN posts USING (id)
 """
 
+AUDITED_POSTS = POST_VERSIONS + _FINAL_POSTS
+
+# With the polls arriving as `poll_landings` tells. A record applies if its poll is the newest of its post so far.
+POSTS_AFTER_LATE_POLLS = f"""{DECODED_POLLS}, applied AS (
+    FROM accepted LEFT JOIN (SELECT poll_id, min(landed_at) AS landed FROM poll_landings GROUP BY ALL) USING (poll_id)
+    QUALIFY (polled_at, poll_id) =
+            max((polled_at, poll_id)) OVER (PARTITION BY id ORDER BY coalesce(landed, polled_at), polled_at, poll_id)
+), {_VERSIONS}{_FINAL_POSTS}"""
+
 # The wording of error messages and the attribution columns are left out.
 RUN_COUNTS = f"""{POST_VERSIONS}
 SELECT poll_id AS id, verdicts.polled_at AS run_at, if(stage IS NULL, 'success', 'failed') AS status,

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweir.ingest.audited import post_versions
+from starweir.functions.dates import in_period
+from starweir.ingest.audited import post_versions, run_log, run_status
+from starweir.ingest.inspection import latest_runs
 from starweir.ingest.payloads import accepted_records, latest_records, read_polls, validate_polls
 from starweir.ingest.tables import API_POLLS, POLL_ORDER, POST_COLUMNS, POST_CONTENT, POST_KEY, POSTS
 from starweir.operators.layout import use_all_cores
-from starweir.operators.merge import merge_counts, upsert_changed
+from starweir.operators.merge import merge_counts, narrow_to_batch, upsert_changed
 from starweir.operators.timeline import Timeline, cut_candidates, following, ordinal
+from starweir.session import materialize_measured, scratch_folder
 from starweir.sources.tables import read_table
 
 
@@ -45,6 +49,39 @@ def preview_merge(polls: DataFrame, posts: DataFrame) -> DataFrame:
     return upsert_changed(posts.select(*POST_COLUMNS), latest_records(polls), POST_KEY, POST_CONTENT)
 
 
+def count_merge(polls: DataFrame, posts: DataFrame) -> DataFrame:
+    """The `merge_counts` of that merge. Posts that no poll mentions count nowhere, and are left in the scan."""
+    latest, size = materialize_measured(
+        latest_records(polls), f"{scratch_folder(polls.sparkSession, 'merge-counts')}/latest", rows_kept=F.count("*")
+    )
+    affected = narrow_to_batch(posts.select(*POST_COLUMNS), latest, POST_KEY, size["rows_kept"])
+    return merge_counts(upsert_changed(affected, latest, POST_KEY, POST_CONTENT, with_retained=False))
+
+
+def preview_runs(
+    polls: DataFrame,
+    posts: DataFrame,
+    n: int = 5,
+    status: str | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """The `latest_runs` that the audited ingestion of these polls would log, without writing anything.
+
+    The runs are picked first, and only the posts that they list are followed through the earlier polls.
+    """
+    eligible = polls.where(in_period("polled_at", since, until))
+    if status is not None:
+        eligible = validate_polls(eligible).where(run_status(F.col("error_message")) == status)
+    last = eligible.select(*POLL_ORDER).distinct().orderBy(*map(F.desc, POLL_ORDER)).take(n)
+    shown = validate_polls(polls.where(F.col("poll_id").isin([poll.poll_id for poll in last])))
+    listed = accepted_records(shown)
+    narrow = partial(narrow_to_batch, batch=listed, key=POST_KEY, batch_rows=listed.count())
+    timeline = Timeline.fit(accepted_records(validate_polls(cut_candidates(polls))), POST_KEY, POLL_ORDER)
+    records = accepted_records(validate_polls(use_all_cores(polls)))
+    return latest_runs(run_log(shown, post_versions(narrow(posts), narrow(records), timeline), None, None), n)
+
+
 def post_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """The `change_history` of an extract's posts and polls."""
     return change_history(read_table(spark, folder, API_POLLS), read_table(spark, folder, POSTS))
@@ -57,4 +94,4 @@ def preview_post_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_merge_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count what that merge would fetch, insert and update, as a check before it is delivered."""
-    return merge_counts(preview_post_merge(spark, folder))
+    return count_merge(read_polls(spark, folder), read_table(spark, folder, POSTS))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starweir.functions.numbers import or_zero
 from starweir.ingest.tables import API_POLLS, POLL_ORDER, POST_COLUMNS, POST_FIELDS, POST_KEY
+from starweir.operators.copies import drop_copies
 from starweir.operators.json_records import decode_array, decode_records
 from starweir.operators.layout import use_all_cores
 from starweir.operators.merge import latest_per_key
@@ -63,7 +64,7 @@ def parse_records(polls: DataFrame) -> DataFrame:
     """
     as_sent = F.from_json("payload", "array<string>").alias("as_sent")
     elements = (
-        decode_array(_answered_once(polls), F.col("payload"))
+        decode_array(polls.where(was_answered()).dropDuplicates(["poll_id"]), F.col("payload"))
         .select("poll_id", "url", F.posexplode(F.arrays_zip(F.col("elements").alias("record"), as_sent)))
         .select("poll_id", "url", "pos", "col.*")
     )
@@ -78,8 +79,9 @@ def typed_records(polls: DataFrame) -> DataFrame:
 
     Nothing is coerced. A value that is absent or of the wrong JSON type is null.
     """
+    answered = drop_copies(polls.where(was_answered()), "poll_id")
     return (
-        decode_records(_answered_once(polls), F.col("payload"), POST_FIELDS)
+        decode_records(answered.select(_computed_once("poll_id", "payload")), F.col("payload"), POST_FIELDS)
         .select("poll_id", explode_computed("records").alias("pos", "record"))
         .select("poll_id", "pos", "record.*")
     )
@@ -122,14 +124,14 @@ def validate_polls(polls: DataFrame, *, unique_ids: bool = True) -> DataFrame:
     )
 
 
-def accepted_records(validated: DataFrame) -> DataFrame:
+def accepted_records(validated: DataFrame, *poll_columns: str) -> DataFrame:
     """One row per record of an accepted poll, with its place: `polled_at`, `poll_id` and `pos`.
 
     A poll that was landed twice gives its records twice. No merge is affected by that, which spares the
     payloads a shuffle just to remove copies.
     """
-    exploded = validated.select(*POLL_ORDER, F.posexplode("records").alias("pos", "record"))
-    return exploded.select("record.*", *POLL_ORDER, "pos")
+    exploded = validated.select(*POLL_ORDER, *poll_columns, F.posexplode("records").alias("pos", "record"))
+    return exploded.select("record.*", *POLL_ORDER, "pos", *poll_columns)
 
 
 def latest_of(records: DataFrame) -> DataFrame:
@@ -159,14 +161,10 @@ def check_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_post_records(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the landed arrays into one typed row per element. A wrongly typed value gives null."""
-    return typed_records(read_table(spark, folder, API_POLLS))
+    return typed_records(read_polls(spark, folder))
 
 
-def _answered_once(polls: DataFrame) -> DataFrame:
-    return polls.where(was_answered()).dropDuplicates(["poll_id"])
-
-
-def _computed_once(*columns: Column) -> Column:
+def _computed_once(*columns: Column | str) -> Column:
     """Yield costly columns through a generator, past which no filter on them can be pushed.
 
     A filter that is pushed down takes its own copy of the parsing along, for every mention.

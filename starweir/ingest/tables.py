@@ -1,5 +1,7 @@
 """The feed's record format and the tables that the ingestion reads and maintains."""
 
+from dataclasses import replace
+
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, TimestampNTZType, TimestampType
 
 from starweir.operators.json_records import Field
@@ -36,6 +38,9 @@ API_POLLS = Table(
 )
 """One landed answer, or failure to get one, per row. A poll may be landed twice, as equal rows."""
 
+LANDED_POLLS = Table("landed_polls", {**API_POLLS.columns, "landed_at": TimestampType()}, required=API_POLLS.required)
+"""Polls together with the time of their arrival, which a landing folder may or may not record."""
+
 POSTS = Table(
     "posts",
     {
@@ -52,6 +57,15 @@ POSTS = Table(
 )
 """The posts of the audited ingestion. `updated_at` is null until the first real change."""
 
+LAST_SIGHTINGS = Table(
+    "last_sightings",
+    {"id": LongType(), "polled_at": TimestampType(), "poll_id": LongType()},
+    key=POST_KEY,
+    required=POLL_ORDER,
+    updatable=True,
+)
+"""The newest accepted poll that listed each post, changed or not. A record of an older poll comes too late."""
+
 INGESTION_LOGS = Table(
     "ingestion_logs",
     {
@@ -80,6 +94,17 @@ INGESTION_LOGS = Table(
 )
 """One row per poll that the audited ingestion has applied or rejected, under the poll's id and time."""
 
+DATABASE_LOGS = replace(
+    INGESTION_LOGS,
+    columns={
+        "poll_id": LongType(),
+        "attempt": IntegerType(),
+        **{name: kind for name, kind in INGESTION_LOGS.columns.items() if name != "id"},
+    },
+    key=("poll_id", "attempt"),
+)
+"""`ingestion_logs` in a database. A poll whose delivery was rolled back has a further row for each new attempt."""
+
 PLAIN_POSTS = Table(
     "posts",
     {**POST_COLUMNS, "fetched_at": TimestampNTZType()},

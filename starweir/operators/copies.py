@@ -1,4 +1,4 @@
-"""Dropping repeated rows from a stream, even when much of it is copies of one row."""
+"""Dropping repeated rows cheaply, whether they are few or much of the input."""
 
 from __future__ import annotations
 
@@ -6,6 +6,25 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starweir.operators.merge import MAX_BROADCAST_KEYS
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of all wide rows with the same non-null key. Only the rows whose key repeats are shuffled.
+
+    The repeated keys are found, and counted, from the key column alone. If they are too many to broadcast,
+    every row is shuffled after all.
+    """
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    repeated_keys = repeated.count()
+    if not repeated_keys:
+        return rows
+    if repeated_keys > MAX_BROADCAST_KEYS:
+        return rows.dropDuplicates([key])
+    single, copied = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.dropDuplicates([key]))
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:

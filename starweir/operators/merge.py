@@ -56,13 +56,14 @@ def upsert_overwrite(
 
 
 def upsert_changed(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], compare: Sequence[str]
+    target: DataFrame, batch: DataFrame, key: Sequence[str], compare: Sequence[str], *, with_retained: bool = True
 ) -> DataFrame:
     """Merge a batch with unique keys, replacing a stored row's values only if a `compare` column differs.
 
     Returns one row per key on either side: the key, `action`, and the target's other columns as they
     are after the merge. `action` is "inserted", "updated", "unchanged" or, for a row the batch does not
     mention, "retained". Columns that the batch lacks keep their stored value, and are null in new rows.
+    Without `with_retained`, only the batch's keys are returned.
     """
     values = [name for name in target.columns if name not in key]
     offered = [name for name in values if name in batch.columns]
@@ -86,7 +87,7 @@ def upsert_changed(
         return F.when(F.col("action").isin(INSERTED, UPDATED), F.col(f"new.{name}")).otherwise(old)
 
     return (
-        stored.join(fetched, list(key), "full_outer")
+        stored.join(fetched, list(key), "full_outer" if with_retained else "right")
         .withColumn("action", action)
         .select(*key, "action", *(merged(name).alias(name) for name in values))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starweir.analytics import stock
 from starweir.ingest import audited, deletions, history, inspection, overwrite, quarantine
 from starweir.ingest.payloads import read_polls
-from starweir.ingest.tables import INGESTION_LOGS, POSTS
+from starweir.ingest.tables import API_POLLS, INGESTION_LOGS, POSTS
 from starweir.models import forecast, segments, shipping
 from starweir.plans.report_run import ReportParameters, run_reports
 from starweir.plans.warehouse_load import publish_warehouse, table_sizes
@@ -96,8 +96,8 @@ def ingestion_run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The five latest runs in that audit log."""
-    return inspection.latest_runs(ingestion_run_log(spark, folder))
+    """The five latest runs of that audit log, worked out without ingesting anything."""
+    return history.preview_runs(read_table(spark, folder, API_POLLS), read_table(spark, folder, POSTS))
 
 
 def ingest_posts_overwrite(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,12 +44,16 @@ class Audited:
 
 
 def audited(api_polls: list[dict], posts: list[dict]) -> Audited:
-    state = Audited({row["id"]: dict(row) for row in posts})
-    for poll in in_order(api_polls):
+    """Polls apply in the order of their `landed_at`, if they have one."""
+    state, newest = Audited({row["id"]: dict(row) for row in posts}), {}
+    for poll in sorted(in_order(api_polls), key=lambda poll: poll.get("landed_at", poll["polled_at"])):
         stage, elements = examine(poll)
         now, inserted, updated = poll["polled_at"], 0, 0
         for new in map(columns, [] if stage else elements):
-            old = state.posts.get(new["id"])
+            place = (now, poll["poll_id"])
+            if newest.get(new["id"], place) > place:
+                continue
+            newest[new["id"]], old = place, state.posts.get(new["id"])
             if old is None:
                 state.posts[new["id"]] = {**new, "ingested_at": now, "updated_at": None, "is_deleted": False}
                 inserted += 1

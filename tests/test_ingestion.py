@@ -1,17 +1,20 @@
 from __future__ import annotations
 
+from datetime import timedelta
+from random import Random
+
 import pytest
 
-from starweir.ingest import audited_sql, overwrite_sql
+from starweir.ingest import audited_sql, history, overwrite_sql
 from starweir.ingest.audited import RunSummary, create_tables, first_load, from_first_unlogged, ingest_audited
 from starweir.ingest.overwrite import OverwriteSummary, create_fetched_posts, ingest_overwrite, read_fetched_posts
-from starweir.ingest.tables import INGESTION_LOGS, POSTS, REJECTED_POLLS
+from starweir.ingest.tables import INGESTION_LOGS, LANDED_POLLS, POSTS, REJECTED_POLLS
 from starweir.operators import merge, timeline
 from starweir.operators.constraints import ConstraintViolation
 from starweir.plans import presets
 from starweir.sources.store import TableStore
 from tests import odd_data, one_by_one
-from tests.building import LAST_WEEK, minute, poll, polls_frame, post, posts_frame, record
+from tests.building import LAST_WEEK, frame, minute, poll, polls_frame, post, posts_frame, record
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -95,6 +98,44 @@ def test_the_logged_past_is_skipped_but_a_late_poll_is_not(spark, store):
     assert from_first_unlogged(polls, store).isEmpty()
 
 
+def test_a_late_poll_is_logged_but_replaces_nothing_that_a_newer_one_listed(spark, store):
+    create_tables(store, posts_frame(spark, post(2), post(3)))
+    ingest_audited(polls_frame(spark, poll(20, [record(1, "new"), record(2)])), store)
+    late = poll(10, [record(1, "old"), record(2, "old"), record(3, "edited"), record(4)])
+    assert ingest_audited(polls_frame(spark, late), store) == RunSummary(1, 0, 4, 1, 1)
+    assert sorted(rows_of(store.read(POSTS).select("id", "title", "ingested_at", "updated_at"))) == [
+        (1, "new", minute(20), None),
+        (2, "title", LAST_WEEK, None),
+        (3, "edited", LAST_WEEK, minute(10)),
+        (4, "title", minute(10), None),
+    ]
+
+
+@pytest.mark.parametrize(("cuts", "rows_per_slice"), [([], 3), ([50, 110], timeline.ROWS_PER_SLICE)])
+def test_with_landing_times_it_does_not_matter_where_runs_are_cut(spark, store, monkeypatch, cuts, rows_per_slice):
+    monkeypatch.setattr(timeline, "ROWS_PER_SLICE", rows_per_slice)
+    feed, random = odd_data.feed(seed=4), Random(0)
+    delayed = [
+        {**row, "landed_at": row["polled_at"] + timedelta(minutes=random.choice([0, 0, 5, 40]))}
+        for row in one_by_one.in_order(feed["api_polls"])
+    ]
+    again = [{**row, "landed_at": row["landed_at"] + timedelta(minutes=20)} for row in delayed[::7]]
+    arrivals = sorted(delayed + again, key=lambda row: (row["landed_at"], row["polled_at"], row["poll_id"]))
+    create_tables(store, posts_frame(spark, *feed["posts"]))
+    for start, end in zip([0, *cuts], [*cuts, None], strict=True):
+        ingest_audited(frame(spark, LANDED_POLLS, arrivals[start:end]), store)
+    assert_audited_like(store, one_by_one.audited(delayed, feed["posts"]))
+
+
+@pytest.mark.parametrize("status", ["success", "failed"])
+def test_runs_can_be_previewed_by_status_and_period(spark, status):
+    feed = odd_data.feed(seed=1)
+    polls, posts = polls_frame(spark, *feed["api_polls"]), posts_frame(spark, *feed["posts"])
+    logged = [row for row in one_by_one.audited(**feed).log if row[-1] == status and minute(9) <= row[1] < minute(60)]
+    expected = [(key, run_at, status, *counts) for key, run_at, *counts, _ in logged[:-8:-1]]
+    assert rows_of(history.preview_runs(polls, posts, 7, status, minute(9), minute(60))) == expected
+
+
 def test_busy_posts_and_unbroadcast_batches_give_the_same_result(spark, store, monkeypatch):
     monkeypatch.setattr(timeline, "ROWS_PER_SLICE", 3)
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)

@@ -14,6 +14,7 @@ from starweir.ingest import history, inspection, monitoring, payloads
 from starweir.ingest.batch import decoded_batch
 from starweir.ingest.tables import POSTS
 from starweir.operators import hierarchy, merge
+from starweir.operators.copies import drop_copies
 from starweir.operators.layout import sort_with_many_ties
 from starweir.plans import presets
 from starweir.plans.report_run import REPORTS
@@ -54,6 +55,7 @@ LAZY_JOBS = [
 NOTHING_FITS_IN_MEMORY = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SKEW_SHOWS_EARLY = {
     **NOTHING_FITS_IN_MEMORY,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
@@ -82,7 +84,24 @@ def test_no_report_insists_on_a_broadcast(spark, sample_extract, configure):
 def test_a_payload_is_parsed_once(spark, sample_extract, job):
     plan = physical_plan(job(spark, sample_extract))
     assert plan.count("parseJson") == 1
-    assert plan.count("from_json") <= 1
+    assert plan.count("from_json(StructField(parts") <= 1
+    assert plan.count("from_json(StructField(fault") == 1
+
+
+def test_only_repeated_payloads_are_shuffled_to_drop_their_copies(spark, configure):
+    configure(NOTHING_FITS_IN_MEMORY)
+    once = drop_copies(spark.range(9).selectExpr("greatest(id, 3) AS poll_id", "hex(id div 4) AS payload"), "poll_id")
+    assert sorted(rows_of(once)) == [(3, "0"), (4, "1"), (5, "1"), (6, "1"), (7, "1"), (8, "2")]
+    assert re.search(r"Union\n.*BroadcastHashJoin .*LeftAnti", physical_plan(once))
+
+
+@pytest.mark.parametrize("job", [history.post_merge_counts, presets.recent_runs], ids=lambda job: job.__name__)
+def test_counting_changes_shuffles_only_the_posts_concerned(spark, sample_extract, configure, job):
+    configure(NOTHING_FITS_IN_MEMORY)
+    plan = physical_plan(job(spark, sample_extract))
+    above_the_posts = plan[: plan.index("posts.parquet")]
+    assert "FullOuter" not in plan
+    assert above_the_posts.rfind("LeftSemi") > above_the_posts.rfind("Exchange hashpartitioning")
 
 
 def test_scans_read_only_what_they_need(spark, sample_extract, configure):
