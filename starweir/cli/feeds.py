@@ -14,7 +14,7 @@ from starweir.ingest import audited, deletions, history, inspection, overwrite
 from starweir.ingest.database import ingest_into_database, overwrite_in_database
 from starweir.ingest.polling import read_landed
 from starweir.ingest.quarantine import quarantine_records
-from starweir.ingest.tables import INGESTION_LOGS, POSTS
+from starweir.ingest.tables import INGESTION_LOGS, LAST_SIGHTINGS, POSTS
 from starweir.operators.layout import use_all_cores
 from starweir.plans.analyses import FEED_CHECKS
 from starweir.sources.store import TableStore
@@ -58,7 +58,7 @@ def ingest_overwrite(spark: SparkSession, args: Namespace) -> int:
 
 @commands.add("landing", "jdbc_url", *DATABASE, *PERIOD, *ATTRIBUTION)
 def ingest_database(spark: SparkSession, args: Namespace) -> int:
-    """Upsert changed posts into a database and log the run there. Exits with 1 if a poll was rejected."""
+    """Upsert changed posts into a database and log each poll there. Exits with 1 if a poll was rejected."""
     target = database(spark, args.jdbc_url, args)
     return _report_run(ingest_into_database(_polls_in_period(spark, args), target, args.dag_id, args.task_id))
 
@@ -87,9 +87,9 @@ def flag_deleted(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add("target")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the posts and the audit log as one plain Parquet folder each, sorted by id."""
+    """Rewrite the posts, their last sightings and the audit log as one plain Parquet folder each, sorted by id."""
     store = TableStore(spark, args.target)
-    for table in (POSTS, INGESTION_LOGS):
+    for table in (POSTS, LAST_SIGHTINGS, INGESTION_LOGS):
         store.compact(table)
 
 

@@ -1,7 +1,6 @@
 """Keeping the posts of a relational database current as polls land.
 
-Each batch delivers only the polls that landed since the one before, in one transaction. The database
-does not record which poll a post came from, so between batches the poll that landed last wins. Pass
+Each batch delivers only the polls that landed since the one before, in one transaction. Pass
 `every=None` to do what is due once and stop.
 """
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starweir.ingest.database import ingest_into_database, overwrite_in_database
-from starweir.ingest.tables import API_POLLS, PLAIN_POSTS, POSTS
+from starweir.ingest.tables import LANDED_POLLS, PLAIN_POSTS, POSTS
 from starweir.operators.json_records import allow_repeated_keys
 from starweir.operators.layout import use_all_cores
 from starweir.sources.jdbc import Database
@@ -30,7 +29,7 @@ def start_database_ingestion(
     """Run `ingest_into_database` on polls as they land.
 
     A delivery that the database refuses is logged as failed and ends the stream; a restart offers it
-    again. One that is replayed after it had been committed is logged once more, with no changes.
+    again. One that is replayed after it had been committed changes neither posts nor log.
     """
     return run_on_batches(
         _polls_for(POSTS, landing, database),
@@ -43,7 +42,10 @@ def start_database_ingestion(
 def start_database_overwrite(
     landing: Landing, database: Database, checkpoint: str, every: str | None = "10 minutes"
 ) -> StreamingQuery:
-    """Run `overwrite_in_database` on polls as they land. A replayed batch writes the same values again."""
+    """Run `overwrite_in_database` on polls as they land. A replayed batch writes the same values again.
+
+    The plain table does not record which poll a post came from, so between batches the last to land wins.
+    """
     return run_on_batches(
         _polls_for(PLAIN_POSTS, landing, database),
         lambda polls, _: overwrite_in_database(use_all_cores(polls), database),
@@ -56,4 +58,4 @@ def _polls_for(table: Table, landing: Landing, database: Database) -> DataFrame:
     """The table is created first, so that a wrong address or password shows before any poll has landed."""
     database.create(table)
     allow_repeated_keys(database.spark)
-    return landing.stream(database.spark, API_POLLS)
+    return landing.stream(database.spark, LANDED_POLLS)

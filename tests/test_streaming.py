@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from datetime import date
+import os
+import time
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -9,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from starweir.ingest.audited import create_tables
 from starweir.ingest.overwrite import create_fetched_posts, read_fetched_posts
-from starweir.ingest.tables import API_POLLS, INGESTION_LOGS, PLAIN_POSTS, POSTS
+from starweir.ingest.tables import API_POLLS, DATABASE_LOGS, INGESTION_LOGS, PLAIN_POSTS, POSTS
 from starweir.sources.files import Folder
 from starweir.sources.store import TableStore
 from starweir.sources.tables import Table
@@ -26,7 +28,10 @@ from tests.comparing import assert_same_rows, rows_of
 
 
 class Deliveries:
-    """A landing folder, and a stream that is started anew for every delivery."""
+    """A landing folder, and a stream that is started anew for every delivery.
+
+    Every file is a backfill: it lands with a modification time a month older than that of the file before.
+    """
 
     def __init__(self, folder: Path, table: Table, start, **arguments):
         self.folder, self.table = folder, table
@@ -35,7 +40,8 @@ class Deliveries:
 
     def land(self, rows: list[dict]) -> None:
         self.files += 1
-        write_rows(self.folder / "landing" / f"{self.files}.parquet", self.table, rows)
+        path = write_rows(self.folder / "landing" / f"{self.files}.parquet", self.table, rows)
+        os.utime(path, (time.time() - timedelta(days=30 * self.files).total_seconds(),) * 2)
 
     def catch_up(self, max_bytes: int | None = None):
         query = self.start(Landing(str(self.folder / "landing"), max_bytes))
@@ -77,8 +83,8 @@ def test_plain_stream_takes_a_backlog_in_batches_with_the_newest_polls_first(spa
     polls = one_by_one.in_order(feed["api_polls"])
     create_fetched_posts(store, posts_frame(spark, *feed["posts"]))
     stream = Deliveries(tmp_path, API_POLLS, start_overwrite_ingestion, store=store)
-    stream.land(polls[80:])
     stream.land(polls[:90])
+    stream.land(polls[80:])
     assert stream.catch_up(max_bytes=1).lastProgress["batchId"] == 1
     assert_same_rows(read_fetched_posts(store), one_by_one.overwritten(**feed))
 
@@ -97,9 +103,10 @@ def test_database_stream_delivers_only_new_polls_and_offers_a_refused_batch_agai
     stream.catch_up()
     titles = database.read(POSTS).select("id", "title")
     assert_same_rows(titles, [(1, "edited"), (2, "title"), (8, "title"), (9, "title")])
-    runs = database.read(INGESTION_LOGS).orderBy("id")
+    runs = database.read(DATABASE_LOGS).orderBy("poll_id", "attempt")
     assert rows_of(runs.select("status", "records_fetched", "records_inserted", "records_updated")) == [
-        ("partial", 2, 2, 0),
+        ("success", 2, 2, 0),
+        ("failed", 0, 0, 0),
         ("failed", 3, 0, 0),
         ("success", 3, 2, 1),
     ]
@@ -147,7 +154,8 @@ def test_poll_health_forgets_old_windows_when_given_a_delay(store, tmp_path):
     assert sorted(state["numRowsTotal"] for state in progress["stateOperators"]) == [1, 2]
 
 
-def test_a_late_line_corrects_its_month(spark, store, tmp_path):
+def test_a_late_line_corrects_its_month_and_no_line_is_shuffled(spark, store, tmp_path, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     dimensions = small_warehouse(
         spark,
         dim_date=[{"date_key": n, "calendar_year": 2025, "month_number_of_year": n} for n in (1, 2)],
@@ -161,6 +169,10 @@ def test_a_late_line_corrects_its_month(spark, store, tmp_path):
     assert_same_rows(store.read(SALES_SUMMARY), [(2025, 1, None, 1, 10, 7), (2025, 2, None, 1, 10, None)])
     stream.deliver_with_replay([line, line])
     assert_same_rows(store.read(SALES_SUMMARY), [(2025, 1, None, 3, 30, 21), (2025, 2, None, 1, 10, None)])
+    stream.land([line])
+    stream.catch_up().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("Exchange hashpartitioning") == 1
 
 
 def test_alerts_follow_the_latest_count_and_are_withdrawn(spark, store, tmp_path):
