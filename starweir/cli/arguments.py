@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starweir.ingest.audited import FAILED, SUCCESS
+from starweir.ingest.poll_series import INTERVAL
 from starweir.ingest.polling import RetryPolicy
 from starweir.ingest.tables import POSTS
 from starweir.operators.constraints import enforce_constraints
@@ -86,6 +87,9 @@ ARGUMENTS = {
     "--request-tasks": {"type": int, "help": "tasks that request at the same time (default: one per core)"},
     "--retries": {"type": int, "default": RetryPolicy.retries, "help": "further attempts after a failure"},
     "--retry-pause": {"type": float, "default": RetryPolicy.pause.seconds, "help": "seconds between attempts"},
+    "--poller": {"type": int, "help": "0 to 255: keeps the poll ids of several landing folders apart"},
+    "--runs": {"type": int, "required": True, "help": "runs of each feed"},
+    "--interval": {"type": float, "default": INTERVAL.seconds, "help": "seconds from one run to the next"},
     "--user-id": {"type": int, "help": "only this author"},
     "--status": {"choices": (SUCCESS, FAILED), "help": "only runs with this status"},
     "--since": {"type": instant, "help": "start of the period, inclusive (UTC unless stated)"},

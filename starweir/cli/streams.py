@@ -5,20 +5,23 @@ from __future__ import annotations
 from argparse import Namespace
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starweir.cli.arguments import (
     ATTRIBUTION,
     DATABASE,
+    OUTPUT,
     SOURCE,
     Commands,
     database,
     existing_posts,
     given,
     named_source,
+    output,
     source_warehouse,
 )
 from starweir.ingest import audited, overwrite
+from starweir.ingest.poll_series import poll_run_after_run, run_outcomes
 from starweir.ingest.polling import RetryPolicy
 from starweir.sources.http import HttpClient
 from starweir.sources.store import TableStore
@@ -27,21 +30,26 @@ from starweir.streaming.database import start_database_ingestion, start_database
 from starweir.streaming.landing import Landing
 
 PACE = ("checkpoint", "--every", "--once")
+POLLING = ("feeds", "landing", "--timeout", "--request-tasks", "--retries", "--retry-pause", "--poller")
 STREAM = ("target", *PACE, "--max-batch-bytes")
 DATABASE_STREAM = ("jdbc_url", *PACE, "--max-batch-bytes", *DATABASE)
 
 commands = Commands()
 
 
-@commands.add("feeds", "landing", *PACE, "--timeout", "--request-tasks", "--retries", "--retry-pause")
+@commands.add(*POLLING, *PACE)
 def poll(spark: SparkSession, args: Namespace) -> None:
     """Poll feed addresses into a landing folder every 5 minutes, retrying failures."""
-    feeds = spark.read.text(args.feeds).selectExpr("trim(value) AS url").where("url != ''")
-    client = HttpClient(args.timeout, args.request_tasks)
-    policy = RetryPolicy(args.retries, timedelta(seconds=args.retry_pause))
-    posts.start_polling(
-        feeds, args.landing, args.checkpoint, **_pace(args), client=client, policy=policy
-    ).awaitTermination()
+    query = posts.start_polling(_feeds(spark, args), args.landing, args.checkpoint, **_pace(args), **_requests(args))
+    query.awaitTermination()
+
+
+@commands.add(*POLLING, "--runs", "--interval", *OUTPUT)
+def poll_series(spark: SparkSession, args: Namespace) -> None:
+    """Poll feed addresses for a number of runs in one job, retrying failures, and show how each run ended."""
+    interval = timedelta(seconds=args.interval)
+    attempts = poll_run_after_run(_feeds(spark, args), args.landing, args.runs, interval, **_requests(args))
+    output(run_outcomes(attempts), "poll_runs", args)
 
 
 @commands.add("landing", *STREAM, "--existing-posts", *ATTRIBUTION)
@@ -64,7 +72,7 @@ def stream_ingest_overwrite(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add("landing", *DATABASE_STREAM, *ATTRIBUTION)
 def stream_ingest_database(spark: SparkSession, args: Namespace) -> None:
-    """Upsert changed posts into a database every 5 minutes as polls land, and log each run there."""
+    """Upsert changed posts into a database every 5 minutes as polls land, and log each poll there."""
     target = database(spark, args.jdbc_url, args)
     start_database_ingestion(
         _landing(args), target, args.checkpoint, **_pace(args), dag_id=args.dag_id, task_id=args.task_id
@@ -105,6 +113,15 @@ def stream_stock_alerts(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def _feeds(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.text(args.feeds).selectExpr("trim(value) AS url").where("url != ''")
+
+
+def _requests(args: Namespace) -> dict[str, object]:
+    policy = RetryPolicy(args.retries, timedelta(seconds=args.retry_pause))
+    return {"client": HttpClient(args.timeout, args.request_tasks), "policy": policy, "poller": args.poller}
+
+
 def _landing(args: Namespace) -> Landing:
     return Landing(args.landing, args.max_batch_bytes)
 

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, replace
-from datetime import timedelta
+import zlib
+from contextlib import suppress
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from time import sleep
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweir.ingest.payloads import classify_payloads, fetch_failure, was_answered
+from starweir.ingest.payloads import fetch_failure, validate_polls, was_answered
 from starweir.ingest.tables import API_POLLS
 from starweir.sources.files import Folder
 from starweir.sources.http import HttpClient, fetch
 
-ATTEMPT_HEADER = "Retry-Attempt"
-
-# A poll id is made of the cycle, the attempt within it, and a number within the attempt.
+# A poll id is made of the cycle, the poller and a number within the cycle, whose highest bits count the attempt.
+POLLER_BITS, NUMBER_BITS = 8, 29
 _ATTEMPT_BITS = 4
-_FEED_BITS = 32
+_FEED_BITS = NUMBER_BITS - _ATTEMPT_BITS
+_CYCLES_BEGIN = datetime(2025, 1, 1, tzinfo=UTC)
+_CLAIM_NAME = "{:09d}"
 
 
 @dataclass(frozen=True)
@@ -54,29 +57,46 @@ def land_payloads(
     return spark.read.schema(API_POLLS.schema).parquet(folder / delivery)
 
 
+def claim_cycle(spark: SparkSession, landing: str, poller: int | None = None) -> tuple[str, int]:
+    """Reserve a new cycle of a landing folder, and return its name and the first of its poll ids.
+
+    A cycle is numbered by the current minute or, if that is taken, by the next free one. So ids stay new when old
+    deliveries are moved away, and pollers that share a folder never share a cycle. Pollers of different folders
+    differ in their `poller` number, by default a hash of the folder. Give it where their polls meet in one target.
+    """
+    claims = Folder(spark, f"{landing}/_cycles")
+    poller = zlib.crc32(claims.uri.encode()) % (1 << POLLER_BITS) if poller is None else poller
+    if not 0 <= poller < 1 << POLLER_BITS:
+        raise ValueError(f"poller must lie from 0 to {(1 << POLLER_BITS) - 1}")
+    while True:
+        cycle = claims.first_free_number(_CLAIM_NAME, (datetime.now(UTC) - _CYCLES_BEGIN) // timedelta(minutes=1))
+        with suppress(FileExistsError):
+            claims.create_text(_CLAIM_NAME.format(cycle), "")
+            return f"cycle-{cycle:09d}", (cycle << POLLER_BITS | poller) << NUMBER_BITS
+
+
 def poll_feeds(
     feeds: DataFrame,
     landing: str,
-    cycle: int,
     client: HttpClient | None = None,
     policy: RetryPolicy | None = None,
+    poller: int | None = None,
 ) -> None:
     """Poll every `url` of `feeds` once, then retry those that failed. Each attempt lands as its own poll.
 
-    An attempt has failed unless it brought a JSON array, so an error page or a cut-off body is retried too.
-    `cycle` must be new for the landing folder, except to resume a cycle that was cut short. Retries go
-    in waves, so no executor is held during a pause and good answers do not wait for bad ones.
+    An attempt has failed unless the audited ingestion would accept it, so a bad record is retried too.
+    Retries go in waves, so no executor is held during a pause and good answers do not wait for bad ones.
     """
-    client, policy = client or HttpClient(), policy or RetryPolicy()
+    policy = policy or RetryPolicy()
+    cycle, first_id = claim_cycle(feeds.sparkSession, landing, poller)
     listed = feeds.select([name for name in ("url", "address") if name in feeds.columns]).dropna().distinct()
     due = listed
     for attempt in range(policy.retries + 1):
-        announced = replace(client, headers={**client.headers, ATTEMPT_HEADER: str(attempt)})
-        requests = _with_poll_ids(due, cycle, attempt)
-        landed = land_payloads(requests, landing, f"cycle-{cycle:09d}-{attempt:02d}", announced)
+        requests = _with_poll_ids(due, first_id + (attempt << _FEED_BITS))
+        landed = land_payloads(requests, landing, f"{cycle}-{attempt:02d}", client)
         if attempt == policy.retries:
             return
-        failed = classify_payloads(landed).where(F.col("n_records").isNull())
+        failed = validate_polls(landed).where(F.col("failed_stage").isNotNull())
         if failed.isEmpty():
             return
         due = listed.join(failed, "url", "left_semi")
@@ -94,12 +114,13 @@ def fetch_outcomes(landed: DataFrame) -> DataFrame:
     return landed.select("poll_id", "url", "http_status", "payload", failed, error_message)
 
 
-def _with_poll_ids(feeds: DataFrame, cycle: int, attempt: int) -> DataFrame:
+def _with_poll_ids(feeds: DataFrame, first_id: int) -> DataFrame:
     partitions = feeds.sparkSession.sparkContext.defaultParallelism
-    first_id = (cycle << _ATTEMPT_BITS | attempt) << _FEED_BITS
     # In a fixed order, a task that is run again gives its rows the same ids.
     ordered = feeds.repartition(partitions, "url").sortWithinPartitions(*feeds.columns)
-    return ordered.withColumn("poll_id", first_id + _row_number(partitions))
+    number = F.col("poll_id")
+    poll_id = F.when(number < 1 << _FEED_BITS, first_id + number).otherwise(F.raise_error("Too many feeds per poller"))
+    return ordered.withColumn("poll_id", _row_number(partitions)).withColumn("poll_id", poll_id)
 
 
 def _row_number(partitions: int) -> Column:

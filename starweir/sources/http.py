@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import gzip
+import string
 import sys
 import time
 import urllib.request
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial
 from http.client import HTTPException, IncompleteRead
 from typing import NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,9 +27,10 @@ from pyspark.sql.types import StructType
 FIRST_ERROR_STATUS = 400
 
 _DEFAULT_HEADERS = {"User-Agent": "starweir", "Accept": "application/json", "Accept-Encoding": "gzip"}
-_ANSWERS_PER_BATCH = 256
+_BATCH_CHARS = 8 << 20
+_ROW_CHARS = 256
 _READ_SIZE = 1 << 16
-_ANSWER_SCHEMA = pa.schema(
+ANSWER_SCHEMA = pa.schema(
     {
         "polled_at": pa.timestamp("us", "UTC"),
         "http_status": pa.int32(),
@@ -51,12 +53,17 @@ class Answer(NamedTuple):
 
 
 class _SameSiteHeaders(urllib.request.HTTPRedirectHandler):
-    """Follows redirects, but takes a request's own headers only to the same scheme, host and port."""
+    """Follows redirects, but takes a request's own headers only to the same scheme, host and port.
+
+    Each hop gets the time that is left until the first request's deadline.
+    """
 
     def redirect_request(self, request, response, status, reason, headers, new_address):
         redirected = super().redirect_request(request, response, status, reason, headers, new_address)
         if _site(new_address) != _site(request.full_url):
             redirected.headers.clear()
+        response.close()
+        redirected.deadline, request.timeout = request.deadline, _time_left(request.deadline)
         return redirected
 
 
@@ -65,8 +72,8 @@ class HttpClient:
     """How addresses are requested.
 
     At most `tasks` times `requests_per_task` requests are in flight; `tasks` defaults to the cluster's
-    cores. `timeout` is in seconds per request. `headers` may hold credentials, so they never follow a
-    redirect to another site. `handlers` are further `urllib` handlers, for example for authentication.
+    cores. `timeout` is in seconds per request, redirects included. `headers` may hold credentials, so they
+    never follow a redirect to another site. `handlers` are further `urllib` handlers, as for authentication.
     Without one, only http and https addresses are opened, so a table of addresses cannot make an
     executor read its local files.
     """
@@ -98,7 +105,8 @@ class HttpClient:
         """Request one address. An error status is an answer like any other, and keeps its body."""
         started, deadline = datetime.now(UTC), time.monotonic() + self.timeout
         try:
-            request = urllib.request.Request(address or "", headers=self.headers)
+            request = urllib.request.Request(_in_ascii(address or ""), headers=self.headers)
+            request.deadline = deadline
             try:
                 response = opener.open(request, timeout=self.timeout)
             except HTTPError as error_answer:
@@ -108,6 +116,17 @@ class HttpClient:
         except (OSError, EOFError, HTTPException, ValueError, zlib.error) as error:
             return Answer(started, None, None, f"{type(error).__name__}: {error}")
 
+    def get_all(self, opener: urllib.request.OpenerDirector, addresses: Iterable[str | None]) -> Iterator[Answer]:
+        """The answers in the order of the addresses. Only a few are requested ahead, so only a few are held."""
+        with ThreadPoolExecutor(self.requests_per_task) as pool:
+            ahead = deque()
+            for address in addresses:
+                ahead.append(pool.submit(self.get, opener, address))
+                if len(ahead) > 4 * self.requests_per_task:
+                    yield ahead.popleft().result()
+            while ahead:
+                yield ahead.popleft().result()
+
 
 def fetch(requests: DataFrame, client: HttpClient | None = None, address: str = "url") -> DataFrame:
     """Request each row's `address`, and add `polled_at`, `http_status`, `payload` and `fetch_error`.
@@ -118,21 +137,45 @@ def fetch(requests: DataFrame, client: HttpClient | None = None, address: str =
     client = client or HttpClient()
 
     def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = partial(client.get, client.opener())
-        with ThreadPoolExecutor(client.requests_per_task) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                    rows = batch.slice(start, _ANSWERS_PER_BATCH)
-                    answers = pool.map(get, rows.column(address).to_pylist())
-                    for column, values in zip(_ANSWER_SCHEMA, zip(*answers, strict=True), strict=True):
-                        rows = rows.append_column(column, pa.array(values, column.type))
-                    yield rows
+        opener = client.opener()
+        for rows in batches:
+            answers = map(Answer._asdict, client.get_all(opener, rows.column(address).to_pylist()))
+            for answered in in_batches(answers, ANSWER_SCHEMA):
+                columns = [*rows.slice(0, len(answered)).columns, *answered.columns]
+                yield pa.record_batch(columns, [*rows.schema.names, *ANSWER_SCHEMA.names])
+                rows = rows.slice(len(answered))
 
     tasks = client.tasks or requests.sparkSession.sparkContext.defaultParallelism
-    schema = StructType([*requests.schema, *from_arrow_schema(_ANSWER_SCHEMA)])
+    schema = StructType([*requests.schema, *from_arrow_schema(ANSWER_SCHEMA)])
     return requests.repartition(tasks).mapInArrow(request_all, schema)
 
 
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Hand rows with answers on whenever their payloads add up to some megabytes. No payload is cut."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row["payload"] or "") + _ROW_CHARS
+        if size >= _BATCH_CHARS:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def _in_ascii(address: str) -> str:
+    """An address as it is sent: the host in IDNA, and the rest percent-encoded unless it is so already."""
+    host = urlsplit(address).netloc
+    encoded_host = host if host.isascii() else host.encode("idna").decode()
+    return quote(address.strip().replace(host, encoded_host, 1), safe=string.punctuation)
+
+
+def _time_left(deadline: float) -> float:
+    if (seconds := deadline - time.monotonic()) <= 0:
+        raise TimeoutError("the answer took too long")
+    return seconds
+
+
 def _site(address: str) -> tuple[str, str]:
     parts = urlsplit(address)
     return parts.scheme, parts.netloc.lower()
@@ -142,8 +185,7 @@ def _read_text(response, deadline: float) -> str:
     """Read a whole body. The socket's own timeout would let a server that trickles bytes go on forever."""
     body = bytearray()
     while chunk := response.read1(_READ_SIZE):
-        if time.monotonic() > deadline:
-            raise TimeoutError("the answer took too long")
+        _time_left(deadline)
         body += chunk
     if missing := getattr(response, "length", None):
         raise IncompleteRead(bytes(body), missing)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starweir.ingest.audited import ingest_audited
 from starweir.ingest.overwrite import ingest_overwrite
 from starweir.ingest.polling import RetryPolicy, poll_feeds
-from starweir.ingest.tables import API_POLLS
+from starweir.ingest.tables import API_POLLS, LANDED_POLLS
 from starweir.operators.json_records import allow_repeated_keys
 from starweir.operators.layout import use_all_cores
 from starweir.sources.http import HttpClient
@@ -23,16 +23,15 @@ def start_polling(
     every: str | None = "5 minutes",
     client: HttpClient | None = None,
     policy: RetryPolicy | None = None,
+    poller: int | None = None,
 ) -> StreamingQuery:
     """Poll the feeds into a landing folder at a fixed interval.
 
-    Each tick of a clock stream is one cycle. So cycles never overlap, missed ones are not made up for,
-    and their numbers, from which poll ids are made, carry on after a restart.
+    Each tick of a clock stream is one cycle. So cycles never overlap, and missed ones are not made up for.
+    Poll ids do not depend on the checkpoint, so a poller may start over with a new one.
     """
     clock = feeds.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return run_on_batches(
-        clock, lambda _, cycle: poll_feeds(feeds, landing, cycle, client, policy), checkpoint, every
-    )
+    return run_on_batches(clock, lambda *_: poll_feeds(feeds, landing, client, policy, poller), checkpoint, every)
 
 
 def start_audited_ingestion(
@@ -46,7 +45,7 @@ def start_audited_ingestion(
     """Run `ingest_audited` on polls as they land. The log makes it skip the polls of a replayed batch."""
     allow_repeated_keys(store.spark)
     return run_on_batches(
-        landing.stream(store.spark, API_POLLS),
+        landing.stream(store.spark, LANDED_POLLS),
         lambda polls, _: ingest_audited(use_all_cores(polls), store, dag_id, task_id),
         checkpoint,
         every,

@@ -7,6 +7,7 @@ import io
 import sys
 import time
 import urllib.request
+from pathlib import Path
 
 from pyspark import cloudpickle
 
@@ -20,12 +21,16 @@ def response(status: int, body: bytes = b"", **headers) -> bytes:
 
 
 class CannedSite(urllib.request.HTTPHandler):
-    """Maps each path to its responses: one per attempt, the last repeating. Other paths refuse to connect."""
+    """Maps each path to its responses, the last repeating. Other paths refuse to connect.
 
-    def __init__(self, pages: dict[str, list[bytes]], seconds_per_read: float = 0):
+    It moves on to a path's next response only if it has a folder in which to count the `visits`.
+    """
+
+    def __init__(self, pages: dict[str, list[bytes]], seconds_per_read: float = 0, visits: Path | None = None):
         super().__init__()
         self.pages = pages
         self.seconds_per_read = seconds_per_read
+        self.visits = visits
 
     def http_open(self, request):
         def connect(host, **options):
@@ -36,10 +41,15 @@ class CannedSite(urllib.request.HTTPHandler):
         return self.do_open(connect, request)
 
     def _response_to(self, request) -> bytes:
-        responses = self.pages.get(request.full_url.rpartition("/")[2])
+        page = request.full_url.rpartition("/")[2]
+        responses = self.pages.get(page)
         if responses is None:
             raise ConnectionRefusedError("nobody is listening")
-        return responses[min(int(request.get_header("Retry-attempt", 0)), len(responses) - 1)]
+        if self.visits is None:
+            return responses[0]
+        with (self.visits / f"_visits-{page}").open("ab") as tally:
+            tally.write(b".")
+            return responses[min(tally.tell(), len(responses)) - 1]
 
 
 class CannedSocket:

@@ -107,6 +107,12 @@ def test_poll_lands_a_failure_for_an_unusable_address(spark, run, tmp_path):
     assert rows_of(landed) == [("unusable address", None)] * 2
 
 
+def test_a_series_of_polls_shows_how_each_run_ended(run, tmp_path):
+    (tmp_path / "feeds.txt").write_text("unusable address\n")
+    pace = ["--runs", 3, "--interval", 0, "--retry-pause", 0]
+    assert run("poll-series", tmp_path / "feeds.txt", tmp_path / "landing", *pace)[1].count("|failed") == 3
+
+
 @pytest.mark.parametrize(
     ("command", "count"), [("ingest-database", "records_inserted"), ("overwrite-database", "inserted")]
 )
@@ -172,7 +178,7 @@ def test_own_queries_can_be_saved_found_and_superseded(spark, run, odd_extract,
     (first,) = json.loads(run("list-tables", target)[1])["query_result"]
     run("query", "SELECT max(ScenarioKey) FROM DimScenario", odd_extract, "--camel-case", "--save", target)
     assert rows_of(spark.read.parquet(*json.loads(run("list-tables", target)[1])["query_result"])) == [(11,)]
-    assert run("list-superseded", target)[1].split() == [str(Path(first).parent), f"{target}/_commits/0000000001.json"]
+    assert run("list-superseded", target)[1].split() == [str(Path(first).parent)]
 
 
 def test_feeds_can_be_examined_before_and_after_a_first_load(run, landing, store):
