@@ -62,6 +62,15 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def bounded_sample(rows: DataFrame, size: int, *drawn_by: str) -> DataFrame:
+    """At most `size` rows that differ in the columns `drawn_by`. The same table always gives the same ones.
+
+    A filter first thins the table to a few times that size. A plain top-k would gather `size` rows of every task.
+    """
+    draw, lots = F.xxhash64(*drawn_by), max(1, rows.count() // (4 * size))
+    return rows.where(draw % lots == 0).dropDuplicates(list(drawn_by)).orderBy(draw).limit(size)
+
+
 def save(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into the shared folder, where they outlive any executor."""
     return materialize(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")

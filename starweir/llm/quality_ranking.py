@@ -7,44 +7,54 @@ on the feature differences of the pairs. Strengths only rank documents. A quanti
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweir.llm.corpus import broadcast_if_few, quality_labels, save
+from starweir.llm.arrays import list_array
+from starweir.llm.corpus import bounded_sample, broadcast_if_few, quality_labels, save
+from starweir.llm.key_sums import count_keys
 from starweir.llm.tasks import ids_and_texts, map_slices
-from starweir.llm.text_features import FEATURE_COUNT, text_features
+from starweir.llm.text_features import distinct_terms, text_features
 
-MAX_PAIRS = 20_000
+MAX_PAIRS = 10_000
 RIDGE = 1.0
+# Words become features if their presence tells winners from losers with at least this chi-squared statistic.
+MAX_TELLING_WORDS, MIN_CHI_SQUARED = 48, 25.0
 _KNOT_QUANTILES = (0.0, 0.1, 0.3, 0.5, 0.7, 0.9, 1.0)
 # Strengths lie on a grid of 16,385 points, so that their exact distribution is always small.
-_MAX_STRENGTH, _GRID = 64.0, 128
+_MAX_STRENGTH, _GRID = 64, 128
 
 
 @dataclass(frozen=True)
 class StrengthModel:
-    """A strength that is piecewise linear in each feature.
+    """A strength that is piecewise linear in each of the `text_features`, which include the `telling_words`.
 
     Ramp `i` rises from 0 to 1 while feature number `feature[i]` goes from `low[i]` to `high[i]`, and counts
     `weight[i]` times. So an extreme value counts no more than the most extreme one seen in training.
     """
 
+    telling_words: tuple[str, ...]
     feature: np.ndarray
     low: np.ndarray
     high: np.ndarray
     weight: np.ndarray
 
-    def strength(self, features: Column) -> Column:
-        def add(total: Column, ramp: Column) -> Column:
-            height = (features[ramp["feature"]] - ramp["low"]) / (ramp["high"] - ramp["low"])
-            return total + ramp["weight"] * _clip(height, 0.0, 1.0)
+    def ramps(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features[:, self.feature] - self.low) / (self.high - self.low), 0, 1)
 
-        ramps = F.arrays_zip(*(F.lit(values).alias(name) for name, values in vars(self).items()))
-        return F.floor(_clip(F.aggregate(ramps, F.lit(0.0), add), -_MAX_STRENGTH, _MAX_STRENGTH) * _GRID) / _GRID
+    def strengths(self, documents: DataFrame) -> DataFrame:
+        """`doc_id` and `strength` of every row."""
+
+        def rate(batch: pa.RecordBatch) -> pa.RecordBatch:
+            exact = (self.ramps(text_features(batch["text"], self.telling_words)) * self.weight).sum(axis=1)
+            on_grid = np.round(exact.clip(-_MAX_STRENGTH, _MAX_STRENGTH) * _GRID) / _GRID
+            return pa.record_batch({"doc_id": batch["doc_id"], "strength": on_grid})
+
+        return map_slices(ids_and_texts(documents), rate, "doc_id long, strength double")
 
 
 def rank_documents(
@@ -60,28 +70,17 @@ def rank_documents(
     that are null or name no document are ignored. Without labels of both kinds, every score is 0.5. Other columns
     are ignored, and an empty table gives no rows.
     """
-    features = save(document_features(documents), "features")
-    known = save(quality_labels(labels).join(features.select("doc_id").distinct(), "doc_id", "semi"), "labels")
-    model = fit_strengths(features, preference_pairs(known, max_pairs), max_pairs)
-    strengths = features.select("doc_id", model.strength(F.col("features")).alias("strength"))
+    known = save(quality_labels(labels).join(documents.select("doc_id").distinct(), "doc_id", "semi"), "labels")
+    model = fit_strengths(documents, preference_pairs(known, max_pairs), max_pairs)
+    strengths = save(model.strengths(documents), "strengths")
     threshold = quantile_threshold(strengths, known, drop_share)
     return strengths.withColumn("score", 1 / (1 + F.exp(threshold - F.col("strength"))))
 
 
-def document_features(documents: DataFrame) -> DataFrame:
-    """`doc_id` and the array `features` of every row."""
-
-    def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = pa.FixedSizeListArray.from_arrays(text_features(batch["text"]).ravel(), FEATURE_COUNT)
-        return pa.record_batch({"doc_id": batch["doc_id"], "features": rows.cast(pa.list_(pa.float32()))})
-
-    return map_slices(ids_and_texts(documents), describe, "doc_id long, features array<float>")
-
-
 def preference_pairs(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
     """Up to `max_pairs` repeatable pairs of a `winner` that is `good` and a `loser` that is not."""
     winners, losers = (
-        labels.where(wanted).orderBy(F.xxhash64("doc_id")).limit(max_pairs).toArrow()["doc_id"].to_numpy()
+        bounded_sample(labels.where(wanted), max_pairs, "doc_id").toArrow()["doc_id"].to_numpy()
         for wanted in (F.col("good"), ~F.col("good"))
     )
     count = min(max_pairs, len(winners) * len(losers))
@@ -89,26 +88,33 @@ def preference_pairs(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame
     return labels.sparkSession.createDataFrame(pa.table(pairs, ["winner", "loser"]))
 
 
-def fit_strengths(features: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> StrengthModel:
-    """Fit on a repeatable sample of at most `max_pairs` rows of `winner` and `loser`, from labels or from raters."""
-    sample = pairs.select("winner", "loser").dropna().orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
+def fit_strengths(documents: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> StrengthModel:
+    """Fit on a repeatable sample of at most `max_pairs` rows of `winner` and `loser`, from labels or from raters.
+
+    Only the features of the documents in that sample leave the cluster. Pairs that name no document are ignored.
+    """
+    sample = bounded_sample(pairs.select("winner", "loser").dropna(), max_pairs, "winner", "loser")
     ends = np.stack([column.to_numpy() for column in sample.toArrow().columns])
-    wanted = features.sparkSession.createDataFrame(pa.table({"doc_id": np.unique(ends)}))
-    named = features.join(broadcast_if_few(wanted, ends.size), "doc_id")
-    rows = named.groupBy("doc_id").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
-    doc_ids = rows["doc_id"].to_numpy()
+    texts = save(_compared_texts(documents, ends), "compared-texts")
+    telling_words = _telling_words(texts)
+
+    def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values = text_features(batch["text"], telling_words)
+        rows = list_array(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
+        return pa.record_batch({"doc_id": batch["doc_id"], "features": rows})
+
+    described = map_slices(texts, describe, "doc_id long, features array<double>").toArrow().sort_by("doc_id")
+    doc_ids = described["doc_id"].to_numpy()
     winners, losers = np.searchsorted(doc_ids, ends[:, np.isin(ends, doc_ids).all(axis=0)])
     if not len(winners):
-        return StrengthModel(np.zeros(1, np.int32), np.zeros(1), np.ones(1), np.zeros(1))
-    values = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURE_COUNT).astype(np.float64)
-    knots = np.quantile(values[np.concatenate([winners, losers])], _KNOT_QUANTILES, axis=0)
+        return StrengthModel((), np.zeros(0, int), *np.zeros((3, 0)))
+    features = np.stack(described["features"].to_numpy())
+    knots = np.quantile(features[np.concatenate([winners, losers])], _KNOT_QUANTILES, axis=0)
     steps, feature = np.nonzero(knots[1:] > knots[:-1])
-    low, high = knots[steps, feature], knots[steps + 1, feature]
-    ramps = np.clip((values[:, feature] - low) / (high - low), 0, 1)
+    model = StrengthModel(telling_words, feature, knots[steps, feature], knots[steps + 1, feature], steps * 0.0)
     # Pairs reuse documents. Together they weigh as much as the distinct documents of the scarcer side.
-    evidence = min(len(np.unique(winners)), len(np.unique(losers)))
-    weight = bradley_terry_weights(ramps[winners] - ramps[losers], RIDGE / evidence)
-    return StrengthModel(feature.astype(np.int32), low, high, weight)
+    ramps, evidence = model.ramps(features), min(len(np.unique(winners)), len(np.unique(losers)))
+    return replace(model, weight=bradley_terry_weights(ramps[winners] - ramps[losers], RIDGE / evidence))
 
 
 def bradley_terry_weights(differences: np.ndarray, ridge: float, steps: int = 50) -> np.ndarray:
@@ -144,5 +150,19 @@ def quantile_threshold(strengths: DataFrame, labels: DataFrame, drop_share: floa
     return float(values[max(first_kept - 1, 0)] + values[first_kept]) / 2
 
 
-def _clip(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+def _compared_texts(documents: DataFrame, ends: np.ndarray) -> DataFrame:
+    """One text for each id in the pairs, and whether that document `wins` more often than it loses."""
+    doc_ids, places = np.unique(ends, return_inverse=True)
+    wins, losses = (np.bincount(side, minlength=len(doc_ids)) for side in places.reshape(ends.shape))
+    wanted = documents.sparkSession.createDataFrame(pa.table({"doc_id": doc_ids, "wins": wins > losses}))
+    named = ids_and_texts(documents).join(broadcast_if_few(wanted, len(doc_ids)), "doc_id")
+    return named.groupBy("doc_id", "wins").agg(F.max("text").alias("text"))
+
+
+def _telling_words(texts: DataFrame) -> tuple[str, ...]:
+    total, winners = texts.agg(F.count("*"), F.count_if("wins")).first()
+    holders, winning_holders = F.col("occurrences").cast("double"), F.col("trained")
+    margins = holders * (total - holders) * winners * (total - winners)
+    chi_squared = F.try_divide(total * (winning_holders * total - holders * winners) ** 2, margins)
+    terms = count_keys(texts, F.col("wins"), distinct_terms, "string").where(chi_squared >= MIN_CHI_SQUARED)
+    return tuple(row.key for row in terms.orderBy(chi_squared.desc(), "key").take(MAX_TELLING_WORDS))

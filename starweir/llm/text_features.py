@@ -1,22 +1,27 @@
-"""Numbers that describe the form of a text in any language, for a slice of texts at a time."""
+"""Numbers that describe a text in any language, for a slice of texts at a time."""
 
 from __future__ import annotations
 
+import string
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starweir.llm.arrays import row_sums, scramble, starts_run
+from starweir.llm.key_sums import Keys
 from starweir.llm.words import Words, in_class, string_hashes
 
 # Kinds of bytes whose share of a text is a feature.
 _BYTE_KINDS = (rb"[A-Z]", rb"[0-9]", rb"[.,;:]", rb"[!?]", rb"[#*$%&@^~]", rb"[|<>{}\[\]=_\\/]", rb"\n")
 _PHRASE_WORDS = (1, 2, 3, 8)
-FEATURE_COUNT = 5 + len(_BYTE_KINDS) + len(_PHRASE_WORDS)
-_HASH_BITS = 41
+# A text's number and a value of this many bits are packed into one integer, to be sorted together.
+_VALUE_BITS = 41
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """One row per text: its length, the shape of its words, its kinds of bytes, and how much of it repeats."""
+def text_features(texts: pa.Array, terms: Sequence[str] = ()) -> np.ndarray:
+    """One row per text: its length, its words' shape, its kinds of bytes, its repetition, and which `terms` it has."""
     words = Words.of(texts)
     lengths, stutters = words.ends - words.starts, ~starts_run(words.codes, words.owners)
     per_word, per_byte = 1 / np.maximum(words.counts, 1), 1 / np.diff(words.text_starts)
@@ -31,12 +36,32 @@ def text_features(texts: pa.Array) -> np.ndarray:
         if width in _PHRASE_WORDS:
             columns.append(_repeats(phrases, words, width) * per_word)
         phrases = scramble(phrases[:-1]) + hashes[width:]
-    return np.column_stack(columns).astype(np.float32)
+    return np.column_stack([*columns, _presence(terms, words)])
+
+
+def distinct_terms(texts: pa.Array) -> Keys:
+    """Each text's terms, once each. A term is a word with A-Z in lower case, and without punctuation around it."""
+    words = Words.of(texts)
+    terms = _terms(words).dictionary_encode()
+    keys = np.sort((words.owners << _VALUE_BITS) | terms.indices.to_numpy()[words.codes])
+    owners, codes = np.divmod(keys[starts_run(keys)], 1 << _VALUE_BITS)
+    return Keys(terms.dictionary, codes, np.searchsorted(owners, np.arange(len(texts) + 1)))
+
+
+def _terms(words: Words) -> pa.Array:
+    return pc.ascii_trim(pc.ascii_lower(words.vocabulary.cast(pa.string())), string.punctuation)
+
+
+def _presence(terms: Sequence[str], words: Words) -> np.ndarray:
+    numbers = pc.index_in(_terms(words), value_set=pa.array(terms, pa.string())).fill_null(len(terms)).to_numpy()
+    present = np.zeros((len(words.counts), len(terms) + 1), bool)
+    present[words.owners, numbers[words.codes]] = True
+    return present[:, :-1]
 
 
 def _repeats(phrases: np.ndarray, words: Words, width: int) -> np.ndarray:
     """For each text, how many of its phrases of `width` words have occurred in it before."""
     owners = words.owners[: len(phrases)]
-    keys = (owners << _HASH_BITS) | (phrases >> (64 - _HASH_BITS)).view(np.int64)
+    keys = (owners << _VALUE_BITS) | (phrases >> (64 - _VALUE_BITS)).view(np.int64)
     keys = np.sort(keys[owners == words.owners[width - 1 :]])
-    return np.bincount(keys[~starts_run(keys)] >> _HASH_BITS, minlength=len(words.counts))
+    return np.bincount(keys[~starts_run(keys)] >> _VALUE_BITS, minlength=len(words.counts))

@@ -123,6 +123,13 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_extract, sample_ro
         assert predictions.count(label) > 0.9 * len(predictions)
 
 
+def test_labels_that_depend_on_words_rather_than_form_are_learned_too(spark):
+    rows = [(key, f"{prose(key, 40)} {'Harbour' if key % 5 else 'Jackpot'}, it says") for key in range(400)]
+    labels = labels_frame(spark, [(key, int(key % 5 > 0)) for key in range(300)])
+    ranked = rank_documents(documents_frame(spark, rows), labels, max_pairs=200)
+    assert_same_rows(ranked.where("score < 0.5").select("doc_id"), [(key,) for key in range(0, 400, 5)])
+
+
 def test_odd_rows_are_ranked_by_their_text_alone(spark, odd_documents):
     labels = labels_frame(spark, [(15, 1), (15, 1), (40, 1), (11, 0), (17, 0), (3, None), (None, 0), (404, 0)])
     ranked = rows_of(rank_documents(odd_documents, labels))
