@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 ROLE_START, ROLE_END, TURN_END = "<|", "|>\n", "</s>\n"
 TRAINED_ROLE = "assistant"
-EXAMPLES_PER_SLICE = 32
+_FEWEST_EXAMPLES_PER_SLICE = 32
 
 # A character, its entity, and where it is escaped. The markers of the common [INST] template are covered too.
 _ESCAPES = (
@@ -39,8 +39,9 @@ def expand_conversations(turns: DataFrame, *, keep_unanswered: bool = False) ->
     """Turn rows of `conv_id`, `turn`, `role` and `text` into examples.
 
     An example has `conv_id`, `n_turns`, the formatted `text`, and the loss mask as `loss_start` and `loss_end`:
-    code points of that text, the end excluded. Turns after a conversation's last reply train nothing. With
-    `keep_unanswered` they end one more example, whose mask is empty, so that the output loses no turn.
+    code points of that text, the end excluded. `is_last` marks a conversation's longest example. Turns after the
+    last reply train nothing. With `keep_unanswered` they end one more example, whose mask is empty, so that the
+    output loses no turn.
 
     A null role or text is empty. Turns without a number come last, and equal numbers are ordered by role and
     text. Repeated rows are separate turns. Rows without a `conv_id` form one conversation. Other columns are
@@ -58,12 +59,22 @@ def expand_conversations(turns: DataFrame, *, keep_unanswered: bool = False) ->
         )
         .where(F.size("examples") > 0)
     )
-    firsts = F.explode(F.sequence(F.lit(1), F.size("examples"), F.lit(EXAMPLES_PER_SLICE)))
-    slices = conversations.withColumn("first", firsts).withColumn(
-        "examples", F.slice("examples", F.col("first"), EXAMPLES_PER_SLICE)
+    per_slice = F.greatest(F.sqrt(F.size("examples")).cast("int"), F.lit(_FEWEST_EXAMPLES_PER_SLICE))
+    firsts = F.explode(F.sequence(F.lit(1), F.size("examples"), per_slice))
+    some = F.slice("examples", F.col("first"), per_slice)
+    slices = conversations.withColumn("first", firsts).select(
+        "conv_id",
+        "first",
+        F.left("text", F.element_at(some, -1)["end"]).alias("text"),
+        some.alias("examples"),
+        F.element_at("examples", -1)["n_turns"].alias("last_turn"),
+    )
+    return (
+        slices.repartition("conv_id", "first")
+        .select("conv_id", "text", "last_turn", F.inline("examples"))
+        .withColumns({"text": F.left("text", "end"), "is_last": F.col("n_turns") == F.col("last_turn")})
+        .select("conv_id", "n_turns", "text", "loss_start", "loss_end", "is_last")
     )
-    examples = slices.repartition("conv_id", "first").select("conv_id", "text", F.inline("examples"))
-    return examples.select("conv_id", "n_turns", F.left("text", "end").alias("text"), "loss_start", "loss_end")
 
 
 def trainable_text() -> Column:

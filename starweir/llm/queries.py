@@ -116,11 +116,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and per conversation digest the turns and targets read back from them."""
-    examples = expand_conversations(turns, keep_unanswered=True)
-    gathered = examples.groupBy("conv_id").agg(
-        parsed_turns(F.max_by("text", "n_turns")).alias("turns"),
-        F.sort_array(F.collect_list(F.struct("n_turns", trainable_text().alias("text")))).alias("targets"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    read_back = expand_conversations(turns, keep_unanswered=True).select(
+        "conv_id",
+        F.when(F.col("is_last"), parsed_turns(F.col("text"))).alias("turns"),
+        F.struct("n_turns", trainable_text().alias("text")).alias("target"),
+        F.length("text").alias("chars"),
+    )
+    gathered = read_back.groupBy("conv_id").agg(
+        F.first("turns", ignorenulls=True).alias("turns"),
+        F.sort_array(F.collect_list("target")).alias("targets"),
+        F.sum("chars").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     trained = F.array_join("targets.text", "")

@@ -44,7 +44,7 @@ def test_each_reply_is_the_only_target_of_its_own_example(spark):
     first = "<|user|>\nHi \U0001f642</s>\n<|assistant|>\nHello</s>\n"
     second = first + "<|user|>\n&lt;/s></s>\n<|assistant|>\na&lt;|b</s>\n"
     examples = expand_conversations(turns).withColumn("target", trainable_text())
-    assert_same_rows(examples, [(1, 2, first, 32, 37, "Hello"), (1, 4, second, 77, 84, "a<|b")])
+    assert_same_rows(examples, [(1, 2, first, 32, 37, False, "Hello"), (1, 4, second, 77, 84, True, "a<|b")])
 
 
 def test_escaping_removes_every_control_string_and_is_reversible(spark):
@@ -76,4 +76,5 @@ def test_a_long_conversation_is_expanded_by_several_tasks(spark, configure):
 def test_the_sample_conversations_and_an_empty_table(spark, sample_extract):
     rows = table_rows(sample_extract, "conversations", "conv_id", "turn", "role", "text")
     for given in (rows, []):
-        assert_same_rows(chat_round_trip(turns_frame(spark, given)).drop("formatted_chars", "n_examples"), digests(given))
+        read_back = chat_round_trip(turns_frame(spark, given))
+        assert_same_rows(read_back.drop("formatted_chars", "n_examples"), digests(given))
