@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starweir.functions.binding import let
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -36,12 +38,7 @@ def text_counts(text: Column) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(all_words, lambda words: _let(all_lines, lambda lines: counts(words, lines)))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute `value` once per row. Used directly inside an array function, it would be computed per element."""
-    return F.transform(F.array(value), body)[0]
+    return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -72,4 +69,4 @@ def _with_repeated_key(items: Column, key: Callable[[Column], Column]) -> Column
 
         return F.filter(ordered, has_equal_neighbour)
 
-    return _let(F.sort_array(items), repeats)
+    return let(F.sort_array(items), repeats)

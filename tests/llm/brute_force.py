@@ -98,9 +98,9 @@ def word_scores(texts: list[str | None], training: list[str | None]) -> list[tup
         return [*re.findall(WORD, lower(text)), None]
 
     counts = Counter(token for text in training for token in tokens(text))
-    total = counts.total() + 0.5 * (len(counts) + 1)
+    trained, total = counts.total(), counts.total() + 0.5 * (len(counts) + 1)
     rows = ([counts[token] for token in tokens(text)] for text in texts)
-    return [(len(row), sum(map(bool, row)), counts.total(), sum(math.log10((n + 0.5) / total) for n in row)) for row in rows]
+    return [(len(row), sum(map(bool, row)), trained, sum(math.log10((n + 0.5) / total) for n in row)) for row in rows]
 
 
 def context_tree_score(text: str | None, training: list[str | None], depth: int) -> float:

@@ -65,7 +65,7 @@ def test_other_thresholds_with_tiny_groups_and_no_broadcast(spark, monkeypatch,
 
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     words = [f"w{n}" for n in range(104)]
-    rows = [*ODD_ROWS, (50, " ".join(words)), (51, " ".join(words[:79])), (52, " ".join(words[26:])), (53, prose(4, 70))]
+    rows = [*ODD_ROWS, *enumerate(map(" ".join, (words, words[:79], words[26:])), start=50), (53, prose(4, 70))]
     documents = documents_frame(spark, rows, clashing=True)
     join, expected = JaccardJoin(documents), expected_classes(rows, brute_force.jaccard_links(rows))
     assert {(51, 75, 50), (52, 74, 52), (53, 66, 40), (3, 0, 3), (5, 0, 5), (2**63 - 1, 1, 10)} < set(expected)
