@@ -41,12 +41,13 @@ def open_external_warehouse(read: Callable[[str], DataFrame], *, camel_case: boo
 
 
 def open_database_warehouse(database: Database, *, camel_case: bool = False) -> Warehouse:
-    """`open_external_warehouse` for a relational database. Each table is read in parallel by its first key."""
+    """`open_external_warehouse` for a relational database. Each table is read in parallel, by its keys."""
     spell = _camel_case if camel_case else str
 
     def load(table: Table) -> DataFrame:
-        first_key = next(name for name, kind in table.columns.items() if kind == KEY)
-        return _as_declared(database.scan(spell(table.name), spell(first_key)), table, spell)
+        present = _as_declared(database.scan(spell(table.name)), table, spell).columns
+        keys = [spell(name) for name in present if table.columns[name] == KEY]
+        return _as_declared(database.scan(spell(table.name), *keys), table, spell)
 
     return _LazyWarehouse(load)
 
