@@ -6,6 +6,8 @@ shingles with a chance of about 5e-14.
 
 from __future__ import annotations
 
+from typing import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,13 +27,14 @@ from starweir.llm.arrays import (
     starts_run,
 )
 from starweir.llm.corpus import text_bytes
-from starweir.llm.tasks import map_slices
+from starweir.llm.tasks import map_slices, merged_batches
 from starweir.llm.words import Words, string_hashes
 
 # The tokens of this much text, about a million and a half, are compared at a time.
 BUCKET_TEXT_BYTES = 10 << 20
 _FEWEST_BUCKETS = 32
 _SLICE_BYTES = 4 << 20
+_PARCEL_BYTES_AT_A_TIME = 32 << 20
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _NO_ANCHOR = np.iinfo(np.int64).max
 
@@ -106,16 +109,25 @@ def _parcels(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     )
 
 
-def _tally_bucket(parcels: pa.Table) -> pa.Table:
-    """Credit each document with its tokens that another slice sent too, and pass on the slices' own tallies."""
-    keys, run_lengths = (bytes_of(parcels[name].combine_chunks())[0].view("<u4") for name in ("keys", "run_lengths"))
-    doc_ids = parcels["doc_ids"].combine_chunks().flatten()
-    repeats, sizes = _first_and_repeated(keys)[1], pa.nulls(len(doc_ids), pa.int64())
-    homes = np.broadcast_to(parcels["bucket"][0].as_py(), keys.shape)
-    found = _tallies(doc_ids, sizes, offsets_of(run_lengths), repeats, keys, homes)
-    credited = found.filter(pc.and_(doc_ids.is_valid(), pc.greater(found["shared"], 0)))
-    passed_on = pa.RecordBatch.from_struct_array(parcels["tallies"].combine_chunks().flatten())
-    return pa.Table.from_batches([credited, passed_on])
+def _tally_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Credit each document with its tokens that another slice sent too, and pass on the slices' own tallies.
+
+    After each batch of parcels, a credited token is kept only once and without an owner. So memory follows the
+    bucket's distinct tokens, however many slices send the same one.
+    """
+    keys, run_lengths, doc_ids = np.zeros(0, np.uint32), np.zeros(0, np.int64), pa.array([], pa.int64())
+    for parcels in merged_batches(batches, _PARCEL_BYTES_AT_A_TIME):
+        yield pa.RecordBatch.from_struct_array(parcels["tallies"].flatten())
+        keys = np.append(keys, bytes_of(parcels["keys"])[0].view("<u4"))
+        offsets = offsets_of(np.append(run_lengths, bytes_of(parcels["run_lengths"])[0].view("<u4")))
+        doc_ids = pa.concat_arrays([doc_ids, parcels["doc_ids"].flatten()])
+        is_first, repeats = _first_and_repeated(keys)
+        homes = np.broadcast_to(parcels["bucket"][0].as_py(), keys.shape)
+        found = _tallies(doc_ids, pa.nulls(len(doc_ids), pa.int64()), offsets, repeats, keys, homes)
+        yield found.filter(pc.and_(doc_ids.is_valid(), pc.greater(found["shared"], 0)))
+        single, credited = row_sums(~repeats, offsets), keys[repeats & is_first]
+        keys, run_lengths = np.append(keys[~repeats], credited), np.append(single[single > 0], len(credited))
+        doc_ids = pa.concat_arrays([doc_ids.filter(single > 0), pa.nulls(1, pa.int64())])
 
 
 def _first_and_repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

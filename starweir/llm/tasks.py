@@ -58,6 +58,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch.slice(start, end - start)
 
 
+def merged_batches(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with small batches put together until they have `least_bytes`."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= least_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def ids_and_texts(documents: DataFrame, *more: Column) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with a result. A null text becomes empty."""
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), *more)
