@@ -1,4 +1,7 @@
-"""Running array code inside Spark tasks, on a bounded amount of text at a time."""
+"""Running array code inside Spark tasks, on a bounded amount of text at a time.
+
+The code in the tasks sees a null text as empty, and bytes that are not valid UTF-8 as replacement characters.
+"""
 
 from __future__ import annotations
 
@@ -72,8 +75,8 @@ def merged_batches(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Itera
 
 
 def ids_and_texts(documents: DataFrame, *more: Column) -> DataFrame:
-    """Only `doc_id` and `text`, so that no other column can clash with a result. A null text becomes empty."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), *more)
+    """Only `doc_id` and `text`, so that no other column can clash with a result."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), _valid_text().alias("text"), *more)
 
 
 def map_slices(
@@ -87,7 +90,7 @@ def map_slices(
 def text_function(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES
 ) -> Column:
-    """A column computed from `text` alone, a slice at a time. `work` sees a null text as empty."""
+    """A column computed from `text` alone, a slice at a time."""
     ship_package(spark)
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -95,4 +98,8 @@ def text_function(
             yield work(batch["text"])
 
     # Declared nondeterministic only so that the optimizer never copies the costly call into a filter.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text_or_empty())
+    return F.arrow_udf(apply, result_type).asNondeterministic()(_valid_text())
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_or_empty())

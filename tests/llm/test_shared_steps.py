@@ -8,7 +8,7 @@ import pytest
 
 from starweir.llm import shingles
 from starweir.llm.corpus import bounded_sample
-from starweir.llm.tasks import text_slices
+from starweir.llm.tasks import ids_and_texts, text_function, text_slices
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.samples import prose
@@ -20,6 +20,13 @@ def test_slices_keep_to_their_limit_and_cut_no_text():
     assert slices == [["aaa", ""], ["bbb"], ["c" * 50], ["d", "e"]]
 
 
+def test_tasks_never_see_invalid_text(spark):
+    # The text is corrupted on purpose: its second byte starts no character.
+    documents = spark.range(1).selectExpr("id AS doc_id", "string(x'61ff62') AS text")
+    doubled = text_function(spark, lambda texts: pa.array([2 * text for text in texts.to_pylist()]), "string")
+    assert rows_of(ids_and_texts(documents, doubled)) == [(0, "a\ufffdb", "a\ufffdba\ufffdb")]
+
+
 @pytest.mark.parametrize("rows", [0, 30, 100_000])
 def test_a_sample_is_bounded_distinct_and_independent_of_the_partitioning(spark, rows):
     tables = (spark.range(0, rows, 1, tasks).selectExpr("if(id % 3 = 0, 0, id) AS key") for tasks in (1, 7))
