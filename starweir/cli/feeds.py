@@ -89,8 +89,10 @@ def flag_deleted(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the posts, their last sightings and the audit log as one plain Parquet folder each, sorted by id."""
     store = TableStore(spark, args.target)
-    for table in (POSTS, LAST_SIGHTINGS, INGESTION_LOGS):
+    for table in (POSTS, INGESTION_LOGS):
         store.compact(table)
+    if LAST_SIGHTINGS in store.snapshot():
+        store.compact(LAST_SIGHTINGS)
 
 
 @commands.add("check", "landing", *PERIOD, *OUTPUT)

@@ -1,21 +1,23 @@
 """The plain ingestion: every fetched record inserts or overwrites its post.
 
-A post holds its last record in poll order and the time it was first fetched. The table remembers which
-poll each row came from, so polls may arrive late, twice or in any grouping with the same result.
+A post holds its last record in poll order and the time it was first fetched. A narrow table remembers
+each post's last poll, so polls may arrive late, twice or in any grouping with the same result.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweir.functions.dates import utc_clock_time
 from starweir.ingest.batch import decoded_batch
 from starweir.ingest.tables import (
     FETCHED_POSTS,
+    LAST_FETCHES,
     PLAIN_POSTS,
     POLL_ORDER,
     POST_COLUMNS,
@@ -53,9 +55,11 @@ def read_fetched_posts(store: TableStore) -> DataFrame:
 def ingest_overwrite(polls: DataFrame, store: TableStore) -> OverwriteSummary:
     """Apply polls in one commit. A bad poll writes no post, and is listed in `rejected_polls`."""
     with store.transaction() as transaction, decoded_batch(polls, unique_ids=False) as batch:
-        transaction.create(FETCHED_POSTS)
-        transaction.create(REJECTED_POLLS)
-        posts = overwritten_posts(transaction.read(FETCHED_POSTS, batch.affected), batch.records)
+        for table in (FETCHED_POSTS, LAST_FETCHES, REJECTED_POLLS):
+            transaction.create(table)
+        stored, fetches = (transaction.read(table, batch.affected) for table in (FETCHED_POSTS, LAST_FETCHES))
+        posts = overwritten_posts(stored, fetches, batch.records)
+        transaction.append(LAST_FETCHES, batch.newer_sightings(fetches))
         rejected = _newly_rejected(batch.polls, transaction.read(REJECTED_POLLS))
         summary = OverwriteSummary(
             transaction.append(FETCHED_POSTS, posts),
@@ -66,23 +70,31 @@ def ingest_overwrite(polls: DataFrame, store: TableStore) -> OverwriteSummary:
     return summary
 
 
-def overwritten_posts(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The new row of every post for which the records hold a later poll or an earlier first fetch."""
-    values = ("user_id", *POST_CONTENT, *POLL_ORDER, "fetched_at")
+def overwritten_posts(stored: DataFrame, fetches: DataFrame, records: DataFrame) -> DataFrame:
+    """The new row of every post for which the records hold other values in a later poll, or an earlier first fetch."""
+    content = ("user_id", *POST_CONTENT)
+    values = (*content, *POLL_ORDER, "fetched_at")
     latest = latest_per_key(
         records, POST_KEY, [*POLL_ORDER, "pos"], fetched_at=utc_clock_time(F.min("polled_at"))
     )
-    pairs = latest.select(*POST_KEY, F.struct(*values).alias("new")).join(
-        stored.select(*POST_KEY, "imported", F.struct(*values).alias("old")), list(POST_KEY), "left"
+    pairs = (
+        latest.select(*POST_KEY, F.struct(*values).alias("new"))
+        .join(stored.select(*POST_KEY, "imported", F.struct(*values).alias("old")), list(POST_KEY), "left")
+        .join(fetches, list(POST_KEY), "left")
     )
     new, old = F.col("new"), F.col("old")
     imported = F.coalesce("imported", F.lit(False))
+
+    def part(row: Column, names: Sequence[str]) -> Column:
+        return F.struct(*(row[name].alias(name) for name in names))
+
     # Nulls sort first within a struct, so any poll is later than an imported or a missing row.
-    is_later = F.struct(*(new[name] for name in POLL_ORDER)) > F.struct(*(old[name] for name in POLL_ORDER))
+    is_later = part(new, POLL_ORDER) > F.greatest(part(old, POLL_ORDER), F.struct(*POLL_ORDER))
+    overwrites = is_later & (part(new, content) != part(old, content))
     fetched_at = F.when(imported, old["fetched_at"]).otherwise(F.least(old["fetched_at"], new["fetched_at"]))
-    merged = F.when(is_later, new).otherwise(old).withField("fetched_at", fetched_at)
+    merged = F.when(overwrites, new).otherwise(old).withField("fetched_at", fetched_at)
     return (
-        pairs.where(is_later | (fetched_at < old["fetched_at"]))
+        pairs.where(overwrites | (fetched_at < old["fetched_at"]))
         .select(*POST_KEY, merged.alias("merged"), imported.alias("imported"))
         .select(*POST_KEY, "merged.*", "imported")
     )

@@ -128,6 +128,9 @@ The last three columns make it immune to late polls: `polled_at` and `poll_id` n
 content came from, and `imported` marks a row whose `fetched_at` predates all polls.
 """
 
+LAST_FETCHES = replace(LAST_SIGHTINGS, name="last_fetches")
+"""The `LAST_SIGHTINGS` of the plain ingestion. They spare it writing a post's text again when nothing differs."""
+
 REJECTED_POLLS = Table(
     "rejected_polls",
     {
