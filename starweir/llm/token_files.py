@@ -94,7 +94,7 @@ def write_token_files(
 ) -> None:
     """Tokenize every whole text, append `end_id`, and write the ids to a new corpus in `folder`.
 
-    `by_words` is several times faster, for a tokenizer that splits at white space and drops it. Executors
+    `by_words` is several times faster, for the tokenizers that `WordEncoder` describes. Executors
     write through PyArrow, so `folder` must be on a shared disk, HDFS or an object store that it supports.
 
     A null or empty text gives just the end id. Every row is written, repeated ones too. Rows without an id come

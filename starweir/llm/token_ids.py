@@ -6,14 +6,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starweir.llm.arrays import list_array, offsets_of, places_in
-from starweir.llm.words import Words
+from starweir.llm.arrays import binary_array, bytes_of, list_array, offsets_of, places_in
+from starweir.llm.words import Words, in_class
 
 MAX_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " One, two  three's\n\t4 5 élan. "
+_CLOSING_MARKS = ".,;:!?"
+_SPACING_PROBE = " One, two  three's:\n\t4 5. élan?! "
 
 
 class TextEncoder:
@@ -32,8 +34,9 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once. It gives the same ids if the tokenizer splits at white space and drops it.
+    """Encodes each distinct word once.
 
+    That gives the same ids if the tokenizer splits at white space, drops it, and parts letters from punctuation.
     When the remembered words outgrow `max_bytes`, the later half is forgotten: frequent words are met early.
     """
 
@@ -44,17 +47,19 @@ class WordEncoder(TextEncoder):
         self.word_ids = pa.array([], pa.list_(pa.uint32()))
         probe = pa.array([_SPACING_PROBE])
         if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
-            raise ValueError("This tokenizer's ids depend on white space, so it cannot encode word by word.")
+            raise ValueError("This tokenizer joins words with white space or punctuation, so it cannot go by words.")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         while self.words.nbytes + self.word_ids.nbytes > self.max_bytes and len(self.words):
             self.words, self.word_ids = (rows[: len(rows) // 2] for rows in (self.words, self.word_ids))
         words = Words.of(texts)
-        places = places_in(self.words, words.vocabulary)
+        pieces = _without_closing_marks(words.vocabulary).dictionary_encode()
+        places = places_in(self.words, pieces.dictionary)
         new = np.flatnonzero(places < 0)
         places[new] = len(self.words) + np.arange(len(new))
-        self._remember(words.vocabulary.take(new))
-        ids = self.word_ids.take(places).take(words.codes)
+        self._remember(pieces.dictionary.take(new))
+        piece_ids = self.word_ids.take(places).take(pieces.indices)
+        ids = list_array(piece_ids.offsets.to_numpy()[::2], piece_ids.values).take(words.codes)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets]
 
     def _remember(self, words: pa.Array) -> None:
@@ -69,6 +74,16 @@ class WordEncoder(TextEncoder):
         return list_array(offsets_of(lengths), np.array(encoded.ids, np.uint32))
 
 
+def _without_closing_marks(words: pa.Array) -> pa.Array:
+    """Two pieces per word. The second is the punctuation that follows its last letter and ends it, or is empty."""
+    data, offsets = bytes_of(words)
+    stems = pc.ascii_rtrim(words.cast(pa.large_string()), _CLOSING_MARKS)
+    stem_ends = offsets[:-1] + np.maximum(pc.binary_length(stems).to_numpy(), 1)
+    cuts = np.repeat(offsets, 2)[1:]
+    cuts[1::2] = np.where(in_class(data[stem_ends - 1], rb"[A-Za-z]"), stem_ends, offsets[1:])
+    return binary_array(cuts, data)
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str, by_words: bool) -> TextEncoder:
     """One encoder per worker process, so that what it remembers serves that worker's later tasks too."""
