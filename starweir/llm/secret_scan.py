@@ -12,11 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweir.llm.corpus import with_text
+from starweir.llm.corpus import bounded_sample, with_text
 from starweir.llm.secret_examples import augment
 from starweir.llm.secret_tagger import Example, SecretTagger
 from starweir.llm.spans import changed_texts
-from starweir.llm.tasks import text_function
+from starweir.llm.tasks import ids_and_texts, text_function
 
 TAGGED_KIND = "crf"
 PLACEHOLDER = "[REDACTED]"
@@ -75,11 +75,10 @@ def train_on_corpus(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -> S
 
     The patterns label the passages, and `augment` adds generated secrets and look-alikes.
     """
-    draw = F.xxhash64("doc_id", "text")
-    start = F.pmod(draw, F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))).cast("int") + 1
-    drawn = documents.select(draw, F.substring("text", start, _PASSAGE_CHARS)).toDF("draw", "passage").dropna()
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
+    cuts = ids_and_texts(documents).select(F.substring("text", start, _PASSAGE_CHARS).alias("cut"))
     # The words at both ends are cut off, and a part of a secret would pass for harmless text.
-    texts = [" ".join(row.passage.split(" ")[1:-1]) for row in drawn.orderBy("draw").limit(max_examples).collect()]
+    texts = [" ".join(row.cut.split(" ")[1:-1]) for row in bounded_sample(cuts, max_examples, "cut").collect()]
     matches = pattern_spans(pa.array(texts, pa.string()))
     passages = [Example(text, list(map(itemgetter("start", "end"), spans))) for text, spans in zip(texts, matches)]
     return SecretTagger.fit(augment([passage for passage in passages if passage.text], max_examples))
@@ -87,7 +86,7 @@ def train_on_corpus(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -> S
 
 def train_on_labels(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> SecretTagger:
     """Fit a tagger on at most `max_examples` rows of `text` and `spans`, such as reviewed findings."""
-    sample = examples.select("text", "spans").dropna().orderBy(F.xxhash64("text")).limit(max_examples).collect()
+    sample = bounded_sample(examples.select("text", "spans").dropna(), max_examples, "text").collect()
     return SecretTagger.fit([Example(row.text, [(span.start, span.end) for span in row.spans]) for row in sample])
 
 
