@@ -96,11 +96,11 @@ def judge_documents(documents: DataFrame, labels: DataFrame, policy: RiskPolicy
 
 def drop_rejected(documents: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """The rows that `judge_documents` keeps, with all their columns."""
-    identity = ("doc_id", "stratum", "text_hash")
-    verdicts = judge_documents(documents, labels, policy)
-    rejected = lookup_side(verdicts.where(~F.col("kept")).select(*identity).distinct(), "rejected")
-    own = (documents["doc_id"], documents[policy.stratum], F.xxhash64(documents["text"]))
-    return documents.join(rejected, [value.eqNullSafe(rejected[name]) for value, name in zip(own, identity)], "anti")
+    verdicts = judge_documents(documents, labels, policy).withColumn("stratum", F.xxhash64("stratum"))
+    rejected = lookup_side(verdicts.where("NOT kept").select("doc_id", "stratum", "text_hash").distinct(), "rejected")
+    identity = (documents["doc_id"], F.xxhash64(documents[policy.stratum]), F.xxhash64(documents["text"]))
+    same_row = [value.eqNullSafe(rejected[name]) for value, name in zip(identity, rejected.columns)]
+    return documents.join(rejected, same_row, "anti")
 
 
 def measure_documents(documents: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
