@@ -59,12 +59,9 @@ def ingest_overwrite(polls: DataFrame, store: TableStore) -> OverwriteSummary:
             transaction.create(table)
         stored, fetches = (transaction.read(table, batch.affected) for table in (FETCHED_POSTS, LAST_FETCHES))
         posts = overwritten_posts(stored, fetches, batch.records)
-        transaction.append(LAST_FETCHES, batch.newer_sightings(fetches))
+        written, _ = transaction.append_all((FETCHED_POSTS, posts), (LAST_FETCHES, batch.newer_sightings(fetches)))
         rejected = _newly_rejected(batch.polls, transaction.read(REJECTED_POLLS))
-        summary = OverwriteSummary(
-            transaction.append(FETCHED_POSTS, posts),
-            transaction.append(REJECTED_POLLS, rejected) if batch.rejected_rows else 0,
-        )
+        summary = OverwriteSummary(written, transaction.append(REJECTED_POLLS, rejected) if batch.rejected_rows else 0)
     if summary.rejected_polls:
         log.warning("Rejected %d polls; see rejected_polls in %s", summary.rejected_polls, store.root.path)
     return summary

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,19 +42,13 @@ def decode_array(rows: DataFrame, text: Column, element_type: str = "variant") -
     tried once more, `within_parser_limits`.
     """
     allow_repeated_keys(rows.sparkSession)
-    seal = F.xxhash64(text)
-    whole = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-
-    def attempt(parsed: Column, is_retry: Column) -> Column:
-        return F.coalesce(parsed, F.try_parse_json(F.when(is_retry, within_parser_limits(whole)).otherwise(whole)))
-
-    sealed = F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), attempt)
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
+    intact = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(F.xxhash64("_text"))
     elements = F.when(intact, F.try_variant_get("_sealed", "$[0]", f"array<{element_type}>"))
     return (
-        rows.withColumn("_sealed", sealed)
+        rows.withColumn("_text", text)
+        .withColumn("_sealed", _parsed_with_seal("_text"))
         .withColumns({"well_formed": intact, "elements": elements})
-        .drop("_sealed")
+        .drop("_text", "_sealed")
     )
 
 
@@ -103,6 +97,17 @@ def project_records(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+@cache
+def _parsed_with_seal(column: str) -> Column:
+    """The expression is large, and a stream needs it for every batch, so it is built only once."""
+    whole = F.concat(F.lit("["), column, F.lit(","), F.xxhash64(column).cast("string"), F.lit("]"))
+
+    def attempt(parsed: Column, is_retry: Column) -> Column:
+        return F.coalesce(parsed, F.try_parse_json(F.when(is_retry, within_parser_limits(whole)).otherwise(whole)))
+
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), attempt)
+
+
 def _with_regular_records(rows: DataFrame, text: Column, fields: Sequence[Field]) -> DataFrame:
     """Add `records` where `from_json` reads the whole text without a fault and without coercing a value.
 

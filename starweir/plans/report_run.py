@@ -10,7 +10,7 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweir.plans.parallel import map_concurrently
+from starweir.parallel import map_concurrently
 from starweir.plans.shared_totals import write_shared_totals
 from starweir.plans.warehouse_load import row_counts
 from starweir.reports import call_center, customers, finance, inventory, quotas, sales

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweir.functions.numbers import sum_money
-from starweir.plans.parallel import map_concurrently
+from starweir.parallel import map_concurrently
 from starweir.session import materialize
 from starweir.sources.warehouse import Warehouse
 from starweir.sources.warehouse_tables import MONEY, WAREHOUSE_TABLES

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from starweir.functions.numbers import or_zero
 from starweir.operators.layout import union_all
-from starweir.plans.parallel import map_concurrently
+from starweir.parallel import map_concurrently
 from starweir.sources.store import TableStore, Transaction
 from starweir.sources.tables import Table
 from starweir.sources.warehouse import Source, Warehouse, open_warehouse

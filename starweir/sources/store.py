@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from starweir.operators.constraints import enforce_constraints, refuse_stored_keys
 from starweir.operators.layout import union_all
 from starweir.operators.merge import narrow_to_batch, upsert_overwrite
+from starweir.parallel import map_concurrently
 from starweir.sources.files import Folder
 from starweir.sources.tables import Table
 
@@ -204,6 +205,10 @@ class Transaction(Snapshot):
                 self.merge_folders(table, kept=1)
         return count
 
+    def append_all(self, *additions: tuple[Table, DataFrame]) -> list[int]:
+        """`append` to several tables side by side."""
+        return map_concurrently(self.store.spark, lambda addition: self.append(*addition), additions)
+
     def insert(self, table: Table, rows: DataFrame, load_time: datetime | None = None) -> int:
         """Add new rows, with defaults for omitted columns.
 
