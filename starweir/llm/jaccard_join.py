@@ -3,8 +3,8 @@
 1. A document is first held against the union of all others. Most share too little to link with anything.
 2. The rest are collapsed to distinct sets and dealt into groups of bounded size, similar sets together. Each
    group stores its token union, and the unions together are the matrix of tokens by groups.
-3. A set's rarest tokens name the groups that could hold a partner. Common passages are never among the rarest
-   tokens of a document that has enough text of its own, so they cause no comparisons.
+3. A set's rarest tokens, its *probes*, name the groups that could hold a partner. Common passages are never
+   among the probes of a document that has enough text of its own, so they cause no comparisons.
 4. The set goes to those groups as a query. Its overlap with a group's union bounds its overlap with every member,
    and the group is opened, for exact intersections, only if that bound reaches the threshold.
 """
@@ -100,8 +100,8 @@ class JaccardJoin:
 
         With `membership` this is the whole join. Unlike `classes`, it is quadratic in a class of near copies.
         """
-        entries = self._indexed(self._probes).groupBy("token", "group").agg(F.min("size").alias("smallest"))
-        others = self._probes.drop("group").join(entries, "token").where(self._may_match())
+        entries = lookup_side(self._probes.groupBy("token", "group").agg(*_limits()), "entries")
+        others = self._probes.drop("group").join(entries, "token").where(_within_limits())
         own = self._groups.select("group", F.inline(F.arrays_zip("doc_ids", "sizes"))).toDF("group", "doc_id", "size")
         links = self._open(others.select(own.columns).union(own), spanning=False)
         ends = [F.least("doc_id", "other_id").alias("left_id"), F.greatest("doc_id", "other_id").alias("right_id")]
@@ -123,7 +123,7 @@ class JaccardJoin:
     def _components(self) -> DataFrame:
         """`doc_id` and `component` of every linked document, without comparing all pairs of a large class.
 
-        First each set tries just two groups per token, which connects nearly all of a class in linear time.
+        First each set tries just two groups, which connects nearly all of a class in linear time.
         Then it tries every remaining group that could link it with something it does not reach yet.
         """
         inner = self._groups.select(F.inline(F.arrays_zip("linked_ids", "root_ids")))
@@ -133,35 +133,35 @@ class JaccardJoin:
         return connected_components(reached.union(rest).union(self.membership())).toDF("doc_id", "component")
 
     def _likeliest_candidates(self) -> DataFrame:
-        """Per token, the group with the smallest set, which is the easiest to match, and an arbitrary one."""
-        choices = F.array_distinct(F.array(F.min_by("group", "size"), F.min("group"))).alias("hubs")
-        hubs = self._indexed(self._probes).groupBy("token").agg(choices, F.min("size").alias("smallest"))
-        matches = self._probes.join(lookup_side(hubs, "hubs"), "token").where(self._may_match())
-        distinct = matches.select("doc_id", "size", F.array_remove("hubs", F.col("group")).alias("hubs")).distinct()
-        return distinct.select("doc_id", "size", F.explode("hubs").alias("group"))
+        """Under each set's most widespread probe, the groups of the two holders that are easiest to match."""
+        hubs = F.array_distinct(F.array(F.max_by("group", "largest_partner"), F.min_by("group", "size")))
+        tokens = lookup_side(self._probes.groupBy("token").agg(hubs.alias("hubs"), *_limits()), "hubs")
+        matches = self._probes.join(tokens, "token").where(_within_limits())
+        widest = matches.groupBy("doc_id", "size", "group").agg(F.min_by("hubs", "largest_partner").alias("hubs"))
+        return widest.select("doc_id", "size", F.explode(F.array_remove("hubs", F.col("group"))).alias("group"))
 
     def _candidates_beyond(self, reached: DataFrame) -> DataFrame:
-        """Pair a token's probes with its other components first, so that those of one component never meet."""
+        """All groups in which a set could link with another component.
+
+        One end of a link is enough to find it. So under each token, the component with the most probes asks nothing.
+        """
         probes = self._probes.join(reached, "doc_id", "left")
         probes = probes.withColumn("component", F.coalesce("component", "doc_id"))
-        # A group's *side* of a token is the component of the members indexed under it, or null if they differ.
-        side = F.struct(F.when(F.min("component") == F.max("component"), F.min("component")).alias("id"))
-        by_group = self._indexed(probes).groupBy("token", "group")
-        entries = save(by_group.agg(side.alias("side"), F.min("size").alias("smallest")), "entries")
-        sides = lookup_side(entries.groupBy("token", "side").agg(F.min("smallest").alias("smallest")), "sides")
-        is_foreign = ~F.col("side.id").eqNullSafe(F.col("component"))
-        foreign = probes.join(sides, "token").where(is_foreign & self._may_match()).drop("smallest")
-        matches = foreign.withColumnRenamed("group", "own_group").join(entries, ["token", "side"])
-        return matches.where(self._may_match() & (F.col("group") != F.col("own_group")))
-
-    def _indexed(self, probes: DataFrame) -> DataFrame:
-        """The tokens under which a set is found by partners that are at least as large."""
-        return probes.where((100 + self._percent) * F.col("remaining") >= 2 * self._percent * F.col("size"))
-
-    def _may_match(self) -> Column:
-        """Whether a probe's remaining tokens are enough for a set of the `smallest` size on the other side."""
-        size, smallest = F.col("size"), F.col("smallest")
-        return (smallest <= size) & ((100 + self._percent) * F.col("remaining") >= self._percent * (size + smallest))
+        by_component = probes.groupBy("token", "component").agg(
+            F.count("*").alias("probes"), F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner")
+        )
+        tokens = by_component.groupBy("token").agg(
+            F.count("*").alias("components"), F.max_by("component", "probes").alias("main"), *_limits()
+        )
+        contested = lookup_side(tokens.where("components > 1"), "contested-tokens")
+        probes = save(probes.join(contested, "token").where(_within_limits()), "contested-probes")
+        only = F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component")
+        entries = lookup_side(probes.groupBy("token", "group").agg(only, *_limits()), "entries")
+        askers = probes.where("component != main").selectExpr(
+            "doc_id", "token", "size", "largest_partner", "component", "group AS own_group"
+        )
+        matches = askers.join(entries, "token").where(_within_limits())
+        return matches.where("group != own_group AND component IS DISTINCT FROM only_component")
 
     def _open(self, candidates: DataFrame, spanning: bool) -> DataFrame:
         """Send sets to candidate groups, and return their links, or only enough of them to connect the same sets."""
@@ -186,6 +186,16 @@ class JaccardJoin:
         return sets.join(heavy, key, "left").groupBy(key, part.alias("part")).agg(gathered.alias("sets"))
 
 
+def _limits() -> list[Column]:
+    """Aggregates that tell which sets some probes of one token could match at best."""
+    return [F.min("size").alias("least_size"), F.max("largest_partner").alias("greatest_partner")]
+
+
+def _within_limits() -> Column:
+    """Whether a probe could match any of the probes whose `_limits` it was joined with."""
+    return (F.col("least_size") <= F.col("largest_partner")) & (F.col("size") <= F.col("greatest_partner"))
+
+
 def _token_sets(texts: DataFrame, width: int) -> DataFrame:
     def to_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens, offsets = shingle_sets(batch["text"], width)
@@ -223,7 +233,7 @@ def _rarest_tokens(groups: DataFrame, percent: int) -> DataFrame:
         columns = Group.from_row(row).rarest_tokens(tokens, spread, percent)
         return {**columns, "group": np.full(len(columns["token"]), row["group"].as_py())}
 
-    schema = "doc_id long, token long, size long, remaining long, group long"
+    schema = "doc_id long, token long, size long, largest_partner long, group long"
     return _map_rows(groups.join(by_group, "group"), rarest, schema)
 
 

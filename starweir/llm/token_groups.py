@@ -55,10 +55,11 @@ class Group:
         queries whose bound reaches the threshold.
         """
         found, starts = [np.zeros((0, 4), np.int64)], offsets_of(self.sizes)[:-1]
+        smallest = int(self.sizes.min())
         for doc_id, tokens in queries:
             places = np.minimum(np.searchsorted(self.union, tokens), len(self.union) - 1)
             places = places[self.union[places] == tokens]
-            if 100 * len(places) < percent * len(tokens):
+            if 100 * len(places) < percent * (len(tokens) + max(smallest - len(places), 0)):
                 continue
             in_query = np.zeros(len(self.union), np.int32)
             in_query[places] = 1
@@ -71,9 +72,9 @@ class Group:
     def rarest_tokens(self, spread_tokens: np.ndarray, spreads: np.ndarray, percent: int) -> dict[str, np.ndarray]:
         """For each member, the tokens of which it must share one with any similar set of another group.
 
-        Tokens are ordered by their *spread*, the number of groups that hold them, and then by value. `remaining`
-        counts a member's tokens from this one on. If this is the first token that it shares with another set,
-        they share no more than that. Tokens that no other group holds are left out.
+        Tokens are ordered by their *spread*, the number of groups that hold them, and then by value. If a token is
+        the first that a member shares with another set, they share at most the member's tokens from there on.
+        That is enough only for a set of up to `largest_partner` tokens. Tokens of no other group are left out.
         """
         spread = np.ones(len(self.union), np.int64)
         spread[np.searchsorted(self.union, spread_tokens)] = spreads
@@ -86,5 +87,5 @@ class Group:
             "doc_id": self.doc_ids[members[kept]],
             "token": self.union[places[kept]],
             "size": sizes[kept],
-            "remaining": remaining[kept],
+            "largest_partner": (100 + percent) * remaining[kept] // percent - sizes[kept],
         }

@@ -3,8 +3,6 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
-import pytest
-
 from starweir.llm import corpus, queries, queries_sql
 from starweir.llm.components import connected_components
 from starweir.llm.jaccard_join import JaccardJoin
@@ -90,7 +88,7 @@ def test_a_large_class_is_connected_without_trying_all_its_groups(spark, monkeyp
     rows = [(key, edited(random, prose(0, 200), 2)) for key in range(3000)]
     classes = JaccardJoin(documents_frame(spark, rows), group_tokens=12_000).classes()
     assert rows_of(classes.groupBy("component_id").count()) == [(0, 3000)]
-    assert sum(tried) < 15 * len(rows)
+    assert sum(tried) < 3 * len(rows)
 
 
 def test_contraction_resolves_chains_stars_and_cycles(spark):
