@@ -50,7 +50,9 @@ def fit_context_tree(documents: DataFrame, is_training: Column, depth: int = DEP
         raise ValueError(f"The depth must be from {_SUBTREE_DEPTH} to {DEPTH} bytes.")
     keys_of = partial(byte_grams, depth=depth)
     grams = save(count_keys(documents, is_training, keys_of, "long"), "gram-counts")
-    subtrees = grams.withColumn("subtree", F.col("key").bitwiseAND(0xFFFF00)).groupBy("subtree")
+    # Grams are few bytes for much work. A given number of tasks keeps adaptive execution from merging them.
+    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    subtrees = grams.withColumn("root", F.col("key").bitwiseAND(0xFFFF00)).repartition(tasks, "root").groupBy("root")
 
     def weigh_roots(rows: pa.Table) -> pa.Table:
         weighed = [_weigh_subtree(rows, decision, depth)[:4] for decision in range(8)]
