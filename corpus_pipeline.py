@@ -22,6 +22,8 @@ from starweir.llm.secret_scan import redact_secrets, train_on_corpus
 from starweir.session import scratch_folder
 from starweir.sources.files import Folder
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the fixed or the calibrated rules reject, null and empty texts among them.
@@ -36,6 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without an id stay, and so do different documents without words.
     """
+    _use_small_batches(spark)
     return JaccardJoin(docs).drop_duplicates()
 
 
@@ -44,11 +47,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts stay, and ids play no part.
     """
+    _use_small_batches(spark)
     return Decontaminator(read_table(spark, sf_dir, "benchmark")).drop_documents(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder, and correct `n_chars`. All rows stay, and a null text stays null."""
+    _use_small_batches(spark)
     return redact_secrets(docs, train_on_corpus(docs))
 
 
@@ -57,6 +62,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids.
     """
+    _use_small_batches(spark)
     coded = encode_texts(docs, tokenizer_file(BYTE_RANKS), decode_again=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return coded.select("doc_id", "ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -86,3 +92,8 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
             folder.rename(draft, name)
         docs = spark.read.parquet(folder / name)
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand texts to Python 4 MB at a time. Each task holds several batches."""
+    spark.conf.set(ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, "4m"))

@@ -30,7 +30,7 @@ from starweir.sources.files import Folder
 
 WINDOW_WORDS = 10
 WORD_BYTES = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 MAX_BROADCAST_BYTES = 4 << 20
 
 _RESULT = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>"

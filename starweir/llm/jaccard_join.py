@@ -23,7 +23,7 @@ from starweir.llm.arrays import binary_array
 from starweir.llm.components import connected_components, smallest_reachable
 from starweir.llm.corpus import broadcast_if_few, lookup_side, save, save_counted, save_measured
 from starweir.llm.shingles import sharing_profiles, shingle_sets
-from starweir.llm.tasks import ids_and_texts, map_slices
+from starweir.llm.tasks import ids_and_texts, map_slices, releasing_memory
 from starweir.llm.token_groups import Group, TokenSets
 from starweir.operators.layout import free_name
 
@@ -241,7 +241,7 @@ def _map_rows(rows: DataFrame, expand: Callable[[pa.StructScalar], dict], schema
     """Turn each row, which holds a whole group, into any number of rows, given by column."""
 
     def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for start in range(0, len(batch), _ROWS_PER_BATCH):
                 some = batch.slice(start, _ROWS_PER_BATCH).to_struct_array()
                 yield pa.concat_batches([pa.record_batch(expand(row)) for row in some])

@@ -23,7 +23,7 @@ from starweir.session import scratch_folder
 from starweir.sources.files import Folder
 
 # Array code needs some tens of bytes of working memory per byte of text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _applications_with_package = weakref.WeakSet()
@@ -44,6 +44,14 @@ def ship_package(spark: SparkSession) -> None:
     _applications_with_package.add(context)
 
 
+def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches. After each, freed memory goes back to the system instead of staying with the worker."""
+    for batch in batches:
+        yield batch
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence into runs whose sizes add up to `limit` at most. A larger item is a run of its own."""
     totals = np.cumsum(sizes, dtype=np.int64)
@@ -56,7 +64,7 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in the same order, at most `limit` bytes of `text` at a time. No text is cut."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for start, end in slice_bounds(pc.binary_length(batch["text"]).to_numpy() + 1, limit):
             yield batch.slice(start, end - start)
 
@@ -64,7 +72,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
 def merged_batches(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows, with small batches put together until they have `least_bytes`."""
     held, size = [], 0
-    for batch in batches:
+    for batch in releasing_memory(batches):
         held.append(batch)
         size += batch.nbytes
         if size >= least_bytes:
