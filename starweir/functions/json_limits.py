@@ -2,6 +2,7 @@
 
 That parser refuses numbers of over 1,000 digits, names of over 50,000 characters and over 1,000 levels of nesting,
 and cannot be configured. No field of a record can hold such a value, so trimming them loses nothing that is stored.
+It also refuses a string of over 20 million characters, which only `from_json` can read whole.
 """
 
 from __future__ import annotations
@@ -20,26 +21,28 @@ STANDARD_JSON = {
 }
 
 _SHORTEST_REFUSED = 1000
-_KEPT_DIGITS, _KEPT_NAME_CHARS, _KEPT_DEPTH = 50, 10_000, 100
+_KEPT_DIGITS, _KEPT_CHARS, _KEPT_DEPTH = 50, 10_000, 100
 _CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 _STRING = r'"(?:[^"\\]++|\\.)*+"?'
-# A long name, any other string, or a long run of digits. The groups hold what is kept of each.
-_TRIMMED = rf'(?s)("{_CHARACTER}{{{_KEPT_NAME_CHARS}}}+){_CHARACTER}++("\s*:)|({_STRING})|(\d{{{_KEPT_DIGITS}}})\d++'
+_LONG_STRING = rf'("{_CHARACTER}{{{_KEPT_CHARS}}}+){_CHARACTER}++(")'
+_LONG_DIGITS = rf"(\d{{{_KEPT_DIGITS}}})\d++"
 _BRACKET_OR_BETWEEN = rf'(?s)[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'
 
 
-def within_parser_limits(text: Column) -> Column:
+def within_parser_limits(text: Column, *, keep_texts: bool = True) -> Column:
     """The text with long numbers and names cut short and deeply nested values emptied.
 
     Every value keeps its JSON type. The result is null, or malformed as well, if the text is malformed, and it is
-    null for a text that is too short to be beyond any limit.
+    null for a text that is too short to be beyond any limit. Without `keep_texts`, long string values are cut too.
     """
 
     def flattened_if_well_formed(trimmed: Column) -> Column:
         skipped = F.from_json(F.concat(F.lit('{"skipped":'), trimmed, F.lit("}")), "fault string", STANDARD_JSON)
         return let(skipped, lambda outcome: F.when(outcome["fault"].isNull(), _flattened(trimmed)))
 
-    trimmed = F.regexp_replace(text, _TRIMMED, "$1$2$3$4")
+    # The groups hold what is kept. Every other string is matched as well, so that nothing inside it is touched.
+    cut_strings = _LONG_STRING + (r"(?=\s*:)" if keep_texts else "")
+    trimmed = F.regexp_replace(text, f"(?s){cut_strings}|({_STRING})|{_LONG_DIGITS}", "$1$2$3$4")
     return F.when(F.octet_length(text) > _SHORTEST_REFUSED, let(trimmed, flattened_if_well_formed))
 
 

@@ -52,7 +52,7 @@ def classify_payloads(polls: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     # The elements are only counted, so they are cast to the type that is cheapest to build.
-    decoded = decode_array(polls, F.when(was_answered(), F.col("payload")), "boolean")
+    decoded = decode_array(polls, F.when(was_answered(), F.col("payload")), "boolean", keep_texts=False)
     verdict = _computed_once(shape.alias("shape"), n_records.alias("n_records"))
     return decoded.select("poll_id", "url", verdict).distinct()
 

@@ -33,7 +33,7 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set(REPEATED_JSON_KEYS, "true")
 
 
-def decode_array(rows: DataFrame, text: Column, element_type: str = "variant") -> DataFrame:
+def decode_array(rows: DataFrame, text: Column, element_type: str = "variant", *, keep_texts: bool = True) -> DataFrame:
     """Add `well_formed`, whether `text` is exactly one JSON value, and `elements`, if that is an array.
 
     An element that cannot be cast to `element_type` becomes null. Spark's parser stops after the first
@@ -46,7 +46,7 @@ def decode_array(rows: DataFrame, text: Column, element_type: str = "variant") -
     elements = F.when(intact, F.try_variant_get("_sealed", "$[0]", f"array<{element_type}>"))
     return (
         rows.withColumn("_text", text)
-        .withColumn("_sealed", _parsed_with_seal("_text"))
+        .withColumn("_sealed", _parsed_with_seal("_text", keep_texts))
         .withColumns({"well_formed": intact, "elements": elements})
         .drop("_text", "_sealed")
     )
@@ -98,12 +98,13 @@ def project_records(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 @cache
-def _parsed_with_seal(column: str) -> Column:
+def _parsed_with_seal(column: str, keep_texts: bool) -> Column:
     """The expression is large, and a stream needs it for every batch, so it is built only once."""
     whole = F.concat(F.lit("["), column, F.lit(","), F.xxhash64(column).cast("string"), F.lit("]"))
 
     def attempt(parsed: Column, is_retry: Column) -> Column:
-        return F.coalesce(parsed, F.try_parse_json(F.when(is_retry, within_parser_limits(whole)).otherwise(whole)))
+        text = F.when(is_retry, within_parser_limits(whole, keep_texts=keep_texts)).otherwise(whole)
+        return F.coalesce(parsed, F.try_parse_json(text))
 
     return F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), attempt)
 

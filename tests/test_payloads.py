@@ -4,6 +4,7 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starweir.ingest import payloads, payloads_sql, quarantine, quarantine_sql
 from starweir.ingest.tables import POST_FIELDS
@@ -133,6 +134,13 @@ def test_extra_keys_beyond_the_limits_of_the_parser_are_ignored_like_any_other(s
     assert_same_rows(accepted, [(n, title) for n, (title, _) in enumerate(good)])
 
 
+def test_a_body_of_over_twenty_million_characters_is_accepted_whole(spark):
+    polls = polls_frame(spark, poll(1, [record(1, body="~")]))
+    polls = polls.withColumn("payload", F.expr("replace(payload, '~', repeat('x', 20000001))"))
+    assert rows_of(payloads.classify_payloads(polls).select("shape")) == [("ok",)]
+    assert rows_of(payloads.validate_polls(polls).selectExpr("length(records[0].body)")) == [(20_000_001,)]
+
+
 def test_quarantine_keeps_offenders_as_sent_and_only_once(spark, store):
     fractional_id = '{"id":7.0,"userId":1,"title":"t"}'
     twice = json.dumps(record(2), separators=(",", ":"))
