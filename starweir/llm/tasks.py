@@ -64,7 +64,7 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in the same order, at most `limit` bytes of `text` at a time. No text is cut."""
-    for batch in releasing_memory(batches):
+    for batch in batches:
         for start, end in slice_bounds(pc.binary_length(batch["text"]).to_numpy() + 1, limit):
             yield batch.slice(start, end - start)
 
@@ -92,7 +92,7 @@ def map_slices(
 ) -> DataFrame:
     """Apply `work` to the `text_slices` of rows whose `text` is never null."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(work, text_slices(batches, limit)), schema)
+    return rows.mapInArrow(lambda batches: map(work, text_slices(releasing_memory(batches), limit)), schema)
 
 
 def text_function(
@@ -102,7 +102,7 @@ def text_function(
     ship_package(spark)
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in text_slices((pa.record_batch({"text": texts}) for texts in arrays), limit):
+        for batch in text_slices(releasing_memory(pa.record_batch({"text": texts}) for texts in arrays), limit):
             yield work(batch["text"])
 
     # Declared nondeterministic only so that the optimizer never copies the costly call into a filter.
