@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str, max_bytes: int = MAX_REMEMBERED_BYTES):
         super().__init__(definition)
         self.max_bytes = max_bytes
+        self.folds_case = _ignores_capitals(self.tokenizer)
         self.words = pa.array([], pa.large_binary())
         self.word_ids = pa.array([], pa.list_(pa.uint32()))
         probe = pa.array([_SPACING_PROBE])
@@ -53,7 +55,8 @@ class WordEncoder(TextEncoder):
         while self.words.nbytes + self.word_ids.nbytes > self.max_bytes and len(self.words):
             self.words, self.word_ids = (rows[: len(rows) // 2] for rows in (self.words, self.word_ids))
         words = Words.of(texts)
-        pieces = _without_closing_marks(words.vocabulary).dictionary_encode()
+        vocabulary = _with_small_initials(words.vocabulary) if self.folds_case else words.vocabulary
+        pieces = _without_closing_marks(vocabulary).dictionary_encode()
         places = places_in(self.words, pieces.dictionary)
         new = np.flatnonzero(places < 0)
         places[new] = len(self.words) + np.arange(len(new))
@@ -74,6 +77,20 @@ class WordEncoder(TextEncoder):
         return list_array(offsets_of(lengths), np.array(encoded.ids, np.uint32))
 
 
+def _ignores_capitals(tokenizer: Tokenizer) -> bool:
+    """Whether a word's initial may be put in lower case. Added tokens are matched as written, so none may start so."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    lowers = tokenizer.normalizer and tokenizer.normalizer.normalize_str(ascii_uppercase) == ascii_uppercase.lower()
+    return bool(lowers) and not any(content[:1].isalpha() for content in added)
+
+
+def _with_small_initials(words: pa.Array) -> pa.Array:
+    data, offsets = bytes_of(words)
+    data, initials = data.copy(), offsets[:-1]
+    data[initials[in_class(data[initials], rb"[A-Z]")]] += ord("a") - ord("A")
+    return binary_array(offsets, data)
+
+
 def _without_closing_marks(words: pa.Array) -> pa.Array:
     """Two pieces per word. The second is the punctuation that follows its last letter and ends it, or is empty."""
     data, offsets = bytes_of(words)
