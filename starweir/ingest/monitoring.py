@@ -55,7 +55,7 @@ def schema_drift(polls: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in the feed's records: how often and when, and whether expected."""
     answered = polls.where(was_answered())
     per_poll = (
-        decode_array(answered, F.col("payload"), "map<string,variant>")
+        decode_array(answered, F.col("payload"), "map<string,variant>", keep_texts=False)
         .select(*POLL_ORDER, explode_computed("elements").alias("pos", "record"))
         .select(*POLL_ORDER, F.explode("record").alias("field", "value"))
         .groupBy(*POLL_ORDER, "field", json_type(F.col("value")).alias("json_type"))

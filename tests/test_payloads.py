@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from starweir.ingest import payloads, payloads_sql, quarantine, quarantine_sql
+from starweir.ingest import monitoring, payloads, payloads_sql, quarantine, quarantine_sql
 from starweir.ingest.tables import POST_FIELDS
 from starweir.operators.json_records import check_required, check_types
 from starweir.plans import presets
@@ -141,6 +141,13 @@ def test_a_body_of_over_twenty_million_characters_is_accepted_whole(spark):
     assert rows_of(payloads.validate_polls(polls).selectExpr("length(records[0].body)")) == [(20_000_001,)]
 
 
+def test_schema_drift_counts_a_poll_with_a_body_of_over_twenty_million_characters(spark):
+    polls = polls_frame(spark, poll(1, [record(1, body="~")]))
+    polls = polls.withColumn("payload", F.expr("replace(payload, '~', repeat('x', 20000001))"))
+    expected = [("id", "integer", 1), ("userId", "integer", 1), ("title", "string", 1), ("body", "string", 1)]
+    assert_same_rows(monitoring.schema_drift(polls).select("field", "json_type", "record_count"), expected)
+
+
 def test_quarantine_keeps_offenders_as_sent_and_only_once(spark, store):
     fractional_id = '{"id":7.0,"userId":1,"title":"t"}'
     twice = json.dumps(record(2), separators=(",", ":"))
