@@ -87,30 +87,25 @@ def judge_documents(documents: DataFrame, labels: DataFrame, policy: RiskPolicy
     own whole text, also if its id is null or repeats. Other columns are ignored; an empty table gives no rows.
     """
     measured = save(measure_documents(documents, policy), "text-counts")
-    cutoffs = lookup_side(calibrate(measured, labels, policy).select("stratum", "cutoffs"), "cutoffs")
-    joined = measured.join(cutoffs, measured["stratum"].eqNullSafe(cutoffs["stratum"]), "left")
-    broken = (F.when(rule.measure() > F.col("cutoffs")[rule.name], rule.name) for rule in policy.rules)
-    judged = joined.select(measured["*"], F.array_compact(F.array(*broken)).alias("broken_rules"))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
+    return _with_verdicts(measured, calibrate(measured, labels, policy), policy)
 
 
 def drop_rejected(documents: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
-    """The rows that `judge_documents` keeps, with all their columns."""
-    verdicts = judge_documents(documents, labels, policy).withColumn("stratum", F.xxhash64("stratum"))
-    rejected = lookup_side(verdicts.where("NOT kept").select("doc_id", "stratum", "text_hash").distinct(), "rejected")
-    identity = (documents["doc_id"], F.xxhash64(documents[policy.stratum]), F.xxhash64(documents["text"]))
-    same_row = [value.eqNullSafe(rejected[name]) for value, name in zip(identity, rejected.columns)]
-    return documents.join(rejected, same_row, "anti")
+    """The rows that `judge_documents` keeps, with all their columns.
+
+    The labelled texts are measured first, for the cutoffs. All rows are then judged while they are scanned, so no
+    number of rejections causes a shuffle. Only labels too many to broadcast do, to find their texts.
+    """
+    labelled_ids = lookup_side(quality_labels(labels).select("doc_id"), "labelled-ids")
+    holdout = measure_documents(documents.join(labelled_ids, "doc_id", "semi"), policy)
+    measured = _with_counts(documents, F.struct("*").alias("row"), F.col(policy.stratum).alias("stratum"))
+    return _with_verdicts(measured, calibrate(holdout, labels, policy), policy).where("kept").select("row.*")
 
 
 def measure_documents(documents: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """`doc_id`, `stratum`, `text_hash`, the `text_counts` and `base_failed` of every row."""
-    texts = documents.select("doc_id", F.col(policy.stratum).alias("stratum"), "text")
-    counts = texts.select(
-        "doc_id", "stratum", F.xxhash64("text").alias("text_hash"), F.inline(F.array(text_counts(text_or_empty())))
-    )
-    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return counts.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+    stratum, text_hash = F.col(policy.stratum).alias("stratum"), F.xxhash64("text").alias("text_hash")
+    return _with_counts(documents, F.col("doc_id"), stratum, text_hash)
 
 
 def calibrate(measured: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
@@ -160,6 +155,20 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
     return F.exp(trials * math.log1p(-chance) + series)
 
 
+def _with_counts(documents: DataFrame, *carried: Column) -> DataFrame:
+    counts = documents.select(*carried, F.inline(F.array(text_counts(text_or_empty()))))
+    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    return counts.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+
+
+def _with_verdicts(measured: DataFrame, calibrated: DataFrame, policy: RiskPolicy) -> DataFrame:
+    cutoffs = lookup_side(calibrated.select("stratum", "cutoffs"), "cutoffs")
+    joined = measured.join(cutoffs, measured["stratum"].eqNullSafe(cutoffs["stratum"]), "left")
+    broken = (F.when(rule.measure() > F.col("cutoffs")[rule.name], rule.name) for rule in policy.rules)
+    judged = joined.select(measured["*"], F.array_compact(F.array(*broken)).alias("broken_rules"))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
+
+
 def _rejections_by_step(holdout: DataFrame, policy: RiskPolicy) -> DataFrame:
     """For every stratum, ladder and step: the good texts, and the good and the bad ones that it rejects."""
     by_ladder = F.array(*(F.array_min(F.array(*(rule.name for rule in ladder))) for ladder in policy.ladders()))

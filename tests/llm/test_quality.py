@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starweir.llm import queries
+from starweir.llm import corpus, queries
 from starweir.llm.quality_ranking import bradley_terry_weights, quantile_threshold, rank_documents
 from starweir.llm.quality_rules import (
     RiskPolicy,
@@ -97,6 +97,16 @@ def test_rejected_rows_go_by_their_own_text(spark):
     assert_same_rows(kept.select("doc_id", "text"), [row for row in rows if not text_counts(row[1])[-1]])
 
 
+def test_any_number_of_rejected_rows_is_dropped_while_scanning(spark, sample_extract, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 10)
+    documents, labels = (corpus.read_table(spark, sample_extract, name) for name in ("documents", "labels"))
+    kept = drop_rejected(documents, labels)
+    plan = physical_plan(kept)
+    assert not any(step in plan for step in ("hashpartitioning", "Python", "Arrow")) and plan.count("split(") == 1
+    assert_same_rows(kept.select("doc_id"), rows_of(judge_documents(documents, labels).where("kept").select("doc_id")))
+
+
 def test_preferences_reveal_the_true_weights():
     random, weights = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     differences = random.normal(size=(20_000, 3))
