@@ -2,8 +2,11 @@
 
 Words are runs of letters, digits and characters beyond ASCII, with A-Z in lower case. A *window* is ten
 consecutive words of a benchmark item, or all words of a shorter item. Each task cuts its documents into shards and
-indexes each shard's words. It then searches every window backwards, locates the occurrences, and merges those that
+indexes each shard's words. It then searches the windows backwards, locates the occurrences, and merges those that
 touch into removal spans. The training texts are read once and never shuffled, and matches are exact.
+
+Every shard meets the whole benchmark, so two things keep a large one affordable. Neighbouring windows form a
+*bundle*, and are searched only if the words that they all share occur. And shards grow with the benchmark.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweir.llm.arrays import list_array, ranges, run_offsets
+from starweir.llm.arrays import list_array, offsets_of, places_in, ranges, row_numbers, run_offsets
 from starweir.llm.corpus import text_or_empty, with_text
 from starweir.llm.fm_index import FMIndex
 from starweir.llm.spans import changed_texts
@@ -30,8 +33,9 @@ from starweir.sources.files import Folder
 
 WINDOW_WORDS = 10
 WORD_BYTES = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
-SHARD_BYTES = 1 << 20
-MAX_BROADCAST_BYTES = 4 << 20
+MIN_SHARD_BYTES, MAX_SHARD_BYTES = 1 << 20, 8 << 20
+# As bundles, a benchmark takes about one and a half times its size in every worker.
+MAX_BROADCAST_BYTES = 32 << 20
 
 _RESULT = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>"
 # Symbols of an index: 0 ends the shard, 1 ends a document, and the words follow.
@@ -40,30 +44,53 @@ _DOCUMENT_END, _FIRST_WORD = 1, 2
 
 @dataclass(frozen=True)
 class Windows:
-    """A block of benchmark items. Window `i` is `codes[starts[i]:][:lengths[i]]`, of item `item_ids[items[i]]`."""
+    """The windows of a block of benchmark items, in bundles.
+
+    Bundle `i` belongs to item `item_ids[items[i]]`. It has `sizes[i]` windows of `lengths[i]` words, the first of
+    which begins at `codes[starts[i]]`, and each further one a word later.
+    """
 
     vocabulary: pa.Array
     codes: np.ndarray
     starts: np.ndarray
+    sizes: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
-    item_ids: list[str]
+    item_ids: pa.Array
 
     @classmethod
     def of(cls, block: pa.RecordBatch, window_words: int) -> Windows:
         words = Words.of(pc.ascii_lower(block["text"]), WORD_BYTES)
         lengths = np.minimum(words.counts, window_words)
         per_item = np.where(lengths > 0, words.counts - lengths + 1, 0)
-        items = np.repeat(np.arange(len(block)), per_item)
-        starts = ranges(words.offsets[:-1], per_item)
-        return cls(words.vocabulary, words.codes, starts, lengths[items], items, block["item_id"].to_pylist())
+        per_bundle = window_words // 2 + 1
+        bundles = offsets_of(-(-per_item // per_bundle))
+        items = row_numbers(bundles)
+        earlier = per_bundle * (np.arange(len(items)) - bundles[items])
+        starts, sizes = words.offsets[items] + earlier, np.minimum(per_item[items] - earlier, per_bundle)
+        described = (values.astype(np.int32) for values in (starts, sizes, lengths[items], items))
+        # The ids are copied, because a slice of a column would take the whole column along when it is pickled.
+        return cls(words.vocabulary, words.codes, *described, pa.concat_arrays([block["item_id"]]))
+
+    def search(self, index: FMIndex, shard_vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """For the windows that occur: their first rows, counts and lengths as three rows, and their item ids."""
+        codes = places_in(shard_vocabulary, self.vocabulary)
+        symbols = np.where(codes < 0, -1, codes + _FIRST_WORD).astype(np.int32)[self.codes]
+        _, in_common = index.search(symbols, self.starts + self.sizes - 1, self.lengths - self.sizes + 1)
+        opened = np.flatnonzero(in_common)
+        bundles = np.repeat(opened, self.sizes[opened])
+        starts, lengths = ranges(self.starts[opened], self.sizes[opened]), self.lengths[bundles]
+        first_rows, counts = index.search(symbols, starts, lengths)
+        found = np.flatnonzero(counts)
+        return np.stack([first_rows, counts, lengths])[:, found], self.item_ids.take(self.items[bundles[found]])
 
 
 class Decontaminator:
     """Holds documents against a benchmark of `item_id` and `text`.
 
     A benchmark of up to `max_broadcast_bytes` is broadcast. A larger one is written to the shared folder, from
-    which tasks stream it through each index a block at a time. The results are the same.
+    which tasks stream it through each index a block at a time. Unless `shard_bytes` is given, a shard is as large
+    as the benchmark, from 1 to 8 MB. Neither choice changes the results.
 
     Null and empty texts have no words, on either side. A window never spans two documents, and a very long
     document is a shard of its own. Item ids are compared as strings: a repeated one counts once, and a null one is
@@ -75,11 +102,15 @@ class Decontaminator:
         self,
         benchmark: DataFrame,
         window_words: int = WINDOW_WORDS,
-        shard_bytes: int = SHARD_BYTES,
+        shard_bytes: int | None = None,
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ):
-        self._spark, self._shard_bytes = benchmark.sparkSession, shard_bytes
-        self._blocks = _window_blocks(benchmark, window_words, max_broadcast_bytes)
+        item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+        items = benchmark.select(item_id.alias("item_id"), text_or_empty().alias("text"))
+        size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text") + 8)).first()[0] or 0
+        self._spark = benchmark.sparkSession
+        self._shard_bytes = shard_bytes or min(max(size, MIN_SHARD_BYTES), MAX_SHARD_BYTES)
+        self._blocks = (_broadcast_blocks if size <= max_broadcast_bytes else _streamed_blocks)(items, window_words)
 
     def report(self, documents: DataFrame) -> DataFrame:
         """`doc_id`, `n_words`, `n_hit` (words inside a window), sorted `item_ids` and `spans` in code points."""
@@ -116,20 +147,16 @@ def match_shard(texts: pa.Array, blocks: Iterable[Windows]) -> pa.StructArray:
     document_starts = words.offsets + np.arange(len(words.offsets))
     is_hit, item_ids = np.zeros(len(words.codes), bool), defaultdict(set)
     for windows in blocks:
-        codes = pc.index_in(windows.vocabulary, value_set=words.vocabulary)
-        symbols = pc.add(codes, _FIRST_WORD).fill_null(-1).to_numpy()[windows.codes]
-        first_rows, counts = index.search(symbols, windows.starts, windows.lengths)
-        found = np.flatnonzero(counts)
+        described, found_items = windows.search(index, words.vocabulary)
         # Equal windows have equal rows and lengths. Each such phrase is located once.
-        described = np.stack([first_rows[found], counts[found], windows.lengths[found]])
         (first_rows, counts, lengths), phrase_of_window = np.unique(described, axis=1, return_inverse=True)
         places = index.locate(ranges(first_rows, counts))
         phrases = np.repeat(np.arange(len(counts)), counts)
         owners = np.searchsorted(document_starts, places, "right") - 1
         is_hit[ranges(places - owners, lengths[phrases])] = True
         items_of_phrase = defaultdict(set)
-        for phrase, item in zip(phrase_of_window.ravel().tolist(), windows.items[found].tolist()):
-            items_of_phrase[phrase].add(windows.item_ids[item])
+        for phrase, item_id in zip(phrase_of_window.ravel().tolist(), found_items.to_pylist()):
+            items_of_phrase[phrase].add(item_id)
         for owner, phrase in set(zip(owners.tolist(), phrases.tolist())):
             item_ids[owner] |= items_of_phrase[phrase]
     columns = {
@@ -149,20 +176,20 @@ def _removal_spans(words: Words, hits: np.ndarray) -> pa.Array:
     return list_array(np.searchsorted(first, words.offsets), spans)
 
 
-def _window_blocks(benchmark: DataFrame, window_words: int, max_bytes: int) -> Callable[[], Iterable[Windows]]:
-    """A function with which any task can go through all windows."""
-    spark = benchmark.sparkSession
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    items = benchmark.select(item_id.alias("item_id"), text_or_empty().alias("text"))
+def _broadcast_blocks(items: DataFrame, window_words: int) -> Callable[[], Iterable[Windows]]:
+    """A function with which any task can go through all windows, which every worker holds."""
+    batches = items.toArrow().combine_chunks().to_batches()
+    blocks = items.sparkSession.sparkContext.broadcast(list(_blocks_of(batches, window_words)))
+    return lambda: blocks.value
 
-    def blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Windows]:
-        return (Windows.of(block, window_words) for block in text_slices(batches))
 
-    size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text") + 8)).first()[0] or 0
-    if size <= max_bytes:
-        blocks = spark.sparkContext.broadcast(list(blocks_of(items.toArrow().combine_chunks().to_batches())))
-        return lambda: blocks.value
-    folder = Folder(spark, scratch_folder(spark, "benchmark"))
+def _streamed_blocks(items: DataFrame, window_words: int) -> Callable[[], Iterable[Windows]]:
+    """A function with which any task can go through all windows, reading them from the shared folder."""
+    folder = Folder(items.sparkSession, scratch_folder(items.sparkSession, "benchmark"))
     items.write.parquet(folder / "items")
-    address = f"{folder.uri}/items"
-    return lambda: blocks_of(ds.dataset(address).to_batches(batch_size=8192, batch_readahead=1, fragment_readahead=1))
+    address, reading = f"{folder.uri}/items", {"batch_size": 8192, "batch_readahead": 1, "fragment_readahead": 1}
+    return lambda: _blocks_of(ds.dataset(address).to_batches(**reading), window_words)
+
+
+def _blocks_of(batches: Iterable[pa.RecordBatch], window_words: int) -> Iterator[Windows]:
+    return (Windows.of(block, window_words) for block in text_slices(batches))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from starweir.llm.arrays import starts_run
+from starweir.llm.arrays import offsets_of, starts_run
 
 SAMPLE_EVERY = 8
 
@@ -68,7 +68,8 @@ class FMIndex:
         symbols = np.append(symbols, 0).astype(np.int32)
         suffixes = suffix_array(symbols)
         is_sampled = suffixes % sample_every == 0
-        self.rows, self.sampled, self.samples = len(symbols), RankedBits(is_sampled), suffixes[is_sampled]
+        self.sampled, self.samples = RankedBits(is_sampled), suffixes[is_sampled]
+        self.smaller_symbols = offsets_of(np.bincount(symbols))
         self.levels = []
         column = symbols[suffixes - 1]
         for level in range(int(symbols.max()).bit_length()):
@@ -77,20 +78,21 @@ class FMIndex:
             column = np.concatenate([column.compress(~bits), column.compress(bits)])
 
     def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Backward search for the phrases `symbols[start:start + length]`, in which -1 matches nothing.
+        """Backward search for the phrases `symbols[start:start + length]`, none of them empty.
 
-        Gives each phrase's first row among the sorted suffixes, and its number of occurrences.
+        Gives each phrase's first row among the sorted suffixes, and its number of occurrences. -1 stands for a
+        symbol that the shard lacks, and a phrase with one is not searched at all.
         """
-        bounds = np.tile(np.array([[0], [self.rows]]), len(starts))
-        alive, matched = np.arange(len(starts)), 0
-        while len(alive):
+        lacking, ends = offsets_of(symbols < 0), starts + lengths
+        alive, matched = np.flatnonzero(lacking[starts] == lacking[ends]), 1
+        bounds = np.zeros((2, len(starts)), np.int64)
+        bounds[:, alive] = rows = self.smaller_symbols[symbols[ends[alive] - 1] + [[0], [1]]]
+        while len(alive := alive[(rows[0] < rows[1]) & (lengths[alive] > matched)]):
             matched += 1
-            wanted, rows = symbols[starts[alive] + lengths[alive] - matched], bounds[:, alive]
+            wanted, rows = symbols[ends[alive] - matched], bounds.take(alive, axis=1)
             for level, bits in enumerate(self.levels):
                 rows = bits.descend(rows, (wanted >> level) & 1)
-            rows[:, wanted < 0] = 0
             bounds[:, alive] = rows
-            alive = alive[(rows[0] < rows[1]) & (lengths[alive] > matched)]
         return bounds[0], bounds[1] - bounds[0]
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

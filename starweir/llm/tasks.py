@@ -98,11 +98,13 @@ def map_slices(
 def text_function(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES
 ) -> Column:
-    """A column computed from `text` alone, a slice at a time."""
+    """A column computed from `text` alone, a slice at a time. A large slice may span several of Spark's batches."""
     ship_package(spark)
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in text_slices(releasing_memory(pa.record_batch({"text": texts}) for texts in arrays), limit):
+        batches = releasing_memory(pa.record_batch({"text": texts}) for texts in arrays)
+        slices = text_slices(batches, min(limit, SLICE_BYTES))
+        for batch in merged_batches(slices, limit - SLICE_BYTES) if limit > SLICE_BYTES else slices:
             yield work(batch["text"])
 
     # Declared nondeterministic only so that the optimizer never copies the costly call into a filter.

@@ -3,12 +3,13 @@ from __future__ import annotations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starweir.llm import queries, queries_sql
-from starweir.llm.decontamination import Decontaminator
+from starweir.llm.decontamination import Decontaminator, Windows, match_shard
 from starweir.llm.fm_index import FMIndex, suffix_array
 from tests.building import tuples
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -16,6 +17,7 @@ from tests.llm.brute_force import contamination
 from tests.llm.samples import ODD_ROWS, documents_frame, prose
 
 SYMBOLS = st.lists(st.integers(1, 3) | st.just(70_000), max_size=200)
+FEW_WORDS = st.lists(st.sampled_from("aaabbc"), max_size=40).map(" ".join)
 # These benchmark items are made up for the tests.
 QUESTION = "Which of the nine lighthouses on Ölmoor was built first, and by whom?"
 BENCHMARK = [(9, QUESTION), (10, QUESTION), (10, "ONE!"), (None, "a a a"), (1, None), (2, "?!"), (3, prose(2, 25))]
@@ -25,6 +27,11 @@ def decontaminator(spark, items=BENCHMARK, **options) -> Decontaminator:
     return Decontaminator(tuples(spark, items, "item_id long, text string"), **options)
 
 
+def windows_of(items: list[tuple], window_words: int = 10) -> Windows:
+    block = pa.record_batch({"item_id": [str(key) for key, _ in items], "text": [text for _, text in items]})
+    return Windows.of(block, window_words)
+
+
 @settings(deadline=None)
 @given(SYMBOLS, st.integers(1, 4))
 def test_suffixes_are_sorted(symbols, copies):
@@ -66,6 +73,33 @@ def test_overlapping_windows_over_few_distinct_words(spark):
     assert_same_rows(report, [(key, *contamination(text, items, 6)) for key, text in rows])
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(FEW_WORDS, min_size=1, max_size=4), st.lists(FEW_WORDS, min_size=1, max_size=3), st.integers(1, 10))
+def test_bundles_lose_no_window_of_any_width(texts, item_texts, window_words):
+    items = list(enumerate(item_texts))
+    found = match_shard(pa.array(texts), [windows_of(items, window_words)]).to_pylist()
+    assert [tuple(row.values()) for row in found] == [contamination(text, items, window_words) for text in texts]
+
+
+@pytest.mark.parametrize("start", range(16))
+def test_a_single_window_is_found_wherever_it_lies_in_its_bundle(start):
+    words = [f"w{number}" for number in range(25)]
+    text = " ".join(["before", *words[start : start + 10], "after"])
+    assert match_shard(pa.array([text]), [windows_of([(1, " ".join(words))])]).field("n_hit").to_pylist() == [10]
+
+
+def test_a_clean_shard_is_searched_once_per_bundle(monkeypatch):
+    phrases, search = [], FMIndex.search
+
+    def counting(index, symbols, starts, lengths):
+        phrases.append(len(starts))
+        return search(index, symbols, starts, lengths)
+
+    monkeypatch.setattr(FMIndex, "search", counting)
+    match_shard(pa.array([prose(1, 500)]), [windows_of([(1, prose(2, 609))])])
+    assert sum(phrases) == 100
+
+
 def test_passages_are_cut_or_their_documents_dropped(spark):
     rows = [(1, f"Über: {QUESTION} Nobody knows. {QUESTION}"), (2, "A clean text."), (None, None)]
     documents, checker = documents_frame(spark, rows, clashing=True), decontaminator(spark)

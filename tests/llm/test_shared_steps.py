@@ -20,6 +20,17 @@ def test_slices_keep_to_their_limit_and_cut_no_text():
     assert slices == [["aaa", ""], ["bbb"], ["c" * 50], ["d", "e"]]
 
 
+def test_a_large_slice_spans_several_batches_and_keeps_the_rows_in_step(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    documents = spark.range(0, 100, 1, 1).selectExpr("id", "rpad(string(id), 100000) AS text")
+
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.array([[int(text), len(texts)] for text in texts.to_pylist()])
+
+    rows = rows_of(documents.select("id", text_function(spark, describe, "array<long>", limit=4 << 20)))
+    assert rows == [(key, [key, 35 if key < 70 else 30]) for key in range(100)]
+
+
 def test_tasks_never_see_invalid_text(spark):
     # The text is corrupted on purpose: its second byte starts no character.
     documents = spark.range(1).selectExpr("id AS doc_id", "string(x'61ff62') AS text")
