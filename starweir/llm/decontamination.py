@@ -26,7 +26,7 @@ from starweir.llm.arrays import list_array, offsets_of, places_in, ranges, row_n
 from starweir.llm.corpus import text_or_empty, with_text
 from starweir.llm.fm_index import FMIndex
 from starweir.llm.spans import changed_texts
-from starweir.llm.tasks import text_function, text_slices
+from starweir.llm.tasks import arrow_address, text_function, text_slices
 from starweir.llm.words import Words
 from starweir.session import scratch_folder
 from starweir.sources.files import Folder
@@ -187,7 +187,8 @@ def _streamed_blocks(items: DataFrame, window_words: int) -> Callable[[], Iterab
     """A function with which any task can go through all windows, reading them from the shared folder."""
     folder = Folder(items.sparkSession, scratch_folder(items.sparkSession, "benchmark"))
     items.write.parquet(folder / "items")
-    address, reading = f"{folder.uri}/items", {"batch_size": 8192, "batch_readahead": 1, "fragment_readahead": 1}
+    address = arrow_address(f"{folder.uri}/items")
+    reading = {"batch_size": 8192, "batch_readahead": 1, "fragment_readahead": 1}
     return lambda: _blocks_of(ds.dataset(address).to_batches(**reading), window_words)
 
 

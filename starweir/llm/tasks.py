@@ -6,6 +6,7 @@ The code in the tasks sees a null text as empty, and bytes that are not valid UT
 from __future__ import annotations
 
 import io
+import re
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable
@@ -44,6 +45,11 @@ def ship_package(spark: SparkSession) -> None:
     _applications_with_package.add(context)
 
 
+def arrow_address(uri: str) -> str:
+    """The address at which a task opens one of Spark's folders through PyArrow, which has its own scheme for S3."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same batches. After each, freed memory goes back to the system instead of staying with the worker."""
     for batch in batches:

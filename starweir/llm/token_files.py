@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starweir.llm.arrays import binary_array, list_array
 from starweir.llm.simple8b import PackedIds, pack
-from starweir.llm.tasks import ids_and_texts, ship_package, text_slices
+from starweir.llm.tasks import arrow_address, ids_and_texts, ship_package, text_slices
 from starweir.llm.token_ids import shared_encoder
 from starweir.operators.layout import sort_with_many_ties
 from starweir.sources.files import Folder
@@ -104,7 +104,7 @@ def write_token_files(
     spark = documents.sparkSession
     ship_package(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    address = Folder(spark, folder).uri
+    address = arrow_address(Folder(spark, folder).uri)
 
     def segment_of(batch: pa.RecordBatch) -> Segment:
         ids, offsets = shared_encoder(definition.value, by_words).encode(batch["text"])
@@ -124,7 +124,7 @@ def read_token_files(spark: SparkSession, folder: str, *, as_bytes: bool = False
     `ids` is an array, or with `as_bytes` the little-endian unsigned 32-bit integers that a trainer maps to memory.
     """
     ship_package(spark)
-    address = Folder(spark, folder).uri
+    address = arrow_address(Folder(spark, folder).uri)
     segments = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
     tasks = max(spark.sparkContext.defaultParallelism, segments.count() // _SEGMENTS_PER_READER)
 

@@ -8,7 +8,7 @@ import pytest
 
 from starweir.llm import shingles
 from starweir.llm.corpus import bounded_sample
-from starweir.llm.tasks import ids_and_texts, text_function, text_slices
+from starweir.llm.tasks import arrow_address, ids_and_texts, text_function, text_slices
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.samples import prose
@@ -31,6 +31,12 @@ def test_a_large_slice_spans_several_batches_and_keeps_the_rows_in_step(spark, c
     assert rows == [(key, [key, 35 if key < 70 else 30]) for key in range(100)]
 
 
+def test_only_the_scheme_for_s3_is_translated_for_arrow():
+    # The addresses are made up for the test.
+    assert arrow_address("s3a://example/tokens") == "s3://example/tokens"
+    assert all(arrow_address(uri) == uri for uri in ("file:/data/s3a://x", "hdfs://example/x", "gs://example/x"))
+
+
 def test_tasks_never_see_invalid_text(spark):
     # The text is corrupted on purpose: its second byte starts no character.
     documents = spark.range(1).selectExpr("id AS doc_id", "string(x'61ff62') AS text")
