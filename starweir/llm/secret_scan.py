@@ -26,17 +26,18 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 
 
 class Pattern(NamedTuple):
-    """The span of a match is the group that holds the secret. It counts if it has `shortest` characters or more."""
+    """A match counts if the `group` that holds the secret has `shortest` characters or more."""
 
     kind: str
     expression: str
     group: int = 0
     shortest: int = 0
 
-    def spans(self, text: str) -> Iterator[dict]:
+    def spans(self, text: str, whole_matches: bool = False) -> Iterator[dict]:
+        spanned = 0 if whole_matches else self.group
         for match in re.finditer(self.expression, text, re.ASCII):
             if len(match[self.group]) >= self.shortest:
-                yield {"kind": self.kind, "start": match.start(self.group), "end": match.end(self.group)}
+                yield {"kind": self.kind, "start": match.start(spanned), "end": match.end(spanned)}
 
 
 PATTERNS = (
@@ -46,16 +47,18 @@ PATTERNS = (
 )
 
 
-def find_secrets(documents: DataFrame, tagger: SecretTagger) -> DataFrame:
+def find_secrets(documents: DataFrame, tagger: SecretTagger, whole_matches: bool = False) -> DataFrame:
     """One row per input row: `doc_id` and `spans`, each a `kind`, a `start` and an excluded `end` in code points.
 
     Spans are ordered by start, then as in `PATTERNS`. Every match of a pattern is reported, and a tagged span
     unless one match covers it. A null or empty text has no spans, and a long one is scanned whole. Repeated rows
     and null ids pass through, other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
+
+    The span of an assignment is its value. With `whole_matches`, it starts at the name, such as `password`.
     """
     spans = text_function(
         documents.sparkSession,
-        lambda texts: pa.array(secret_spans(texts, tagger), _SPANS),
+        lambda texts: pa.array(secret_spans(texts, tagger, whole_matches), _SPANS),
         "array<struct<kind: string, start: long, end: long>>",
     )
     return documents.select("doc_id", spans.alias("spans"))
@@ -90,20 +93,20 @@ def train_on_labels(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Se
     return SecretTagger.fit([Example(row.text, [(span.start, span.end) for span in row.spans]) for row in sample])
 
 
-def secret_spans(texts: pa.Array, tagger: SecretTagger) -> list[list[dict]]:
+def secret_spans(texts: pa.Array, tagger: SecretTagger, whole_matches: bool = False) -> list[list[dict]]:
     """The spans of each text, from the patterns and from the tagger."""
-    rows = pattern_spans(texts)
+    rows = pattern_spans(texts, whole_matches)
     for number, start, end in tagger.spans(texts):
         rows[number].append({"kind": TAGGED_KIND, "start": start, "end": end})
     return [list(_without_covered_tags(spans)) for spans in rows]
 
 
-def pattern_spans(texts: pa.Array) -> list[list[dict]]:
+def pattern_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[dict]]:
     """The matches in each text, pattern by pattern. Arrow's faster matcher picks out the few texts that have any."""
     rows = [[] for _ in range(len(texts))]
     for pattern in PATTERNS:
         for number in pc.indices_nonzero(pc.match_substring_regex(texts, pattern.expression)).to_pylist():
-            rows[number].extend(pattern.spans(texts[number].as_py()))
+            rows[number].extend(pattern.spans(texts[number].as_py(), whole_matches))
     return rows
 
 

@@ -79,11 +79,12 @@ def contamination(text: str | None, benchmark: list[tuple], width: int = 10) ->
     return len(words), len(hits), sorted(items), [{"start": start, "end": end} for start, end in zip(starts, ends)]
 
 
-def secret_matches(text: str | None) -> list[tuple]:
+def secret_matches(text: str | None, assign_group: int = 2) -> list[tuple]:
     """Kind, start and end of every match of the fixed patterns, in order."""
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assignments = [match for match in re.finditer(assignment, lower(text)) if len(match[2]) >= 6]
     kinds = [
-        ("assign", 6, [match.span(2) for match in re.finditer(assignment, lower(text))]),
+        ("assign", 6, [match.span(assign_group) for match in assignments]),
         ("access", 20, [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text or "")]),
         ("hex", 24, [match.span() for match in re.finditer("[0-9a-f]+", text or "")]),
     ]
