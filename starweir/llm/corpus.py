@@ -13,6 +13,7 @@ from starweir.sources.files import Folder
 
 # Rows of a few numbers each: some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
+_FILTER_WORDS = 500_000
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
@@ -99,3 +100,19 @@ def lookup_side(narrow_rows: DataFrame, label: str) -> DataFrame:
     adaptive execution can only split the hot partitions of a join between plain shuffles.
     """
     return broadcast_if_few(*save_counted(narrow_rows, label))
+
+
+def join_selectively(rows: DataFrame, narrow_rows: DataFrame, count: int, key: str) -> DataFrame:
+    """An inner join with saved and counted rows that match only a part of `rows`. Both have `key` in one type.
+
+    If they are too many to broadcast, a Bloom filter of their keys is, which has a fixed size. It lets every match
+    through to the join, and up to some ten million keys it keeps most other rows out of the shuffle.
+    """
+    if count > MAX_BROADCAST_ROWS:
+        word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+        one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key, F.lit(n))) for n in range(2))
+        bits = one.bitwiseOR(other)
+        words = narrow_rows.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+        passes = (words["filter_word"] == word) & (words["filter_bits"].bitwiseAND(bits) == bits)
+        rows = rows.join(F.broadcast(words), passes, "semi")
+    return rows.join(broadcast_if_few(narrow_rows, count), key)

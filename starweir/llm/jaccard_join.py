@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starweir.llm.arrays import binary_array
 from starweir.llm.components import connected_components, smallest_reachable
-from starweir.llm.corpus import broadcast_if_few, lookup_side, save, save_counted, save_measured
+from starweir.llm.corpus import broadcast_if_few, join_selectively, lookup_side, save, save_counted, save_measured
 from starweir.llm.shingles import sharing_profiles, shingle_sets
 from starweir.llm.tasks import ids_and_texts, map_slices, releasing_memory
 from starweir.llm.token_groups import Group, TokenSets
@@ -63,8 +63,9 @@ class JaccardJoin:
             repeated_ids=F.count_if(F.col("rows") > 1),
         )
         self._repeated_ids = totals["repeated_ids"]
-        linkable = broadcast_if_few(self._profiles.where(may_link).select("doc_id", "anchor"), totals["may_link"])
-        self._all_sets = save(_token_sets(texts.join(linkable, "doc_id"), shingle_words), "sets")
+        anchors = self._profiles.where(may_link).select("doc_id", "anchor")
+        linkable = join_selectively(texts, anchors, totals["may_link"], "doc_id")
+        self._all_sets = save(_token_sets(linkable, shingle_words), "sets")
         distinct_sets = self._all_sets.groupBy("fingerprint").agg(
             *(F.min(name).alias(name) for name in ("doc_id", "anchor", "size")), F.first("tokens").alias("tokens")
         )
@@ -224,9 +225,9 @@ def _build_groups(packs: DataFrame, percent: int) -> DataFrame:
 def _rarest_tokens(groups: DataFrame, percent: int) -> DataFrame:
     """`Group.rarest_tokens` of all groups. A token's spread is its row sum in the matrix."""
     matrix = groups.select("group", F.explode("union").alias("token"))
-    spreads = lookup_side(matrix.groupBy("token").agg(F.count("*").alias("spread")).where("spread > 1"), "spreads")
+    spreads = save_counted(matrix.groupBy("token").agg(F.count("*").alias("spread")).where("spread > 1"), "spreads")
     gathered = F.collect_list(F.struct("token", "spread")).alias("spreads")
-    by_group = matrix.join(spreads, "token").groupBy("group").agg(gathered)
+    by_group = join_selectively(matrix, *spreads, "token").groupBy("group").agg(gathered)
 
     def rarest(row: pa.StructScalar) -> dict[str, np.ndarray]:
         tokens, spread = (column.to_numpy() for column in row["spreads"].values.flatten())

@@ -17,30 +17,34 @@ from pyspark.sql import functions as F
 from starweir.llm.arrays import (
     binary_array,
     bytes_of,
-    list_array,
     offsets_of,
     ranges,
     row_numbers,
     row_sums,
-    run_offsets,
     scramble,
     starts_run,
 )
 from starweir.llm.corpus import text_bytes
-from starweir.llm.tasks import map_slices, merged_batches
+from starweir.llm.tasks import merged_batches, ship_package, text_slices
 from starweir.llm.words import Words, string_hashes
 
 # The tokens of this much text, about a million and a half, are compared at a time.
 BUCKET_TEXT_BYTES = 10 << 20
 _FEWEST_BUCKETS = 32
-_SLICE_BYTES = 4 << 20
-_PARCEL_BYTES_AT_A_TIME = 32 << 20
+_BUCKETS_PER_LEDGER = 8
+_LOAD_BYTES = 8 << 20
+_PARCEL_BYTES_AT_A_TIME = 12 << 20
+# A load is sorted once, with the number of each token's row in the place of its lowest bits.
+_ROW_BITS = 16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _NO_ANCHOR = np.iinfo(np.int64).max
+_NO_SIZE = -1
 
-_TALLY = "doc_id long, size long, shared long, anchor long"
-# What a slice of documents sends to one bucket: 32 bits of each token, in runs by document, and some tallies.
-_PARCEL = f"bucket long, doc_ids array<long>, run_lengths binary, keys binary, tallies array<struct<{_TALLY}>>"
+# Each input row has one tally with its size. Those that buckets add have none.
+_TALLY = np.dtype([("doc_id", "<i8"), ("size", "<i4"), ("shared", "<u4"), ("anchor", "<i8")])
+# What a load of documents sends to one bucket: 32 bits of each token, its owner as a step of `step_bytes` bytes from
+# `first_id`, the tokens that are tallied already, and some tallies.
+_PARCEL = "bucket long, first_id long, step_bytes long, steps binary, keys binary, tallied binary, tallies binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,12 +71,25 @@ def sharing_profiles(texts: DataFrame, width: int) -> DataFrame:
     `shared` is never less than the number of its tokens that occur elsewhere, and hardly ever more. `anchor` is
     a min-hash of those tokens, which similar documents are likely to agree on.
 
-    A token travels as four bytes, since its bucket tells more. A slice sends each token once, however many of its
-    documents hold it, so a passage that is everywhere makes no bucket hot.
+    A token travels as four bytes and its owner, since its bucket tells more. A load of documents sends each token
+    once, however many of them hold it, so a passage that is everywhere makes no bucket hot. In a large corpus nearly
+    every token of a document has another bucket. So the buckets' tallies travel packed as well, to *ledgers*, each
+    of which adds up those of some documents.
     """
+    ship_package(texts.sparkSession)
     buckets = max(_FEWEST_BUCKETS, text_bytes(texts) // BUCKET_TEXT_BYTES)
-    parcels = map_slices(texts, lambda batch: _parcels(batch, width, buckets), _PARCEL, _SLICE_BYTES)
-    tallies = parcels.groupBy("bucket").applyInArrow(_tally_bucket, _TALLY)
+    ledgers = max(_FEWEST_BUCKETS, buckets // _BUCKETS_PER_LEDGER)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_parcels(load, width, buckets) for load in _loads(batches))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _tally_bucket(batches):
+            tallies = _tallies(*(column.to_numpy() for column in found.columns))
+            yield _without_empty({"ledger": np.arange(ledgers)}, {"tallies": _dealt_by_id(tallies, ledgers)})
+
+    packed = texts.mapInArrow(send, _PARCEL).groupBy("bucket").applyInArrow(tally, "ledger long, tallies binary")
+    tallies = packed.repartition("ledger").mapInArrow(_add_up, "doc_id long, size long, shared long, anchor long")
     return tallies.groupBy("doc_id").agg(
         F.count("size").alias("rows"),
         F.max("size").alias("largest"),
@@ -82,70 +99,134 @@ def sharing_profiles(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _parcels(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    """Tally what the slice's documents share among themselves, and send every distinct token to its bucket."""
-    tokens, offsets = shingle_sets(batch["text"], width)
-    keys, homes = tokens.astype(np.uint32), ((tokens >> 32) % buckets).astype(np.min_scalar_type(buckets))
+def _loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, many slices at a time, which makes fewer and fuller parcels."""
+    for load in merged_batches(text_slices(batches), _LOAD_BYTES):
+        for start in range(0, len(load), 1 << _ROW_BITS):
+            yield load.slice(start, 1 << _ROW_BITS)
+
+
+def _parcels(load: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
+    """Tally what the load's documents share among themselves, and send every distinct token to its bucket."""
+    sets = (shingle_sets(part["text"], width) for part in text_slices([load]))
+    entries, sizes = map(np.concatenate, zip(*((tokens, np.diff(offsets)) for tokens, offsets in sets)))
+    doc_ids, entries = load["doc_id"].to_numpy(), entries.view(np.uint64) >> _ROW_BITS << _ROW_BITS
+    entries |= np.repeat(np.arange(len(load), dtype=np.uint16), sizes)
+    entries.sort()
+    owners = entries.astype(np.uint16)
+    entries >>= _ROW_BITS
+    tokens, bucket_range = entries.view(np.int64), (1 << (64 - _ROW_BITS)) // buckets + 1
     is_first, repeats = _first_and_repeated(tokens)
-    tallies = _tallies(batch["doc_id"], pa.array(np.diff(offsets)), offsets, repeats, keys, homes)
-    # A token that is tallied already goes without an owner, only so that other slices find it.
-    sent = np.concatenate([np.flatnonzero(~repeats), np.flatnonzero(repeats & is_first)])
-    sent = sent[np.argsort(homes[sent], kind="stable")]
-    owners, homes = np.where(repeats, -1, row_numbers(offsets))[sent], homes[sent]
-    runs = run_offsets(homes, owners)
-    run_owners = owners[runs[:-1]]
-    doc_ids = batch["doc_id"].take(pa.array(run_owners, mask=run_owners < 0))
-    # The tallies ride along, spread over the parcels. A slice without any token still needs one for them.
-    parcels = run_offsets(homes) if len(sent) else np.zeros(2, np.int64)
-    parcel_runs = np.searchsorted(runs, parcels)
-    return pa.record_batch(
-        {
-            "bucket": np.append(homes, batch["doc_id"][0].as_py() % buckets)[parcels[:-1]].astype(np.int64),
-            "doc_ids": list_array(parcel_runs, doc_ids),
-            "run_lengths": binary_array(4 * parcel_runs, np.diff(runs).astype("<u4")).cast(pa.binary()),
-            "keys": binary_array(4 * parcels, keys[sent].astype("<u4", copy=False)).cast(pa.binary()),
-            "tallies": list_array(np.linspace(0, len(batch), len(parcels), dtype=np.int64), tallies.to_struct_array()),
-        }
-    )
+    shared, sharers = tokens[repeats], owners[repeats]
+    anchors = np.full(len(load), _NO_ANCHOR)
+    np.minimum.at(anchors, sharers, _anchors(shared, shared // bucket_range))
+    tallies = _tallies(doc_ids, sizes, np.bincount(sharers, minlength=len(load)), anchors)
+    # A token that is tallied already goes without an owner, only so that other loads find it.
+    single, tallied = tokens[~repeats], tokens[repeats & is_first]
+    bounds = np.arange(buckets + 1) * bucket_range
+    offsets = np.searchsorted(single, bounds)
+    steps = (doc_ids - doc_ids.min()).view(np.uint64)
+    steps = steps.astype(np.min_scalar_type(steps.max()).newbyteorder("<"))
+    labels = {
+        "bucket": np.arange(buckets),
+        "first_id": np.full(buckets, doc_ids.min()),
+        "step_bytes": np.full(buckets, steps.itemsize),
+    }
+    contents = {
+        "steps": _packed(offsets, steps[owners[~repeats]]),
+        "keys": _packed(offsets, single.astype("<u4")),
+        "tallied": _packed(np.searchsorted(tallied, bounds), tallied.astype("<u4")),
+        "tallies": _dealt_by_id(tallies, buckets),
+    }
+    return _without_empty(labels, contents)
 
 
 def _tally_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Credit each document with its tokens that another slice sent too, and pass on the slices' own tallies.
+    """Credit each document with its tokens that another load sent too, and pass on the loads' own tallies.
 
     After each batch of parcels, a credited token is kept only once and without an owner. So memory follows the
-    bucket's distinct tokens, however many slices send the same one.
+    bucket's distinct tokens, however many loads send the same one.
     """
-    keys, run_lengths, doc_ids = np.zeros(0, np.uint32), np.zeros(0, np.int64), pa.array([], pa.int64())
+    keys, owners, tallied = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.uint32)
     for parcels in merged_batches(batches, _PARCEL_BYTES_AT_A_TIME):
-        yield pa.RecordBatch.from_struct_array(parcels["tallies"].flatten())
-        keys = np.append(keys, bytes_of(parcels["keys"])[0].view("<u4"))
-        offsets = offsets_of(np.append(run_lengths, bytes_of(parcels["run_lengths"])[0].view("<u4")))
-        doc_ids = pa.concat_arrays([doc_ids, parcels["doc_ids"].flatten()])
-        is_first, repeats = _first_and_repeated(keys)
-        homes = np.broadcast_to(parcels["bucket"][0].as_py(), keys.shape)
-        found = _tallies(doc_ids, pa.nulls(len(doc_ids), pa.int64()), offsets, repeats, keys, homes)
-        yield found.filter(pc.and_(doc_ids.is_valid(), pc.greater(found["shared"], 0)))
-        single, credited = row_sums(~repeats, offsets), keys[repeats & is_first]
-        keys, run_lengths = np.append(keys[~repeats], credited), np.append(single[single > 0], len(credited))
-        doc_ids = pa.concat_arrays([doc_ids.filter(single > 0), pa.nulls(1, pa.int64())])
-
-
-def _first_and_repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, owners = np.append(keys, _unpacked(parcels["keys"], "<u4")), np.append(owners, _owners(parcels))
+        entries = np.concatenate([keys, tallied, _unpacked(parcels["tallied"], "<u4")], dtype=np.uint64)
+        entries <<= 32
+        entries |= np.arange(len(entries), dtype=np.uint32)
+        entries.sort()
+        in_order, places = (entries >> 32).astype(np.uint32), entries.astype(np.uint32)
+        is_first, repeats = _first_and_repeated(in_order)
+        has_owner = places < len(keys)
+        found = places[repeats & has_owner]
+        credits = _tallies(owners[found], _NO_SIZE, 1, _anchors(keys[found], parcels["bucket"][0].as_py()))
+        doc_ids, shared, anchors = _totals(credits)
+        tallies = np.append(_unpacked(parcels["tallies"], _TALLY), _tallies(doc_ids, _NO_SIZE, shared, anchors))
+        yield pa.record_batch({name: tallies[name].copy() for name in _TALLY.names})
+        keys, owners = np.delete(keys, found), np.delete(owners, found)
+        tallied = in_order[is_first & (repeats | ~has_owner)]
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack tallies into one row for each size, and one with the totals of each document in a batch."""
+    for batch in merged_batches(batches, _PARCEL_BYTES_AT_A_TIME):
+        tallies = _unpacked(batch["tallies"], _TALLY)
+        has_size = tallies["size"] != _NO_SIZE
+        yield pa.record_batch({name: tallies[name][has_size].astype(np.int64) for name in _TALLY.names})
+        doc_ids, shared, anchors = _totals(tallies[~has_size])
+        yield pa.record_batch([doc_ids, pa.nulls(len(doc_ids), pa.int64()), shared, anchors], list(_TALLY.names))
+
+
+def _first_and_repeated(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Marks one occurrence of every value, and all occurrences of the values that have several."""
-    order = np.argsort(values)
-    later = np.flatnonzero(~starts_run(values[order]))
-    is_first, repeats = np.ones(len(values), bool), np.zeros(len(values), bool)
-    is_first[order[later]] = False
-    repeats[order[later]] = repeats[order[later - 1]] = True
-    return is_first, repeats
-
-
-def _tallies(
-    doc_ids: pa.Array, sizes: pa.Array, offsets: np.ndarray, shared: np.ndarray, keys: np.ndarray, homes: np.ndarray
-) -> pa.RecordBatch:
-    places = np.flatnonzero(shared)
-    owners = np.searchsorted(offsets, places, "right") - 1
-    anchors = np.full(len(doc_ids), _NO_ANCHOR)
-    np.minimum.at(anchors, owners, (keys[places].astype(np.int64) << 31) | homes[places])
-    counts = np.bincount(owners, minlength=len(doc_ids))
-    return pa.record_batch({"doc_id": doc_ids, "size": sizes, "shared": counts, "anchor": anchors})
+    is_first = starts_run(sorted_values)
+    return is_first, ~(is_first & np.roll(is_first, -1))
+
+
+def _owners(parcels: pa.RecordBatch) -> np.ndarray:
+    """The `doc_id` that goes with each of the `keys`."""
+    counts, step_bytes = pc.binary_length(parcels["keys"]).to_numpy() // 4, parcels["step_bytes"].to_numpy()
+    owners = np.repeat(parcels["first_id"].to_numpy(), counts)
+    for size in np.unique(step_bytes):
+        chosen = step_bytes == size
+        owners[np.repeat(chosen, counts)] += _unpacked(parcels["steps"].filter(chosen), f"<u{size}").astype(np.int64)
+    return owners
+
+
+def _anchors(tokens: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
+    return (tokens.astype(np.int64) << 32) | buckets
+
+
+def _tallies(doc_ids: np.ndarray, *fields: np.ndarray | int) -> np.ndarray:
+    tallies = np.empty(len(doc_ids), _TALLY)
+    for name, values in zip(_TALLY.names, (doc_ids, *fields), strict=True):
+        tallies[name] = values
+    return tallies
+
+
+def _totals(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each `doc_id`, with its summed `shared` and its smallest `anchor`."""
+    doc_ids = pa.array(tallies["doc_id"].copy()).dictionary_encode()
+    codes, count = doc_ids.indices.to_numpy(), len(doc_ids.dictionary)
+    shared, anchors = np.zeros(count, np.int64), np.full(count, _NO_ANCHOR)
+    np.add.at(shared, codes, tallies["shared"].astype(np.int64))
+    np.minimum.at(anchors, codes, tallies["anchor"].copy())
+    return doc_ids.dictionary.to_numpy(), shared, anchors
+
+
+def _dealt_by_id(tallies: np.ndarray, shares: int) -> pa.Array:
+    """The tallies packed into so many byte strings. A document's id alone decides which one it is in."""
+    share = (scramble(tallies["doc_id"].astype(np.uint64)) % shares).astype(np.min_scalar_type(shares))
+    return _packed(offsets_of(np.bincount(share, minlength=shares)), tallies.take(np.argsort(share, kind="stable")))
+
+
+def _packed(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return binary_array(values.itemsize * offsets, values.view(np.uint8)).cast(pa.binary())
+
+
+def _unpacked(strings: pa.Array, dtype: np.dtype | str) -> np.ndarray:
+    return bytes_of(strings)[0].view(dtype)
+
+
+def _without_empty(labels: dict[str, np.ndarray], contents: dict[str, pa.Array]) -> pa.RecordBatch:
+    lengths = sum(pc.binary_length(strings).to_numpy() for strings in contents.values())
+    return pa.record_batch(labels | contents).filter(lengths > 0)
